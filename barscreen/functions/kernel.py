@@ -81,7 +81,7 @@ def previous(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def stochastic(
     high: np.ndarray, low: np.ndarray, close: np.ndarray, starts: np.ndarray, n: np.ndarray | int
 ) -> np.ndarray:
-    """RSV for the cases a window frame cannot serve: ``n`` that varies by series, and streams."""
+    """RSV where one window frame will not do: for several or per-series ``n``, and in streams."""
     row = np.arange(len(close))
     full = row - np.maximum.accumulate(row * starts) + 1 >= n
     frames = np.column_stack([np.where(full, row + 1 - n, row), row + 1]).ravel()

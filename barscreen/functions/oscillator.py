@@ -24,15 +24,11 @@ def rolling(
 
 
 def raw_stochastic(close: Column, lowest: Column, highest: Column) -> Column:
-    """RSV: where the close lies in the price range, in percent. Null if the range is flat."""
-    return finite(F.try_divide(close - lowest, highest - lowest) * 100)
-
+    """RSV: where the close lies in the price range, in percent. Null if the range is flat.
 
-def rolling_stochastic(
-    high: Column, low: Column, close: Column, series: WindowSpec, n: int
-) -> Column:
-    """RSV against the range of the last ``n`` bars."""
-    return raw_stochastic(close, rolling(F.min, low, series, n), rolling(F.max, high, series, n))
+    Pass named columns: Spark evaluates a window expression once for every place it appears in.
+    """
+    return finite(F.try_divide(close - lowest, highest - lowest) * 100)
 
 
 def smoothing_step(level: Column, value: Column, gap: Column, m: int) -> Column:

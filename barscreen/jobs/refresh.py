@@ -132,12 +132,15 @@ def _fetch(
     """The bars that ``history`` lacks, fetched once, and the status of each code."""
     plan = checkpoint(fetch_plan(universe, history, as_of))
     new_bars = checkpoint(source(plan, as_of))
-    return new_bars, refresh_status(plan, new_bars, as_of)
+    return new_bars, checkpoint(refresh_status(plan, new_bars, as_of))
 
 
 def _refreshed(
     history: DataFrame, new_bars: DataFrame, status: DataFrame, periods: Periods
 ) -> DataFrame:
-    """The whole series, with fresh lines, of the codes that their status says to save."""
-    affected = history.join(codes_to_save(status), "code", "left_semi")
-    return recompute(append_bars(affected, new_bars), periods)
+    """The whole series, with fresh lines, of the codes that their status says to save.
+
+    On a normal day that is nearly every code. Choosing them after the append lets the append, the
+    join and the indicator share one shuffle of the history.
+    """
+    return recompute(append_bars(history, new_bars).join(codes_to_save(status), "code"), periods)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barscreen.functions.signals import is_hit
-from barscreen.operators.backtest import SCORING_HORIZON, outcome_columns
+from barscreen.operators.backtest import SCORING_HORIZON, with_outcomes
 from barscreen.operators.signals import only_alerts, signal_history
 from barscreen.schemas import BAR_KEY
 from barscreen.settings import BUY, DEFAULT_BAND, SELL
@@ -27,7 +27,7 @@ def labelled_alerts(bars: DataFrame, cutoff: date, horizon: int = SCORING_HORIZO
     Only alerts whose outcome was in before ``cutoff`` are for training, so none of the scored
     period's prices leak into the model.
     """
-    alerts = only_alerts(signal_history(bars.withColumns(outcome_columns(horizon))))
+    alerts = only_alerts(signal_history(with_outcomes(bars, {"": horizon})))
     label = is_hit(F.col("signal"), F.col("forward_return")).cast("int")
     split = F.when(label.isNotNull() & (F.col("end_date") < cutoff), TRAIN).otherwise(SCORE)
     return alerts.select(

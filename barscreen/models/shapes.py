@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscreen.operators.indicators import with_kdj
+from barscreen.operators.indicators import kdj
 from barscreen.operators.series import BY_SYMBOL, by_date, pack_series
 from barscreen.settings import DEFAULT_PERIODS, Periods
 
@@ -13,7 +13,7 @@ from barscreen.settings import DEFAULT_PERIODS, Periods
 def j_shapes(bars: DataFrame, length: int = 20, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """``symbol, shape`` for the symbols whose last ``length`` bars all have a J."""
     marked = bars.withColumn("is_recent", F.lead("date", length).over(by_date()).isNull())
-    recent = with_kdj(marked, periods).where("is_recent").dropna(subset="j")
+    recent = kdj(marked, periods).where("is_recent").dropna(subset="j")
     series = pack_series(recent, BY_SYMBOL, ["j"]).where(F.size("bars") == length)
     return series.select("symbol", F.col("bars.j").alias("shape"))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barscreen.functions.signals import classify
-from barscreen.operators.backtest import SCORING_HORIZON, outcome_columns
-from barscreen.operators.indicators import with_kdj
+from barscreen.operators.backtest import SCORING_HORIZON, with_outcomes
+from barscreen.operators.indicators import kdj
 from barscreen.operators.series import is_last_bar
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 
@@ -23,10 +23,10 @@ def return_regression(
     There is no line where J never moves, and no ``r_squared`` where the return never does.
     """
     j, gain = F.col("j"), F.col("forward_return")
-    kdj = with_kdj(bars.withColumns(outcome_columns(horizon)).drop("end_date"), periods)
+    lines = kdj(with_outcomes(bars, {"": horizon}).drop("end_date"), periods)
     j_moves, gain_moves = F.max(j) - F.min(j) >= _LEAST_J_SPAN, F.max(gain) > F.min(gain)
     return (
-        kdj.where(j.isNotNull() & gain.isNotNull())
+        lines.where(j.isNotNull() & gain.isNotNull())
         .groupBy("symbol")
         .agg(
             F.count("*").alias("cases"),
@@ -56,7 +56,7 @@ def fit_thresholds(
     oversold = F.when(enough, F.col("levels")[0]).otherwise(fallback.oversold)
     overbought = F.when(enough, F.col("levels")[1]).otherwise(fallback.overbought)
     return (
-        with_kdj(bars.withColumn("is_last", is_last_bar()), periods)
+        kdj(bars.withColumn("is_last", is_last_bar()), periods)
         .groupBy("symbol")
         .agg(
             F.count(past_j).alias("cases"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from barscreen.functions.oscillator import rolling
 from barscreen.functions.signals import denoised
 from barscreen.operators.bars import period_bars
-from barscreen.operators.indicators import with_kdj
-from barscreen.operators.series import bar_number, by_date, pack_series
-from barscreen.operators.signals import only_alerts, signal_history
+from barscreen.operators.indicators import kdj
+from barscreen.operators.series import by_date, pack_series
+from barscreen.operators.signals import numbered_alerts, only_alerts, signal_history
 from barscreen.schemas import BAR_KEY
 from barscreen.settings import BUY, DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 
@@ -22,7 +22,7 @@ def alerts_after_cooldown(
     the ones before it, but only back to the last quiet spell, so each burst is folded on its own.
     """
     keys = ("symbol", "signal")
-    alerts = only_alerts(signal_history(bars.withColumn("bar_no", bar_number()), periods, band))
+    alerts = numbered_alerts(bars, periods, band)
     after_quiet = F.col("bar_no") - F.lag("bar_no").over(by_date(keys)) >= wait
     numbered = alerts.withColumn("burst", F.count_if(after_quiet).over(by_date(keys)))
     bursts = pack_series(numbered, [*keys, "burst"], ["j", "bar_no"])
@@ -79,7 +79,7 @@ def weekly_confirmed_alerts(
     predecessor and the lookup is an equi-join.
     """
     weekly = period_bars(bars, ["week"]).withColumn("week_start", F.lag("date").over(by_date()))
-    weeks = with_kdj(weekly.drop("period", "bars"), periods).select(
+    weeks = kdj(weekly.drop("period", "bars"), periods).select(
         "symbol", F.col("date").alias("week"), "week_start", F.col("prev_j").alias("weekly_j")
     )
     weekly_j = F.col("weekly_j")

@@ -1,6 +1,6 @@
 """What prices did after the alerts, and which settings did best."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from barscreen.functions.signals import classify, is_hit
 from barscreen.functions.values import price_return
-from barscreen.operators.indicators import with_kdj_grid
+from barscreen.operators.indicators import kdj_grid
 from barscreen.operators.medians import aggregate_with_median
-from barscreen.operators.series import bar_number, by_date
-from barscreen.operators.signals import only_alerts, signal_history
+from barscreen.operators.series import by_date
+from barscreen.operators.signals import numbered_alerts, only_alerts, signal_history
 from barscreen.schemas import BAR_KEY
 from barscreen.settings import BUY, DEFAULT_BAND, DEFAULT_PERIODS, SELL, Band, Periods
 
@@ -21,13 +21,19 @@ SCORING_HORIZON = 5
 _CANDIDATE = ("n", "m", "oversold", "overbought")
 
 
-def outcome_columns(horizon: int = SCORING_HORIZON, suffix: str = "") -> dict[str, Column]:
-    """``end_date`` and ``forward_return`` of holding a share for the next ``horizon`` bars."""
-    end_date, end_close = (F.lead(name, horizon).over(by_date()) for name in ("date", "close"))
-    return {
-        f"end_date{suffix}": end_date,
-        f"forward_return{suffix}": price_return(F.col("close"), end_close),
+def with_outcomes(bars: DataFrame, horizons: Mapping[str, int]) -> DataFrame:
+    """Add ``end_date`` and ``forward_return`` of holding a share for a number of bars.
+
+    ``horizons`` maps the suffix of each such pair of columns to its number of bars.
+    """
+    ends = {
+        f"end_{name}{suffix}": F.lead(name, horizon).over(by_date())
+        for suffix, horizon in horizons.items()
+        for name in ("date", "close")
     }
+    closes = {f"forward_return{suffix}": f"end_close{suffix}" for suffix in horizons}
+    returns = {name: price_return(F.col("close"), F.col(end)) for name, end in closes.items()}
+    return bars.withColumns(ends).withColumns(returns).drop(*closes.values())
 
 
 def forward_returns(
@@ -37,13 +43,16 @@ def forward_returns(
     band: Band = DEFAULT_BAND,
 ) -> DataFrame:
     """One row per bar and horizon, with the bar's signal and the return that followed."""
-    columns, outcomes = {}, []
-    for horizon in horizons:
-        columns |= outcome_columns(horizon, f"_{horizon}")
-        fields = [F.col(f"{name}_{horizon}").alias(name) for name in ("end_date", "forward_return")]
-        outcomes.append(F.struct(F.lit(horizon).alias("horizon"), *fields))
+    outcomes = [
+        F.struct(
+            F.lit(horizon).alias("horizon"),
+            *[F.col(f"{name}_{horizon}").alias(name) for name in ("end_date", "forward_return")],
+        )
+        for horizon in horizons
+    ]
+    measured = with_outcomes(bars, {f"_{horizon}": horizon for horizon in horizons})
     return (
-        signal_history(bars.withColumns(columns), periods, band)
+        signal_history(measured, periods, band)
         .select(*BAR_KEY, "signal", F.inline(F.array(*outcomes)))
         .select(*BAR_KEY, "horizon", "signal", "end_date", "forward_return")
     )
@@ -74,7 +83,7 @@ def round_trips(
     so each BUY among them pairs with its successor; the last may still be open.
     """
     series, signal = by_date(), F.col("signal")
-    alerts = only_alerts(signal_history(bars.withColumn("bar_no", bar_number()), periods, band))
+    alerts = numbered_alerts(bars, periods, band)
     turns = alerts.withColumn("turns", signal != F.lag(signal, 1, SELL).over(series)).where("turns")
     trips = turns.select(
         "symbol",
@@ -156,7 +165,7 @@ def _candidate_alerts(
     bars: DataFrame, grid: Sequence[Periods], bands: Sequence[Band], horizon: int
 ) -> DataFrame:
     """The alerts of every combination of periods and band, with their outcomes."""
-    lines = with_kdj_grid(bars.withColumns(outcome_columns(horizon)), grid)
+    lines = kdj_grid(with_outcomes(bars, {"": horizon}), grid)
     banded = lines.select("*", F.inline(F.array(*map(_as_struct, dict.fromkeys(bands)))))
     signal = classify(*map(F.col, ("j", "prev_j", "oversold", "overbought")))
     return only_alerts(banded.withColumn("signal", signal))

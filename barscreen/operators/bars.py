@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barscreen.functions.clock import local_time
+from barscreen.functions.clock import is_unfinished, local_time
 from barscreen.functions.values import finite_columns
 from barscreen.operators.dedupe import latest_per_key
 from barscreen.operators.skew import spread_join
@@ -26,6 +26,12 @@ def usable_deliveries(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> Da
     return keyed.withColumns(finite_columns(values))
 
 
+def finished_deliveries(feed: DataFrame, values: Sequence[str] = KDJ_INPUTS) -> DataFrame:
+    """The usable deliveries that arrived after their day's close."""
+    unfinished = is_unfinished(F.col("date"), F.col("received_at"))
+    return usable_deliveries(feed, values).where(~unfinished)
+
+
 def daily_bars(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """The current version of every bar: the one received last, taken whole.
 
@@ -47,6 +53,12 @@ def prune_feed(feed: DataFrame, wanted: DataFrame) -> DataFrame:
     return feed.join(F.broadcast(earliest), may_be_wanted, "left_semi")
 
 
+def first_among_later_dates(arrival: Column, key: str) -> Column:
+    """On one row per ``key`` and date: the least ``arrival`` among the key's later dates."""
+    newest_first = Window.partitionBy(key).orderBy(F.desc("date"))
+    return F.min(arrival).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def with_overtaken(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``overtaken``: whether a row with the same ``key`` and a later date came before.
 
@@ -54,13 +66,11 @@ def with_overtaken(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     first arrival is ordered, and the few dates with an overtaken row are joined back.
     """
     arrival = F.struct(*order)
-    newest_first = Window.partitionBy(key).orderBy(F.desc("date"))
-    later_dates = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     cutoffs = (
         rows.where(F.col("date").isNotNull())
         .groupBy(key, "date")
         .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-        .withColumn("cutoff", F.min("first").over(later_dates))
+        .withColumn("cutoff", first_among_later_dates(F.col("first"), key))
         .where(F.col("last") > F.col("cutoff"))
         .select(key, "date", "cutoff")
     )

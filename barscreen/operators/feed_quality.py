@@ -92,7 +92,9 @@ def _revisions_in_slices(rows: DataFrame, slices: int) -> DataFrame:
     slice_key = [*BAR_KEY, "slice"]
     ranged = rows.distinct().repartitionByRange(slices, *BAR_KEY, *ARRIVAL)
     # Range bounds are drawn at random, so they are pinned before two branches rely on them.
-    local = _revisions(checkpoint(ranged.withColumn("slice", F.spark_partition_id())), slice_key)
+    sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
+    # Polls compress so well that, left to go by size, Spark would merge the slices again.
+    local = _revisions(sliced.repartition(slices, *slice_key), slice_key)
     summaries = local.groupBy(*slice_key).agg(
         F.count("*").alias("size"),
         F.min_by(F.struct("bar", "valid_from", "valid_to"), "revision").alias("head"),

@@ -1,18 +1,18 @@
 """The KDJ oscillator over a long table of bars.
 
-Price ranges, RSV and J are native window and column expressions. Only the recursive smoothing
-of K and D runs in Python, on Arrow batches, and all of it shares one shuffle and one sort.
+Price ranges, RSV and J are native window and column expressions. The recursive smoothing of K
+and D runs in Python, on Arrow batches, and all of it shares one shuffle and one sort.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscreen.functions.kernel import previous, smooth
-from barscreen.functions.oscillator import j_line, raw_stochastic, rolling, rolling_stochastic
+from barscreen.functions.kernel import previous, smooth, stochastic
+from barscreen.functions.oscillator import j_line, raw_stochastic, rolling
 from barscreen.operators.series import BY_SYMBOL, by_date, map_series
 from barscreen.schemas import KDJ_INPUTS, KDJ_LINES
 from barscreen.settings import DEFAULT_PERIODS, Periods
@@ -20,6 +20,8 @@ from barscreen.settings import DEFAULT_PERIODS, Periods
 _SMOOTHED = ("k", "d", "prev_k", "prev_d")
 KDJ_COLUMNS = (*_SMOOTHED, "j", "prev_j")
 
+_RsvFunction = Callable[[pa.Table, np.ndarray, str], np.ndarray]
+
 
 def with_rsv(
     bars: DataFrame, n: int = DEFAULT_PERIODS.n, keys: Sequence[str] = BY_SYMBOL
@@ -48,76 +50,99 @@ def with_smoothed(
     return map_series(rows, keys, compute, ["smoothed"])
 
 
-def with_oscillators(
-    bars: DataFrame, oscillators: Mapping[str, tuple[Column, int]], keys: Sequence[str] = BY_SYMBOL
+def kdj(
+    bars: DataFrame,
+    periods: Periods = DEFAULT_PERIODS,
+    keys: Sequence[str] = BY_SYMBOL,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Add several KDJs in one pass over the bars.
+    """Turn ``high``, ``low`` and ``close`` into ``k``, ``d`` and ``j``, null during warm-up.
 
-    ``oscillators`` maps a suffix to an RSV expression and its ``m``. Each gives the
-    ``KDJ_COLUMNS`` with that suffix, replacing any of the same name.
+    Prices named in ``keep`` stay, as do all other columns but stale lines. The previous bar's
+    lines come along as ``prev_k``, ``prev_d`` and ``prev_j``, which saves the shuffle that a
+    ``lag`` would need afterwards.
     """
-    periods = {suffix: m for suffix, (_, m) in oscillators.items()}
-
-    def compute(table: pa.Table, starts: np.ndarray) -> dict[str, np.ndarray]:
-        columns = {}
-        for suffix, m in periods.items():
-            k, _ = smooth(table[f"_rsv{suffix}"].to_numpy(), starts, m)
-            d, _ = smooth(k, starts, m)
-            lines = (k, d, previous(k, starts), previous(d, starts))
-            columns.update({name + suffix: line for name, line in zip(_SMOOTHED, lines)})
-        return columns
-
-    inputs = {f"_rsv{suffix}": rsv for suffix, (rsv, _) in oscillators.items()}
-    stale = [name + suffix for suffix in periods for name in KDJ_COLUMNS]
-    added = [name + suffix for suffix in periods for name in _SMOOTHED]
-    j_lines = {
-        f"{when}j{suffix}": j_line(F.col(f"{when}k{suffix}"), F.col(f"{when}d{suffix}"))
-        for suffix in periods
-        for when in ("", "prev_")
-    }
-    smoothed = map_series(bars.drop(*stale).withColumns(inputs), keys, compute, added)
-    return smoothed.withColumns(j_lines).drop(*inputs)
+    carried = [name for name in bars.columns if name in keep or name not in KDJ_INPUTS]
+    ranged = with_rsv(bars, periods.n, keys).select(*dict.fromkeys([*carried, "rsv"]))
+    return kdj_from_rsv(ranged, periods.m, keys)
 
 
 def with_kdj(
     bars: DataFrame, periods: Periods = DEFAULT_PERIODS, keys: Sequence[str] = BY_SYMBOL
 ) -> DataFrame:
-    """Add ``k``, ``d`` and ``j``, null while a series warms up, in place of any stale ones.
-
-    The previous bar's lines come along as ``prev_k``, ``prev_d`` and ``prev_j``, which saves the
-    shuffle that a ``lag`` would need afterwards.
-    """
-    return with_oscillators(bars, {"": _oscillator(periods, keys)}, keys)
+    """:func:`kdj`, added to the whole bars."""
+    return kdj(bars, periods, keys, keep=KDJ_INPUTS)
 
 
-def with_kdj_grid(
-    bars: DataFrame, grid: Sequence[Periods], keys: Sequence[str] = BY_SYMBOL
+def kdj_from_rsv(
+    rows: DataFrame, m: int, keys: Sequence[str] = BY_SYMBOL, suffixes: Sequence[str] = ("",)
 ) -> DataFrame:
-    """:func:`with_kdj` for each of several settings, told apart by the columns ``n`` and ``m``.
+    """Turn ``rsv`` into the ``KDJ_COLUMNS``; with ``suffixes``, several of them in one pass."""
+    return _with_lines(
+        rows,
+        keys,
+        dict.fromkeys(suffixes, m),
+        lambda table, starts, suffix: table[f"rsv{suffix}"].to_numpy(),
+        consumed=[f"rsv{suffix}" for suffix in suffixes],
+    )
+
 
-    The settings are computed side by side and become rows last, so bars are shuffled once.
+def kdj_grid(bars: DataFrame, grid: Sequence[Periods], keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
+    """:func:`kdj` for each of several settings, told apart by the columns ``n`` and ``m``.
+
+    The settings are computed side by side and become rows last, so bars are shuffled once. The
+    price ranges are taken along with the smoothing here: a sliding frame aggregates all of its
+    rows anew for every bar, which for several long ranges outweighs the rest of the query.
     """
-    suffixes = {f"_{periods.n}_{periods.m}": periods for periods in grid}
-    oscillators = {suffix: _oscillator(periods, keys) for suffix, periods in suffixes.items()}
+    settings = {f"_{periods.n}_{periods.m}": periods for periods in grid}
+
+    def rsv(table: pa.Table, starts: np.ndarray, suffix: str) -> np.ndarray:
+        prices = (table[name].to_numpy() for name in KDJ_INPUTS)
+        return stochastic(*prices, starts, settings[suffix].n)
+
     rows = [
         F.struct(
             F.lit(periods.n).alias("n"),
             F.lit(periods.m).alias("m"),
             *[F.col(name + suffix).alias(name) for name in KDJ_COLUMNS],
         )
-        for suffix, periods in suffixes.items()
+        for suffix, periods in settings.items()
     ]
-    plain = bars.drop(*KDJ_COLUMNS)
-    return with_oscillators(plain, oscillators, keys).select(*plain.columns, F.inline(F.array(*rows)))
+    smoothing = {suffix: periods.m for suffix, periods in settings.items()}
+    wide = _with_lines(bars, keys, smoothing, rsv, consumed=KDJ_INPUTS)
+    return wide.select(*bars.drop(*KDJ_INPUTS, *KDJ_COLUMNS).columns, F.inline(F.array(*rows)))
 
 
 def attach_indicators(
     bars: DataFrame, indicators: DataFrame, keys: Sequence[str] = BY_SYMBOL
 ) -> DataFrame:
-    """Join a separately kept table of ``k``, ``d`` and ``j`` onto its bars, dropping stale lines."""
+    """Join a separately kept table of K, D and J onto its bars, in place of stale lines."""
     on = [*keys, "date"]
     return bars.drop(*KDJ_LINES).join(indicators.select(*on, *KDJ_LINES), on)
 
 
-def _oscillator(periods: Periods, keys: Sequence[str]) -> tuple[Column, int]:
-    return rolling_stochastic(*map(F.col, KDJ_INPUTS), by_date(keys), periods.n), periods.m
+def _with_lines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    smoothing: Mapping[str, int],
+    rsv: _RsvFunction,
+    consumed: Sequence[str],
+) -> DataFrame:
+    """Add the ``KDJ_COLUMNS`` under each suffix of ``smoothing``, which gives its ``m``."""
+
+    def compute(table: pa.Table, starts: np.ndarray) -> dict[str, np.ndarray]:
+        columns = {}
+        for suffix, m in smoothing.items():
+            k, _ = smooth(rsv(table, starts, suffix), starts, m)
+            d, _ = smooth(k, starts, m)
+            lines = (k, d, previous(k, starts), previous(d, starts))
+            columns |= {name + suffix: line for name, line in zip(_SMOOTHED, lines)}
+        return columns
+
+    added = [name + suffix for suffix in smoothing for name in _SMOOTHED]
+    j_lines = {
+        f"{when}j{suffix}": j_line(F.col(f"{when}k{suffix}"), F.col(f"{when}d{suffix}"))
+        for suffix in smoothing
+        for when in ("", "prev_")
+    }
+    return map_series(rows.drop(*KDJ_COLUMNS), keys, compute, added, consumed).withColumns(j_lines)

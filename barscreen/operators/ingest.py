@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barscreen.functions.clock import is_after_close, local_time, request_date
 from barscreen.operators.bars import daily_bars, prune_feed
-from barscreen.operators.dedupe import latest_per_key
 from barscreen.operators.indicators import with_kdj
 from barscreen.operators.series import BY_CODE
 from barscreen.schemas import BAR_VALUES, HISTORY, HISTORY_KEY, KDJ_LINES
@@ -97,9 +96,9 @@ def append_bars(history: DataFrame, new_bars: DataFrame, keys: Sequence[str] = B
     both = history.withColumn("is_new", F.lit(False)).unionByName(
         new_bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
-    row_key = [*keys, "date"]
-    columns = [name for name in both.columns if name not in row_key]
-    return latest_per_key(both.repartition(*keys), row_key, ["is_new"], columns)
+    next_date = F.lead("date").over(Window.partitionBy(*keys).orderBy("date", "is_new"))
+    marked = both.withColumn("replaced", next_date.eqNullSafe(F.col("date")))
+    return marked.where(~F.col("replaced")).drop("replaced")
 
 
 def recompute(

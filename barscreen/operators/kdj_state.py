@@ -14,59 +14,47 @@ from pyspark.sql.types import ArrayType
 
 from barscreen.functions.kernel import resume
 from barscreen.functions.oscillator import j_line
-from barscreen.functions.signals import classify
-from barscreen.operators.series import BY_SYMBOL, pack_series
-from barscreen.schemas import DATE, DOUBLE, INT, KDJ_INPUTS, KDJ_LINES, LONG, TEXT, schema_of
+from barscreen.schemas import DATE, DOUBLE, INT, KDJ_LINES, LONG, TEXT, schema_of
 from barscreen.session import checkpoint
-from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 
 _NUMBERS = ArrayType(DOUBLE)
 KDJ_STATE = schema_of(highs=_NUMBERS, lows=_NUMBERS, k=DOUBLE, d=DOUBLE, gap=LONG)
 SAVED_STATES = schema_of(symbol=TEXT, n=INT, m=INT, last_date=DATE, state=KDJ_STATE)
+STATE_KEY = ("symbol", "n", "m")
 _RESUMED = schema_of(k=_NUMBERS, d=_NUMBERS, gap=LONG)
 
 
 class Extension(NamedTuple):
-    """The new bars' lines and signals, and the states of the symbols that had any."""
+    """A row per new bar with its lines, and the moved states of the series that had any."""
 
-    signals: DataFrame
+    lines: DataFrame
     states: DataFrame
 
 
-def extend_kdj(
-    states: DataFrame,
-    bars: DataFrame,
-    periods: Periods = DEFAULT_PERIODS,
-    band: Band = DEFAULT_BAND,
-) -> Extension:
-    """Extend each symbol's KDJ from its row of ``states`` over the bars that came since.
+def extend_kdj(states: DataFrame, series: DataFrame) -> Extension:
+    """Extend KDJ from saved ``states`` over ``series``: rows of ``STATE_KEY`` and packed ``bars``.
 
-    The result is what the whole history would give. Bars that a state already covers are passed
-    over, and a symbol without a state for these periods starts afresh.
+    The lines are what the whole history would give, and keep the series' other columns. Bars that
+    a state already covers are passed over, and a series without a state starts afresh.
     """
-    setting = {"n": F.lit(periods.n), "m": F.lit(periods.m)}
     unseen = F.filter("bars", lambda bar: F.isnull("last_date") | (bar.date > F.col("last_date")))
-    series = (
-        pack_series(bars, BY_SYMBOL, KDJ_INPUTS)
-        .join(states.where((states.n == periods.n) & (states.m == periods.m)), "symbol", "left")
-        .withColumns({"bars": unseen, **setting})
-        .where(F.size("bars") > 0)
-    )
-    advanced = checkpoint(advance(series, F.col("bars")))
-    position = F.col("position")
-    lines = advanced.select("*", F.posexplode("bars.date").alias("position", "date")).select(
-        "symbol",
-        "date",
-        F.col("k_line")[position + 1].alias("k"),
-        F.col("d_line")[position + 1].alias("d"),
-        j_after(position + 1).alias("j"),
-        j_after(position).alias("prev_j"),
-    )
-    signal = classify(F.col("j"), F.col("prev_j"), band.oversold, band.overbought)
-    return Extension(
-        lines.select("symbol", "date", *KDJ_LINES, signal.alias("signal")),
-        advanced.withColumn("last_date", F.array_max("bars.date")).select(*SAVED_STATES.names),
+    due = series.join(states, list(STATE_KEY), "left").withColumn("bars", unseen)
+    advanced = checkpoint(advance(due, F.col("bars"))).where(F.size("bars") > 0)
+    aligned = {
+        f"{when}{line}": F.slice(f"{line}_line", start, F.size("bars"))
+        for when, start in (("", 2), ("prev_", 1))
+        for line in ("k", "d")
+    }
+    carried = series.drop("bars").columns
+    lines = (
+        advanced.withColumns(aligned)
+        .select(*carried, F.inline(F.arrays_zip("bars", *aligned)))
+        .withColumn("j", j_line(F.col("k"), F.col("d")))
+        .withColumn("prev_j", j_line(F.col("prev_k"), F.col("prev_d")))
+        .select(*carried, "bars.*", *KDJ_LINES, "prev_j")
     )
+    moved = advanced.withColumn("last_date", F.array_max("bars.date"))
+    return Extension(lines, moved.select(*SAVED_STATES.names))
 
 
 def advance(series: DataFrame, bars: Column) -> DataFrame:

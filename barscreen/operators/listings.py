@@ -70,8 +70,11 @@ def symbol_universe(listings: DataFrame) -> DataFrame:
 def resolve_symbol(listings: DataFrame, code: str) -> DataFrame:
     """A universe of the one ``code``, listed or not. Only Shanghai's rows are consulted."""
     matches = listings.where((F.col("exchange") == SHANGHAI) & (F.col("code") == code))
-    symbol = F.concat(_exchange(F.count("*") > 0), F.lit(code))
-    return matches.agg(F.lit(code).alias("code"), symbol.alias("symbol"))
+    entry = matches.agg(
+        F.coalesce(F.max("code"), F.lit(code)).alias("code"),
+        _exchange(F.count("*") > 0).alias("exchange"),
+    )
+    return entry.select("code", F.concat("exchange", "code").alias("symbol"))
 
 
 def listing_conflicts(listings: DataFrame) -> DataFrame:

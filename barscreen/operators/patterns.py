@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barscreen.functions.signals import OVERSOLD, is_alert, zone
 from barscreen.operators.series import bar_number, by_date, is_last_bar
-from barscreen.operators.signals import only_alerts, signal_history
+from barscreen.operators.signals import numbered_alerts, signal_history
 from barscreen.schemas import BAR_KEY
 from barscreen.settings import BUY, DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 
@@ -29,7 +29,7 @@ def alert_onsets(
     bars: DataFrame, periods: Periods = DEFAULT_PERIODS, band: Band = DEFAULT_BAND
 ) -> DataFrame:
     """The alerts whose previous bar did not give the same signal."""
-    alerts = only_alerts(signal_history(bars.withColumn("bar_no", bar_number()), periods, band))
+    alerts = numbered_alerts(bars, periods, band)
     repeats = F.lag("bar_no").over(by_date(_BY_SIGNAL)).eqNullSafe(F.col("bar_no") - 1)
     return alerts.withColumn("repeats", repeats).where(~F.col("repeats")).drop("repeats")
 

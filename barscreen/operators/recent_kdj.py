@@ -1,48 +1,66 @@
-"""Each symbol's current KDJ from recent bars only, with a proven bound on the error."""
-
-from datetime import date
+"""Each symbol's current KDJ from its recent bars only, with a proven bound on the error."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barscreen.operators.bars import daily_bars, prune_feed, usable_deliveries
-from barscreen.operators.indicators import with_oscillators, with_rsv
+from barscreen.operators.indicators import kdj_from_rsv, with_rsv
 from barscreen.operators.series import is_last_bar
 from barscreen.schemas import BAR_KEY, KDJ_INPUTS, KDJ_LINES
 from barscreen.session import checkpoint
 from barscreen.settings import DEFAULT_PERIODS, Periods
 
 _DOUBLE_PRECISION = 2.0**-53
+_DAYS_PER_BAR = 1.5
 
 
 def recent_kdj(
-    feed: DataFrame, since: date, tolerance: float = 1e-3, periods: Periods = DEFAULT_PERIODS
+    feed: DataFrame, tolerance: float = 1e-3, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
     """K, D and J on each symbol's last bar, within ``tolerance`` of the exact values.
 
-    Smoothing forgets its past geometrically, so bars before ``since`` are only summarised, never
-    shuffled or sorted. A symbol with too few usable bars after it, because it is suspended,
-    delisted or flat, is computed from its whole history instead.
+    Smoothing forgets its past geometrically, so a few months of bars usually do, and the older
+    ones are only summarised, never shuffled or sorted. Where those months turn out too thin,
+    because the share was suspended or flat, the symbol is computed from its whole history.
     """
+    plan = checkpoint(_lookback_plan(feed, tolerance, periods))
+    recent = _last_lines(daily_bars(prune_feed(feed, plan), KDJ_INPUTS), periods)
+    error = _error_bound(F.col("rsv_spread"), F.col("rsv_count") - 1, periods.m)
+    is_whole = F.col("start_date") <= F.col("first_date")
+    done = is_whole | ((F.col("rsv_count") > 0) & (error <= tolerance))
+    checked = checkpoint(recent.join(plan, "symbol").withColumn("done", done))
+
+    left_over = checked.where(~F.col("done")).withColumn("start_date", F.col("first_date"))
+    their_bars = daily_bars(prune_feed(feed, left_over), KDJ_INPUTS)
+    exact = _last_lines(their_bars, periods).join(left_over, "symbol", "left_semi")
+    columns = [*BAR_KEY, *KDJ_LINES]
+    return checked.where("done").select(columns).union(exact.select(columns))
+
+
+def _lookback_plan(feed: DataFrame, tolerance: float, periods: Periods) -> DataFrame:
+    """Per symbol, a cap on how far any two of its RSV lie apart, and a guess at where to start.
+
+    RSV stays within 0..100 while each close lies in its own bar's range, and otherwise leaves it
+    by no more than the close overshoots that range. Where that says nothing, as for an inverted
+    bar, it still holds that two different prices differ by at least a double's precision.
+    """
+    high, low, close = map(F.col, KDJ_INPUTS)
+    excess = F.greatest(close - high, low - close, F.lit(0.0))
+    overshoot = F.when(excess == 0, 0).when(high > low, excess / (high - low)).otherwise(float("inf"))
     sizes = [F.nullif(F.abs(price), F.lit(0.0)) for price in KDJ_INPUTS]
+    by_precision = 400 * F.max(F.greatest(*sizes)) / F.min(F.least(*sizes)) / _DOUBLE_PRECISION
     summary = (
         usable_deliveries(feed, KDJ_INPUTS)
         .groupBy("symbol")
         .agg(
-            F.min("date").alias("start_date"),
-            (F.max(F.greatest(*sizes)) / F.min(F.least(*sizes))).alias("price_ratio"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.least(100 + 200 * F.max(overshoot), by_precision).alias("rsv_spread"),
         )
     )
-    recent = _last_lines(daily_bars(feed.where(F.col("date") >= since), KDJ_INPUTS), periods)
-    error = _error_bound(F.col("price_ratio"), F.col("rsv_count") - 1, periods.m)
-    close_enough = (F.col("start_date") >= since) | ((F.col("rsv_count") > 0) & (error <= tolerance))
-    checked = checkpoint(
-        summary.join(recent, "symbol", "left").withColumn("done", close_enough.eqNullSafe(True))
-    )
-    left_over = checked.where(~F.col("done")).select("symbol", "start_date")
-    whole = daily_bars(prune_feed(feed, left_over), KDJ_INPUTS).join(left_over, "symbol", "left_semi")
-    columns = [*BAR_KEY, *KDJ_LINES]
-    return checked.where("done").select(columns).union(_last_lines(whole, periods).select(columns))
+    bars = 2 * periods.n + periods.m * F.log1p(100 * F.col("rsv_spread") / tolerance)
+    days = F.least(bars * _DAYS_PER_BAR, F.date_diff("last_date", "first_date")).cast("int")
+    return summary.withColumn("start_date", F.date_sub("last_date", days))
 
 
 def _last_lines(bars: DataFrame, periods: Periods) -> DataFrame:
@@ -50,15 +68,13 @@ def _last_lines(bars: DataFrame, periods: Periods) -> DataFrame:
     ranged = with_rsv(bars.withColumn("is_last", is_last_bar()), periods.n).select(
         *BAR_KEY, "is_last", "rsv", rsv_count.alias("rsv_count")
     )
-    return with_oscillators(ranged, {"": (F.col("rsv"), periods.m)}).where("is_last")
+    return kdj_from_rsv(ranged, periods.m).where("is_last")
 
 
-def _error_bound(price_ratio: Column, steps: Column, m: int) -> Column:
+def _error_bound(rsv_spread: Column, steps: Column, m: int) -> Column:
     """The most that J can be off, ``steps`` present RSV values after a fresh start.
 
-    K and D start off by at most the spread of RSV. A bad print can put that far beyond 0..100,
-    but two different prices differ by at least a double's precision, which caps it. With a = 1/m,
-    K's error then shrinks to (1-a)^steps of that and D's to (1 + a*steps) times as much.
+    K and D start off by at most the spread of RSV. With a = 1/m, K's error then shrinks to
+    (1 - a)^steps of that, and D's to (1 + a*steps) times as much.
     """
-    rsv_spread = 400 * price_ratio / _DOUBLE_PRECISION
     return rsv_spread * F.pow(F.lit(1 - 1 / m), steps) * (3 + 2 * (1 + steps / m))

@@ -45,9 +45,13 @@ def pack_series(bars: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 
 
 def map_series(
-    rows: DataFrame, keys: Sequence[str], compute: SeriesFunction, added: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: SeriesFunction,
+    added: Sequence[str],
+    consumed: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the double columns ``added``, which ``compute`` derives from whole series.
+    """Replace the columns ``consumed`` by the doubles ``added``, computed from whole series.
 
     ``compute`` gets an Arrow table of many complete series in date order, and a mask of their
     first rows. That avoids the cost per group of ``applyInPandas``, which dominates when there
@@ -59,12 +63,12 @@ def map_series(
     def add_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_series(batches):
             columns = compute(table, table[_STARTS].to_numpy())
-            table = table.drop_columns(_STARTS)
+            table = table.drop_columns([*consumed, _STARTS])
             for name in added:
                 table = table.append_column(name, pa.array(columns[name], from_pandas=True))
             yield from table.to_batches()
 
-    schema = StructType([*rows.schema, *schema_of(**doubles(*added))])
+    schema = StructType([*rows.drop(*consumed).schema, *schema_of(**doubles(*added))])
     marked = rows.withColumn(_STARTS, bar_number(keys) == 1)
     return marked.sortWithinPartitions(*keys, "date").mapInArrow(add_columns, schema)
 

@@ -2,20 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barscreen.functions.clock import is_unfinished
-from barscreen.functions.oscillator import (
-    j_line,
-    raw_stochastic,
-    rolling,
-    rolling_stochastic,
-    smoothing_step,
-)
+from barscreen.functions.oscillator import j_line, raw_stochastic, rolling, smoothing_step
 from barscreen.functions.signals import alert_message, classify, is_alert, report_line
 from barscreen.operators.bars import first_and_current_bars, usable_deliveries
-from barscreen.operators.indicators import with_kdj, with_oscillators, with_rsv
+from barscreen.operators.indicators import kdj, kdj_from_rsv, with_rsv
 from barscreen.operators.series import BY_SYMBOL, bar_number, by_date, is_last_bar
 from barscreen.operators.skew import spread_join
 from barscreen.schemas import BAR_KEY, KDJ_INPUTS, KDJ_LINES
@@ -33,9 +27,10 @@ def signal_history(
     periods: Periods = DEFAULT_PERIODS,
     band: Band = DEFAULT_BAND,
     keys: Sequence[str] = BY_SYMBOL,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Add KDJ and the signal that a run on that day would have given to every bar."""
-    return with_signal(with_kdj(bars, periods, keys), band)
+    """Every bar's :func:`kdj` with the signal that a run on that day would have given."""
+    return with_signal(kdj(bars, periods, keys, keep), band)
 
 
 def only_alerts(signals: DataFrame) -> DataFrame:
@@ -43,6 +38,12 @@ def only_alerts(signals: DataFrame) -> DataFrame:
     return signals.where(is_alert(F.col("signal")))
 
 
+def numbered_alerts(bars: DataFrame, periods: Periods, band: Band) -> DataFrame:
+    """The alerts with their ``close`` and ``bar_no``, which still tells how far apart they lie."""
+    numbered = bars.withColumn("bar_no", bar_number())
+    return only_alerts(signal_history(numbered, periods, band, keep=["close"]))
+
+
 def latest_signals(
     bars: DataFrame,
     periods: Periods = DEFAULT_PERIODS,
@@ -84,22 +85,20 @@ def signal_repaints(
     feed: DataFrame, periods: Periods = DEFAULT_PERIODS, band: Band = DEFAULT_BAND
 ) -> DataFrame:
     """The bars whose signal on first-delivered prices differs from that on current prices."""
-    versions = ("first", "current")
-    prices = {
-        f"{name}_{version}": F.col(version)[name] for version in versions for name in KDJ_INPUTS
-    }
-    bars = first_and_current_bars(feed).withColumns(prices).drop(*versions)
-    oscillators, signals = {}, {}
+    versions, bars = ("first", "current"), first_and_current_bars(feed)
     for version in versions:
-        inputs = [F.col(f"{name}_{version}") for name in KDJ_INPUTS]
-        oscillators[f"_{version}"] = rolling_stochastic(*inputs, by_date(), periods.n), periods.m
-        signals[version] = classify(
-            F.col(f"j_{version}"), F.col(f"prev_j_{version}"), band.oversold, band.overbought
-        )
-    compared = with_oscillators(bars, oscillators).select(
+        priced = bars.withColumns({name: F.col(version)[name] for name in KDJ_INPUTS})
+        bars = with_rsv(priced, periods.n).withColumnRenamed("rsv", f"rsv_{version}")
+    ranged = bars.select(*BAR_KEY, "rsv_first", "rsv_current")
+
+    def signal(version: str) -> Column:
+        lines = F.col(f"j_{version}"), F.col(f"prev_j_{version}")
+        return classify(*lines, band.oversold, band.overbought)
+
+    compared = kdj_from_rsv(ranged, periods.m, suffixes=["_first", "_current"]).select(
         *BAR_KEY,
-        signals["first"].alias("first_signal"),
-        signals["current"].alias("signal"),
+        signal("first").alias("first_signal"),
+        signal("current").alias("signal"),
         F.col("j_first").alias("first_j"),
         F.col("j_current").alias("j"),
     )
@@ -153,5 +152,5 @@ def _state_at_open(feed: DataFrame, periods: Periods) -> DataFrame:
     ranged = with_rsv(bars.withColumns(past), periods.n).select(
         *BAR_KEY, "polled", *past, "rsv", gap.alias("gap")
     )
-    lines = with_oscillators(ranged, {"": (F.col("rsv"), periods.m)})
+    lines = kdj_from_rsv(ranged, periods.m)
     return lines.where("polled").select(*BAR_KEY, *past, "gap", "prev_k", "prev_d", "prev_j")

@@ -4,6 +4,7 @@ Popular shares draw many rules but few different periods. KDJ is therefore compu
 and periods, and the rules are joined to that with popular codes salted.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from barscreen.operators.kdj_state import advance, j_after
 from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.operators.skew import spread_join
 from barscreen.schemas import KDJ_INPUTS
+from barscreen.session import checkpoint
 from barscreen.settings import BUY, DEFAULT_BAND, DEFAULT_PERIODS, SELL
 
 INVALID, UNKNOWN = "INVALID", "UNKNOWN"
@@ -37,6 +39,15 @@ def usable_rules(rules: DataFrame, universe: DataFrame) -> DataFrame:
     return spread_join(valid, universe.select("code", "symbol"), ["code"], ["rule_id"])
 
 
+def loosest_rules(rules: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of valid rules, the band and ``created_at`` that fire whenever any of them does."""
+    return rules.groupBy(*keys).agg(
+        F.max("oversold").alias("oversold"),
+        F.min("overbought").alias("overbought"),
+        F.min("created_at").alias("created_at"),
+    )
+
+
 def watchlist_signals(rules: DataFrame, universe: DataFrame, bars: DataFrame) -> DataFrame:
     """Each rule's verdict on the newest bar of its code.
 
@@ -83,29 +94,33 @@ def watcher_digests(verdicts: DataFrame) -> DataFrame:
 def rule_activity(rules: DataFrame, universe: DataFrame, bars: DataFrame) -> DataFrame:
     """How many bars each usable rule has seen since the day it was made, and how often it fired.
 
-    A rule meets its bars as one array, cut to the days since the oldest rule that shares it, so
-    there is never a row per rule and bar.
+    A rule meets its bars as two short arrays, the days since the oldest rule like it and the
+    alerts of the loosest, so there is never a row per rule and bar.
     """
-    rules = with_settings(rules).where("valid")
+    rules, made_on = with_settings(rules).where("valid"), F.col("made_on")
+    skipped = F.size("bars") - F.size("days")
 
-    def since_first_rule(day: Column, index: Column) -> Column:
-        bar = F.struct(day.alias("date"), j_after(index + 1).alias("j"), j_after(index).alias("prev_j"))
-        return F.when(day > F.col("first_made_on"), bar)
+    def with_lines(day: Column, index: Column) -> Column:
+        j, prev_j = j_after(skipped + index + 1), j_after(skipped + index)
+        return F.struct(day.alias("date"), j.alias("j"), prev_j.alias("prev_j"))
 
-    def dates_of(signal: str) -> Column:
-        return F.filter("seen", lambda bar: _verdict(bar) == signal).date
+    def days_with(signal: str) -> Column:
+        return F.filter("alerts", lambda bar: (bar.date > made_on) & (_verdict(bar) == signal)).date
 
-    recent = _trackers(rules, universe, bars).select(
-        *_TRACKER, F.array_compact(F.transform("bars.date", since_first_rule)).alias("recent")
+    def with_days(rows: DataFrame, dates: str) -> DataFrame:
+        dated = rows.withColumn("made_on", F.col("created_at").cast("date"))
+        return dated.withColumn("days", F.filter(dates, lambda day: day > made_on))
+
+    alerts = F.filter(F.transform("days", with_lines), lambda bar: is_alert(_verdict(bar)))
+    recent = with_days(_trackers(rules, universe, bars), "bars.date").select(
+        *_TRACKER, "days", alerts.alias("alerts")
     )
-    made_on = F.col("created_at").cast("date")
     return (
-        spread_join(rules, recent, _TRACKER, ["rule_id"], weight=SERIES_WEIGHT)
-        .withColumn("seen", F.filter("recent", lambda bar: bar.date > made_on))
-        .withColumns({"buys": dates_of(BUY), "sells": dates_of(SELL)})
+        with_days(spread_join(rules, recent, _TRACKER, ["rule_id"], weight=SERIES_WEIGHT), "days")
+        .withColumns({"buys": days_with(BUY), "sells": days_with(SELL)})
         .select(
             "rule_id",
-            F.size("seen").cast("long").alias("bars"),
+            F.size("days").cast("long").alias("bars"),
             F.size("buys").cast("long").alias("buys"),
             F.size("sells").cast("long").alias("sells"),
             F.array_max(F.concat("buys", "sells")).alias("last_alert_date"),
@@ -115,11 +130,7 @@ def rule_activity(rules: DataFrame, universe: DataFrame, bars: DataFrame) -> Dat
 
 def _trackers(rules: DataFrame, universe: DataFrame, bars: DataFrame) -> DataFrame:
     """The whole KDJ of each listed code under each pair of periods that ``rules`` ask for."""
-    wanted = (
-        rules.groupBy(*_TRACKER)
-        .agg(F.min("created_at").cast("date").alias("first_made_on"))
-        .join(universe.select("code", "symbol"), "code")
-    )
+    wanted = checkpoint(loosest_rules(rules, _TRACKER).join(universe.select("code", "symbol"), "code"))
     series = pack_series(bars, BY_SYMBOL, KDJ_INPUTS)
     paired = spread_join(wanted, series, BY_SYMBOL, ["n", "m"], "left", SERIES_WEIGHT)
     return advance(paired.withColumn("bars", F.coalesce("bars", F.array())), F.col("bars"))

@@ -10,8 +10,9 @@ from barscreen.jobs.extension import extend_from_state
 from barscreen.operators.bars import period_bars
 from barscreen.operators.indicators import (
     attach_indicators,
+    kdj,
+    kdj_grid,
     with_kdj,
-    with_kdj_grid,
     with_rsv,
     with_smoothed,
 )
@@ -23,7 +24,6 @@ from barscreen.settings import DEFAULT_PERIODS, Periods
 from barscreen.sources.tables import Tables
 
 LAST_MONTH_END = TODAY.replace(day=1) - timedelta(days=1)
-A_YEAR_AGO = TODAY - timedelta(days=365)
 
 
 def rolling_rsv(spark: SparkSession, folder: str, n: int = DEFAULT_PERIODS.n) -> DataFrame:
@@ -38,7 +38,7 @@ def smoothed_close(spark: SparkSession, folder: str, m: int = DEFAULT_PERIODS.m)
 
 def kdj_daily(spark: SparkSession, folder: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """K, D and J for every daily bar of every symbol."""
-    return with_kdj(bars_of(spark, folder), periods).select(*BAR_KEY, *KDJ_LINES)
+    return kdj(bars_of(spark, folder), periods).select(*BAR_KEY, *KDJ_LINES)
 
 
 def bars_with_kdj(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,15 +50,15 @@ def kdj_parameter_grid(
     spark: SparkSession, folder: str, grid: Sequence[Periods] = PERIOD_GRID
 ) -> DataFrame:
     """K, D and J under several periods, side by side."""
-    return with_kdj_grid(bars_of(spark, folder), grid).select(*BAR_KEY, "n", "m", *KDJ_LINES)
+    return kdj_grid(bars_of(spark, folder), grid).select(*BAR_KEY, "n", "m", *KDJ_LINES)
 
 
 def period_kdj(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly and monthly bars with their own KDJ."""
     daily = bars_of(spark, folder, ["open", "high", "low", "close", "volume"])
     longer = period_bars(daily, ["week", "month"])
-    kdj = with_kdj(longer, keys=["symbol", "period"]).select(*longer.columns, *KDJ_LINES)
-    return kdj.withColumnRenamed("date", "period_start")
+    lines = with_kdj(longer, keys=["symbol", "period"]).select(*longer.columns, *KDJ_LINES)
+    return lines.withColumnRenamed("date", "period_start")
 
 
 def kdj_from_saved_state(spark: SparkSession, folder: str, cut: date = LAST_MONTH_END) -> DataFrame:
@@ -68,6 +68,6 @@ def kdj_from_saved_state(spark: SparkSession, folder: str, cut: date = LAST_MONT
     return extend_from_state(bars.where(F.col("date") > cut), state_folder)
 
 
-def latest_kdj_approx(spark: SparkSession, folder: str, since: date = A_YEAR_AGO) -> DataFrame:
-    """Each symbol's current KDJ to within 0.001, from the bars after ``since`` where they do."""
-    return recent_kdj(Tables(spark, folder).feed, since)
+def latest_kdj_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's current KDJ to within 0.001, from no more history than that takes."""
+    return recent_kdj(Tables(spark, folder).feed)

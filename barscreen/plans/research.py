@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barscreen.operators import alert_groups, backtest, breadth
 from barscreen.operators.bars import has_bar_key
-from barscreen.operators.indicators import with_kdj
+from barscreen.operators.indicators import kdj
 from barscreen.operators.patterns import alert_onsets
 from barscreen.operators.signals import only_alerts
 from barscreen.plans.common import BANDS, PERIOD_GRID, bars_of, signals_of, universe_of
@@ -25,7 +25,7 @@ def signal_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def j_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly distribution of J, which shows how extreme 20 and 80 really are."""
-    return breadth.j_quantiles(with_kdj(bars_of(spark, folder)), J_PERCENTS)
+    return breadth.j_quantiles(kdj(bars_of(spark, folder)), J_PERCENTS)
 
 
 def alerting_symbols_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barscreen.operators import alerts, patterns, signals
 from barscreen.operators.bars import bars_as_known
-from barscreen.operators.indicators import with_kdj
+from barscreen.operators.indicators import kdj
 from barscreen.plans.common import AS_OF, bars_of, signals_of, universe_of
 from barscreen.schemas import BAR_KEY, KDJ_INPUTS
 from barscreen.sources.tables import Tables
@@ -71,7 +71,7 @@ def weekly_confirmed_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def kd_crosses(spark: SparkSession, folder: str) -> DataFrame:
     """The bars on which K crosses D."""
-    return patterns.kd_crosses(with_kdj(bars_of(spark, folder)))
+    return patterns.kd_crosses(kdj(bars_of(spark, folder)))
 
 
 def price_j_divergence(spark: SparkSession, folder: str) -> DataFrame:

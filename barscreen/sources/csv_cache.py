@@ -8,29 +8,22 @@ and is read as one row, which gives exact line numbers; files spread over tasks.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barscreen.functions.values import finite
+from barscreen.functions.values import finite_columns
 from barscreen.operators.dedupe import latest_per_key
 from barscreen.operators.series import BY_CODE, pack_series
-from barscreen.schemas import (
-    BAR_VALUES,
-    CACHE_FILES,
-    DATE,
-    DOUBLE,
-    HISTORY_KEY,
-    KDJ_LINES,
-    doubles,
-    schema_of,
-)
+from barscreen.schemas import BAR_VALUES, CACHE_FILES, DATE, HISTORY_KEY, KDJ_LINES, doubles, schema_of
 from barscreen.sources.files import Folder, read_named_files, write_files
 from barscreen.sources.versions import no_rows
 
 # The layout of a file. Fields are taken by position, and K, D and J may be absent.
 SUFFIX = ".csv"
 HEADER = "date,open,high,low,close,volume,amount,turnover,K,D,J"
-LINE_SCHEMA = schema_of(date=DATE, **doubles(*BAR_VALUES, *KDJ_LINES))
+_NUMBERS = (*BAR_VALUES, *KDJ_LINES)
+LINE_SCHEMA = schema_of(date=DATE, **doubles(*_NUMBERS))
 
 _DATE_FIELD = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
-_NUMBER_FIELD = r"\A[-+.0-9eE]+\z"
+# Spark's cast would also take such things as "1d", "0x1p3" and "inf" for numbers.
+_FIELD_THAT_IS_NO_NUMBER = r",[-+.0-9eE ]*+[^,]+"
 
 # What stands in a file name for the characters that a Hadoop path cannot hold. A percent sign is
 # escaped only where it would otherwise be read as one of these.
@@ -74,7 +67,7 @@ def read_cache_files(spark: SparkSession, folder: str) -> DataFrame:
 def parse_cache(files: DataFrame) -> DataFrame:
     """The history in ``file_name, content`` rows; a file's last good line wins a repeated date."""
     good = _lines(files.withColumn("code", code_of(F.col("file_name")))).dropna(subset="date")
-    return latest_per_key(good, HISTORY_KEY, ["line_no"], [*BAR_VALUES, *KDJ_LINES])
+    return latest_per_key(good, HISTORY_KEY, ["line_no"], _NUMBERS)
 
 
 def audit_cache(files: DataFrame) -> DataFrame:
@@ -120,23 +113,14 @@ def code_of(file_name: Column) -> Column:
 def _lines(files: DataFrame) -> DataFrame:
     """Each line after the header, typed by ``LINE_SCHEMA``; a file without any gives one null."""
     lines = F.when(F.col("file_name").endswith(SUFFIX), F.split("content", "\r?\n"))
-    parsers = {DATE: _parse_date, DOUBLE: _parse_number}
-    typed = {
-        field.name: parsers[field.dataType](F.trim(F.get("fields", position)))
-        for position, field in enumerate(LINE_SCHEMA)
-    }
+    texts = {name: F.get("fields", position) for position, name in enumerate(LINE_SCHEMA.names)}
+    texts["date"] = F.when(F.trim(texts["date"]).rlike(_DATE_FIELD), texts["date"])
+    typed = {field.name: texts[field.name].try_cast(field.dataType) for field in LINE_SCHEMA}
     body = F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("line_no", "line")
     return (
         files.withColumn("lines", lines)
         .select(*[name for name in files.columns if name != "content"], body)
-        .withColumn("fields", F.split("line", ","))
+        .withColumn("fields", F.split(F.regexp_replace("line", _FIELD_THAT_IS_NO_NUMBER, ","), ","))
         .withColumns(typed)
+        .withColumns(finite_columns(_NUMBERS))
     )
-
-
-def _parse_date(field: Column) -> Column:
-    return F.when(field.rlike(_DATE_FIELD), field.try_cast("date"))
-
-
-def _parse_number(field: Column) -> Column:
-    return finite(F.when(field.rlike(_NUMBER_FIELD), field.try_cast("double")))

@@ -1,4 +1,4 @@
-"""KDJ over a stream of closing bars, with each series' state in Spark's state store."""
+"""KDJ over a stream of closing bars, with each symbol's state in Spark's state store."""
 
 from collections.abc import Iterable, Iterator
 
@@ -9,72 +9,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from barscreen.functions.clock import epoch_micros, is_unfinished
+from barscreen.functions.clock import epoch_micros
 from barscreen.functions.kernel import resume
 from barscreen.functions.oscillator import j_line
-from barscreen.operators.bars import usable_deliveries
+from barscreen.operators.bars import finished_deliveries
 from barscreen.operators.kdj_state import KDJ_STATE
 from barscreen.operators.signals import with_signal
-from barscreen.schemas import BAR_KEY, INT, KDJ_INPUTS, KDJ_LINES, LONG, TEXT, doubles, schema_of
+from barscreen.schemas import BAR_KEY, INT, KDJ_INPUTS, KDJ_LINES, TEXT, doubles, schema_of
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 
-SERIES_KEY = ("symbol", "n", "m")
-
 # Dates and times cross into Python as plain numbers, which is faster and involves no time zone.
 _STATE = StructType([*schema_of(last_day=INT), *KDJ_STATE])
 _NO_PAST = (np.iinfo(np.int32).min, [np.nan], [np.nan], np.nan, np.nan, 0)
-_LINES = schema_of(
-    symbol=TEXT, n=INT, m=INT, day=INT, received=LONG, **doubles("k", "d", "prev_k", "prev_d")
-)
+_LINES = schema_of(symbol=TEXT, day=INT, **doubles("k", "d", "prev_k", "prev_d"))
 
 
-def closing_bars(feed: DataFrame) -> DataFrame:
-    """The deliveries of finished bars, in the form that :func:`streaming_kdj` takes.
+def streaming_signals(
+    feed: DataFrame, periods: Periods = DEFAULT_PERIODS, band: Band = DEFAULT_BAND
+) -> DataFrame:
+    """K, D, J and the signal of each closing bar, as it is accepted.
 
-    Only a bar's first such delivery can ever be accepted, so each task drops the others before
-    the shuffle. However often a symbol is sent, a task passes on one row per day for it.
+    A series never goes back: a bar is accepted only if it is dated after all that arrived before
+    it. State has a fixed size and no timeout, since a suspended share resumes where it stopped.
     """
-    finished = usable_deliveries(feed, KDJ_INPUTS).where(
-        ~is_unfinished(F.col("date"), F.col("received_at"))
-    )
-    rows = finished.select(
+    rows = finished_deliveries(feed).select(
         "symbol",
         F.unix_date("date").alias("day"),
         epoch_micros(F.col("received_at")).alias("received"),
         "feed_id",
         *KDJ_INPUTS,
     )
-    return rows.mapInPandas(_first_deliveries, rows.schema)
 
+    def extend(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return _extend_series(*key, list(chunks), state, periods)
 
-def streaming_kdj(bars: DataFrame) -> DataFrame:
-    """Extend a KDJ per ``SERIES_KEY`` over :func:`closing_bars` that carry ``n`` and ``m``.
-
-    A series never goes back: a bar is accepted only if it is dated after all that arrived before
-    it. State has a fixed size and no timeout, since a suspended share resumes where it stopped.
-    ``received`` in the result is the bar's arrival as :func:`epoch_micros`.
-    """
-    lines = bars.groupBy(*SERIES_KEY).applyInPandasWithState(
-        _extend_series, _LINES, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return lines.withColumns(
-        {
-            "date": F.date_from_unix_date("day"),
-            "j": j_line(F.col("k"), F.col("d")),
-            "prev_j": j_line(F.col("prev_k"), F.col("prev_d")),
-        }
+    lines = (
+        rows.mapInPandas(_first_deliveries, rows.schema)
+        .groupBy("symbol")
+        .applyInPandasWithState(extend, _LINES, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("date", F.date_from_unix_date("day"))
+        .withColumn("j", j_line(F.col("k"), F.col("d")))
+        .withColumn("prev_j", j_line(F.col("prev_k"), F.col("prev_d")))
     )
+    return with_signal(lines, band).select(*BAR_KEY, *KDJ_LINES, "signal")
 
 
-def streaming_signals(
-    feed: DataFrame, periods: Periods = DEFAULT_PERIODS, band: Band = DEFAULT_BAND
-) -> DataFrame:
-    """K, D, J and the signal of each closing bar, as it is accepted."""
-    bars = closing_bars(feed).withColumns({"n": F.lit(periods.n), "m": F.lit(periods.m)})
-    return with_signal(streaming_kdj(bars), band).select(*BAR_KEY, *KDJ_LINES, "signal")
+def _first_deliveries(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop, before the shuffle, all but a bar's first delivery; no other can ever be accepted.
 
+    However often a symbol is sent, a task then passes on one row per day for it.
+    """
 
-def _first_deliveries(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def first_per_bar(rows: pd.DataFrame) -> pd.DataFrame:
         return rows.sort_values(["received", "feed_id"]).drop_duplicates(["symbol", "day"])
 
@@ -83,13 +68,12 @@ def _first_deliveries(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _extend_series(
-    key: tuple[str, int, int], chunks: Iterable[pd.DataFrame], state: GroupState
+    symbol: str, chunks: list[pd.DataFrame], state: GroupState, periods: Periods
 ) -> Iterator[pd.DataFrame]:
-    symbol, n, m = key
+    n, m = periods.n, periods.m
     last_day, highs, lows, k, d, gap = state.get if state.exists else _NO_PAST
-    frames = list(chunks)
     day, received, feed_id, high, low, close = (
-        np.concatenate([frame[name].to_numpy() for frame in frames])
+        np.concatenate([chunk[name].to_numpy() for chunk in chunks])
         for name in ("day", "received", "feed_id", *KDJ_INPUTS)
     )
     order = np.lexsort((feed_id, received))
@@ -103,5 +87,5 @@ def _extend_series(
     k, d, gaps = resume(highs, lows, close[accepted], sizes, new_bars, n=n, m=m, k=k, d=d, gap=gap)
     saved = (newest[-1], highs[-n:], lows[-n:], k[-1], d[-1], gaps[0])
     state.update(tuple(value.tolist() for value in saved))
-    columns = (symbol, n, m, day[accepted], received[accepted], k[1:], d[1:], k[:-1], d[:-1])
+    columns = (symbol, day[accepted], k[1:], d[1:], k[:-1], d[:-1])
     yield pd.DataFrame(dict(zip(_LINES.names, columns)))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barscreen.functions.clock import epoch_micros
 from barscreen.functions.signals import classify, is_alert
+from barscreen.operators.bars import finished_deliveries, first_among_later_dates
+from barscreen.operators.kdj_state import SAVED_STATES, STATE_KEY, extend_kdj
+from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.operators.skew import spread_join
-from barscreen.operators.watchlists import SERIES_WEIGHT, usable_rules
-from barscreen.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
+from barscreen.operators.watchlists import SERIES_WEIGHT, loosest_rules, usable_rules
+from barscreen.schemas import ARRIVAL, BAR_KEY, DATE, DOUBLE, KDJ_INPUTS, LONG, TEXT, schema_of
 from barscreen.session import checkpoint
-from barscreen.streaming.closing_bars import SERIES_KEY, closing_bars, streaming_kdj
 from barscreen.streaming.job import StreamJob
 
 NOTIFICATIONS = schema_of(
@@ -21,40 +22,55 @@ NOTIFICATIONS = schema_of(
 class WatchAlerts(StreamJob):
     """Appends to the table ``outbox``, exactly once, each bar that fires a rule made before it.
 
-    The rules are fixed when the job object is made. Rules that share a symbol and periods share
-    one KDJ state; periods that are new at a restart warm up from the bars that follow.
+    Rules that share a symbol and periods share one KDJ state. There are several of those per
+    symbol, too many for a Python call each, so they are kept in a table and advanced in bulk.
+
+    The rules are fixed when the job object is made. Periods that are new at a restart warm up
+    from the bars that follow.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: DataFrame, universe: DataFrame
     ) -> None:
         super().__init__(spark, folder)
-        created = epoch_micros(F.col("created_at"))
-        self._rules = checkpoint(usable_rules(rules, universe).withColumn("created", created))
-        # Per series, the loosest rule that can be put together from those on it.
-        self._loosest = checkpoint(
-            self._rules.groupBy(*SERIES_KEY).agg(
-                F.max("oversold").alias("oversold"),
-                F.min("overbought").alias("overbought"),
-                F.min("created").alias("created"),
-            )
-        )
+        self._rules = checkpoint(usable_rules(rules, universe))
+        self._loosest = checkpoint(loosest_rules(self._rules, STATE_KEY))
+        self._states = self._table("states", SAVED_STATES, STATE_KEY)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
+        return finished_deliveries(feed).writeStream.foreachBatch(self.apply)
+
+    def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+        """Send one batch's notifications, and only then move the states on."""
+        bars = pack_series(_in_date_order(deliveries), BY_SYMBOL, ["received_at", *KDJ_INPUTS])
+        series = spread_join(self._loosest, bars, BY_SYMBOL, ["n", "m"], weight=SERIES_WEIGHT)
+        lines, states = extend_kdj(self._states.read(), series)
+
         signal = classify(*map(F.col, ("j", "prev_j", "oversold", "overbought")))
-        fires = is_alert(signal) & (F.col("received") > F.col("created"))
-        series = self._loosest.select(*SERIES_KEY)
-        bars = spread_join(series, closing_bars(feed), ["symbol"], ["n", "m"], weight=SERIES_WEIGHT)
-        # Few bars can fire anything, and only those are fanned out to the rules.
-        candidates = streaming_kdj(bars).join(self._loosest, list(SERIES_KEY)).where(fires)
-        candidates = candidates.select(*SERIES_KEY, "date", "received", "j", "prev_j")
-        notifications = (
-            spread_join(self._rules, candidates, SERIES_KEY, ["rule_id"], weight=SERIES_WEIGHT)
-            .where(fires)
-            .withColumn("signal", signal)
-            .select(*NOTIFICATIONS.names)
-        )
-        return notifications.writeStream.format("parquet").option("path", f"{self.folder}/outbox")
+        fires = is_alert(signal) & (F.col("received_at") > F.col("created_at"))
+        # A bar that does not fire the loosest rule fires none, and is not fanned out.
+        candidates = lines.where(fires).select(*STATE_KEY, "date", "received_at", "j", "prev_j")
+        fired = spread_join(self._rules, candidates, STATE_KEY, ["rule_id"], weight=SERIES_WEIGHT)
+        self._send(fired.where(fires).withColumn("signal", signal), batch_id)
+        self._states.upsert(states)
 
     def result(self) -> DataFrame:
-        return self._appended("outbox", NOTIFICATIONS)
+        return self._appended("outbox", NOTIFICATIONS).select(*NOTIFICATIONS.names)
+
+    def _send(self, notifications: DataFrame, batch_id: int) -> None:
+        partition = f"outbox/batch={batch_id}"
+        sent = self._appended(partition, NOTIFICATIONS)
+        unsent = notifications.join(sent, ["rule_id", "date"], "left_anti")
+        unsent.select(*NOTIFICATIONS.names).write.parquet(f"{self.folder}/{partition}", "append")
+
+
+def _in_date_order(deliveries: DataFrame) -> DataFrame:
+    """Each bar's first delivery, unless a later date of its symbol arrived before it."""
+    first = F.min(F.struct(*ARRIVAL, *KDJ_INPUTS)).alias("first")
+    return (
+        deliveries.groupBy(*BAR_KEY)
+        .agg(first)
+        .withColumn("cutoff", first_among_later_dates(F.col("first"), "symbol"))
+        .where(F.isnull("cutoff") | (F.col("first") < F.col("cutoff")))
+        .select(*BAR_KEY, "first.*")
+    )

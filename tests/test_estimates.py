@@ -1,7 +1,6 @@
 """The estimating queries, against the exact answers."""
 
 from bisect import bisect_left, bisect_right
-from datetime import date
 
 import pytest
 
@@ -19,10 +18,10 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("since", [indicators.A_YEAR_AGO, date(2025, 6, 1)])
-def test_recent_bars_give_the_current_kdj(spark, folder, since):
-    estimate = indicators.latest_kdj_approx(spark, folder, since)
-    assert_same_rows(estimate, sql_rows(folder, LATEST_KDJ), 1e-3)
+@pytest.mark.parametrize("tolerance", [1e-3, 1e-8])
+def test_recent_bars_give_the_current_kdj(spark, folder, tolerance):
+    estimate = recent_kdj(Tables(spark, folder).feed, tolerance)
+    assert_same_rows(estimate, sql_rows(folder, LATEST_KDJ), tolerance)
 
 
 def test_an_old_wild_print_or_a_long_flat_stretch_is_not_forgotten_too_soon(spark, tmp_path):
@@ -30,7 +29,7 @@ def test_an_old_wild_print_or_a_long_flat_stretch_is_not_forgotten_too_soon(spar
     flat = DIP + [(8, 8, 8)] * 400
     feed = deliveries(series(wild, symbol="wild") + series(flat, symbol="flat"))
     folder = write_tables(tmp_path, bar_feed=feed)
-    estimate = recent_kdj(Tables(spark, folder).feed, since=day(25))
+    estimate = indicators.latest_kdj_approx(spark, folder)
     assert_same_rows(estimate, sql_rows(folder, LATEST_KDJ), 1e-3)
 
 

@@ -55,8 +55,8 @@ WORKED_EXAMPLES = {
 def test_worked_example(spark, example):
     prices, n, lines = WORKED_EXAMPLES[example]
     rows = series(prices, symbol="a") + series(DIP[::-1], symbol="b")
-    kdj = with_kdj(with_rsv(frame(spark, rows[::-1]), n), Periods(n, 3))
-    actual = kdj.where("symbol = 'a'").select("date", "rsv", "k", "d", "j")
+    ranged = with_rsv(frame(spark, rows[::-1]), n).withColumnRenamed("rsv", "raw")
+    actual = with_kdj(ranged, Periods(n, 3)).where("symbol = 'a'").select("date", "raw", *"kdj")
     assert_same_rows(actual, [(day(i), *line) for i, line in enumerate(lines, start=1)], 1e-6)
 
 
