@@ -1,7 +1,6 @@
 """Screen a market's daily bars with the KDJ oscillator."""
 
 import argparse
-import inspect
 import pkgutil
 import sys
 from argparse import Namespace
@@ -18,9 +17,10 @@ from barscreen.plans.catalog import QUERIES
 from barscreen.session import build_session, work_folder
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 from barscreen.sources.csv_cache import load_cache, save_cache
-from barscreen.sources.provider import FeedSource, ProviderSource
+from barscreen.sources.files import Folder
+from barscreen.sources.provider import FeedSource, ProviderSource, QuoteClient
 from barscreen.sources.tables import Tables
-from barscreen.sources.versions import history_store, publish
+from barscreen.sources.versions import KeyedTable, history_store, publish
 from barscreen.streaming.board import SignalBoard
 from barscreen.streaming.feed import read_feed
 from barscreen.streaming.history import LiveHistory
@@ -38,9 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _check_settings(options)
     except ValueError as error:
         parser.error(str(error))
+    spark = build_session(options.master, dict(options.conf))
     try:
-        options.run(build_session(options.master), options)
-    except EmptyListingError as error:
+        options.run(spark, options)
+    except (EmptyListingError, FileNotFoundError) as error:
         print(f"barscreen: {error}; nothing was written", file=sys.stderr)
         return 1
     return 0
@@ -57,8 +58,9 @@ def _screen(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Bring every listed code in the store up to date; a missing store is backfilled."""
-    market = _market(spark, options)
-    refresh.refresh_store(market, options.store, options.as_of, options.periods, options.instalments)
+    refresh.refresh_store(
+        _market(spark, options), options.store, options.as_of, options.periods, options.instalments
+    )
 
 
 def _update_symbol(spark: SparkSession, options: Namespace) -> None:
@@ -76,13 +78,13 @@ def _screen_csv(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Report from the stored lines alone, with no fetch."""
-    history = history_store(spark, options.store).read()
+    history = _existing_store(spark, options).read()
     _preview(refresh.report_alerts(history, options.report, options.band).select("line"), options)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Print one code's newest stored bars."""
-    history = code_history(history_store(spark, options.store).read(), options.code)
+    history = code_history(_existing_store(spark, options).read(), options.code)
     _preview(history.orderBy(history.date.desc()), options)
 
 
@@ -94,34 +96,39 @@ def _import_saved(spark: SparkSession, options: Namespace) -> None:
 
 def _import_csv(spark: SparkSession, options: Namespace) -> None:
     """Merge a folder of CSV files into the store."""
+    if not Folder(spark, options.cache).exists():
+        raise FileNotFoundError(f"there is no folder {options.cache}")
     history_store(spark, options.store).upsert(load_cache(spark, options.cache).repartition("code"))
 
 
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
     """Write the store as one CSV file per code."""
-    save_cache(history_store(spark, options.store).read(), options.cache)
+    save_cache(_existing_store(spark, options).read(), options.cache)
 
 
 def _merge_feed(spark: SparkSession, options: Namespace) -> None:
     """Merge the feed's late and corrected bars into the store; follow it with recompute."""
+    _existing_store(spark, options)
     changes = maintenance.upsert_bars(_current_bars(spark, options), options.store)
     _preview(changes.groupBy("action").count(), options)
 
 
 def _backfill_restated(spark: SparkSession, options: Namespace) -> None:
     """Reload the codes whose stored closes the provider has since restated."""
+    _existing_store(spark, options)
     current, today = _current_bars(spark, options), options.as_of.date()
     _preview(maintenance.backfill_restated(current, options.store, today, options.periods), options)
 
 
 def _recompute(spark: SparkSession, options: Namespace) -> None:
     """Replace K, D and J throughout the store."""
+    _existing_store(spark, options)
     maintenance.recompute_store(spark, options.store, options.periods)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold the store's changes into one version, and list the folders no longer needed."""
-    store = history_store(spark, options.store)
+    """Rewrite the store as one version, and list the folders no longer needed."""
+    store = _existing_store(spark, options)
     store.compact()
     print(*store.versions.superseded(), sep="\n")
 
@@ -158,6 +165,14 @@ def _market(spark: SparkSession, options: Namespace, code: str | None = None) ->
     return refresh.Market(tables.listings, source)
 
 
+def _existing_store(spark: SparkSession, options: Namespace) -> KeyedTable:
+    """The store, for commands to which a mistyped folder must not look like an empty history."""
+    store = history_store(spark, options.store)
+    if not store.versions.live():
+        raise FileNotFoundError(f"there is no store in {options.store}")
+    return store
+
+
 def _current_bars(spark: SparkSession, options: Namespace) -> DataFrame:
     tables = Tables(spark, options.tables)
     return listed_bars(tables.feed, symbol_universe(tables.listings))
@@ -177,6 +192,26 @@ def _exchange_time(text: str) -> datetime:
     return moment
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"expected a whole number above 0, got {text!r}")
+    return int(text)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _client(text: str) -> QuoteClient:
+    try:
+        return pkgutil.resolve_name(text)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def _check_settings(options: Namespace) -> None:
     if "n" in options:
         options.periods = Periods(options.n, options.m)
@@ -206,14 +241,15 @@ _ARGUMENTS = {
     "--code": dict(required=True, help="security code, with its leading zeros"),
     "--as-of": dict(required=True, type=_exchange_time, help="such as 2025-06-30T16:00"),
     "--every": dict(help="keep running at this interval, such as '1 minute'"),
-    "--client": dict(type=pkgutil.resolve_name, help="module:function to ask instead of the feed"),
-    "--connections": dict(type=int, default=ProviderSource.connections, help="requests at a time"),
-    "--instalments": dict(type=int, default=1, help="steps to save in; a restart redoes only one"),
+    "--client": dict(type=_client, help="module:function to ask instead of the feed"),
+    "--connections": dict(type=_count, default=ProviderSource.connections, help="calls at a time"),
+    "--instalments": dict(type=_count, default=1, help="steps to save in; a failure loses one"),
     "-n": dict(type=int, default=DEFAULT_PERIODS.n, help="bars in the price range"),
     "-m": dict(type=int, default=DEFAULT_PERIODS.m, help="smoothing period of K and D"),
     "--oversold": dict(type=float, default=DEFAULT_BAND.oversold, help="J below this can be BUY"),
     "--overbought": dict(type=float, default=DEFAULT_BAND.overbought, help="and above this SELL"),
-    "--rows": dict(type=int, default=20, help="rows of the result to print"),
+    "--rows": dict(type=_count, default=20, help="rows of the result to print"),
+    "--conf": dict(type=_setting, action="append", default=[], help="Spark setting, NAME=VALUE"),
     "--master": dict(help="Spark master, unless spark-submit gives one"),
 }
 _FETCH = ("--tables", "--as-of", "--client", "--connections", "-n", "-m")
@@ -244,8 +280,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barscreen", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, *arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in (*arguments, "--rows", "--master"):
+        for argument in (*arguments, "--rows", "--master", "--conf"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -1,16 +1,13 @@
 """The cheap daily run: signals for new bars from a saved state, without reading any history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barscreen.operators.kdj_state import SAVED_STATES, STATE_KEY, extend_kdj
+from barscreen.operators.kdj_state import SAVED_STATES, STATE_KEY, extend_kdj, with_periods
 from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.operators.signals import with_signal
 from barscreen.schemas import BAR_KEY, KDJ_INPUTS, KDJ_LINES
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
-from barscreen.sources.versions import KeyedTable
-
-_COMPACT_AFTER = 16
+from barscreen.sources.versions import FOLD_AFTER, KeyedTable
 
 
 def extend_from_state(
@@ -24,9 +21,8 @@ def extend_from_state(
     The state table has one row of fixed size per symbol and periods. It starts empty, and symbols
     without new bars keep their rows.
     """
-    table = KeyedTable(bars.sparkSession, state_folder, SAVED_STATES, STATE_KEY, _COMPACT_AFTER)
-    setting = {"n": F.lit(periods.n), "m": F.lit(periods.m)}
-    series = pack_series(bars, BY_SYMBOL, KDJ_INPUTS).withColumns(setting)
+    table = KeyedTable(bars.sparkSession, state_folder, SAVED_STATES, STATE_KEY, FOLD_AFTER)
+    series = with_periods(pack_series(bars, BY_SYMBOL, KDJ_INPUTS), periods)
     lines, states = extend_kdj(table.read(), series)
     table.upsert(states)
     return with_signal(lines, band).select(*BAR_KEY, *KDJ_LINES, "signal")

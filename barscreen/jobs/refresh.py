@@ -18,6 +18,7 @@ from barscreen.operators.ingest import (
     fetch_plan,
     recompute,
     refresh_status,
+    with_failures,
 )
 from barscreen.operators.listings import require_both_exchanges, resolve_symbol, symbol_universe
 from barscreen.operators.signals import screen_history
@@ -131,8 +132,10 @@ def _fetch(
 ) -> tuple[DataFrame, DataFrame]:
     """The bars that ``history`` lacks, fetched once, and the status of each code."""
     plan = checkpoint(fetch_plan(universe, history, as_of))
-    new_bars = checkpoint(source(plan, as_of))
-    return new_bars, checkpoint(refresh_status(plan, new_bars, as_of))
+    fetched = source.fetch(plan, as_of)
+    new_bars = checkpoint(fetched.bars)
+    status = with_failures(refresh_status(plan, new_bars, as_of), fetched.failures)
+    return new_bars, checkpoint(status)
 
 
 def _refreshed(

@@ -151,7 +151,9 @@ def _cells_in_reach(pivots: Broadcast) -> Column:
     return F.arrow_udf(in_reach, "array<long>")("shape", "home", "radius")
 
 
-def _distances_to_pivots(points: np.ndarray, pivots: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def _distances_to_pivots(
+    points: np.ndarray, pivots: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances from points to all pivots, a bounded number of rows at a time."""
     step = _MATRIX_CELLS // len(pivots)
     for start in range(0, len(points), step):

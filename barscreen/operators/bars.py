@@ -40,17 +40,21 @@ def daily_bars(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame
     return latest_per_key(usable_deliveries(feed, values), BAR_KEY, ARRIVAL, values)
 
 
-def prune_feed(feed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shed, before any shuffle, deliveries that no ``symbol, start_date`` row of ``wanted`` needs.
+def prune_bars(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Shed, before any shuffle, rows of symbols not in ``wanted`` or before their ``start_date``.
 
-    The scan is filtered by the earliest start date in each hash bucket of symbols. Unlike
-    ``wanted``, that summary cannot outgrow a broadcast: it has at most ``_SYMBOL_BUCKETS`` rows.
-    Symbols that share a bucket let a few rows too many through, so an exact join must follow.
+    The scan is filtered by a summary of ``wanted`` per hash bucket of symbols, which cannot
+    outgrow a broadcast: it has at most ``_SYMBOL_BUCKETS`` rows. Symbols that share a bucket let a
+    few rows too many through, so an exact join must follow. ``start_date`` may be left out.
     """
     bucket = F.pmod(F.xxhash64("symbol"), F.lit(_SYMBOL_BUCKETS))
-    earliest = wanted.groupBy(bucket.alias("bucket")).agg(F.min("start_date").alias("earliest"))
-    may_be_wanted = (bucket == F.col("bucket")) & (F.col("date") >= F.col("earliest"))
-    return feed.join(F.broadcast(earliest), may_be_wanted, "left_semi")
+    may_be_wanted = bucket == F.col("bucket")
+    if "start_date" in wanted.columns:
+        summary = wanted.groupBy(bucket.alias("bucket")).agg(F.min("start_date").alias("earliest"))
+        may_be_wanted &= F.col("date") >= F.col("earliest")
+    else:
+        summary = wanted.select(bucket.alias("bucket")).distinct()
+    return rows.join(F.broadcast(summary), may_be_wanted, "left_semi")
 
 
 def first_among_later_dates(arrival: Column, key: str) -> Column:
@@ -106,7 +110,8 @@ def bars_as_known(
     )
     seen = usable_deliveries(feed, values).withColumn("since", first_seen).dropna(subset="since")
     versions = latest_per_key(seen, [*BAR_KEY, "since"], ARRIVAL, values).repartition("symbol")
-    replaced = F.lead("since", 1, len(times) + 1).over(Window.partitionBy(*BAR_KEY).orderBy("since"))
+    successive = Window.partitionBy(*BAR_KEY).orderBy("since")
+    replaced = F.lead("since", 1, len(times) + 1).over(successive)
     valid_at = F.slice(F.array(*times), "since", F.col("replaced") - F.col("since"))
     return versions.withColumn("replaced", replaced).select(
         F.explode(valid_at).alias("as_of"), *BAR_KEY, *values
@@ -130,7 +135,10 @@ def period_bars(bars: DataFrame, periods: Sequence[str]) -> DataFrame:
         "close": F.max_by("close", dated("close")),
         "volume": F.sum("volume"),
     }
-    starts = [F.struct(F.lit(p).alias("period"), F.trunc("date", p).alias("start")) for p in periods]
+    starts = [
+        F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("start"))
+        for period in periods
+    ]
     return (
         bars.repartition("symbol")
         .select("*", F.inline(F.array(*starts)))

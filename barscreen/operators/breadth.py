@@ -27,10 +27,10 @@ def market_breadth(signals: DataFrame, band: Band = DEFAULT_BAND) -> DataFrame:
     counts = [
         F.count("*").alias("symbols"),
         F.count("j").alias("with_j"),
-        *[F.count_if(zone(F.col("j"), band) == name).alias(name) for name in (OVERSOLD, OVERBOUGHT)],
+        *[F.count_if(F.col("zone") == name).alias(name) for name in (OVERSOLD, OVERBOUGHT)],
         *alert_counts(),
     ]
-    rows = signals.select("date", "j", "signal")
+    rows = signals.select("date", "j", "signal", zone(F.col("j"), band).alias("zone"))
     return aggregate_with_median(rows, ["date"], counts, "j", "median_j")
 
 

@@ -87,7 +87,9 @@ def kdj_from_rsv(
     )
 
 
-def kdj_grid(bars: DataFrame, grid: Sequence[Periods], keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
+def kdj_grid(
+    bars: DataFrame, grid: Sequence[Periods], keys: Sequence[str] = BY_SYMBOL
+) -> DataFrame:
     """:func:`kdj` for each of several settings, told apart by the columns ``n`` and ``m``.
 
     The settings are computed side by side and become rows last, so bars are shuffled once. The

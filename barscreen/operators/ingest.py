@@ -1,20 +1,19 @@
 """Deciding which bars are missing, and merging them into a history."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barscreen.functions.clock import is_after_close, local_time, request_date
-from barscreen.operators.bars import daily_bars, prune_feed
+from barscreen.operators.bars import daily_bars, prune_bars
 from barscreen.operators.indicators import with_kdj
 from barscreen.operators.series import BY_CODE
 from barscreen.schemas import BAR_VALUES, HISTORY, HISTORY_KEY, KDJ_LINES
 from barscreen.settings import BACKFILL_START, DEFAULT_PERIODS, PRICE_ADJUSTMENT, Periods
 
 BACKFILLED, APPENDED, RECOMPUTED = "backfilled", "appended", "recomputed"
-SKIPPED, NO_DATA = "skipped", "no_data"
+SKIPPED, NO_DATA, FAILED = "skipped", "no_data", "failed"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
@@ -49,7 +48,7 @@ def ingest_bars(feed: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
     """The bars that ``plan`` asks for, under its codes, as the feed had them at ``as_of``."""
     received = feed.where(F.col("received_at") <= local_time(as_of))
     return (
-        daily_bars(prune_feed(received, plan))
+        daily_bars(prune_bars(received, plan))
         .join(plan, "symbol")
         .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
         .select(*HISTORY_KEY, *BAR_VALUES)
@@ -82,28 +81,33 @@ def refresh_status(plan: DataFrame, new_bars: DataFrame, as_of: datetime) -> Dat
     )
 
 
+def with_failures(status: DataFrame, failures: DataFrame) -> DataFrame:
+    """Mark the codes whose request failed, with its ``error``, so they do not pass as current."""
+    outcome = F.when(F.isnotnull("error"), FAILED).otherwise(F.col("status"))
+    joined = status.join(failures, "code", "left").select(*status.columns, "error")
+    return joined.withColumn("status", outcome)
+
+
 def codes_to_save(status: DataFrame) -> DataFrame:
     """The codes that a refresh with this status recomputes and saves."""
     return status.where(F.col("status").isin(BACKFILLED, APPENDED, RECOMPUTED)).select("code")
 
 
-def append_bars(history: DataFrame, new_bars: DataFrame, keys: Sequence[str] = BY_CODE) -> DataFrame:
+def append_bars(history: DataFrame, new_bars: DataFrame) -> DataFrame:
     """A history with further bars, which have ``is_new`` set and no K, D or J yet.
 
-    Each side has one row per key and date. A new bar on a stored date replaces that row. The
-    result is partitioned by series, ready for :func:`recompute`.
+    Each side has one row per code and date. A new bar on a stored date replaces that row. The
+    result is partitioned by code, ready for :func:`recompute`.
     """
     both = history.withColumn("is_new", F.lit(False)).unionByName(
         new_bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
-    next_date = F.lead("date").over(Window.partitionBy(*keys).orderBy("date", "is_new"))
+    next_date = F.lead("date").over(Window.partitionBy("code").orderBy("date", "is_new"))
     marked = both.withColumn("replaced", next_date.eqNullSafe(F.col("date")))
     return marked.where(~F.col("replaced")).drop("replaced")
 
 
-def recompute(
-    history: DataFrame, periods: Periods = DEFAULT_PERIODS, keys: Sequence[str] = BY_CODE
-) -> DataFrame:
+def recompute(history: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """A history with fresh K, D and J, and ``changed`` true on the rows that need saving.
 
     Those are the rows flagged ``is_new`` and the rows whose stored lines were wrong. Later bars
@@ -113,7 +117,7 @@ def recompute(
     changed = lines != F.col("stored_lines")
     if "is_new" in history.columns:
         changed |= F.col("is_new")
-    fresh = with_kdj(history.withColumn("stored_lines", lines), periods, keys)
+    fresh = with_kdj(history.withColumn("stored_lines", lines), periods, BY_CODE)
     return fresh.select(*history.columns, changed.alias("changed")).drop("is_new")
 
 

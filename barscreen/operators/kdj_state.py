@@ -16,6 +16,7 @@ from barscreen.functions.kernel import resume
 from barscreen.functions.oscillator import j_line
 from barscreen.schemas import DATE, DOUBLE, INT, KDJ_LINES, LONG, TEXT, schema_of
 from barscreen.session import checkpoint
+from barscreen.settings import Periods
 
 _NUMBERS = ArrayType(DOUBLE)
 KDJ_STATE = schema_of(highs=_NUMBERS, lows=_NUMBERS, k=DOUBLE, d=DOUBLE, gap=LONG)
@@ -31,6 +32,11 @@ class Extension(NamedTuple):
     states: DataFrame
 
 
+def with_periods(series: DataFrame, periods: Periods) -> DataFrame:
+    """Give every series the same ``n`` and ``m``."""
+    return series.withColumns({"n": F.lit(periods.n), "m": F.lit(periods.m)})
+
+
 def extend_kdj(states: DataFrame, series: DataFrame) -> Extension:
     """Extend KDJ from saved ``states`` over ``series``: rows of ``STATE_KEY`` and packed ``bars``.
 

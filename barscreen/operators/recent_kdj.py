@@ -1,9 +1,11 @@
 """Each symbol's current KDJ from its recent bars only, with a proven bound on the error."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barscreen.operators.bars import daily_bars, prune_feed, usable_deliveries
+from barscreen.operators.bars import daily_bars, prune_bars, usable_deliveries
 from barscreen.operators.indicators import kdj_from_rsv, with_rsv
 from barscreen.operators.series import is_last_bar
 from barscreen.schemas import BAR_KEY, KDJ_INPUTS, KDJ_LINES
@@ -24,14 +26,14 @@ def recent_kdj(
     because the share was suspended or flat, the symbol is computed from its whole history.
     """
     plan = checkpoint(_lookback_plan(feed, tolerance, periods))
-    recent = _last_lines(daily_bars(prune_feed(feed, plan), KDJ_INPUTS), periods)
+    recent = _last_lines(daily_bars(prune_bars(feed, plan), KDJ_INPUTS), periods)
     error = _error_bound(F.col("rsv_spread"), F.col("rsv_count") - 1, periods.m)
     is_whole = F.col("start_date") <= F.col("first_date")
     done = is_whole | ((F.col("rsv_count") > 0) & (error <= tolerance))
     checked = checkpoint(recent.join(plan, "symbol").withColumn("done", done))
 
     left_over = checked.where(~F.col("done")).withColumn("start_date", F.col("first_date"))
-    their_bars = daily_bars(prune_feed(feed, left_over), KDJ_INPUTS)
+    their_bars = daily_bars(prune_bars(feed, left_over), KDJ_INPUTS)
     exact = _last_lines(their_bars, periods).join(left_over, "symbol", "left_semi")
     columns = [*BAR_KEY, *KDJ_LINES]
     return checked.where("done").select(columns).union(exact.select(columns))
@@ -46,7 +48,7 @@ def _lookback_plan(feed: DataFrame, tolerance: float, periods: Periods) -> DataF
     """
     high, low, close = map(F.col, KDJ_INPUTS)
     excess = F.greatest(close - high, low - close, F.lit(0.0))
-    overshoot = F.when(excess == 0, 0).when(high > low, excess / (high - low)).otherwise(float("inf"))
+    overshoot = F.when(excess == 0, 0).when(high > low, excess / (high - low)).otherwise(math.inf)
     sizes = [F.nullif(F.abs(price), F.lit(0.0)) for price in KDJ_INPUTS]
     by_precision = 400 * F.max(F.greatest(*sizes)) / F.min(F.least(*sizes)) / _DOUBLE_PRECISION
     summary = (

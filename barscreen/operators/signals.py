@@ -148,7 +148,8 @@ def _state_at_open(feed: DataFrame, periods: Periods) -> DataFrame:
         past["past_low"] = rolling(F.min, F.col("low"), series, periods.n - 1, ending=-1)
         past["past_high"] = rolling(F.max, F.col("high"), series, periods.n - 1, ending=-1)
     last_with_rsv = F.max(F.when(F.col("rsv").isNotNull(), F.col("bar_no")))
-    gap = F.col("bar_no") - 1 - last_with_rsv.over(series.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.col("bar_no") - 1 - last_with_rsv.over(earlier)
     ranged = with_rsv(bars.withColumns(past), periods.n).select(
         *BAR_KEY, "polled", *past, "rsv", gap.alias("gap")
     )

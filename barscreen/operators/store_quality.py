@@ -46,9 +46,9 @@ def reconcile(history: DataFrame, current: DataFrame, universe: DataFrame) -> Da
         .where(F.col("in_range") & ~stored.eqNullSafe(fed))
         .join(universe.select("code"), "code")
     )
-    on_both_sides = stored.isNotNull() & fed.isNotNull()
-    kind = F.when(on_both_sides, "changed").when(fed.isNull(), "not_in_feed").otherwise("not_stored")
-    changed = {name: on_both_sides & ~stored[name].eqNullSafe(fed[name]) for name in BAR_VALUES}
+    paired = stored.isNotNull() & fed.isNotNull()
+    kind = F.when(paired, "changed").when(fed.isNull(), "not_in_feed").otherwise("not_stored")
+    changed = {name: paired & ~stored[name].eqNullSafe(fed[name]) for name in BAR_VALUES}
     return differences.select(
         *HISTORY_KEY,
         kind.alias("kind"),

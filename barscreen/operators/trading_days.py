@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def numbered_days(trading_days: DataFrame) -> DataFrame:
-    """Each trading ``date`` with its ``day_no``, its neighbours and the number of ``later_days``."""
+    """Each trading ``date`` with its ``day_no``, the days beside it and the count after it."""
     days = trading_days.agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
     position = F.col("position")
     numbered = days.select("days", F.posexplode("days").alias("position", "date")).select(
@@ -24,7 +24,9 @@ def numbered_days(trading_days: DataFrame) -> DataFrame:
     return F.broadcast(numbered)
 
 
-def with_days_behind(rows: DataFrame, column: str, trading_days: DataFrame, today: date) -> DataFrame:
+def with_days_behind(
+    rows: DataFrame, column: str, trading_days: DataFrame, today: date
+) -> DataFrame:
     """Add ``days_behind``: the trading days after the date in ``column``, through ``today``."""
     elapsed = trading_days.where(F.col("trade_date") <= today)
     until_next = F.sequence("date", F.coalesce(F.date_sub("next_day", 1), F.lit(today)))

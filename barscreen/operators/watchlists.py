@@ -130,7 +130,8 @@ def rule_activity(rules: DataFrame, universe: DataFrame, bars: DataFrame) -> Dat
 
 def _trackers(rules: DataFrame, universe: DataFrame, bars: DataFrame) -> DataFrame:
     """The whole KDJ of each listed code under each pair of periods that ``rules`` ask for."""
-    wanted = checkpoint(loosest_rules(rules, _TRACKER).join(universe.select("code", "symbol"), "code"))
+    symbols = universe.select("code", "symbol")
+    wanted = checkpoint(loosest_rules(rules, _TRACKER).join(symbols, "code"))
     series = pack_series(bars, BY_SYMBOL, KDJ_INPUTS)
     paired = spread_join(wanted, series, BY_SYMBOL, ["n", "m"], "left", SERIES_WEIGHT)
     return advance(paired.withColumn("bars", F.coalesce("bars", F.array())), F.col("bars"))

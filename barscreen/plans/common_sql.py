@@ -39,7 +39,7 @@ def smoothing_step(level: str, value: str, gap: str, alpha: str) -> str:
 
 
 def with_kdj(source: str, keys: Sequence[str] = ("symbol",), n: str = "9", m: str = "3") -> str:
-    """``source`` with ``bar_no``, ``k``, ``d``, ``j`` and ``prev_j``, one bar per recursion step."""
+    """``source`` with ``bar_no``, ``k``, ``d``, ``j`` and ``prev_j``, by plain recursion."""
     series = ", ".join(keys)
     return f"""
 WITH RECURSIVE ranged AS MATERIALIZED (

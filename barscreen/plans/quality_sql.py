@@ -11,9 +11,12 @@ WITH entries AS (
     UNION ALL SELECT 'sz', a_share_code, a_share_name FROM sz_listing
 ), issues AS (
     SELECT code, 'repeated' AS issue FROM entries GROUP BY exchange, code HAVING count(*) > 1
-    UNION SELECT code, 'renamed' FROM entries GROUP BY exchange, code HAVING count(DISTINCT name) > 1
-    UNION SELECT code, 'both_exchanges' FROM entries GROUP BY code HAVING count(DISTINCT exchange) > 1
-    UNION SELECT code, 'malformed' FROM entries WHERE NOT regexp_full_match(code, '[0-9]{6}')
+    UNION
+    SELECT code, 'renamed' FROM entries GROUP BY exchange, code HAVING count(DISTINCT name) > 1
+    UNION
+    SELECT code, 'both_exchanges' FROM entries GROUP BY code HAVING count(DISTINCT exchange) > 1
+    UNION
+    SELECT code, 'malformed' FROM entries WHERE NOT regexp_full_match(code, '[0-9]{6}')
 )
 SELECT code, issue, count(*) AS listing_rows FROM issues JOIN entries USING (code) GROUP BY ALL"""
 
@@ -24,7 +27,8 @@ SELECT feed_id, symbol, date, list(DISTINCT reason ORDER BY reason) AS reasons F
              THEN 'bad_date' END,
         CASE WHEN priced AND (least(open, close) < low OR greatest(open, close) > high)
              THEN 'bad_range' END,
-        CASE WHEN NOT regexp_full_match(coalesce(symbol, ''), 's[hz][0-9]{6}') THEN 'bad_symbol' END,
+        CASE WHEN NOT regexp_full_match(coalesce(symbol, ''), 's[hz][0-9]{6}')
+             THEN 'bad_symbol' END,
         CASE WHEN NOT priced THEN 'missing_price' END,
         CASE WHEN volume < 0 THEN 'negative_volume' END]) AS reason
     FROM (SELECT *, coalesce(isfinite(open) AND isfinite(high) AND isfinite(low)
@@ -50,7 +54,8 @@ WITH pairs AS (
     FROM ({bars()}) WHERE date IN (FROM trading_days)
 )
 SELECT symbol, min(trade_date) AS gap_start, max(trade_date) AS gap_end, count(*) AS missing_days
-FROM pairs JOIN trading_days ON trade_date > date AND trade_date < next_date GROUP BY symbol, date"""
+FROM pairs JOIN trading_days ON trade_date > date AND trade_date < next_date
+GROUP BY symbol, date"""
 
 STORE_COVERAGE = f"""
 SELECT code, symbol IS NOT NULL AS listed, coalesce(bars, 0) AS bars, first_date, last_date,

@@ -89,5 +89,6 @@ HISTORY_COMPACT = """
 SELECT code, count(*) AS rows_before, count(*) - count(date) AS undated,
        count(date) - count(DISTINCT date) AS repeats,
        count(*) FILTER (date < newest_so_far) AS out_of_order, count(DISTINCT date) AS rows_after
-FROM (SELECT *, max(date) OVER (PARTITION BY code ORDER BY row_id) AS newest_so_far FROM stored_bars)
+FROM (SELECT *, max(date) OVER (PARTITION BY code ORDER BY row_id) AS newest_so_far
+      FROM stored_bars)
 GROUP BY code"""

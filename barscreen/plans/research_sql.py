@@ -24,7 +24,8 @@ FROM (SELECT *, {signal("oversold", "overbought")} AS signal
       FROM (SELECT *, {_BANDS} FROM ({on_period_grid(with_outcome(5))})))
 WHERE signal <> 'HOLD'"""
 
-_ALERT_COUNTS = "count(*) FILTER (signal = 'BUY') AS buys, count(*) FILTER (signal = 'SELL') AS sells"
+_ALERT_COUNTS = """count(*) FILTER (signal = 'BUY') AS buys,
+       count(*) FILTER (signal = 'SELL') AS sells"""
 
 MARKET_BREADTH = f"""
 SELECT date, count(*) AS symbols, count(j) AS with_j,

@@ -17,7 +17,8 @@ _USABLE_RULES = f"SELECT * FROM ({_RULES}) WHERE fault IS NULL"
 def rule_signals(source: str) -> str:
     """One row per usable rule and bar of its symbol in ``source``, with the rule's signal."""
     series = f"""
-SELECT * FROM ({source}) JOIN (SELECT DISTINCT symbol, n, m FROM ({_USABLE_RULES})) USING (symbol)"""
+SELECT * FROM ({source})
+JOIN (SELECT DISTINCT symbol, n, m FROM ({_USABLE_RULES})) USING (symbol)"""
     return f"""
 SELECT *, {signal("oversold", "overbought")} AS signal
 FROM ({_USABLE_RULES}) JOIN ({with_kdj(series, ["symbol", "n", "m"], "n", "m")})

@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -25,7 +26,10 @@ def build_session(
     builder = SparkSession.builder.appName("barscreen")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
+    if _is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not _is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="barscreen-"))
     return context.getCheckpointDir()
@@ -51,3 +55,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

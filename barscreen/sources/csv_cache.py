@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from barscreen.functions.values import finite_columns
 from barscreen.operators.dedupe import latest_per_key
 from barscreen.operators.series import BY_CODE, pack_series
-from barscreen.schemas import BAR_VALUES, CACHE_FILES, DATE, HISTORY_KEY, KDJ_LINES, doubles, schema_of
+from barscreen.schemas import (
+    BAR_VALUES,
+    CACHE_FILES,
+    DATE,
+    HISTORY_KEY,
+    KDJ_LINES,
+    doubles,
+    schema_of,
+)
 from barscreen.sources.files import Folder, read_named_files, write_files
 from barscreen.sources.versions import no_rows
 

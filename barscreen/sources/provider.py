@@ -1,8 +1,7 @@
 """Where new bars come from: a feed table, or a live quote service through the caller's client."""
 
-import logging
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple, Protocol
@@ -18,14 +17,10 @@ from barscreen.operators.dedupe import latest_per_key
 from barscreen.operators.ingest import as_requests, ingest_bars
 from barscreen.schemas import BAR_VALUES, DATE, HISTORY_KEY, LONG, TEXT, doubles, schema_of
 from barscreen.settings import SHANGHAI, SHENZHEN
-from barscreen.sources.versions import publish
-
-log = logging.getLogger(__name__)
-
-BarSource = Callable[[DataFrame, datetime], DataFrame]
-"""Takes a fetch plan and the time of the run; gives one row per code and date, with its values."""
+from barscreen.sources.versions import no_rows, publish
 
 REQUEST_FIELDS = ("symbol", "start_date", "end_date", "adjust")
+FAILURES = schema_of(code=TEXT, error=TEXT)
 RESPONSES = schema_of(code=TEXT, position=LONG, date=DATE, **doubles(*BAR_VALUES), error=TEXT)
 
 
@@ -48,14 +43,22 @@ class Fetched(NamedTuple):
     failures: DataFrame
 
 
+class BarSource(Protocol):
+    """Anything that can carry out a fetch plan."""
+
+    def fetch(self, plan: DataFrame, as_of: datetime) -> Fetched:
+        """The bars that ``plan`` asks for at ``as_of``: one row per code and date."""
+
+
 @dataclass(frozen=True)
 class FeedSource:
-    """A :data:`BarSource` over a table of deliveries."""
+    """A :class:`BarSource` over a table of deliveries."""
 
     feed: DataFrame
 
-    def __call__(self, plan: DataFrame, as_of: datetime) -> DataFrame:
-        return ingest_bars(self.feed, plan, as_of)
+    def fetch(self, plan: DataFrame, as_of: datetime) -> Fetched:
+        """The planned bars among the deliveries received by ``as_of``."""
+        return Fetched(ingest_bars(self.feed, plan, as_of), no_rows(plan.sparkSession, FAILURES))
 
     def for_code(self, code: str) -> "FeedSource":
         """The source of one code's bars, with a filter that reaches the file scan."""
@@ -64,7 +67,7 @@ class FeedSource:
 
 @dataclass(frozen=True)
 class ProviderSource:
-    """A :data:`BarSource` that asks a live service, ``connections`` requests at a time.
+    """A :class:`BarSource` that asks a live service, ``connections`` requests at a time.
 
     A request is tried ``attempts`` times, waiting ``backoff_seconds`` and then twice as long each
     time. If it still fails, the others go on; its code stays behind and is planned again by the
@@ -82,17 +85,12 @@ class ProviderSource:
         if self.connections < 1 or self.attempts < 1:
             raise ValueError("connections and attempts must be at least 1")
 
-    def __call__(self, plan: DataFrame, as_of: datetime) -> DataFrame:
-        bars, failures = self.fetch(plan)
-        if failed := failures.count():
-            log.warning("%d requests failed; their errors are in %s", failed, self.landing_folder)
-        return bars
-
-    def fetch(self, plan: DataFrame) -> Fetched:
+    def fetch(self, plan: DataFrame, as_of: datetime | None = None) -> Fetched:
         """Run every request of ``plan`` and land the answers as a table in ``landing_folder``.
 
         Later steps read that table, so none of them can cause a request to be made again. Bars
-        outside the range asked for are dropped, and the last of a repeated date wins.
+        outside the range asked for are dropped, and the last of a repeated date wins. A live
+        service can only answer as of now, so ``as_of`` has no effect.
         """
         due = plan.where(F.col("start_date") <= F.col("end_date"))
         requests = as_requests(due).select("code", *REQUEST_FIELDS)
@@ -104,7 +102,7 @@ class ProviderSource:
         bars = latest_per_key(in_range, HISTORY_KEY, ["position"], BAR_VALUES)
         return Fetched(
             bars.withColumns(finite_columns(BAR_VALUES)),
-            landed.dropna(subset="error").select("code", "error"),
+            landed.dropna(subset="error").select(*FAILURES.names),
         )
 
     def _serve(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ changes nothing, and nothing is overwritten or deleted. One job at a time may wr
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,10 @@ from barscreen.operators.dedupe import latest_per_key
 from barscreen.schemas import HISTORY, HISTORY_KEY
 from barscreen.sources.files import Folder
 
-_FULL, _CHANGES = "full", "changes"
+# A version holds the whole content, or changes to it, or all changes so far folded into one.
+_FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
+
+FOLD_AFTER = 32
 
 
 class Versions:
@@ -26,37 +29,35 @@ class Versions:
         self._folder = Folder(spark, folder)
         self.uri = self._folder.uri
 
-    def add(self, writer: DataFrameWriter, full: bool = True) -> str:
-        """Save a new version and return its path. A ``full`` one supersedes all before it."""
+    def add(self, writer: DataFrameWriter, kind: str = _FULL) -> str:
+        """Save a new version and return its path."""
         names = self._names()
         number = int(names[-1].removeprefix("version=").split("-")[0]) + 1 if names else 1
-        name = f"version={number:08d}-{uuid.uuid4().hex[:8]}-{_FULL if full else _CHANGES}"
-        path = f"{self.uri}/{name}"
+        path = f"{self.uri}/version={number:08d}-{uuid.uuid4().hex[:8]}-{kind if names else _FULL}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
     def live(self) -> list[str]:
-        """The paths that make up the current content, oldest first."""
-        return self._split()[1]
+        """The paths that make up the current content: a full version, then changes to it."""
+        live = []
+        for name in self._names():
+            still_needed = {_FULL: [], _FOLDED: live[:1], _CHANGES: live}[name.split("-")[-1]]
+            live = [*still_needed, f"{self.uri}/{name}"]
+        return live
 
     def superseded(self) -> list[str]:
         """The paths that new readers no longer need; removing them is up to the owner."""
-        return self._split()[0]
+        return sorted({f"{self.uri}/{name}" for name in self._names()} - set(self.live()))
 
     def _names(self) -> list[str]:
         return [marker.split("/")[0] for marker in self._folder.find("version=*/_SUCCESS")]
 
-    def _split(self) -> tuple[list[str], list[str]]:
-        paths = [f"{self.uri}/{name}" for name in self._names()]
-        base = max((index for index, path in enumerate(paths) if path.endswith(_FULL)), default=0)
-        return paths[:base], paths[base:]
-
 
 class KeyedTable:
     """A Parquet table in which the newest version of each key counts.
 
-    A change costs as much as the rows it changes, whatever the size of the table. With
-    ``compact_after``, the table folds itself into one version whenever it has that many.
+    A change costs as much as the rows it changes, whatever the size of the table. A table that
+    changes often can fold its changes into one version whenever it has ``fold_after`` of them.
     """
 
     def __init__(
@@ -65,24 +66,25 @@ class KeyedTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_after: int | None = None,
+        fold_after: int | None = None,
     ) -> None:
         self.versions = Versions(spark, folder)
         self._spark, self._schema, self._keys = spark, schema, list(keys)
-        self._compact_after = compact_after
+        self._fold_after = fold_after
+
+    def read(self, prune: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
+        """The current rows, unaffected by later writes. A missing folder is an empty table.
 
-    def read(self) -> DataFrame:
-        """The current rows, unaffected by later writes. A missing folder is an empty table."""
+        ``prune`` drops rows by key before the versions are merged. It is for joins; Spark moves a
+        plain filter there by itself.
+        """
         paths = self.versions.live()
-        base = self._scan(paths[:1]).select(*self._schema.names)
+        base = prune(self._latest(paths[:1]))
         if len(paths) <= 1:
             return base
-        changes = self._scan(paths[1:])
-        unchanged = base.join(changes.select(*self._keys), self._keys, "left_anti")
-        if len(paths) > 2:
-            values = [name for name in self._schema.names if name not in self._keys]
-            changes = latest_per_key(changes, self._keys, ["version"], values)
-        return unchanged.unionByName(changes.drop("version")).select(*self._schema.names)
+        changed_keys = prune(self._scan(paths[1:])).select(*self._keys)
+        unchanged = base.join(changed_keys, self._keys, "left_anti")
+        return prune(self._latest(paths[1:])).unionByName(unchanged)
 
     def read_keys(self) -> DataFrame:
         """The key columns, with repeats. Keys are never removed, so this is a plain scan."""
@@ -90,18 +92,25 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace ``rows``, one per key: all of them, or on failure none."""
-        self.versions.add(self._writer(rows), full=False)
-        if self._compact_after and len(self.versions.live()) >= self._compact_after:
-            self.compact()
+        self.versions.add(self._writer(rows), _CHANGES)
+        if self._fold_after and len(changes := self.versions.live()[1:]) >= self._fold_after:
+            self.versions.add(self._writer(self._latest(changes)), _FOLDED)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the table's whole content."""
         self.versions.add(self._writer(rows))
 
     def compact(self) -> None:
-        """Fold all changes into one version, so that reading is a plain scan again."""
+        """Rewrite the table as one version, so that reading is a plain scan again."""
         self.replace(self.read().repartition(self._keys[0]))
 
+    def _latest(self, paths: list[str]) -> DataFrame:
+        rows = self._scan(paths)
+        if len(paths) > 1:
+            values = [name for name in self._schema.names if name not in self._keys]
+            rows = latest_per_key(rows, self._keys, ["version"], values)
+        return rows.select(*self._schema.names)
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self._spark, self._schema)

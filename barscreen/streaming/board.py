@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barscreen.operators.bars import usable_deliveries, with_overtaken
-from barscreen.operators.kdj_state import KDJ_STATE, advance, j_after
+from barscreen.operators.kdj_state import KDJ_STATE, advance, j_after, with_periods
 from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.operators.signals import with_signal
 from barscreen.operators.skew import spread_join
@@ -55,19 +55,8 @@ class SignalBoard(SignalJob):
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
         """Move the board on by one batch of usable deliveries."""
         board = self._board().read()
-        before = board.select(
-            "symbol", F.struct("date", *_BAR, "updates").alias("newest"), F.col("settled").alias("state")
-        )
-        # The bar on the board stays in the series unless the batch begins by replacing it.
-        stays = F.col("newest.date") < F.array_min("bars.date")
-        earlier_updates = F.coalesce("newest.updates", F.lit(0))
-        series = (
-            pack_series(_accepted_bars(deliveries, board), BY_SYMBOL, [*_BAR, "updates"])
-            .join(before, "symbol", "left")
-            .withColumn("updates", F.aggregate("bars.updates", earlier_updates, lambda a, b: a + b))
-            .withColumn("bars", F.when(stays, F.array_prepend("bars", F.col("newest"))).otherwise(F.col("bars")))
-            .withColumns({"n": F.lit(self.periods.n), "m": F.lit(self.periods.m)})
-        )
+        series = _with_shown_bar(_accepted_bars(deliveries, board), board)
+        series = with_periods(series, self.periods)
         settled = advance(series, F.slice("bars", 1, F.size("bars") - 1))
         current = advance(settled.withColumn("settled", F.col("state")), F.slice("bars", -1, 1))
         newest = {name: F.element_at("bars", -1)[name] for name in ("date", *_BAR)}
@@ -88,8 +77,10 @@ def _accepted_bars(deliveries: DataFrame, board: DataFrame) -> DataFrame:
     """
     arrival = F.struct(*ARRIVAL)
     shown = board.select("symbol", F.col("date").alias("shown_date"), arrival.alias("shown"))
-    is_news = F.isnull("shown") | ((arrival > F.col("shown")) & (F.col("date") >= F.col("shown_date")))
-    news = spread_join(deliveries, shown, BY_SYMBOL, ["feed_id"], "left").where(is_news)
+    follows = (arrival > F.col("shown")) & (F.col("date") >= F.col("shown_date"))
+    news = spread_join(deliveries, shown, BY_SYMBOL, ["feed_id"], "left").where(
+        F.isnull("shown") | follows
+    )
     return (
         with_overtaken(checkpoint(news.select(deliveries.columns).distinct()), "symbol", ARRIVAL)
         .where(~F.col("overtaken"))
@@ -97,3 +88,22 @@ def _accepted_bars(deliveries: DataFrame, board: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*_BAR)).alias("last"), F.count("*").alias("updates"))
         .select(*BAR_KEY, "last.*", "updates")
     )
+
+
+def _with_shown_bar(accepted: DataFrame, board: DataFrame) -> DataFrame:
+    """Per symbol: its settled ``state``, all ``bars`` after that, and its total of ``updates``.
+
+    The bar on the board comes first, unless the batch begins by replacing it.
+    """
+    shown, bars = F.col("shown"), F.col("bars")
+    before = board.select(
+        "symbol", F.struct("date", *_BAR, "updates").alias("shown"), F.col("settled").alias("state")
+    )
+    updates = F.aggregate(bars.updates, F.coalesce(shown.updates, F.lit(0)), lambda a, b: a + b)
+    stays = shown.date < F.array_min(bars.date)
+    return (
+        pack_series(accepted, BY_SYMBOL, [*_BAR, "updates"])
+        .join(before, "symbol", "left")
+        .withColumn("updates", updates)
+        .withColumn("bars", F.when(stays, F.array_prepend(bars, shown)).otherwise(bars))
+    )

@@ -40,7 +40,9 @@ def streaming_signals(
         *KDJ_INPUTS,
     )
 
-    def extend(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def extend(
+        key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         return _extend_series(*key, list(chunks), state, periods)
 
     lines = (

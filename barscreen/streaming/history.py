@@ -5,50 +5,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from barscreen.operators.bars import usable_deliveries
+from barscreen.operators.bars import prune_bars, usable_deliveries
 from barscreen.operators.dedupe import latest_per_key
-from barscreen.operators.ingest import recompute
-from barscreen.operators.series import BY_SYMBOL
+from barscreen.operators.kdj_state import SAVED_STATES, STATE_KEY, extend_kdj, with_periods
+from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.schemas import ARRIVAL, BAR_FEED, BAR_KEY, BAR_VALUES, KDJ_LINES, doubles, schema_of
+from barscreen.session import checkpoint
 from barscreen.settings import DEFAULT_PERIODS, Periods
 from barscreen.streaming.job import StreamJob
 
 _VERSIONED_BARS = StructType([*BAR_FEED, *schema_of(**doubles(*KDJ_LINES))])
+_DELIVERED = (*ARRIVAL, *BAR_VALUES)
 
 
 class LiveHistory(StreamJob):
     """Keeps the table ``history`` equal to the bars and KDJ of all deliveries seen so far.
 
-    Each row remembers which delivery it came from, so deliveries may arrive in any order. A
-    correction moves the lines of all later bars, which no bounded state could follow; the batch's
-    symbols are recomputed from the table instead, and only rows that differ are written.
+    Each row remembers which delivery it came from, so deliveries may arrive in any order. A symbol
+    that only gains newer bars carries on from its saved state. A late or corrected bar moves the
+    lines of all bars after it, so its symbol alone is rewound and recomputed from the table.
+    Either way, only rows that differ are written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, periods: Periods = DEFAULT_PERIODS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, periods: Periods = DEFAULT_PERIODS
+    ) -> None:
         super().__init__(spark, folder)
         self._periods = periods
         self._history = self._table("history", _VERSIONED_BARS, BAR_KEY)
+        self._states = self._table("states", SAVED_STATES, STATE_KEY)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return usable_deliveries(feed).writeStream.foreachBatch(self.apply)
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Merge one batch of usable deliveries into the table."""
-        delivered = [*ARRIVAL, *BAR_VALUES]
-        incoming = latest_per_key(deliveries, BAR_KEY, ARRIVAL, delivered)
-        symbols = deliveries.select("symbol").distinct()
-        stored = self._history.read().join(symbols, "symbol", "left_semi")
-        both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-            incoming.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
+        """Merge one batch of usable deliveries into the table, and then move the states on."""
+        states = self._states.read()
+        earliest = deliveries.groupBy("symbol").agg(F.min("date").alias("earliest"))
+        rewound = checkpoint(
+            earliest.join(states, "symbol")
+            .where(F.col("earliest") <= F.col("last_date"))
+            .select("symbol")
         )
-        merged = latest_per_key(
-            both.repartition("symbol"),
-            BAR_KEY,
-            [*ARRIVAL, "is_stored"],
-            [*delivered, *KDJ_LINES, "is_stored"],
+        version = F.struct(*ARRIVAL, *KDJ_LINES)
+        stored = (
+            self._history.read(prune=lambda scan: prune_bars(scan, rewound))
+            .join(rewound, "symbol")
+            .select(*BAR_KEY, *_DELIVERED, version.alias("as_stored"))
         )
-        flagged = merged.withColumn("is_new", ~F.col("is_stored")).drop("is_stored")
-        self._history.upsert(recompute(flagged, self._periods, BY_SYMBOL).where("changed"))
+        both = stored.unionByName(deliveries, allowMissingColumns=True)
+        merged = latest_per_key(both, BAR_KEY, ARRIVAL, [*_DELIVERED, "as_stored"])
+        series = pack_series(merged, BY_SYMBOL, [*_DELIVERED, "as_stored"])
+        lines, moved = extend_kdj(
+            states.join(rewound, "symbol", "left_anti"), with_periods(series, self._periods)
+        )
+        self._history.upsert(lines.where(~version.eqNullSafe(F.col("as_stored"))))
+        self._states.upsert(moved)
 
     def result(self) -> DataFrame:
         return self._history.read().select(*BAR_KEY, *BAR_VALUES, *KDJ_LINES)

@@ -10,9 +10,7 @@ from pyspark.sql.types import StructType
 
 from barscreen.schemas import LONG, schema_of
 from barscreen.sources.files import Folder
-from barscreen.sources.versions import KeyedTable, no_rows
-
-_COMPACT_AFTER = 32
+from barscreen.sources.versions import FOLD_AFTER, KeyedTable, no_rows
 
 
 class StreamJob(ABC):
@@ -40,7 +38,7 @@ class StreamJob(ABC):
         return writer.trigger(**trigger).start()
 
     def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, _COMPACT_AFTER)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, FOLD_AFTER)
 
     def _appended(self, name: str, schema: StructType) -> DataFrame:
         """A plain Parquet table of the job's, which is empty until its first write."""
@@ -56,7 +54,7 @@ class RunningTotals:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self._key, *self._sums = schema.names
         stamped = StructType([*schema, *schema_of(batch_id=LONG)])
-        self._table = KeyedTable(spark, folder, stamped, [self._key], _COMPACT_AFTER)
+        self._table = KeyedTable(spark, folder, stamped, [self._key], FOLD_AFTER)
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Add one row of ``amounts`` per key. Keys that already have this batch are left alone."""

@@ -22,7 +22,7 @@ _LAST_SEEN = schema_of(symbol=TEXT, last_seen=TIME, silent=FLAG)
 
 
 class FeedHealth(StreamJob):
-    """Counts deliveries per hour of arrival, and the messages among them by what is wrong with them.
+    """Counts each hour's deliveries, the distinct messages among them, and their faults.
 
     No row may be dropped for being late, so the ids seen so far cannot expire under a watermark.
     They are kept out of the stream's state, in a table filed by days of arrival. Copies of a
@@ -38,23 +38,18 @@ class FeedHealth(StreamJob):
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
         """Count one batch. Its ids are recorded last, so a replay cannot take them for repeats."""
-        received_at, day = F.col("received_at"), F.col("received_at").cast("date")
+        day = F.col("received_at").cast("date")
         first_day, last_day = deliveries.agg(F.min(day), F.max(day)).first()
         if first_day is None:
             return
-        kind = (
-            F.when(~has_bar_key(), "keyless")
-            .when(is_unfinished(F.col("date"), received_at), "unfinished")
-            .when(day > F.col("date"), "late")
+        seen = (
+            self._appended("seen_messages", _SEEN_MESSAGES)
+            .where((F.col("last_day") >= first_day) & (F.col("first_day") <= last_day))
+            .select("feed_id", F.lit(True).alias("was_seen"))
+            .distinct()
         )
-        overlaps = (F.col("last_day") >= first_day) & (F.col("first_day") <= last_day)
-        seen = self._appended("seen_messages", _SEEN_MESSAGES).where(overlaps)
+        messages = checkpoint(_messages(deliveries).join(seen, "feed_id", "left"))
         is_new = F.isnull("was_seen")
-        messages = checkpoint(
-            deliveries.groupBy("feed_id", hour_start(received_at).alias("hour_start"), kind.alias("kind"))
-            .agg(F.count("*").alias("copies"))
-            .join(seen.select("feed_id", F.lit(True).alias("was_seen")).distinct(), "feed_id", "left")
-        )
         amounts = messages.groupBy("hour_start").agg(
             F.sum("copies").alias("deliveries"),
             F.count_if(is_new).alias("messages"),
@@ -69,6 +64,18 @@ class FeedHealth(StreamJob):
         return self._counts.read()
 
 
+def _messages(deliveries: DataFrame) -> DataFrame:
+    """One row per message, with its hour of arrival, its fault if any, and its ``copies``."""
+    received_at = F.col("received_at")
+    kind = (
+        F.when(~has_bar_key(), "keyless")
+        .when(is_unfinished(F.col("date"), received_at), "unfinished")
+        .when(received_at.cast("date") > F.col("date"), "late")
+    )
+    described = deliveries.withColumns({"hour_start": hour_start(received_at), "kind": kind})
+    return described.groupBy("feed_id", "hour_start", "kind").agg(F.count("*").alias("copies"))
+
+
 class SilentSymbols(StreamJob):
     """Writes to the table ``alarms`` each time a symbol is not heard of for more than ``limit``.
 
@@ -94,15 +101,15 @@ class SilentSymbols(StreamJob):
             return
         known = self._last_seen.read().withColumnRenamed("silent", "was_silent")
         last_seen, resumed_at = F.col("last_seen"), F.col("resumed_at")
-        symbol = Window.partitionBy("symbol")
-        known_until = F.max(F.when(F.isnotnull("was_silent"), last_seen)).over(symbol)
+        symbol, is_known = Window.partitionBy("symbol"), F.isnotnull("was_silent")
+        known_until = F.max(F.when(is_known, last_seen)).over(symbol)
         silent = F.coalesce(resumed_at, local_time(now)) > last_seen + F.lit(self._limit)
         is_news = resumed_at.isNotNull() | ~F.col("silent").eqNullSafe(F.col("was_silent"))
         moments = checkpoint(
             self._signs_of_life(deliveries)
             .unionByName(known, allowMissingColumns=True)
             .withColumn("known_until", known_until)
-            .where(F.isnotnull("was_silent") | F.isnull("known_until") | (last_seen > F.col("known_until")))
+            .where(is_known | F.isnull("known_until") | (last_seen > F.col("known_until")))
             .withColumn("resumed_at", F.lead(last_seen).over(symbol.orderBy(last_seen)))
             .withColumn("silent", silent)
             .where(is_news & (F.col("silent") | resumed_at.isNull()))
@@ -123,6 +130,6 @@ class SilentSymbols(StreamJob):
         return (
             deliveries.dropna(subset="symbol")
             .groupBy("symbol", span)
-            .agg(F.array_distinct(F.array(F.min("received_at"), F.max("received_at"))).alias("ends"))
-            .select("symbol", F.explode("ends").alias("last_seen"))
+            .agg(F.array(F.min("received_at"), F.max("received_at")).alias("ends"))
+            .select("symbol", F.explode(F.array_distinct("ends")).alias("last_seen"))
         )

@@ -7,6 +7,7 @@ from barscreen.sources.versions import history_store, read_published
 from tests.builders import DIP, PEAK, deliveries, listing_rows, series, write_tables
 from tests.compare import assert_same_rows
 
+AS_OF = "--as-of 2024-01-12T16:00"
 BUY_LINE = "股票代码：600000，信号类型：BUY，2024-01-12 J值触底回升：4.78"
 
 
@@ -25,7 +26,7 @@ def run(spark, tmp_path, capsys):
 
 
 def test_a_store_is_screened_exported_and_imported_again(spark, tmp_path, run):
-    assert BUY_LINE in run("screen --tables @tables --store @a --report @r --as-of 2024-01-12T16:00")
+    assert BUY_LINE in run(f"screen --tables @tables --store @a --report @r {AS_OF}")
     run("export-csv --store @a --cache @cache")
     run("import-csv --cache @cache --store @b")
     assert_same_rows(*(history_store(spark, tmp_path / name).read() for name in "ab"), 0)
@@ -36,7 +37,7 @@ def test_a_store_is_screened_exported_and_imported_again(spark, tmp_path, run):
 
 
 def test_a_csv_folder_is_created_and_screened(tmp_path, run):
-    printed = run("screen-csv --tables @tables --cache @cache --report @r --as-of 2024-01-12T16:00")
+    printed = run(f"screen-csv --tables @tables --cache @cache --report @r {AS_OF}")
     assert BUY_LINE in printed
     assert {path.name for path in (tmp_path / "cache").iterdir()} == {"600000.csv", "000001.csv"}
 
@@ -54,11 +55,19 @@ def test_a_stream_works_through_its_inbox(tmp_path, run):
 
 def test_an_empty_listing_ends_the_run_with_an_error(tmp_path, run):
     write_tables(tmp_path / "empty")
-    assert "is empty" in run("refresh --tables @empty --store @a --as-of 2024-01-12T16:00", status=1)
+    assert "is empty" in run(f"refresh --tables @empty --store @a {AS_OF}", status=1)
     assert not (tmp_path / "a").exists()
 
 
-@pytest.mark.parametrize("options", ["--as-of today", "--as-of 2024-01-12T16:00Z", "--as-of 2024-01-12 -n 0"])
-def test_bad_options_are_refused(run, options):
+def test_a_mistyped_store_does_not_give_an_empty_report(tmp_path, run):
+    assert "no store" in run("report --store @typo --report @r", status=1)
+    assert not (tmp_path / "r").exists()
+
+
+@pytest.mark.parametrize(
+    "option",
+    ["--as-of today", "--as-of 2024-01-12T16:00Z", "-n 0", "--instalments 0", "--client no:such"],
+)
+def test_bad_options_are_refused(run, option):
     with pytest.raises(SystemExit, match="2"):
-        run(f"refresh --tables @tables --store @a {options}")
+        run(f"refresh --tables @tables --store @a {AS_OF} {option}")

@@ -9,7 +9,7 @@ from barscreen.plans import indicators, research
 from barscreen.plans.indicators_sql import KDJ_DAILY, LATEST_KDJ
 from barscreen.plans.research_sql import ALERTING_SYMBOLS
 from barscreen.sources.tables import Tables
-from tests.builders import DIP, day, deliveries, series, write_tables
+from tests.builders import DIP, deliveries, series, write_tables
 from tests.compare import assert_same_rows, spark_rows, sql_rows
 
 

@@ -75,7 +75,8 @@ def test_a_fetch_starts_the_day_after_the_last_stored_date(spark):
 def test_status_of_each_kind_of_code_around_the_close(spark, clock, idle):
     universe = symbol_universe(listings_of(spark, ["behind", "current"], ["new", "unquoted"]))
     history = frame(spark, [bar(1, code="behind"), bar(2, code="current")], HISTORY)
-    new_bars = frame(spark, [bar(2, code="behind"), bar(1, code="new"), bar(2, code="new")], HISTORY)
+    arrived = [bar(2, code="behind"), bar(1, code="new"), bar(2, code="new")]
+    new_bars = frame(spark, arrived, HISTORY)
     status = refresh_status(fetch_plan(universe, history, at(2, clock)), new_bars, at(2, clock))
     assert_same_rows(
         status.drop("as_of"),

@@ -54,7 +54,7 @@ def test_neighbors_in_a_market(spark, folder):
 
 
 @pytest.mark.parametrize("reach, least_recall", [(1.0, 1.0), (0.6, 0.97)])
-def test_neighbors_when_a_third_of_the_symbols_share_a_shape(spark, tiny_tasks, reach, least_recall):
+def test_neighbors_when_a_third_of_symbols_share_a_shape(spark, tiny_tasks, reach, least_recall):
     shapes = wandering_shapes(1000, copies=500)
     neighbors = nearest_neighbors(shapes_frame(spark, shapes), reach=reach)
     assert recall_of(neighbors, shapes) >= least_recall

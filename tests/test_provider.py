@@ -3,11 +3,12 @@
 import pandas as pd
 import pytest
 
-from barscreen.jobs.refresh import Market, screen_market
+from barscreen.jobs.refresh import STATUS_SUBFOLDER, Market, screen_market
 from barscreen.operators.ingest import fetch_plan
 from barscreen.operators.listings import symbol_universe
 from barscreen.schemas import HISTORY
 from barscreen.sources.provider import ProviderSource
+from barscreen.sources.versions import read_published
 from tests.builders import DIP, at, bar, day, frame, listings_of, series
 from tests.compare import assert_same_rows
 
@@ -71,9 +72,13 @@ def test_requests_are_retried_and_one_failure_does_not_stop_the_rest(tmp_path, p
     assert_same_rows(failures, [("new", "TimeoutError: try 3")])
 
 
-def test_the_daily_run_can_use_a_live_client(spark, tmp_path):
-    quotes = series(DIP)
-    source = ProviderSource(lambda **request: pd.DataFrame(quotes), tmp_path / "landing")
+def test_the_daily_run_uses_a_live_client_and_records_what_failed(spark, tmp_path):
+    quotes = {"sh600000": pd.DataFrame(series(DIP))}
+    source = ProviderSource(lambda symbol, **_: quotes[symbol], tmp_path / "landing", attempts=1)
     market = Market(listings_of(spark, ["600000"], ["000001"]), source)
     alerts = screen_market(market, tmp_path / "store", tmp_path / "report", at(12))
-    assert_same_rows(alerts.select("code", "signal"), [("600000", "BUY"), ("000001", "BUY")])
+    assert_same_rows(alerts.select("code", "signal"), [("600000", "BUY")])
+    assert_same_rows(
+        read_published(spark, tmp_path / "store" / STATUS_SUBFOLDER).drop("as_of"),
+        [("600000", 12, "backfilled", None), ("000001", 0, "failed", "KeyError: 'sz000001'")],
+    )

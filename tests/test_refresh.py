@@ -72,10 +72,10 @@ def test_the_daily_run_saves_reports_and_can_be_repeated(spark, tmp_path, market
     assert_same_rows(
         read_published(spark, tmp_path / "store" / refresh.STATUS_SUBFOLDER).drop("as_of"),
         [
-            ("behind", 2, "appended"),
-            ("current", 0, "skipped"),
-            ("new", 12, "backfilled"),
-            ("unquoted", 0, "no_data"),
+            ("behind", 2, "appended", None),
+            ("current", 0, "skipped", None),
+            ("new", 12, "backfilled", None),
+            ("unquoted", 0, "no_data", None),
         ],
     )
     assert run() == lines
@@ -131,7 +131,7 @@ def test_a_csv_refresh_rewrites_only_the_files_with_new_bars(tmp_path, market, s
 
 
 def test_merging_writes_only_what_differs(spark, store):
-    rows = [*series(DIP, code="current"), bar(1, (12, 9, 10), code="behind"), bar(11, code="behind")]
+    rows = [*series(DIP, code="current"), bar(1, code="behind", high=12), bar(11, code="behind")]
     incoming = frame(spark, rows, HISTORY).drop("k", "d", "j")
     changes = maintenance.upsert_bars(incoming, store.versions.uri)
     assert_same_rows(changes, [("behind", day(1), "updated"), ("behind", day(11), "inserted")])
@@ -152,9 +152,10 @@ def test_each_message_lands_once_in_the_clean_or_the_quarantine_table(
 ):
     tables = Tables(spark, awkward_folder)
     quarantine_feed(tables.feed, tables.trading_days, tmp_path / "clean", tmp_path / "bad")
-    clean, bad = (read_published(spark, tmp_path / name).select("feed_id") for name in ("clean", "bad"))
+    clean, bad = (read_published(spark, tmp_path / name) for name in ("clean", "bad"))
     assert not clean.isEmpty() and not bad.isEmpty()
-    assert_same_rows(clean.union(bad), tables.feed.select("feed_id").distinct())
+    landed = clean.select("feed_id").union(bad.select("feed_id"))
+    assert_same_rows(landed, tables.feed.select("feed_id").distinct())
 
 
 @pytest.mark.parametrize("job", [refresh.refresh_store, refresh.refresh_cache])

@@ -70,7 +70,7 @@ def test_j_is_shown_with_two_decimals(spark, j, shown):
 
 def test_the_screen_judges_only_the_last_two_stored_bars(spark):
     stored = {"000001": [50, 5, 10], "earlier": [5, 10, 50], "hole": [5, None, 10], "single": [10]}
-    rows = [bar(i, code=code, j=j) for code, js in stored.items() for i, j in enumerate(js, start=1)]
+    rows = [bar(i, code=code, j=j) for code, js in stored.items() for i, j in enumerate(js, 1)]
     line = "股票代码：000001，信号类型：BUY，2024-01-03 J值触底回升：10.00"
     alerts = screen_history(frame(spark, rows, HISTORY))
     assert_same_rows(alerts, [("000001", day(3), "BUY", 10.0, 5.0, line)])

@@ -75,6 +75,7 @@ def test_components_follow_chains_cycles_and_hubs(spark):
     chain = random.Random(3).sample(range(60), 60)
     cycle, spokes = [100, 103, 101, 102], range(200, 240)
     links = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle), *[(299, s) for s in spokes]]
-    roots = connected_components(spark.createDataFrame(links + [(400, 400)], "node int, parent int"))
+    links.append((400, 400))
+    roots = connected_components(spark.createDataFrame(links, "node int, parent int"))
     nodes = [*chain, *cycle, *spokes, 299]
     assert_same_rows(roots, [(node, node // 100 * 100) for node in nodes if node % 100])

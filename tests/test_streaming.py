@@ -9,14 +9,17 @@ from pyspark.errors import StreamingQueryException
 
 from barscreen.operators.signals import signal_history
 from barscreen.plans import streams_sql
+from barscreen.plans.common import universe_of
 from barscreen.schemas import BAR_FEED
 from barscreen.settings import Periods
-from barscreen.sources.versions import KeyedTable
+from barscreen.sources.tables import Tables
+from barscreen.sources.versions import KeyedTable, Versions
 from barscreen.streaming.board import SignalBoard
 from barscreen.streaming.feed import read_feed
 from barscreen.streaming.history import LiveHistory
 from barscreen.streaming.monitoring import FeedHealth, SilentSymbols
 from barscreen.streaming.signals import LiveBreadth, SignalLog
+from barscreen.streaming.watch_alerts import WatchAlerts
 from tests.builders import (
     DIP,
     FLAT,
@@ -27,6 +30,7 @@ from tests.builders import (
     day,
     deliveries,
     frame,
+    listing_rows,
     series,
     write_tables,
 )
@@ -38,6 +42,7 @@ MERGING_JOBS = {
     SignalBoard: streams_sql.STREAM_SIGNAL_BOARD,
     FeedHealth: streams_sql.STREAM_FEED_HEALTH,
     SilentSymbols: streams_sql.STREAM_SILENT_SYMBOLS,
+    WatchAlerts: streams_sql.STREAM_WATCH_ALERTS,
 }
 
 
@@ -65,7 +70,8 @@ def test_a_series_resumes_inside_a_gap_and_never_goes_back(spark, deliver):
 
     assert deliver(SignalLog, messages[:5], periods=periods).count() == 5
     streamed = deliver(SignalLog, messages[4:][::-1], periods=periods)
-    assert_same_rows(streamed, signal_history(frame(spark, closing), periods).select(streamed.columns), 0)
+    in_one_batch = signal_history(frame(spark, closing), periods)
+    assert_same_rows(streamed, in_one_batch.select(streamed.columns), 0)
 
 
 def test_the_board_moves_with_each_poll_and_ignores_repeats_and_older_dates(deliver):
@@ -74,7 +80,8 @@ def test_the_board_moves_with_each_poll_and_ignores_repeats_and_older_dates(deli
         bar(11, (50, 1, 50), symbol="a", received_at=at(12, "10:30")),
         bar(12, DIP[-1], symbol="a", received_at=at(12, "11:00")),
     ]
-    messages, shown = deliveries(series(DIP[:-1], symbol="a") + polls), ["date", "signal", "updates"]
+    messages = deliveries(series(DIP[:-1], symbol="a") + polls)
+    shown = ["date", "signal", "updates"]
     assert_same_rows(deliver(SignalBoard, messages[:12]).select(shown), [(day(12), "HOLD", 12)])
     board = deliver(SignalBoard, messages[9:])
     assert_same_rows(board.select(*shown, "j"), [(day(12), "BUY", 13, 4.783951)], 1e-6)
@@ -91,8 +98,8 @@ def test_an_alarm_is_raised_without_waiting_for_the_symbol_to_return(deliver):
 
 @pytest.fixture
 def messages():
-    rows = series(DIP + PEAK, symbol="a") + series(PEAK + DIP, symbol="b")[::11]
-    rows += [bar(3, (20, 1, 2), symbol="a", received_at=at(15)), bar(2, symbol="c")]
+    rows = series(DIP + PEAK, symbol="sha") + series(PEAK + DIP, symbol="shb")[::11]
+    rows += [bar(3, (20, 1, 2), symbol="sha", received_at=at(15)), bar(2, symbol="shc")]
     return sorted(deliveries(rows) * 2, key=lambda row: (row["received_at"], row["feed_id"]))
 
 
@@ -103,24 +110,44 @@ def test_jobs_that_take_any_order(tmp_path, deliver, messages, job_class):
     assert_matches_sql(deliver(job_class, messages[:21]), folder, MERGING_JOBS[job_class])
 
 
+def test_the_history_rewrites_only_what_a_batch_changes(spark, tmp_path, deliver):
+    correction = bar(11, (9, 6, 6), symbol="a", received_at=at(13))
+    rows = [*series(DIP, symbol="a"), *series(DIP, symbol="b"), correction]
+    deliver(LiveHistory, deliveries(rows)[:-2])
+    deliver(LiveHistory, deliveries(rows)[-2:] + deliveries(rows)[:1])
+    written = spark.read.parquet(Versions(spark, tmp_path / "job" / "history").live()[-1])
+    assert_same_rows(
+        written.select("symbol", "date"), [("a", day(11)), ("a", day(12)), ("b", day(12))]
+    )
+
+
 @pytest.mark.parametrize("job_class", MERGING_JOBS)
-def test_a_batch_that_fails_after_writing_is_replayed_without_harm(
-    tmp_path, monkeypatch, deliver, messages, job_class
+def test_a_batch_that_fails_around_its_writes_is_replayed_without_harm(
+    spark, tmp_path, monkeypatch, deliver, messages, job_class
 ):
-    def fail_after(owner, method, batch):
+    rules = [{"rule_id": 1, "watcher_id": 1, "code": "a", "created_at": at(1)}]
+    tables = {"bar_feed": messages, "watch_rules": rules, **listing_rows(["a"], [])}
+    folder, settings = write_tables(tmp_path / "tables", **tables), {}
+    if job_class is WatchAlerts:
+        settings["rules"] = Tables(spark, folder).watch_rules
+        settings["universe"] = universe_of(spark, folder)
+
+    def fail_in(owner, method, batch=None, after_it_ran=True):
         def failing(*arguments):
-            original(*arguments)
+            if after_it_ran:
+                original(*arguments)
             raise RuntimeError("lost")
 
         original = getattr(owner, method)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
             patch.setattr(owner, method, failing)
-            deliver(job_class, batch)
+            deliver(job_class, batch, **settings)
 
-    assert deliver(job_class, []).isEmpty()
+    assert deliver(job_class, [], **settings).isEmpty()
     # The cut falls between the two copies of a message.
-    deliver(job_class, messages[:21])
-    fail_after(KeyedTable, "upsert", messages[21:])
-    fail_after(job_class, "apply", None)
-    folder = write_tables(tmp_path / "tables", bar_feed=messages)
-    assert assert_matches_sql(deliver(job_class, None), folder, MERGING_JOBS[job_class]) > 0
+    deliver(job_class, messages[:21], **settings)
+    fail_in(KeyedTable, "upsert", messages[21:], after_it_ran=False)
+    fail_in(KeyedTable, "upsert")
+    fail_in(job_class, "apply")
+    result = deliver(job_class, None, **settings)
+    assert assert_matches_sql(result, folder, MERGING_JOBS[job_class]) > 0

@@ -58,15 +58,19 @@ def test_files_without_the_success_marker_are_not_read(table, pairs):
     assert_same_rows(table.read(), pairs(a=1))
 
 
-def test_compaction_keeps_the_content_and_deletes_nothing(spark, tmp_path, pairs):
-    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], compact_after=3)
+def test_folding_and_compacting_keep_the_content_and_delete_nothing(spark, tmp_path, pairs):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], fold_after=3)
     table.upsert(pairs(a=1, b=1))
-    table.upsert(pairs(b=2))
-    written = files_in(tmp_path)
-    table.upsert(pairs(c=3))
-    assert (len(table.versions.live()), len(table.versions.superseded())) == (1, 3)
+    base, written = table.versions.live(), files_in(tmp_path)
+    for changes in (pairs(b=2), pairs(b=3, c=3), pairs(d=4), pairs(d=5)):
+        table.upsert(changes)
+    assert table.versions.live()[:-2] == base and len(table.versions.superseded()) == 3
+    assert_same_rows(table.read(), pairs(a=1, b=3, c=3, d=5))
+
+    table.compact()
+    assert len(table.versions.live()) == 1
+    assert_same_rows(table.read(), pairs(a=1, b=3, c=3, d=5))
     assert written.items() <= files_in(tmp_path).items()
-    assert_same_rows(table.read(), pairs(a=1, b=2, c=3))
 
 
 def test_the_last_published_result_is_the_one_read(spark, tmp_path, pairs):
