@@ -7,10 +7,19 @@ import math
 import random
 from datetime import date, datetime, time, timedelta
 
+from barscreen.operators.skew import ROWS_PER_TASK_SETTING
 from barscreen.schemas import BAR_VALUES, KDJ_LINES
 from barscreen.sources.csv_cache import HEADER
 from tests.builders import listing_rows
 
+# Settings under which small data takes the paths meant for large: hot keys, series cut across
+# Arrow batches, and shuffled joins.
+TINY_TASKS = {
+    ROWS_PER_TASK_SETTING: 6,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _TODAY = date(2025, 6, 30)
 _WEEKDAYS = [
     day for back in range(220, -5, -1) if (day := _TODAY - timedelta(days=back)).weekday() < 5

@@ -6,9 +6,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from barscreen.operators.skew import ROWS_PER_TASK_SETTING
 from barscreen.session import build_session
-from tests.awkward import awkward_tables
+from tests.awkward import TINY_TASKS, awkward_tables
 from tests.builders import write_tables
 
 
@@ -17,7 +16,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving, which must make no difference to any result.
             "spark.sql.session.timeZone": "America/New_York",
@@ -46,10 +47,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def tiny_tasks(configure: Callable[[str, object], None]) -> None:
-    """Makes small data take the paths meant for large: hot keys, cut batches, shuffled joins."""
-    configure(ROWS_PER_TASK_SETTING, 6)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in TINY_TASKS.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

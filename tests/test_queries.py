@@ -1,10 +1,12 @@
 """Every query with an exact result, against its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from barscreen.plans.catalog import QUERIES
+from tests.awkward import TINY_TASKS
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -21,19 +23,41 @@ TESTED_BY_ACCURACY = {
     "latest_kdj_approx",
     "similar_j_shapes",
 }
+MARKETS = {"typical": ("market_folder", {}), "awkward": ("awkward_folder", TINY_TASKS)}
 
 
-def test_every_query_is_tested_one_way_or_the_other():
-    assert set(QUERIES) - set(STATEMENTS) == TESTED_BY_ACCURACY
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, as futures by market and query.
 
+    On small tables a query spends most of its time being planned, on one core, so a few are run
+    side by side. Each has a session of its own, and the streams take turns among themselves.
+    """
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_on_a_typical_market(spark, market_folder, name):
-    result = QUERIES[name](spark, market_folder)
-    assert assert_matches_sql(result, market_folder, STATEMENTS[name]) > 0
+    def compare(name: str, folder: str, settings: dict) -> int:
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return assert_matches_sql(QUERIES[name](session, folder), folder, STATEMENTS[name])
+
+    batch_pool, stream_pool, futures = ThreadPoolExecutor(3), ThreadPoolExecutor(1), {}
+    for item in request.session.items:
+        if "comparisons" in item.fixturenames:
+            market, name = item.callspec.params["market"], item.callspec.params["name"]
+            fixture, settings = MARKETS[market]
+            pool = stream_pool if name.startswith("stream_") else batch_pool
+            folder = request.getfixturevalue(fixture)
+            futures[market, name] = pool.submit(compare, name, folder, settings)
+    yield futures
+    for pool in (stream_pool, batch_pool):
+        pool.shutdown(cancel_futures=True)
+
+
+def test_every_query_is_tested_one_way_or_the_other():
+    assert set(QUERIES) - set(STATEMENTS) == TESTED_BY_ACCURACY
 
 
+@pytest.mark.parametrize("market", MARKETS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_on_awkward_rows_split_into_tiny_tasks(spark, awkward_folder, tiny_tasks, name):
-    result = QUERIES[name](spark, awkward_folder)
-    assert assert_matches_sql(result, awkward_folder, STATEMENTS[name]) > 0
+def test_query_matches_its_sql_on_some_rows(comparisons, name, market):
+    assert comparisons[market, name].result() > 0
