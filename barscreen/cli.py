@@ -13,10 +13,11 @@ from barscreen.jobs import maintenance, refresh
 from barscreen.operators.bars import code_history
 from barscreen.operators.ingest import listed_bars
 from barscreen.operators.listings import EmptyListingError, symbol_universe
+from barscreen.operators.signals import last_two_days
 from barscreen.plans.catalog import QUERIES
 from barscreen.session import build_session, work_folder
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
-from barscreen.sources.csv_cache import load_cache, save_cache
+from barscreen.sources.csv_cache import audit_cache, load_cache, read_cache_files, save_cache
 from barscreen.sources.files import Folder
 from barscreen.sources.provider import FeedSource, ProviderSource, QuoteClient
 from barscreen.sources.tables import Tables
@@ -53,6 +54,7 @@ def _screen(spark: SparkSession, options: Namespace) -> None:
     alerts = refresh.screen_market(
         market, options.store, options.report, options.as_of, options.periods, options.band
     )
+    _summarise(refresh.last_status(spark, options.store))
     _preview(alerts.select("line"), options)
 
 
@@ -61,24 +63,29 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     refresh.refresh_store(
         _market(spark, options), options.store, options.as_of, options.periods, options.instalments
     )
+    _summarise(refresh.last_status(spark, options.store))
 
 
 def _update_symbol(spark: SparkSession, options: Namespace) -> None:
     """Bring one code in the store up to date."""
     market = _market(spark, options, options.code)
-    refresh.update_symbol(market, options.store, options.code, options.as_of, options.periods)
+    status = refresh.update_symbol(
+        market, options.store, options.code, options.as_of, options.periods, options.backfill
+    )
+    _preview(status, options)
 
 
 def _screen_csv(spark: SparkSession, options: Namespace) -> None:
     """The daily run on a folder of CSV files instead of a store."""
-    refresh.refresh_cache(_market(spark, options), options.cache, options.as_of, options.periods)
+    market = _market(spark, options)
+    _summarise(refresh.refresh_cache(market, options.cache, options.as_of, options.periods))
     alerts = refresh.report_alerts(load_cache(spark, options.cache), options.report, options.band)
     _preview(alerts.select("line"), options)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Report from the stored lines alone, with no fetch."""
-    history = _existing_store(spark, options).read()
+    history = _existing_store(spark, options).read(prune=last_two_days)
     _preview(refresh.report_alerts(history, options.report, options.band).select("line"), options)
 
 
@@ -94,11 +101,16 @@ def _import_saved(spark: SparkSession, options: Namespace) -> None:
     _preview(maintenance.compact_history(stored, options.store), options)
 
 
+def _audit_csv(spark: SparkSession, options: Namespace) -> None:
+    """List the CSV files with lines that loading would drop."""
+    audit = audit_cache(read_cache_files(spark, _existing_cache(spark, options)))
+    _preview(audit.where(audit.status == "damaged"), options)
+
+
 def _import_csv(spark: SparkSession, options: Namespace) -> None:
     """Merge a folder of CSV files into the store."""
-    if not Folder(spark, options.cache).exists():
-        raise FileNotFoundError(f"there is no folder {options.cache}")
-    history_store(spark, options.store).upsert(load_cache(spark, options.cache).repartition("code"))
+    history = load_cache(spark, _existing_cache(spark, options))
+    history_store(spark, options.store).upsert(history.repartition("code"))
 
 
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
@@ -109,15 +121,20 @@ def _export_csv(spark: SparkSession, options: Namespace) -> None:
 def _merge_feed(spark: SparkSession, options: Namespace) -> None:
     """Merge the feed's late and corrected bars into the store; follow it with recompute."""
     _existing_store(spark, options)
-    changes = maintenance.upsert_bars(_current_bars(spark, options), options.store)
+    tables = Tables(spark, options.tables)
+    incoming = listed_bars(tables.feed, symbol_universe(tables.listings))
+    changes = maintenance.upsert_bars(incoming, options.store)
     _preview(changes.groupBy("action").count(), options)
 
 
 def _backfill_restated(spark: SparkSession, options: Namespace) -> None:
     """Reload the codes whose stored closes the provider has since restated."""
     _existing_store(spark, options)
-    current, today = _current_bars(spark, options), options.as_of.date()
-    _preview(maintenance.backfill_restated(current, options.store, today, options.periods), options)
+    tables, today = Tables(spark, options.tables), options.as_of.date()
+    codes = maintenance.backfill_restated(
+        tables.feed, symbol_universe(tables.listings), options.store, today, options.periods
+    )
+    _preview(codes, options)
 
 
 def _recompute(spark: SparkSession, options: Namespace) -> None:
@@ -173,15 +190,20 @@ def _existing_store(spark: SparkSession, options: Namespace) -> KeyedTable:
     return store
 
 
-def _current_bars(spark: SparkSession, options: Namespace) -> DataFrame:
-    tables = Tables(spark, options.tables)
-    return listed_bars(tables.feed, symbol_universe(tables.listings))
+def _existing_cache(spark: SparkSession, options: Namespace) -> str:
+    if not Folder(spark, options.cache).exists():
+        raise FileNotFoundError(f"there is no folder {options.cache}")
+    return options.cache
 
 
 def _preview(rows: DataFrame, options: Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def _summarise(status: DataFrame) -> None:
+    status.groupBy("status").count().show()
+
+
 def _exchange_time(text: str) -> datetime:
     try:
         moment = datetime.fromisoformat(text)
@@ -244,6 +266,7 @@ _ARGUMENTS = {
     "--client": dict(type=_client, help="module:function to ask instead of the feed"),
     "--connections": dict(type=_count, default=ProviderSource.connections, help="calls at a time"),
     "--instalments": dict(type=_count, default=1, help="steps to save in; a failure loses one"),
+    "--backfill": dict(action="store_true", help="fetch the stored dates again too"),
     "-n": dict(type=int, default=DEFAULT_PERIODS.n, help="bars in the price range"),
     "-m": dict(type=int, default=DEFAULT_PERIODS.m, help="smoothing period of K and D"),
     "--oversold": dict(type=float, default=DEFAULT_BAND.oversold, help="J below this can be BUY"),
@@ -260,10 +283,11 @@ _COMMANDS = {
     "screen": (_screen, "--store", "--report", *_FETCH, *_BAND),
     "screen-csv": (_screen_csv, "--cache", "--report", *_FETCH, *_BAND),
     "refresh": (_refresh, "--store", *_FETCH, "--instalments"),
-    "update-symbol": (_update_symbol, "--store", "--code", *_FETCH),
+    "update-symbol": (_update_symbol, "--store", "--code", *_FETCH, "--backfill"),
     "report": (_report, "--store", "--report", *_BAND),
     "show": (_show, "--store", "--code"),
     "import-saved": (_import_saved, "--tables", "--store"),
+    "audit-csv": (_audit_csv, "--cache"),
     "import-csv": (_import_csv, "--cache", "--store"),
     "export-csv": (_export_csv, "--store", "--cache"),
     "merge-feed": (_merge_feed, "--tables", "--store"),

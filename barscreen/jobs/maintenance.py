@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barscreen.operators.bars import clean_history
-from barscreen.operators.ingest import append_bars, bar_changes, recompute
+from barscreen.operators.bars import clean_history, prune_bars
+from barscreen.operators.ingest import append_bars, bar_changes, listed_bars, recompute
 from barscreen.operators.store_quality import repair_report, restated_codes
 from barscreen.schemas import HISTORY_KEY
 from barscreen.session import checkpoint
@@ -47,17 +47,24 @@ def upsert_bars(incoming: DataFrame, store_folder: str) -> DataFrame:
 
 
 def backfill_restated(
-    current: DataFrame, store_folder: str, today: date, periods: Periods = DEFAULT_PERIODS
+    feed: DataFrame,
+    universe: DataFrame,
+    store_folder: str,
+    today: date,
+    periods: Periods = DEFAULT_PERIODS,
 ) -> DataFrame:
-    """Load the ``current`` bars afresh for codes whose closes were restated; return those codes.
+    """Load afresh the listed codes whose stored closes the feed has restated; return those codes.
 
     A split or dividend changes every earlier forward-adjusted price, and a daily run only
     appends, so without this a series would mix two price bases.
     """
-    store = history_store(current.sparkSession, store_folder)
-    history = store.read()
-    codes = checkpoint(restated_codes(history, current))
-    refetched = current.where(F.col("date").between(BACKFILL_START, today))
-    merged = append_bars(*(rows.join(codes, "code", "left_semi") for rows in (history, refetched)))
-    store.upsert(recompute(merged, periods))
-    return codes
+    store = history_store(feed.sparkSession, store_folder)
+    restated = restated_codes(store.read(), listed_bars(feed, universe))
+    chosen = checkpoint(universe.join(restated, "code").select("code", "symbol"))
+    in_range = feed.where(F.col("date").between(BACKFILL_START, today))
+    merged = append_bars(
+        prune_bars(store.read_versions(), chosen, "code"),
+        listed_bars(prune_bars(in_range, chosen), chosen),
+    )
+    store.upsert(recompute(merged.join(chosen.select("code"), "code"), periods))
+    return chosen.select("code")

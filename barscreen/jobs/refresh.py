@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barscreen.operators.bars import code_history
@@ -21,14 +21,14 @@ from barscreen.operators.ingest import (
     with_failures,
 )
 from barscreen.operators.listings import require_both_exchanges, resolve_symbol, symbol_universe
-from barscreen.operators.signals import screen_history
+from barscreen.operators.signals import last_two_days, screen_history
 from barscreen.session import checkpoint
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 from barscreen.sources.csv_cache import load_cache, save_cache
 from barscreen.sources.provider import BarSource
-from barscreen.sources.versions import history_store, publish, publish_lines
+from barscreen.sources.versions import history_store, publish, publish_lines, read_published
 
-STATUS_SUBFOLDER = "refresh_status"
+_STATUS_SUBFOLDER = "refresh_status"
 
 
 class Market(NamedTuple):
@@ -48,7 +48,7 @@ def screen_market(
 ) -> DataFrame:
     """Refresh the store, then report every code in it, listed or not, that ends on an alert."""
     refresh_store(market, store_folder, as_of, periods)
-    history = history_store(market.listings.sparkSession, store_folder).read()
+    history = history_store(market.listings.sparkSession, store_folder).read(prune=last_two_days)
     return report_alerts(history, report_folder, band)
 
 
@@ -69,7 +69,7 @@ def refresh_store(
     """Bring every listed code up to date; a missing store is created.
 
     An empty listing fails the run before anything is written. Each listed code's status is
-    published to the store's ``STATUS_SUBFOLDER`` at the end.
+    written beside the bars at the end; see :func:`last_status`.
     """
     for _ in refresh_in_instalments(market, store_folder, as_of, periods, instalments):
         pass
@@ -91,15 +91,19 @@ def refresh_in_instalments(
         raise ValueError(f"instalments must be at least 1, got {instalments}")
     require_both_exchanges(market.listings)
     store = history_store(market.listings.sparkSession, store_folder)
-    history = store.read()
-    universe = symbol_universe(market.listings)
-    new_bars, status = _fetch(universe, store.read_keys(), market.source, as_of)
+    history = store.read_versions()
+    new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
     for instalment in range(instalments):
         its_turn = F.pmod(F.xxhash64("code"), F.lit(instalments)) == instalment
         parts = (rows.where(its_turn) for rows in (history, new_bars, status))
         store.upsert(_refreshed(*parts, periods).where("changed"))
         yield instalment + 1
-    publish(status, f"{store_folder}/{STATUS_SUBFOLDER}")
+    publish(status, f"{store_folder}/{_STATUS_SUBFOLDER}")
+
+
+def last_status(spark: SparkSession, store_folder: str) -> DataFrame:
+    """Each listed code's status in the store's last completed refresh."""
+    return read_published(spark, f"{store_folder}/{_STATUS_SUBFOLDER}")
 
 
 def update_symbol(
@@ -108,23 +112,33 @@ def update_symbol(
     code: str,
     as_of: datetime,
     periods: Periods = DEFAULT_PERIODS,
-) -> None:
-    """Bring one code up to date. No other code's rows are written."""
+    backfill: bool = False,
+) -> DataFrame:
+    """Bring one code up to date and return its status. No other code's rows are written.
+
+    With ``backfill`` its stored dates are fetched again too, as is needed after a split.
+    """
     store = history_store(market.listings.sparkSession, store_folder)
-    history = code_history(store.read(), code)
-    new_bars, status = _fetch(resolve_symbol(market.listings, code), history, market.source, as_of)
+    history = code_history(store.read_versions(), code)
+    known = history.limit(0) if backfill else history
+    new_bars, status = _fetch(resolve_symbol(market.listings, code), known, market.source, as_of)
     store.upsert(_refreshed(history, new_bars, status, periods).where("changed"))
+    return status
 
 
 def refresh_cache(
     market: Market, cache_folder: str, as_of: datetime, periods: Periods = DEFAULT_PERIODS
-) -> None:
-    """:func:`refresh_store` for a folder of CSV files. Files of other codes stay byte for byte."""
+) -> DataFrame:
+    """:func:`refresh_store` for a folder of CSV files; returns each listed code's status.
+
+    Only the files of codes that are saved are written. All others stay byte for byte.
+    """
     require_both_exchanges(market.listings)
     # Pinned, so that a retried task cannot read a file that this run has already replaced.
     history = checkpoint(load_cache(market.listings.sparkSession, cache_folder))
     new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
     save_cache(_refreshed(history, new_bars, status, periods), cache_folder)
+    return status
 
 
 def _fetch(

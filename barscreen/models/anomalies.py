@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from barscreen.operators.series import BY_CODE, by_date
 from barscreen.schemas import HISTORY_KEY
 
-# A normal distribution's quartiles lie this many standard deviations apart.
+# In standard deviations: how far apart a normal distribution's quartiles lie, and how far apart
+# a random walk's daily high and low lie on average.
 _QUARTILE_SPAN = 1.349
+_DAILY_RANGE = 1.6
 # Floors on what counts as usual variation, on a log scale, for codes that hardly ever move.
 _LEAST_PRICE_SCALE = 0.01
 _LEAST_VOLUME_SCALE = 0.25
+_RECENT_BARS = 10
 
 
 def anomaly_scores(history: DataFrame, threshold: float = 8.0) -> DataFrame:
@@ -26,56 +29,58 @@ def anomaly_scores(history: DataFrame, threshold: float = 8.0) -> DataFrame:
       appended to ones that were not.
     - ``odd_volume``: only the volume stands out.
     """
-    series = by_date(BY_CODE)
-    level, move, low, high = map(F.col, ("level", "move", "low", "high"))
-    days_apart = F.date_diff("date", F.lag("date").over(series))
-    # A price wanders with the square root of time, also while the share is suspended.
-    sessions = F.greatest((days_apart - 2) * 5 / 7, F.lit(1.0))
-    measured = (
-        history.withColumn("level", F.log("close"))
-        .withColumns(
-            {
-                "move": level - F.lag(level).over(series),
-                "sessions": sessions,
-                "held_next": F.lead(level).over(series) - F.lag(level).over(series),
-                "held_before": level - F.lag(level, 2).over(series),
-            }
-        )
-        .withColumns({"daily_move": move / F.sqrt("sessions"), "activity": F.log("volume")})
-        .withColumns({f"{name}_quartiles": _quartiles(name) for name in ("daily_move", "activity")})
-    )
-    price_score = _deviations("daily_move", _LEAST_PRICE_SCALE)
-    volume_score = _deviations("activity", _LEAST_VOLUME_SCALE)
-    impossible = (
-        ~F.col("open").between(low, high)
-        | ~F.col("close").between(low, high)
-        | (F.col("volume") < 0)
-        | ((high == 0) & (low == 0) & (F.col("volume") == 0))
+    close, low, high, volume = map(F.col, ("close", "low", "high", "volume"))
+    jump = F.abs(close - F.col("close_before"))
+    # Near zero, where adjusted prices can end up, any change is huge as a ratio. So a jump must
+    # also stand out from the recent bars' own ranges. It counts only as far as it also leads away
+    # from the close two bars ago, or the recovery from a bad print would be a fault too.
+    new_ground = F.least(F.try_divide(F.abs(close - F.col("close_two_before")), jump), F.lit(1.0))
+    price_score = new_ground * F.least(
+        _deviations("daily_return", _LEAST_PRICE_SCALE),
+        F.try_divide(jump, F.col("recent_range") / _DAILY_RANGE * F.col("drift")),
     )
-    # A return to the level of two bars ago is the recovery from a bad print, not a new fault.
-    recovers = (F.abs("held_before") < F.abs(move) / 2).eqNullSafe(True)
-    price_score = F.when(recovers, price_score * F.abs(F.col("held_before") / move)).otherwise(
-        price_score
+    scored = _with_context(history).withColumns(
+        {"price_score": price_score, "volume_score": _deviations("activity", _LEAST_VOLUME_SCALE)}
     )
-    jumps = price_score >= threshold
+
+    in_range = F.col("open").between(low, high) & close.between(low, high)
+    impossible = ~in_range | (volume < 0) | ((high == 0) & (low == 0) & (volume == 0))
+    jumps = F.col("price_score") >= threshold
+    reverts = F.abs(F.col("close_after") - F.col("close_before")) < jump / 2
     kind = (
         F.when(impossible, "impossible")
-        .when(jumps & (F.abs("held_next") < F.abs(move) / 2), "bad_print")
+        .when(jumps & reverts, "bad_print")
         .when(jumps, "basis_break")
-        .when(volume_score >= threshold, "odd_volume")
+        .when(F.col("volume_score") >= threshold, "odd_volume")
     )
-    floor = F.when(impossible, threshold).otherwise(0.0)
-    return measured.select(
-        *HISTORY_KEY,
-        price_score.alias("price_score"),
-        volume_score.alias("volume_score"),
-        F.greatest(price_score, volume_score, floor).alias("score"),
-        kind.alias("kind"),
+    score = F.greatest("price_score", "volume_score", F.when(impossible, threshold).otherwise(0.0))
+    return scored.select(
+        *HISTORY_KEY, "price_score", "volume_score", score.alias("score"), kind.alias("kind")
     )
 
 
-def _quartiles(name: str) -> Column:
-    return F.percentile(name, [0.25, 0.5, 0.75]).over(Window.partitionBy(*BY_CODE))
+def _with_context(history: DataFrame) -> DataFrame:
+    """Add the surrounding closes, the log return and volume, and the code's quartiles of both."""
+    series = by_date(BY_CODE)
+    days_apart = F.date_diff("date", F.lag("date").over(series))
+    recent = series.rowsBetween(-_RECENT_BARS, -1)
+    surroundings = {
+        "close_before": F.lag("close").over(series),
+        "close_two_before": F.lag("close", 2).over(series),
+        "close_after": F.lead("close").over(series),
+        "recent_range": F.avg(F.abs(F.col("high") - F.col("low"))).over(recent),
+        # A price wanders with the square root of the sessions passed, also while suspended.
+        "drift": F.sqrt(F.greatest((days_apart - 2) * 5 / 7, F.lit(1.0))),
+    }
+    measures = {
+        "daily_return": (F.log("close") - F.log("close_before")) / F.col("drift"),
+        "activity": F.log("volume"),
+    }
+    quartiles = {
+        f"{name}_quartiles": F.percentile(name, [0.25, 0.5, 0.75]).over(Window.partitionBy("code"))
+        for name in measures
+    }
+    return history.withColumns(surroundings).withColumns(measures).withColumns(quartiles)
 
 
 def _deviations(name: str, least_scale: float) -> Column:

@@ -163,7 +163,7 @@ def _distances_to_pivots(
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     # Measuring from a nearby origin keeps the cancellation in the expansion below small.
-    origin = np.median(right, axis=0)
+    origin = np.median(right[:: math.isqrt(len(right))], axis=0)
     left, right = left - origin, right - origin
     squared = (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
     return np.maximum(squared, 0)

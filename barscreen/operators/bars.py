@@ -12,7 +12,7 @@ from barscreen.operators.dedupe import latest_per_key
 from barscreen.operators.skew import spread_join
 from barscreen.schemas import ARRIVAL, BAR_KEY, BAR_VALUES, HISTORY_KEY, KDJ_INPUTS, KDJ_LINES
 
-_SYMBOL_BUCKETS = 1 << 20
+_PRUNING_BUCKETS = 1 << 20
 
 
 def has_bar_key() -> Column:
@@ -40,14 +40,14 @@ def daily_bars(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame
     return latest_per_key(usable_deliveries(feed, values), BAR_KEY, ARRIVAL, values)
 
 
-def prune_bars(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shed, before any shuffle, rows of symbols not in ``wanted`` or before their ``start_date``.
+def prune_bars(rows: DataFrame, wanted: DataFrame, key: str = "symbol") -> DataFrame:
+    """Shed at the scan the rows whose ``key`` is not ``wanted``, or before its ``start_date``.
 
-    The scan is filtered by a summary of ``wanted`` per hash bucket of symbols, which cannot
-    outgrow a broadcast: it has at most ``_SYMBOL_BUCKETS`` rows. Symbols that share a bucket let a
-    few rows too many through, so an exact join must follow. ``start_date`` may be left out.
+    The scan is filtered by a summary of ``wanted`` per hash bucket of keys, which cannot outgrow a
+    broadcast: it has at most ``_PRUNING_BUCKETS`` rows. Keys that share a bucket let a few rows too
+    many through, so an exact join must follow. ``start_date`` may be left out.
     """
-    bucket = F.pmod(F.xxhash64("symbol"), F.lit(_SYMBOL_BUCKETS))
+    bucket = F.pmod(F.xxhash64(key), F.lit(_PRUNING_BUCKETS))
     may_be_wanted = bucket == F.col("bucket")
     if "start_date" in wanted.columns:
         summary = wanted.groupBy(bucket.alias("bucket")).agg(F.min("start_date").alias("earliest"))

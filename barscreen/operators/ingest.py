@@ -96,15 +96,17 @@ def codes_to_save(status: DataFrame) -> DataFrame:
 def append_bars(history: DataFrame, new_bars: DataFrame) -> DataFrame:
     """A history with further bars, which have ``is_new`` set and no K, D or J yet.
 
-    Each side has one row per code and date. A new bar on a stored date replaces that row. The
-    result is partitioned by code, ready for :func:`recompute`.
+    A new bar on a stored date replaces that row. If the history has a ``version`` column it may
+    repeat a date, and the greatest version counts. The result has one row per code and date and is
+    partitioned by code, ready for :func:`recompute`.
     """
     both = history.withColumn("is_new", F.lit(False)).unionByName(
         new_bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
-    next_date = F.lead("date").over(Window.partitionBy("code").orderBy("date", "is_new"))
+    order = [name for name in ("date", "is_new", "version") if name in both.columns]
+    next_date = F.lead("date").over(Window.partitionBy("code").orderBy(*order))
     marked = both.withColumn("replaced", next_date.eqNullSafe(F.col("date")))
-    return marked.where(~F.col("replaced")).drop("replaced")
+    return marked.where(~F.col("replaced")).drop("replaced", "version")
 
 
 def recompute(history: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:

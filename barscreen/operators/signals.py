@@ -10,7 +10,7 @@ from barscreen.functions.oscillator import j_line, raw_stochastic, rolling, smoo
 from barscreen.functions.signals import alert_message, classify, is_alert, report_line
 from barscreen.operators.bars import first_and_current_bars, usable_deliveries
 from barscreen.operators.indicators import kdj, kdj_from_rsv, with_rsv
-from barscreen.operators.series import BY_SYMBOL, bar_number, by_date, is_last_bar
+from barscreen.operators.series import BY_CODE, BY_SYMBOL, bar_number, by_date, is_last_bar
 from barscreen.operators.skew import spread_join
 from barscreen.schemas import BAR_KEY, KDJ_INPUTS, KDJ_LINES
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, HOLD, Band, Periods
@@ -63,18 +63,19 @@ def latest_signals(
     return latest.select(*keys, "date", "j", "prev_j", "signal", message.alias("message"))
 
 
-def screen_history(history: DataFrame, band: Band = DEFAULT_BAND) -> DataFrame:
-    """The codes whose newest stored bar is an alert, judged on the stored J, with a report line.
+def last_two_days(history: DataFrame) -> DataFrame:
+    """Each code's rows on its two newest dates, which is all that a screen looks at.
 
-    Each task keeps only two rows per code, so next to nothing is shuffled.
+    Every task makes this cut before the shuffle, so next to nothing is shuffled.
     """
-    newest_first = Window.partitionBy("code").orderBy(F.desc("date"))
-    latest = (
-        history.select("code", "date", "j", F.row_number().over(newest_first).alias("age"))
-        .where(F.col("age") <= 2)
-        .withColumn("prev_j", F.lead("j").over(newest_first))
-        .where(F.col("age") == 1)
-    )
+    age = F.dense_rank().over(Window.partitionBy("code").orderBy(F.desc("date")))
+    return history.withColumn("age", age).where(F.col("age") <= 2).drop("age")
+
+
+def screen_history(history: DataFrame, band: Band = DEFAULT_BAND) -> DataFrame:
+    """The codes whose newest stored bar is an alert, judged on the stored J, with a report line."""
+    columns = {"prev_j": F.lag("j").over(by_date(BY_CODE)), "is_last": is_last_bar(BY_CODE)}
+    latest = last_two_days(history).withColumns(columns).where("is_last")
     signal = F.col("signal")
     line = report_line(F.col("code"), signal, alert_message(signal, F.col("date"), F.col("j")))
     alerts = only_alerts(with_signal(latest, band))

@@ -83,7 +83,8 @@ def update_symbol(
 def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The store after the whole feed is merged into it, with what happened to each row."""
     store_folder = imported_store(spark, folder)
-    changes = maintenance.upsert_bars(_current_bars(spark, folder), store_folder)
+    incoming = listed_bars(Tables(spark, folder).feed, universe_of(spark, folder))
+    changes = maintenance.upsert_bars(incoming, store_folder)
     merged = history_store(spark, store_folder).read()
     return merged.join(changes, list(HISTORY_KEY), "left").fillna({"action": KEPT})
 
@@ -91,7 +92,8 @@ def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
 def restated_backfill(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The stored rows of the codes whose prices were restated, after they are loaded afresh."""
     store_folder = imported_store(spark, folder)
-    codes = maintenance.backfill_restated(_current_bars(spark, folder), store_folder, today)
+    feed, universe = Tables(spark, folder).feed, universe_of(spark, folder)
+    codes = maintenance.backfill_restated(feed, universe, store_folder, today)
     return history_store(spark, store_folder).read().join(codes, "code", "left_semi")
 
 
@@ -106,7 +108,3 @@ def history_compact(spark: SparkSession, folder: str) -> DataFrame:
     """What rewriting the saved rows as a clean store repairs, per code."""
     stored = Tables(spark, folder).stored_bars
     return maintenance.compact_history(stored, work_folder(spark, "store"))
-
-
-def _current_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return listed_bars(Tables(spark, folder).feed, universe_of(spark, folder))

@@ -75,8 +75,8 @@ class KeyedTable:
     def read(self, prune: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
         """The current rows, unaffected by later writes. A missing folder is an empty table.
 
-        ``prune`` drops rows by key before the versions are merged. It is for joins; Spark moves a
-        plain filter there by itself.
+        ``prune`` drops rows by key before the versions are merged, which spares them the merge's
+        shuffle. It is for joins and limits; Spark moves a plain filter there by itself.
         """
         paths = self.versions.live()
         base = prune(self._latest(paths[:1]))
@@ -86,9 +86,9 @@ class KeyedTable:
         unchanged = base.join(changed_keys, self._keys, "left_anti")
         return prune(self._latest(paths[1:])).unionByName(unchanged)
 
-    def read_keys(self) -> DataFrame:
-        """The key columns, with repeats. Keys are never removed, so this is a plain scan."""
-        return self._scan(self.versions.live()).select(*self._keys)
+    def read_versions(self) -> DataFrame:
+        """The rows unmerged, as a plain scan; a key's greatest ``version`` counts."""
+        return self._scan(self.versions.live())
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace ``rows``, one per key: all of them, or on failure none."""

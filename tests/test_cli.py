@@ -41,6 +41,20 @@ def test_a_csv_folder_is_created_and_screened(tmp_path, run):
     assert BUY_LINE in printed
     assert {path.name for path in (tmp_path / "cache").iterdir()} == {"600000.csv", "000001.csv"}
 
+    # A file torn on purpose.
+    (tmp_path / "cache" / "000001.csv").write_text("date,open\n2024-0")
+    audit = run("audit-csv --cache @cache")
+    assert "000001.csv" in audit and "600000.csv" not in audit
+
+
+def test_the_maintenance_commands_follow_one_another(run):
+    run("import-saved --tables @tables --store @a")
+    assert "inserted|24" in run("merge-feed --tables @tables --store @a")
+    run("recompute --store @a")
+    assert "600000" not in run(f"backfill-restated --tables @tables --store @a {AS_OF}")
+    assert "skipped" in run(f"update-symbol --tables @tables --store @a --code 600000 {AS_OF}")
+    assert BUY_LINE in run("report --store @a --report @r")
+
 
 def test_a_query_is_run_by_name(spark, tmp_path, run):
     run("query kdj_daily --tables @tables --output @out")

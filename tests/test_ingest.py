@@ -90,7 +90,7 @@ def test_status_of_each_kind_of_code_around_the_close(spark, clock, idle):
 
 
 def test_symbols_that_share_a_pruning_bucket_still_get_only_their_own_range(spark, monkeypatch):
-    monkeypatch.setattr(bars, "_SYMBOL_BUCKETS", 1)
+    monkeypatch.setattr(bars, "_PRUNING_BUCKETS", 1)
     universe = symbol_universe(listings_of(spark, ["a"], ["b"]))
     plan = fetch_plan(universe, frame(spark, [bar(2, code="a")], HISTORY), at(3))
     feed = feed_of(spark, [bar(i, symbol=s) for i in (2, 3, 4) for s in ("sha", "szb", "sza")])

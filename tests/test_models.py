@@ -14,7 +14,7 @@ from barscreen.models.neighbors import nearest_neighbors
 from barscreen.plans import learning
 from barscreen.plans.learning_sql import J_SHAPES, LABELLED_ALERTS
 from barscreen.schemas import HISTORY
-from tests.builders import bar, day, frame
+from tests.builders import bar, day, frame, series
 from tests.compare import assert_matches_sql, assert_same_rows, connect, spark_rows, sql_rows
 
 
@@ -160,6 +160,8 @@ def test_planted_faults_are_found_and_named(spark):
             rows.append(bar(number, (high, shown * 0.99, shown), code=code, volume=volume))
     rows += [bar(1, code="single"), bar(1, (None, None, None), code="blank", volume=None)]
     rows += [bar(number, (-1, -3, -2), code="negative") for number in range(5)]
+    through_zero = [number / 5 - 1.99 for number in range(200)]
+    rows += series([(close + 0.2, close - 0.2, close) for close in through_zero], code="adjusted")
 
     scores = anomaly_scores(frame(spark, rows, HISTORY))
     assert scores.where("score >= 0").count() == len(rows)

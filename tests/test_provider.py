@@ -3,12 +3,11 @@
 import pandas as pd
 import pytest
 
-from barscreen.jobs.refresh import STATUS_SUBFOLDER, Market, screen_market
+from barscreen.jobs.refresh import Market, last_status, screen_market
 from barscreen.operators.ingest import fetch_plan
 from barscreen.operators.listings import symbol_universe
 from barscreen.schemas import HISTORY
 from barscreen.sources.provider import ProviderSource
-from barscreen.sources.versions import read_published
 from tests.builders import DIP, at, bar, day, frame, listings_of, series
 from tests.compare import assert_same_rows
 
@@ -79,6 +78,6 @@ def test_the_daily_run_uses_a_live_client_and_records_what_failed(spark, tmp_pat
     alerts = screen_market(market, tmp_path / "store", tmp_path / "report", at(12))
     assert_same_rows(alerts.select("code", "signal"), [("600000", "BUY")])
     assert_same_rows(
-        read_published(spark, tmp_path / "store" / STATUS_SUBFOLDER).drop("as_of"),
+        last_status(spark, tmp_path / "store").drop("as_of"),
         [("600000", 12, "backfilled", None), ("000001", 0, "failed", "KeyError: 'sz000001'")],
     )

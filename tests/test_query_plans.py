@@ -72,11 +72,11 @@ def test_each_task_shortlists_before_the_shuffle_by_date(plan):
 def test_plans_over_the_store(spark, small_market_folder, explain):
     store = history_store(spark, imported_store(spark, small_market_folder))
     history = store.read()
-    assert shuffles(explain(recompute(append_bars(history, history)))) == ["code"]
     screen = explain(screen_history(history))
     assert shuffles(screen) == ["code"] and re.search(r"WindowGroupLimit .* 2, Partial", screen)
 
     store.upsert(history)
     store.upsert(history)
+    assert shuffles(explain(recompute(append_bars(store.read_versions(), history)))) == ["code"]
     scans = re.findall(r"FileScan.*", explain(code_history(store.read(), "607999")))
     assert scans and all("EqualTo(code,607999)" in scan for scan in scans)

@@ -6,7 +6,7 @@ import pytest
 
 from barscreen.jobs import maintenance, refresh
 from barscreen.jobs.quarantine import quarantine_feed
-from barscreen.operators.listings import EmptyListingError
+from barscreen.operators.listings import EmptyListingError, symbol_universe
 from barscreen.plans.catalog import QUERIES
 from barscreen.schemas import HISTORY
 from barscreen.session import shared_folder
@@ -70,7 +70,7 @@ def test_the_daily_run_saves_reports_and_can_be_repeated(spark, tmp_path, market
     ]
     assert last_write(spark, store) == {"behind": 12, "new": 12}
     assert_same_rows(
-        read_published(spark, tmp_path / "store" / refresh.STATUS_SUBFOLDER).drop("as_of"),
+        refresh.last_status(spark, tmp_path / "store").drop("as_of"),
         [
             ("behind", 2, "appended", None),
             ("current", 0, "skipped", None),
@@ -116,6 +116,21 @@ def test_updating_one_code_writes_no_other(spark, market, store):
     assert last_write(spark, store) == {"unlisted": 12}
 
 
+def test_a_forced_backfill_replaces_stored_prices(spark, market, store):
+    store.upsert(frame(spark, series(PEAK, code="current"), HISTORY))
+    refresh.update_symbol(market, store.versions.uri, "current", at(12), backfill=True)
+    prices = store.read().where("code = 'current'").select("date", "high", "low", "close")
+    assert_same_rows(prices, frame(spark, series(DIP)).drop("symbol"))
+
+
+def test_a_refresh_builds_on_the_newest_version_of_each_stored_bar(spark, market, store):
+    for close in (99, 9.5):
+        store.upsert(frame(spark, [bar(1, code="behind", close=close, j=50)], HISTORY))
+    refresh.refresh_store(market, store.versions.uri, at(12))
+    first_bar = store.read().where("code = 'behind' AND date = '2024-01-01'")
+    assert_same_rows(first_bar.select("close", "j"), [(9.5, None)])
+
+
 def test_a_csv_refresh_rewrites_only_the_files_with_new_bars(tmp_path, market, saved):
     def modified() -> dict[str, int]:
         return {path.name: path.stat().st_mtime_ns for path in tmp_path.iterdir()}
@@ -139,11 +154,11 @@ def test_merging_writes_only_what_differs(spark, store):
     assert maintenance.upsert_bars(incoming, store.versions.uri).isEmpty()
 
 
-def test_only_restated_codes_are_loaded_afresh(spark, store):
+def test_only_restated_codes_are_loaded_afresh(spark, market, store):
     halved = [tuple(price / 2 for price in prices) for prices in DIP]
-    rows = series(halved, code="behind") + series(DIP, code="current", volume=5)
-    current = frame(spark, rows, HISTORY).drop("k", "d", "j")
-    maintenance.backfill_restated(current, store.versions.uri, day(11))
+    rows = series(halved, symbol="shbehind") + series(DIP, symbol="shcurrent", volume=5)
+    universe = symbol_universe(market.listings)
+    maintenance.backfill_restated(feed_of(spark, rows), universe, store.versions.uri, day(11))
     assert last_write(spark, store) == {"behind": 11}
 
 
