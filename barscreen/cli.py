@@ -66,6 +66,12 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     _summarise(refresh.last_status(spark, options.store))
 
 
+def _extend(spark: SparkSession, options: Namespace) -> None:
+    """A cheap refresh that trusts the stored lines; use it after a backfill or recompute."""
+    refresh.extend_store(_market(spark, options), options.store, options.as_of, options.periods)
+    _summarise(refresh.last_status(spark, options.store))
+
+
 def _update_symbol(spark: SparkSession, options: Namespace) -> None:
     """Bring one code in the store up to date."""
     market = _market(spark, options, options.code)
@@ -283,6 +289,7 @@ _COMMANDS = {
     "screen": (_screen, "--store", "--report", *_FETCH, *_BAND),
     "screen-csv": (_screen_csv, "--cache", "--report", *_FETCH, *_BAND),
     "refresh": (_refresh, "--store", *_FETCH, "--instalments"),
+    "extend": (_extend, "--store", *_FETCH),
     "update-symbol": (_update_symbol, "--store", "--code", *_FETCH, "--backfill"),
     "report": (_report, "--store", "--report", *_BAND),
     "show": (_show, "--store", "--code"),

@@ -1,4 +1,4 @@
-"""The cheap daily run: signals for new bars from a saved state, without reading any history."""
+"""Signals for new bars from a saved state, for users who keep no history at all."""
 
 from pyspark.sql import DataFrame
 

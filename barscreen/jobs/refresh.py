@@ -5,13 +5,13 @@ run again after a failure, because it plans from what is saved.
 """
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barscreen.operators.bars import code_history
+from barscreen.operators.bars import code_history, prune_bars
 from barscreen.operators.ingest import (
     append_bars,
     codes_to_save,
@@ -20,8 +20,11 @@ from barscreen.operators.ingest import (
     refresh_status,
     with_failures,
 )
+from barscreen.operators.kdj_state import extend_kdj, recover_states, with_periods
 from barscreen.operators.listings import require_both_exchanges, resolve_symbol, symbol_universe
+from barscreen.operators.series import BY_CODE, pack_series
 from barscreen.operators.signals import last_two_days, screen_history
+from barscreen.schemas import BAR_VALUES
 from barscreen.session import checkpoint
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 from barscreen.sources.csv_cache import load_cache, save_cache
@@ -29,6 +32,8 @@ from barscreen.sources.provider import BarSource
 from barscreen.sources.versions import history_store, publish, publish_lines, read_published
 
 _STATUS_SUBFOLDER = "refresh_status"
+# How far back to look for a full price range, allowing for weekends, holidays and flat days.
+_LOOKBACK_DAYS_PER_BAR = 5
 
 
 class Market(NamedTuple):
@@ -92,7 +97,7 @@ def refresh_in_instalments(
     require_both_exchanges(market.listings)
     store = history_store(market.listings.sparkSession, store_folder)
     history = store.read_versions()
-    new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
+    _, new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
     for instalment in range(instalments):
         its_turn = F.pmod(F.xxhash64("code"), F.lit(instalments)) == instalment
         parts = (rows.where(its_turn) for rows in (history, new_bars, status))
@@ -101,6 +106,34 @@ def refresh_in_instalments(
     publish(status, f"{store_folder}/{_STATUS_SUBFOLDER}")
 
 
+def extend_store(
+    market: Market, store_folder: str, as_of: datetime, periods: Periods = DEFAULT_PERIODS
+) -> None:
+    """:func:`refresh_store` for a store whose K and D are known to be right for ``periods``.
+
+    That is so after a backfill or a recomputation, until bars are imported or merged in. The new
+    bars' lines then follow from each code's last few weeks, and the decades before are neither
+    shuffled nor recomputed. Only a code without any RSV in those weeks is worked through whole.
+    """
+    require_both_exchanges(market.listings)
+    store = history_store(market.listings.sparkSession, store_folder)
+    history = store.read_versions()
+    plan, new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
+    gaining = status.where(F.col("new_bars") > 0).select("code")
+    stored = plan.dropna(subset="mark").join(gaining, "code")
+
+    weeks = stored.withColumn("start_date", F.date_sub("mark", _LOOKBACK_DAYS_PER_BAR * periods.n))
+    recent = store.read(prune=lambda scan: prune_bars(scan, weeks, "code"))
+    states = checkpoint(recover_states(recent, periods, "code"))
+
+    after_state = F.coalesce(F.date_add("last_date", 1), F.lit(date.min.isoformat()).cast("date"))
+    uncovered = stored.join(states, "code", "left").withColumn("start_date", after_state)
+    rows = append_bars(prune_bars(history, uncovered, "code"), new_bars).join(gaining, "code")
+    series = with_periods(pack_series(rows, BY_CODE, [*BAR_VALUES, "is_new"]), periods)
+    store.upsert(extend_kdj(states, series, "code").lines.where("is_new"))
+    publish(status, f"{store_folder}/{_STATUS_SUBFOLDER}")
+
+
 def last_status(spark: SparkSession, store_folder: str) -> DataFrame:
     """Each listed code's status in the store's last completed refresh."""
     return read_published(spark, f"{store_folder}/{_STATUS_SUBFOLDER}")
@@ -121,7 +154,8 @@ def update_symbol(
     store = history_store(market.listings.sparkSession, store_folder)
     history = code_history(store.read_versions(), code)
     known = history.limit(0) if backfill else history
-    new_bars, status = _fetch(resolve_symbol(market.listings, code), known, market.source, as_of)
+    universe = resolve_symbol(market.listings, code)
+    _, new_bars, status = _fetch(universe, known, market.source, as_of)
     store.upsert(_refreshed(history, new_bars, status, periods).where("changed"))
     return status
 
@@ -136,20 +170,20 @@ def refresh_cache(
     require_both_exchanges(market.listings)
     # Pinned, so that a retried task cannot read a file that this run has already replaced.
     history = checkpoint(load_cache(market.listings.sparkSession, cache_folder))
-    new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
+    _, new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
     save_cache(_refreshed(history, new_bars, status, periods), cache_folder)
     return status
 
 
 def _fetch(
     universe: DataFrame, history: DataFrame, source: BarSource, as_of: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """The bars that ``history`` lacks, fetched once, and the status of each code."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The plan, the bars that ``history`` lacks, fetched once, and the status of each code."""
     plan = checkpoint(fetch_plan(universe, history, as_of))
     fetched = source.fetch(plan, as_of)
     new_bars = checkpoint(fetched.bars)
     status = with_failures(refresh_status(plan, new_bars, as_of), fetched.failures)
-    return new_bars, checkpoint(status)
+    return plan, new_bars, checkpoint(status)
 
 
 def _refreshed(

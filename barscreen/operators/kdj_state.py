@@ -14,6 +14,9 @@ from pyspark.sql.types import ArrayType
 
 from barscreen.functions.kernel import resume
 from barscreen.functions.oscillator import j_line
+from barscreen.operators.dedupe import latest_per_key
+from barscreen.operators.indicators import with_rsv
+from barscreen.operators.series import by_date
 from barscreen.schemas import DATE, DOUBLE, INT, KDJ_LINES, LONG, TEXT, schema_of
 from barscreen.session import checkpoint
 from barscreen.settings import Periods
@@ -37,14 +40,32 @@ def with_periods(series: DataFrame, periods: Periods) -> DataFrame:
     return series.withColumns({"n": F.lit(periods.n), "m": F.lit(periods.m)})
 
 
-def extend_kdj(states: DataFrame, series: DataFrame) -> Extension:
-    """Extend KDJ from saved ``states`` over ``series``: rows of ``STATE_KEY`` and packed ``bars``.
+def recover_states(history: DataFrame, periods: Periods, key: str = "symbol") -> DataFrame:
+    """States read off the latest rows of a history whose K and D are right for ``periods``.
+
+    A series' state is that of its last bar with an RSV; one without such a bar among the given
+    rows gets none.
+    """
+    window = by_date([key]).rowsBetween(1 - periods.n, 0)
+    prices = [F.collect_list(price).over(window).alias(f"{price}s") for price in ("high", "low")]
+    state = F.struct(*prices, "k", "d", F.lit(0).cast(LONG).alias("gap"))
+    usable = (
+        with_rsv(history.withColumn("state", state), periods.n, [key])
+        .dropna(subset=["rsv", "k", "d"])
+        .withColumnRenamed("date", "last_date")
+    )
+    latest = latest_per_key(usable, [key], ["last_date"], ["last_date", "state"])
+    return with_periods(latest, periods)
+
+
+def extend_kdj(states: DataFrame, series: DataFrame, key: str = "symbol") -> Extension:
+    """Extend KDJ from ``states`` over ``series``: packed ``bars`` per ``key``, ``n`` and ``m``.
 
     The lines are what the whole history would give, and keep the series' other columns. Bars that
     a state already covers are passed over, and a series without a state starts afresh.
     """
     unseen = F.filter("bars", lambda bar: F.isnull("last_date") | (bar.date > F.col("last_date")))
-    due = series.join(states, list(STATE_KEY), "left").withColumn("bars", unseen)
+    due = series.join(states, [key, "n", "m"], "left").withColumn("bars", unseen)
     advanced = checkpoint(advance(due, F.col("bars"))).where(F.size("bars") > 0)
     aligned = {
         f"{when}{line}": F.slice(f"{line}_line", start, F.size("bars"))
@@ -60,7 +81,7 @@ def extend_kdj(states: DataFrame, series: DataFrame) -> Extension:
         .select(*carried, "bars.*", *KDJ_LINES, "prev_j")
     )
     moved = advanced.withColumn("last_date", F.array_max("bars.date"))
-    return Extension(lines, moved.select(*SAVED_STATES.names))
+    return Extension(lines, moved.select(key, "n", "m", "last_date", "state"))
 
 
 def advance(series: DataFrame, bars: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """The daily run and the other jobs that change a store, each on a store of its own."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,7 @@ from barscreen.sources.tables import Tables
 from barscreen.sources.versions import history_store
 
 DURING_TRADING = AS_OF.replace(hour=14)
+A_MONTH_AGO = AS_OF - timedelta(days=31)
 
 
 def market_screen(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -58,6 +59,16 @@ def refresh_before_close(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_incremental(spark, folder, DURING_TRADING)
 
 
+def refresh_from_stored_lines(
+    spark: SparkSession, folder: str, first_run: datetime = A_MONTH_AGO, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The store after a backfill and a later run that carries on from the stored K and D."""
+    market, store_folder = checked_market(spark, folder), work_folder(spark, "store")
+    refresh.refresh_store(market, store_folder, first_run)
+    refresh.extend_store(market, store_folder, as_of)
+    return history_store(spark, store_folder).read()
+
+
 def refresh_resume(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """A summary of the store after a daily run is stopped halfway and then started again."""
     market, store_folder = checked_market(spark, folder), imported_store(spark, folder)

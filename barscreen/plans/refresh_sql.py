@@ -13,6 +13,7 @@ from barscreen.plans.common_sql import (
 )
 from barscreen.plans.market_sql import new_bars
 
+_NO_HISTORY = "SELECT * FROM stored_bars WHERE false"
 LISTED_BARS = f"SELECT code, date, {VALUE_LIST} FROM ({bars()}) JOIN ({UNIVERSE}) USING (symbol)"
 
 
@@ -40,7 +41,12 @@ SELECT code, date, signal, j, prev_j,
 FROM (SELECT *, {signal()} AS signal FROM latest) WHERE signal <> 'HOLD'"""
 
 
-REFRESH_BACKFILL = _recomputed(new_bars(history="SELECT * FROM stored_bars WHERE false"))
+REFRESH_BACKFILL = _recomputed(new_bars(history=_NO_HISTORY))
+
+REFRESH_FROM_STORED_LINES = refreshed(
+    _recomputed(new_bars("TIMESTAMP '2025-05-30 16:00:00'", _NO_HISTORY)),
+    new_bars(history="SELECT * FROM saved"),
+)
 
 REFRESH_INCREMENTAL = refreshed(HISTORY, new_bars())
 

@@ -1,4 +1,4 @@
-"""Outputs that are only ever added to.
+"""Outputs that are only ever added to: plain Parquet or text, with no table format needed.
 
 Every write goes to a new ``version=...`` folder and counts from the moment Spark puts its
 ``_SUCCESS`` marker there. A job can therefore read a table while it writes it, a failed write

@@ -30,8 +30,8 @@ _SHANGHAI = ["607999", "600001", "600002", "600003", "600001", "600009", None, "
 _SHENZHEN = ["000001", "000002", "000003", "000004", None, *_ODD_CODES]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     feed = _feed(chance)
     listings = listing_rows(_SHANGHAI, _SHENZHEN)
     listings["sh_listing"][4]["security_name"] = None

@@ -53,6 +53,7 @@ def test_the_maintenance_commands_follow_one_another(run):
     run("recompute --store @a")
     assert "600000" not in run(f"backfill-restated --tables @tables --store @a {AS_OF}")
     assert "skipped" in run(f"update-symbol --tables @tables --store @a --code 600000 {AS_OF}")
+    assert "skipped" in run(f"extend --tables @tables --store @a {AS_OF}")
     assert BUY_LINE in run("report --store @a --report @r")
 
 

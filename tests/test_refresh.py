@@ -6,6 +6,7 @@ import pytest
 
 from barscreen.jobs import maintenance, refresh
 from barscreen.jobs.quarantine import quarantine_feed
+from barscreen.operators.ingest import recompute
 from barscreen.operators.listings import EmptyListingError, symbol_universe
 from barscreen.plans.catalog import QUERIES
 from barscreen.schemas import HISTORY
@@ -91,6 +92,28 @@ def test_on_a_healthy_store_a_day_costs_one_row_per_code(spark, tmp_path, market
     assert_same_rows(stepwise.read(), at_once.read(), 0)
 
 
+def test_extending_gives_the_store_that_recomputing_would(spark, tmp_path):
+    still = [(8, 8, 8)]
+    quotes = {
+        "steady": series(DIP * 9),
+        "in a short flat stretch": series(DIP * 7 + still * 14 + DIP[:10]),
+        "flat for months": series(DIP + still * 86 + DIP[:10]),
+        "warming up": series(DIP * 9)[92:],
+        "new": series(DIP * 9)[96:],
+        "suspended": series(DIP),
+    }
+    rows = [row | {"symbol": f"sh{code}"} for code, bars in quotes.items() for row in bars]
+    listings = listings_of(spark, list(quotes), ["unquoted"])
+    market = refresh.Market(listings, FeedSource(feed_of(spark, rows)))
+    store = history_store(spark, tmp_path)
+
+    refresh.extend_store(market, tmp_path, at(96))
+    refresh.extend_store(market, tmp_path, at(108))
+    assert last_write(spark, store) == dict.fromkeys(quotes.keys() - {"suspended"}, 12)
+    checked = recompute(store.read())
+    assert dict(checked.groupBy("changed").count().collect()) == {False: len(rows)}
+
+
 def test_before_the_close_all_listed_codes_are_recomputed(spark, market, store):
     refresh.refresh_store(market, store.versions.uri, at(12, "14:00"))
     assert last_write(spark, store) == {"behind": 11, "current": 12, "new": 11}
