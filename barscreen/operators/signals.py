@@ -13,6 +13,7 @@ from barscreen.operators.indicators import kdj, kdj_from_rsv, with_rsv
 from barscreen.operators.series import BY_CODE, BY_SYMBOL, bar_number, by_date, is_last_bar
 from barscreen.operators.skew import spread_join
 from barscreen.schemas import BAR_KEY, KDJ_INPUTS, KDJ_LINES
+from barscreen.session import checkpoint
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, HOLD, Band, Periods
 
 
@@ -114,7 +115,7 @@ def intraday_preview(
     A series is worked through once, up to each day's open. A poll is then a single smoothing
     step from there, so the polls of a busy symbol need no order and spread over many tasks.
     """
-    polls = (
+    polls = checkpoint(
         usable_deliveries(feed, KDJ_INPUTS)
         .where(is_unfinished(F.col("date"), F.col("received_at")))
         .drop("received_at")

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 
 from barscreen.jobs.extension import extend_from_state
 from barscreen.operators.bars import period_bars
-from barscreen.operators.indicators import (
-    attach_indicators,
-    kdj,
-    kdj_grid,
-    with_kdj,
-    with_rsv,
-    with_smoothed,
-)
+from barscreen.operators.indicators import kdj, kdj_grid, with_kdj, with_rsv, with_smoothed
 from barscreen.operators.recent_kdj import recent_kdj
 from barscreen.plans.common import PERIOD_GRID, TODAY, bars_of
 from barscreen.schemas import BAR_KEY, BAR_VALUES, KDJ_LINES
@@ -42,8 +35,8 @@ def kdj_daily(spark: SparkSession, folder: str, periods: Periods = DEFAULT_PERIO
 
 
 def bars_with_kdj(spark: SparkSession, folder: str) -> DataFrame:
-    """Every daily bar's values joined with its separately computed K, D and J, for charting."""
-    return attach_indicators(bars_of(spark, folder, BAR_VALUES), kdj_daily(spark, folder))
+    """Every daily bar's values beside its K, D and J, for charting."""
+    return with_kdj(bars_of(spark, folder, BAR_VALUES)).select(*BAR_KEY, *BAR_VALUES, *KDJ_LINES)
 
 
 def kdj_parameter_grid(

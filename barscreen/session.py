@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch generates more classes than the default cache holds, and a session of its own
     # for each stream would start new Python workers; both would be paid for again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -20,18 +20,18 @@ class Folder:
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._system.makeQualified(given).toString()
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._system.exists(self._hadoop_path(self.uri))
+    def exists(self, child: str = "") -> bool:
+        """Whether the folder, or the path ``child`` inside it, is there."""
+        return self._system.exists(self._hadoop_path(f"{self.uri}/{child}"))
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._hadoop_path(self.uri))
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted paths, relative to the folder, that match a glob."""
+    def find(self, pattern: str) -> Iterator[str]:
+        """The names in the folder that match a glob, greatest first and fetched one at a time."""
         matches = self._system.globStatus(self._hadoop_path(f"{self.uri}/{pattern}")) or []
-        return sorted(match.getPath().toString()[len(self.uri) + 1 :] for match in matches)
+        return (match.getPath().getName() for match in reversed(matches))
 
     def move_to(self, target: str) -> None:
         """Give the folder a new path, which must not be taken."""

@@ -6,7 +6,7 @@ changes nothing, and nothing is overwritten or deleted. One job at a time may wr
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -31,26 +31,30 @@ class Versions:
 
     def add(self, writer: DataFrameWriter, kind: str = _FULL) -> str:
         """Save a new version and return its path."""
-        names = self._names()
-        number = int(names[-1].removeprefix("version=").split("-")[0]) + 1 if names else 1
-        path = f"{self.uri}/version={number:08d}-{uuid.uuid4().hex[:8]}-{kind if names else _FULL}"
+        newest = next(self._newest_first(), None)
+        number = int(newest.rpartition("version=")[2].split("-")[0]) + 1 if newest else 1
+        path = f"{self.uri}/version={number:08d}-{uuid.uuid4().hex[:8]}-{kind if newest else _FULL}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
     def live(self) -> list[str]:
         """The paths that make up the current content: a full version, then changes to it."""
         live = []
-        for name in self._names():
-            still_needed = {_FULL: [], _FOLDED: live[:1], _CHANGES: live}[name.split("-")[-1]]
-            live = [*still_needed, f"{self.uri}/{name}"]
+        for path in self._newest_first():
+            live.insert(0, path)
+            if path.endswith(_FOLDED):
+                live.insert(0, next(full for full in self._newest_first(_FULL) if full < path))
+            if not path.endswith(_CHANGES):
+                break
         return live
 
     def superseded(self) -> list[str]:
         """The paths that new readers no longer need; removing them is up to the owner."""
-        return sorted({f"{self.uri}/{name}" for name in self._names()} - set(self.live()))
+        return sorted(set(self._newest_first()) - set(self.live()))
 
-    def _names(self) -> list[str]:
-        return [marker.split("/")[0] for marker in self._folder.find("version=*/_SUCCESS")]
+    def _newest_first(self, kind: str = "*") -> Iterator[str]:
+        names = self._folder.find(f"version=*-{kind}")
+        return (f"{self.uri}/{name}" for name in names if self._folder.exists(f"{name}/_SUCCESS"))
 
 
 class KeyedTable:
