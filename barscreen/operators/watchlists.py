@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barscreen.functions.signals import classify, is_alert
+from barscreen.operators.bars import prune_bars
 from barscreen.operators.kdj_state import advance, j_after
 from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.operators.skew import spread_join
@@ -132,7 +133,7 @@ def _trackers(rules: DataFrame, universe: DataFrame, bars: DataFrame) -> DataFra
     """The whole KDJ of each listed code under each pair of periods that ``rules`` ask for."""
     symbols = universe.select("code", "symbol")
     wanted = checkpoint(loosest_rules(rules, _TRACKER).join(symbols, "code"))
-    series = pack_series(bars, BY_SYMBOL, KDJ_INPUTS)
+    series = pack_series(prune_bars(bars, wanted), BY_SYMBOL, KDJ_INPUTS)
     paired = spread_join(wanted, series, BY_SYMBOL, ["n", "m"], "left", SERIES_WEIGHT)
     return advance(paired.withColumn("bars", F.coalesce("bars", F.array())), F.col("bars"))
 

@@ -4,7 +4,7 @@ import pytest
 
 from barscreen.cli import main
 from barscreen.sources.versions import history_store, read_published
-from tests.builders import DIP, PEAK, deliveries, listing_rows, series, write_tables
+from tests.builders import DIP, PEAK, at, deliveries, listing_rows, series, write_tables
 from tests.compare import assert_same_rows
 
 AS_OF = "--as-of 2024-01-12T16:00"
@@ -15,7 +15,9 @@ BUY_LINE = "股票代码：600000，信号类型：BUY，2024-01-12 J值触底
 def run(spark, tmp_path, capsys):
     """Runs a command in which ``@name`` stands for a folder, and gives what it printed."""
     feed = deliveries(series(DIP, symbol="sh600000") + series(PEAK, symbol="sz000001"))
-    write_tables(tmp_path / "tables", bar_feed=feed, **listing_rows(["600000"], ["000001"]))
+    rules = [{"rule_id": 1, "watcher_id": 1, "code": "000001", "created_at": at(1)}]
+    listings = listing_rows(["600000"], ["000001"])
+    write_tables(tmp_path / "tables", bar_feed=feed, watch_rules=rules, **listings)
 
     def command(line: str, status: int = 0) -> str:
         words = [str(tmp_path / word[1:]) if word[0] == "@" else word for word in line.split()]
@@ -66,6 +68,7 @@ def test_a_stream_works_through_its_inbox(tmp_path, run):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/1.parquet").write_bytes((tmp_path / "tables/bar_feed.parquet").read_bytes())
     assert "BUY" in run("stream board --inbox @inbox --folder @job")
+    assert "SELL" in run("notify --tables @tables --inbox @inbox --folder @watchers")
 
 
 def test_an_empty_listing_ends_the_run_with_an_error(tmp_path, run):
