@@ -10,6 +10,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Bars are tiny for the work they cause, so on small inputs the default would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A micro-batch generates more classes than the default cache holds, and a session of its own
     # for each stream would start new Python workers; both would be paid for again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
