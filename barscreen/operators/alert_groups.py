@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barscreen.operators.components import connected_components
 from barscreen.operators.series import by_date
 from barscreen.operators.skew import spread_join
 from barscreen.session import checkpoint
@@ -37,51 +38,3 @@ def shared_alert_groups(symbols: DataFrame, onsets: DataFrame, run: int = 4) ->
         F.coalesce("group_id", "symbol").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Rewire ``node, parent`` links so that each node hangs off the least of its component.
-
-    The least node itself gets no row. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never add links
-    and shorten a chain by a constant factor in every pass.
-    """
-    ends = ("node", "parent")
-    downwards = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = _settle(downwards)
-    while not _are_stars(links):
-        links = _settle(_small_star(_settle(_large_star(links))))
-    return links
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hang each node off its parent's least parent, if there is one."""
-    grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    joined = spread_join(links, grandparents, ["parent"], ["node"], "left")
-    return joined.select("node", F.coalesce("least", "parent").alias("parent"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hang each node and all its parents off the least of those."""
-    joined = spread_join(links, _least_parents(links), ["node"], ["parent"])
-    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return joined.select(moved.alias("node"), F.col("least").alias("parent"))
-
-
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
-
-
-def _settle(links: DataFrame) -> DataFrame:
-    return checkpoint(links.where(F.col("node") != F.col("parent")).distinct())
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent is on no other link."""
-    return (
-        links.unpivot([], ["node", "parent"], "role", "vertex")
-        .groupBy("vertex")
-        .agg((F.bool_or(F.col("role") == "node") & (F.count("*") > 1)).alias("tangled"))
-        .where("tangled")
-        .isEmpty()
-    )

@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from barscreen.operators.alert_groups import connected_components
+from barscreen.operators.components import connected_components
 from barscreen.operators.medians import aggregate_with_median
 from barscreen.operators.skew import ROWS_PER_TASK_SETTING, hot_keys, spread_join
 from barscreen.plans import quality, quality_sql
