@@ -78,13 +78,6 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[opens], reach[np.roll(opens, -1)]
 
 
-def covered_by(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` elements lie in at least one half-open span."""
-    edges = np.column_stack(merge_spans(starts, ends)).ravel()
-    lengths = np.diff(edges, prepend=0, append=size)
-    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
-
-
 def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The sequences as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from barscreen.llm.spans import cut_spans, keyed_texts, without
 from barscreen.llm.superkmers import WindowSearch
 from barscreen.llm.tasks import free_name, settle
-from barscreen.llm.words import Words
+from barscreen.llm.words import Words, word_spans
 
 WINDOW_WORDS = 20
 _MINIMISER_WORDS = 5
@@ -47,8 +47,7 @@ def _cut_words(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes
     """A run of words goes with the space after it, or at the end of a text with that before it."""
     if not len(starts):
         return data, len(data.split())
-    codes = np.frombuffer(b" " + data, np.uint8)
-    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
-    offsets = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(data))
+    word_starts, _ = word_spans(np.array([0, len(data)]), np.frombuffer(data, np.uint8))
+    offsets = np.append(word_starts, len(data))
     kept, words = without(data, offsets[starts], offsets[ends]), len(offsets) - 1
     return kept.rstrip() if ends[-1] == words else kept, words

@@ -86,7 +86,7 @@ class WindowSearch:
         which each starts. Earlier means less in ``doc``, then ``variant``, then position.
         """
         spark = stretches.sparkSession
-        rarity = share(spark, Rarity.measure(stretches, self._distinct_runs, self.block_size))
+        rarity = share(spark, Rarity.measure(stretches, self.distinct_runs, self.block_size))
         size = stretches.agg(F.sum(F.length("text"))).first()[0] or 0
         overlap = 1 + 2 * (self.width - 1) / (self.width - self.minimiser + 2)
         tasks = shuffle_partitions(spark)
@@ -94,11 +94,11 @@ class WindowSearch:
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, self.block_size):
-                yield from self._parcels(block, rarity.value, buckets)
+                yield self.parcels(block, rarity.value, buckets)
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for parcels in sorted_groups(batches, ["bucket"]):
-                for spans in self._count_bucket(parcels):
+                for spans in self.count_bucket(parcels):
                     doc, variant, start, length = spans.T
                     columns = {"doc": doc, "variant": variant, "start": start}
                     yield pa.record_batch({**columns, "end": start + length})
@@ -110,15 +110,14 @@ class WindowSearch:
             .mapInArrow(count, SPANS)
         )
 
-    def _distinct_runs(self, texts: pa.Array) -> np.ndarray:
+    def distinct_runs(self, texts: pa.Array) -> np.ndarray:
+        """The hashes of each text's possible minimisers, once per text."""
         symbols = self.alphabet.of(texts)
         counts = np.maximum(np.diff(symbols.bounds) - self.minimiser + 1, 0)
         runs = window_hashes(symbols.hashes(), self.minimiser)[ranges(symbols.bounds[:-1], counts)]
         return sorted_sets(bounds_of(counts), runs.view(np.int64))[1]
 
-    def _parcels(
-        self, block: pa.RecordBatch, rarity: Rarity, buckets: int
-    ) -> Iterator[pa.RecordBatch]:
+    def parcels(self, block: pa.RecordBatch, rarity: Rarity, buckets: int) -> pa.RecordBatch:
         """A compressed parcel of super-k-mers per bucket, and one of the repeats seen already."""
         places = np.column_stack([block[name] for name in ("doc", "variant", "start", "start")])
         windows = _Windows(self, places, block["text"])
@@ -141,9 +140,9 @@ class WindowSearch:
         if len(seen := windows.repeated_spans()):
             parcels.append((seen[0, _VARIANT] % buckets, pack(seen), None))
         fields = {"bucket": pa.int64(), "places": pa.binary(), "strings": pa.binary()}
-        yield pa.RecordBatch.from_struct_array(pa.array(parcels, pa.struct(fields)))
+        return pa.RecordBatch.from_struct_array(pa.array(parcels, pa.struct(fields)))
 
-    def _count_bucket(self, parcels: Iterable[dict]) -> Iterator[np.ndarray]:
+    def count_bucket(self, parcels: Iterable[dict]) -> Iterator[np.ndarray]:
         """A bucket that outgrows its size is counted in instalments, keeping only first copies."""
         held, size, limit = [], 0, 2 * self.block_size
         unpack = zstandard.ZstdDecompressor().decompress

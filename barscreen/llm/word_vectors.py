@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barscreen.llm.arrays import binary_parts, owners_of, scramble
 from barscreen.llm.tasks import text_blocks, utf8
-from barscreen.llm.words import Words, hash_each, sorted_sets
+from barscreen.llm.words import Words, sorted_sets
 
 DIMENSIONS = 64
 POOLED_WIDTH = 2 * DIMENSIONS + 3
@@ -63,7 +63,7 @@ class WordVectors:
         shares of words that are new in the text and that repeat the word before.
         """
         words = Words.of(texts)
-        slots = _slots(hash_each(words.vocabulary.to_pylist()))
+        slots = _slots(words.vocabulary_hashes())
         vectors = np.hstack([self.table[slots], _index_vectors(_spellings(words.vocabulary))])
         sums = np.zeros((len(texts), 2 * DIMENSIONS))
         for number, ids in enumerate(np.split(words.ids, words.bounds[1:-1])):
@@ -79,7 +79,7 @@ class WordVectors:
 
 
 def _add_contexts(sums: np.ndarray, words: Words) -> None:
-    hashes, owners = hash_each(words.vocabulary.to_pylist()), owners_of(words.bounds)
+    hashes, owners = words.vocabulary_hashes(), owners_of(words.bounds)
     in_one_text = owners[1:] == owners[:-1]
     before, after = words.ids[:-1][in_one_text], words.ids[1:][in_one_text]
     rows, components = _slots(hashes) * DIMENSIONS, _components(hashes)

@@ -9,17 +9,21 @@ import xxhash
 
 from barscreen.llm.arrays import (
     as_lists,
+    binary_parts,
     bounds_of,
     list_parts,
     owners_of,
     ranges,
     run_bounds,
+    scramble,
     window_hashes,
 )
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LONG_WORD = 40
 
 
 @dataclass(frozen=True)
@@ -31,11 +35,9 @@ class Words:
     vocabulary: pa.BinaryArray
 
     @classmethod
-    def of(cls, texts: pa.Array, lower: bool = False) -> "Words":
-        """Split a binary column, with A-Z in lower case if ``lower``."""
+    def of(cls, texts: pa.Array) -> "Words":
+        """Split a binary column."""
         strings = texts.cast(pa.binary()).view(pa.string())
-        if lower:
-            strings = pc.ascii_lower(strings)
         bounds, words = list_parts(pc.ascii_split_whitespace(strings))
         encoded = words.view(pa.binary()).dictionary_encode()
         # White space at either end of a text leaves an empty piece there.
@@ -43,18 +45,27 @@ class Words:
         ids = np.delete(encoded.indices.to_numpy(), empty)
         return cls(ids, bounds - np.searchsorted(empty, bounds), encoded.dictionary)
 
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word, which is the same in every block."""
+        bounds, data = binary_parts(self.vocabulary)
+        return _hash_spans(data, bounds[:-1], np.diff(bounds))
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word in turn, which is the same in every block."""
-        return hash_each(self.vocabulary.to_pylist())[self.ids]
+        """The hash of each word in turn."""
+        return self.vocabulary_hashes()[self.ids]
 
     def spell(self, positions: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
         """For each sequence of ``positions``, its words joined by one space."""
         return pc.binary_join(as_lists(bounds, self.vocabulary.take(self.ids[positions])), b" ")
 
 
-def hash_each(values: list[bytes]) -> np.ndarray:
-    """64-bit hashes of byte strings."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+def word_spans(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of each word and the one after its last, in texts that lie end to end."""
+    solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = solid[:-1] & solid[1:]
+    joined[bounds] = False
+    return np.flatnonzero(solid > joined[:-1]), np.flatnonzero(solid > joined[1:]) + 1
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -62,10 +73,13 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarra
 
     A-Z count as a-z. A text of fewer than ``width`` words is one shingle; one of no words, none.
     """
-    words = Words.of(texts, lower=True)
-    lengths = np.diff(words.bounds)
+    text_bounds, data = binary_parts(texts)
+    starts, ends = word_spans(text_bounds, data)
+    lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
+    bounds = np.searchsorted(starts, text_bounds)
+    lengths = np.diff(bounds)
     padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], padding), 0)
+    padded = np.insert(_hash_spans(lowered, starts, ends - starts), bounds[1:].repeat(padding), 0)
     counts = np.maximum(lengths + padding - width + 1, 0)
     starts = ranges(bounds_of(lengths + padding)[:-1], counts)
     return sorted_sets(bounds_of(counts), window_hashes(padded, width)[starts].view(np.int64))
@@ -77,3 +91,20 @@ def sorted_sets(bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
         values[start:stop].sort()
     firsts = run_bounds(values, owners_of(bounds))[:-1]
     return np.searchsorted(firsts, bounds), values[firsts]
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All words are hashed together, eight bytes at a time, and the few long ones singly."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    seeds = scramble(np.arange(_LONG_WORD + 1)).take(lengths, mode="clip")
+    hashes = scramble(seeds ^ eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        left = lengths[longer] - done
+        more = eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = scramble(hashes[longer] ^ more)
+        longer = longer[left > 8]
+    for word in longer.tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes
