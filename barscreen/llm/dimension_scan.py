@@ -67,7 +67,7 @@ def scan(
     asking, found = survivors(queries, floors, shard, k, shares)
     scores = inner_products(queries, asking, shard, found)
     good = scores >= floors[asking]
-    return best_of(queries.ids[asking[good]], shard.ids[found[good]], scores[good], k)
+    return best_of(k, queries.ids[asking[good]], shard.ids[found[good]], scores[good])
 
 
 def survivors(
@@ -96,7 +96,8 @@ def survivors(
         gaps = queries.blocks[block].take(asking, 0) - shard.blocks[block].take(found, 0)
         distances += np.einsum("ij,ij->i", gaps, gaps)
         alive = np.flatnonzero(distances <= shares[block] * radii + _ROUNDING)
-        asking, found, distances, radii = asking[alive], found[alive], distances[alive], radii[alive]
+        asking, found = asking[alive], found[alive]
+        distances, radii = distances[alive], radii[alive]
     return asking, found
 
 
@@ -113,10 +114,10 @@ def inner_products(
 
 
 def best_of(
-    query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` highest scores, ties going to the smaller id."""
+    k: int, query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, *others: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The columns at each query's ``k`` highest scores, ties going to the smaller id."""
     order = np.lexsort((ids, -scores, query_ids))
     bounds = run_bounds(query_ids[order])
     best = order[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))]
-    return query_ids[best], ids[best], scores[best]
+    return tuple(column[best] for column in (query_ids, ids, scores, *others))

@@ -213,7 +213,7 @@ def _brute_force(index: VectorIndex, queries: Vectors, k: int) -> DataFrame:
 
     def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = shared.value
-        leaders = np.full((len(asked.ids), k), -np.inf)
+        leaders, best = np.full((len(asked.ids), k), -np.inf), []
         for (row,) in sorted_groups(batches, ["list", "shard"]):
             shard = Vectors.unpack(row)
             others = asked.ids[:, None] != shard.ids
@@ -222,8 +222,9 @@ def _brute_force(index: VectorIndex, queries: Vectors, k: int) -> DataFrame:
             floors = leaders[:, :1] - 1e-9 * np.abs(leaders[:, :1])
             asking, found = np.nonzero(others & (scores >= floors))
             exact = inner_products(asked, asking, shard, found)
-            best = _scored_rows(*best_of(asked.ids[asking], shard.ids[found], exact, k))
-            yield best.append_column("list", pa.array(np.full(len(best), row["list"])))
+            new = (asked.ids[asking], shard.ids[found], exact, np.full(len(found), row["list"]))
+            best = [best_of(k, *map(np.concatenate, zip(new, *best)))]
+        return (_scored_rows(*columns) for columns in best)
 
     return _top(index.shards.mapInArrow(compare_all, f"{_SCORED}, list long"), k)
 
@@ -275,8 +276,8 @@ def _query_blocks(
                 yield pa.RecordBatch.from_pylist([{"list": number, "shard": shard} | block])
 
 
-def _scored_rows(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores})
+def _scored_rows(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(("query_id", "vec_id", "score", "list"), columns)))
 
 
 def _top(scored: DataFrame, k: int) -> DataFrame:

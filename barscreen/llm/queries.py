@@ -13,7 +13,7 @@ from barscreen.llm.sharding import shuffle_into_shards, write_shards
 from barscreen.llm.substring_dedup import remove_repeated_passages
 from barscreen.llm.suffix_dedup import remove_repeated_bytes
 from barscreen.llm.tasks import utf8
-from barscreen.session import work_folder
+from barscreen.session import checkpoint, work_folder
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -57,7 +57,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", "lang", topic_of().alias("topic"), word_count().alias("n_tokens")
     )
     marginals = [Marginal("source"), Marginal("lang"), Marginal("topic")]
-    return mix_to_targets(described, marginals, F.col("n_tokens"))
+    return mix_to_targets(checkpoint(described), marginals, F.col("n_tokens"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
