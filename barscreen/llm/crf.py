@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from barscreen.llm.arrays import bounds_of
 from barscreen.llm.network import minimise
 
 _STEPS = 150
@@ -59,7 +58,7 @@ class ChainModel:
         steps = np.exp(scores - scores.max(axis=(1, 2), keepdims=True))
         starts = np.flatnonzero(chain.edges == 0)
         lengths = np.diff(starts, append=len(steps))
-        places = [bounds_of(lengths)[:-1][lengths > t] + t for t in range(1, lengths.max(initial=0))]
+        places = [starts[lengths > t] + t for t in range(1, lengths.max(initial=0))]
         before, after = np.tile([1.0, 0.0], (len(steps), 1)), np.ones((len(steps), 2))
         for at in places:
             before[at] = _normalised(np.einsum("nf,nft->nt", before[at - 1], steps[at - 1]))

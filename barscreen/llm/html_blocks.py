@@ -183,7 +183,7 @@ def _named_roles(names: str) -> int:
     roles = 0
     for name in names.split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if {"has", "with", "no", "tag", "category"}.isdisjoint(words):
+        if {"has", "with", "no", "free", "tag", "category"}.isdisjoint(words):
             for word in words:
                 roles |= _NAME_ROLES.get(word, 0)
     return roles

@@ -132,9 +132,9 @@ def _measure(page: Page) -> list[tuple]:
             nested |= page.parents[last.container] == container
             edge = _NESTED_CONTAINER if nested else _ELSEWHERE
         shape = (len(text), block.link_share, prose[container] / total)
-        ends_sentence, opens_title = text[-1] in ".!?。", page.title.startswith(text)
+        wording = (text[-1] in ".!?。", page.title.startswith(text))
         outside_content = names_content and not element.roles & CONTENT
         place = (container == fullest, in_fullest[container], outside_content)
-        rows.append((edge, element.roles, element.region, *shape, ends_sentence, opens_title, *place))
+        rows.append((edge, element.roles, element.region, *shape, *wording, *place))
         last = element
     return rows

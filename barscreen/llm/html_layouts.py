@@ -32,7 +32,8 @@ class _Typesetter:
 
     def page(self) -> str:
         headline = self.words(3, 12) + self.maybe(0.2, ".")
-        masthead = self.maybe(0.6, self.line(("div", "h1", "p"), 1, 8)) + self.maybe(0.5, self.menu())
+        masthead = self.maybe(0.6, self.line(("div", "h1", "p"), 1, 8))
+        masthead += self.maybe(0.5, self.menu())
         footer = self.maybe(0.5, self.links()) + self.line(("div", "p", "span"), 4, 25)
         middle = self.article(headline) + self.extras(0.15) + self.maybe(0.5, self.comments())
         if self.random.random() < 0.5:

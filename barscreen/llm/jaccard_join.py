@@ -11,7 +11,7 @@ Shingles are compared as 64-bit hashes. Nothing is sampled or capped.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ from barscreen.operators.components import connected_components
 TILE_SIDE = 256
 _SHINGLES_PER_SIDE = 500_000
 _HUBS = 4
+_PROFILE = "size long, band long, digest binary, bitmap binary, prefix array<long>, for_larger long"
+_PLACEMENT = "band long, leader long, doc long, blocks long, block long, hub boolean"
 _CIRCLE = ["band", "leader"]
 _TILE = [*_CIRCLE, "row", "column"]
 
@@ -64,14 +66,12 @@ def jaccard_components(
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), utf8(text).alias("text"))
     sets, members = _contenders(texts, similarity, tile_side)
     within = settle(_connect(_diagonal_tiles(members), similarity))
-    found = [sets.select("doc", "original"), within.select("doc", "root")]
+    links = sets.select("doc", "original").union(within.select("doc", "root"))
     crowded = within.where(F.col("text").isNotNull())
     if not crowded.isEmpty():
-        found.append(_connect(_grid(_with_strays(crowded)), similarity).select("doc", "root"))
-    links = found[0].toDF("node", "parent")
-    for more in found[1:]:
-        links = links.union(more)
-    components = connected_components(links.dropna()).toDF("doc", "least")
+        across = _connect(_grid(_with_strays(crowded)), similarity)
+        links = links.union(across.select("doc", "root"))
+    components = connected_components(links.toDF("node", "parent").dropna()).toDF("doc", "least")
     return sets.join(components, "doc", "left").select(
         F.col("doc").alias("doc_id"),
         F.col("size").alias("n_shingles"),
@@ -147,9 +147,11 @@ def _contenders(
         F.count("*").alias("sets"), F.ceil(load).alias("blocks"), F.array(*hubs).alias("hubs")
     )
     block = F.pmod(F.shiftright(scattered, 8), "blocks")
-    placed = members.join(settle(layouts.where("sets > 1")), _CIRCLE).select(
-        *_CIRCLE, "doc", "size", "bitmap", "blocks", block.alias("row"), block.alias("column"),
-        F.coalesce(F.array_contains("hubs", F.col("doc")), F.lit(False)).alias("hub"),
+    is_hub = F.coalesce(F.array_contains("hubs", F.col("doc")), F.lit(False))
+    placed = (
+        members.join(settle(layouts.where("sets > 1")), _CIRCLE)
+        .withColumns({"row": block, "column": block, "hub": is_hub})
+        .drop("sets", "hubs")
     )
 
     def screen(rows: list[dict]) -> Iterator[dict]:
@@ -160,8 +162,7 @@ def _contenders(
             rows = [rows[index] for index in tile.contenders()]
         return ({**row, "block": row["row"]} for row in rows)
 
-    columns = "band long, leader long, doc long, blocks long, block long, hub boolean"
-    screened = _per_tile(placed, screen, columns).distinct()
+    screened = _per_tile(placed, screen, _PLACEMENT).distinct()
     return sets.drop("bitmap"), screened.join(texts, "doc")
 
 
@@ -190,8 +191,7 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         }
         return pa.record_batch(fields).to_struct_array()
 
-    returns = "size long, band long, digest binary, bitmap binary, prefix array<long>, for_larger long"
-    profiled = texts.withColumn("profile", by_block(profile, returns, F.col("text")))
+    profiled = texts.withColumn("profile", by_block(profile, _PROFILE, F.col("text")))
     return profiled.select("doc", "profile.*")
 
 
@@ -259,8 +259,7 @@ def _connect(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             at_home = row["blocks"] > 1 and row["row"] == row["column"] == row["block"]
             yield {**row, "root": rows[root]["doc"], "text": row["text"] if at_home else None}
 
-    placement = "band long, leader long, doc long, blocks long, block long, hub boolean"
-    return _per_tile(tiles, connect, f"{placement}, root long, text binary")
+    return _per_tile(tiles, connect, f"{_PLACEMENT}, root long, text binary")
 
 
 def _text_tile(rows: list[dict], similarity: Similarity) -> TextTile:
@@ -276,7 +275,7 @@ def _per_tile(
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = chain.from_iterable(function(list(rows)) for rows in sorted_groups(batches, _TILE))
+        results = (one for rows in sorted_groups(batches, _TILE) for one in function(list(rows)))
         while some := list(islice(results, 1024)):
             yield pa.RecordBatch.from_pylist(some, schema)
 

@@ -68,7 +68,8 @@ class WordVectors:
         sums = np.zeros((len(texts), 2 * DIMENSIONS))
         for number, ids in enumerate(np.split(words.ids, words.bounds[1:-1])):
             for start in range(0, len(ids), _WORDS_AT_ONCE):
-                sums[number] += vectors.take(ids[start : start + _WORDS_AT_ONCE], 0).sum(0, np.int32)
+                some = vectors.take(ids[start : start + _WORDS_AT_ONCE], axis=0)
+                sums[number] += some.sum(axis=0, dtype=np.int32)
 
         owners, counts = owners_of(words.bounds), np.diff(words.bounds)
         echoes = (words.ids[1:] == words.ids[:-1]) & (owners[1:] == owners[:-1])
