@@ -18,6 +18,9 @@ from barscreen.llm.queries import read_table
 from barscreen.llm.substring_dedup import remove_repeated_passages
 from barscreen.session import work_folder
 
+# Below the operator's default, since the workers also hold the other stages' models.
+_BLOCK_SIZE = 4 << 20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is judged as an empty one.
@@ -44,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and short texts pass unchanged.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("document")
-    cut = remove_repeated_passages(docs.select("doc_id", "text", others))
+    cut = remove_repeated_passages(docs.select("doc_id", "text", others), block_size=_BLOCK_SIZE)
     updated = F.col("document").withField("text", F.col("text"))
     updated = updated.withField("n_chars", F.length("text").cast("long"))
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
