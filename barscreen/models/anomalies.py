@@ -27,9 +27,18 @@ def anomaly_scores(history: DataFrame, threshold: float = 8.0) -> DataFrame:
     - ``bad_print``: the close jumps, and the next bar takes most of that back.
     - ``basis_break``: the close jumps and stays, as when prices restated after a split are
       appended to ones that were not.
+    - ``missing_price``: one of the four prices is null. It scores at least ``threshold``.
     - ``odd_volume``: only the volume stands out.
+
+    A close is compared with the nearest usable ones, passing over impossible bars and null closes.
     """
     close, low, high, volume = map(F.col, ("close", "low", "high", "volume"))
+    in_range = F.col("open").between(low, high) & close.between(low, high)
+    contradicts = ~in_range | (volume < 0) | ((high == 0) & (low == 0) & (volume == 0))
+    impossible = F.coalesce(contradicts, F.lit(False))
+    incomplete = (F.col("open") + high + low + close).isNull()
+    usable = close.isNotNull() & ~impossible
+
     jump = F.abs(close - F.col("close_before"))
     # Near zero, where adjusted prices can end up, any change is huge as a ratio. So a jump must
     # also stand out from the recent bars' own ranges. It counts only as far as it also leads away
@@ -39,21 +48,24 @@ def anomaly_scores(history: DataFrame, threshold: float = 8.0) -> DataFrame:
         _deviations("daily_return", _LEAST_PRICE_SCALE),
         F.try_divide(jump, F.col("recent_range") / _DAILY_RANGE * F.col("drift")),
     )
-    scored = _with_context(history).withColumns(
-        {"price_score": price_score, "volume_score": _deviations("activity", _LEAST_VOLUME_SCALE)}
+    scored = _with_context(history.withColumn("usable", usable)).withColumns(
+        {
+            "price_score": F.when(F.col("usable"), price_score),
+            "volume_score": _deviations("activity", _LEAST_VOLUME_SCALE),
+        }
     )
 
-    in_range = F.col("open").between(low, high) & close.between(low, high)
-    impossible = ~in_range | (volume < 0) | ((high == 0) & (low == 0) & (volume == 0))
     jumps = F.col("price_score") >= threshold
     reverts = F.abs(F.col("close_after") - F.col("close_before")) < jump / 2
     kind = (
         F.when(impossible, "impossible")
         .when(jumps & reverts, "bad_print")
         .when(jumps, "basis_break")
+        .when(incomplete, "missing_price")
         .when(F.col("volume_score") >= threshold, "odd_volume")
     )
-    score = F.greatest("price_score", "volume_score", F.when(impossible, threshold).otherwise(0.0))
+    floor = F.when(impossible | incomplete, threshold).otherwise(0.0)
+    score = F.greatest("price_score", "volume_score", floor)
     return scored.select(
         *HISTORY_KEY, "price_score", "volume_score", score.alias("score"), kind.alias("kind")
     )
@@ -61,7 +73,7 @@ def anomaly_scores(history: DataFrame, threshold: float = 8.0) -> DataFrame:
 
 def _with_context(history: DataFrame) -> DataFrame:
     """Add the surrounding closes, the log return and volume, and the code's quartiles of both."""
-    series = by_date(BY_CODE)
+    series = by_date([*BY_CODE, "usable"])
     days_apart = F.date_diff("date", F.lag("date").over(series))
     recent = series.rowsBetween(-_RECENT_BARS, -1)
     surroundings = {
@@ -72,15 +84,17 @@ def _with_context(history: DataFrame) -> DataFrame:
         # A price wanders with the square root of the sessions passed, also while suspended.
         "drift": F.sqrt(F.greatest((days_apart - 2) * 5 / 7, F.lit(1.0))),
     }
+    change = F.log("close") - F.log("close_before")
     measures = {
-        "daily_return": (F.log("close") - F.log("close_before")) / F.col("drift"),
+        "daily_return": F.when(F.col("usable"), change / F.col("drift")),
         "activity": F.log("volume"),
     }
     quartiles = {
         f"{name}_quartiles": F.percentile(name, [0.25, 0.5, 0.75]).over(Window.partitionBy("code"))
         for name in measures
     }
-    return history.withColumns(surroundings).withColumns(measures).withColumns(quartiles)
+    by_code = history.repartition(*BY_CODE)
+    return by_code.withColumns(surroundings).withColumns(measures).withColumns(quartiles)
 
 
 def _deviations(name: str, least_scale: float) -> Column:
