@@ -1,68 +1,45 @@
 """Each symbol's nearest neighbors by shape, without comparing every pair.
 
-Space is divided into the cells of about sqrt(N) pivot shapes, after Lu et al., "Efficient
-Processing of k Nearest Neighbor Joins using MapReduce" (2012). A shape first searches its own
-cell. That bounds how far away its neighbors can be, and it then visits just those cells whose
-border is near enough to matter. Pivots are drawn from the distinct shapes, so cells are small
-where shapes are dense.
+The shapes are divided by a forest of random pivot trees, and compared only within leaves. Leaves
+have a fixed size, so a tree costs every shape the same number of comparisons in any market. Spark
+makes the top levels of a tree, until each cell fits in a task; the task makes the rest. Near
+shapes that one tree separates meet in another, and trees are added until they find little new.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barscreen.models.shapes import as_matrix, pick_shapes
-from barscreen.operators.skew import spread_join
-from barscreen.schemas import DOUBLE, INT, TEXT, schema_of
+from barscreen.models.shapes import as_matrix
+from barscreen.operators.skew import rows_per_task, spread_join
+from barscreen.schemas import DOUBLE, TEXT, schema_of
 from barscreen.session import checkpoint
-from barscreen.sources.versions import no_rows
 
-NEIGHBORS = schema_of(symbol=TEXT, rank=INT, neighbor=TEXT, distance=DOUBLE)
+LEAF_SIZE = 128
+_TREES_AT_A_TIME = 6
+_PIVOTS = 16
+_HITS = schema_of(seeker=TEXT, neighbor=TEXT, distance=DOUBLE)
 
-_MAX_PIVOTS = 50_000
-_BLOCK = 1024
-_MATRIX_CELLS = 1 << 22
 
-
-def nearest_neighbors(shapes: DataFrame, count: int = 5, reach: float = 0.6) -> DataFrame:
+def nearest_neighbors(shapes: DataFrame, count: int = 5, settled: float = 0.9) -> DataFrame:
     """For each symbol, the ``count`` others nearest to it, with their Euclidean distance.
 
-    With ``reach`` 1 the search is exact. Below that it skips cells whose border is farther than
-    that share of the search radius; these rarely hold a neighbor, and no reported distance is
-    more than ``1 / reach`` times the true one of its rank.
+    The search ends when a further set of trees leaves the share ``settled`` of the neighbors as
+    they were. That share estimates the recall before those trees, so the final one is higher.
     """
-    if not 0 < reach <= 1:
-        raise ValueError(f"reach must be above 0 and at most 1, got {reach}")
+    if not 0 < settled <= 1:
+        raise ValueError(f"settled must be above 0 and at most 1, got {settled}")
     shapes = checkpoint(shapes)
     # Symbols with one shape search once, and any more of them than can be reported are
     # interchangeable as neighbors. One extra is found, since a symbol also finds itself.
     wanted = count + 1
     targets = checkpoint(_first_rows(shapes, ["shape"], ["symbol"], wanted))
     seekers = targets.where(F.col("rank") == 1).select(F.col("symbol").alias("seeker"), "shape")
-    distinct_shapes = seekers.count()
-    if not distinct_shapes:
-        return no_rows(shapes.sparkSession, NEIGHBORS)
-    pivots = shapes.sparkSession.sparkContext.broadcast(
-        pick_shapes(seekers, min(math.isqrt(distinct_shapes), _MAX_PIVOTS))
-    )
-
-    housed = checkpoint(targets.withColumn("cell", _home_cell(pivots)))
-    at_home = housed.where(F.col("rank") == 1)
-    nearby = checkpoint(_search(at_home, housed, wanted))
-    radius = F.when(F.count("*") == wanted, F.max("distance") * reach).otherwise(math.inf)
-    visits = (
-        at_home.withColumnRenamed("cell", "home")
-        .join(nearby.groupBy(F.col("seeker").alias("symbol")).agg(radius.alias("radius")), "symbol")
-        .withColumn("cell", F.explode(_cells_in_reach(pivots)))
-    )
-    candidates = nearby.unionByName(_search(visits, housed, wanted))
     found = (
-        _first_rows(candidates, ["seeker"], ["distance", "neighbor"], wanted)
+        _search(targets, wanted, settled)
         .groupBy("seeker")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbor"))).alias("found"))
         .join(seekers, "seeker")
@@ -75,95 +52,92 @@ def nearest_neighbors(shapes: DataFrame, count: int = 5, reach: float = 0.6) ->
     )
 
 
-def _first_rows(rows: DataFrame, keys: list[str], order: list[str], count: int) -> DataFrame:
-    """Each key's first ``count`` rows with their ``rank``; Spark trims them before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
-def _search(seekers: DataFrame, targets: DataFrame, count: int) -> DataFrame:
-    """Each seeker's ``count`` nearest targets among those that share a ``cell`` with it.
-
-    Both sides of a cell are cut into blocks, so the size of a cell does not bear on memory.
-    """
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("cell").orderBy("symbol"))
-        return (
-            rows.withColumn("block", F.floor(place / _BLOCK))
-            .groupBy("cell", "block")
-            .agg(F.collect_list(F.struct("symbol", "shape")).alias(name))
-            .drop("block")
+def leaves(points: np.ndarray, size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Halve the points along the line between two of them, until at most ``size`` are together."""
+    cells = [np.arange(len(points))]
+    while cells:
+        rows = cells.pop()
+        if len(rows) <= size:
+            yield rows
+        else:
+            first, second = points[random.choice(rows, 2, replace=False)]
+            cells += np.array_split(rows[np.argsort(points[rows] @ (first - second))], 2)
+
+
+def _search(targets: DataFrame, wanted: int, settled: float) -> DataFrame:
+    """``seeker, neighbor, distance`` of the ``wanted`` nearest found for each distinct shape."""
+    total, seekers = targets.agg(F.count("*"), F.count_if(F.col("rank") == 1)).first()
+    leaf_size = max(LEAF_SIZE, 2 * wanted)
+    cell_size = max(rows_per_task(targets.sparkSession), leaf_size)
+
+    def compare(key: tuple, cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("symbol").combine_chunks()
+        points, asks = as_matrix(cell["shape"].chunk(0)), cell["rank"].to_numpy() == 1
+        random = np.random.default_rng(abs(key[0].as_py()))
+        parts = leaves(points, leaf_size, random)
+        hits = [_nearest_in_leaf(points, rows[asks[rows]], rows, wanted) for rows in parts]
+        asking, met, distances = map(np.concatenate, zip(*hits))
+        symbols = cell["symbol"]
+        return pa.table([symbols.take(asking), symbols.take(met), distances], _HITS.names)
+
+    def hits_of(trees: range) -> DataFrame:
+        cells = targets.withColumn("cell", F.explode(F.lit(list(trees)).cast("array<long>")))
+        cells = cells if total <= cell_size else _divided(cells, cell_size)
+        hits = cells.groupBy("cell").applyInArrow(compare, _HITS)
+        return hits.withColumn("since", F.lit(trees.start))
+
+    if total <= leaf_size:
+        return hits_of(range(1))
+    best, grown = hits_of(range(_TREES_AT_A_TIME)), _TREES_AT_A_TIME
+    while True:
+        hits = best.unionByName(hits_of(range(grown, grown + _TREES_AT_A_TIME)))
+        pairs = hits.repartition("seeker").groupBy("seeker", "neighbor")
+        merged = pairs.agg(F.min("distance").alias("distance"), F.min("since").alias("since"))
+        best = _first_rows(merged, ["seeker"], ["distance", "since", "neighbor"], wanted)
+        best = checkpoint(best.drop("rank"))
+        rows, as_before = best.agg(F.count("*"), F.count_if(F.col("since") < grown)).first()
+        if rows == seekers * wanted and as_before >= settled * rows:
+            return best
+        grown += _TREES_AT_A_TIME
+
+
+def _divided(cells: DataFrame, size: int) -> DataFrame:
+    """Divide each cell of more than ``size`` rows among some of its own shapes, again and again."""
+    while True:
+        crowded = checkpoint(cells.groupBy("cell").count().where(F.col("count") > size))
+        if crowded.isEmpty():
+            return cells
+        distinct = cells.where(F.col("rank") == 1).withColumn("draw", F.xxhash64("cell", "symbol"))
+        pivots = (
+            _first_rows(distinct, ["cell"], ["draw", "symbol"], _PIVOTS)
+            .join(crowded, "cell")
+            .groupBy("cell")
+            .agg(F.sort_array(F.collect_list("shape")).alias("pivots"))
         )
+        nearest = F.array_min(F.transform("pivots", _distance_and_number))["number"]
+        part = F.when(F.isnull("pivots"), F.col("cell")).otherwise(F.xxhash64("cell", nearest))
+        paired = spread_join(cells, pivots, ["cell"], ["symbol"], "left")
+        cells = checkpoint(paired.withColumn("cell", part).drop("pivots"))
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch["seekers"], batch["targets"]):
-                yield _nearest_in_block(left.values, right.values, count)
-
-    pairs = blocks(seekers, "seekers").join(blocks(targets, "targets"), "cell")
-    hits = pairs.mapInArrow(compare, schema_of(seeker=TEXT, neighbor=TEXT, distance=DOUBLE))
-    return _first_rows(hits, ["seeker"], ["distance", "neighbor"], count)
-
-
-def _nearest_in_block(seekers: pa.Array, targets: pa.Array, count: int) -> pa.RecordBatch:
-    left, right = as_matrix(seekers.field("shape")), as_matrix(targets.field("shape"))
-    kept = min(count, len(right))
-    rows = np.repeat(np.arange(len(left)), kept)
-    columns = np.argpartition(_squared_distances(left, right), kept - 1)[:, :kept].ravel()
-    return pa.record_batch(
-        {
-            "seeker": seekers.field("symbol").take(rows),
-            "neighbor": targets.field("symbol").take(columns),
-            "distance": np.linalg.norm(left[rows] - right[columns], axis=1),
-        }
-    )
 
+def _distance_and_number(pivot: Column, number: Column) -> Column:
+    squares = F.zip_with("shape", pivot, lambda own, other: (own - other) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return F.struct(distance, pivot != F.col("shape"), number.alias("number"))
 
-def _home_cell(pivots: Broadcast) -> Column:
-    """The number of the pivot nearest to ``shape``."""
 
-    def nearest(shapes: pa.Array) -> pa.Array:
-        chunks = _distances_to_pivots(as_matrix(shapes), pivots.value)
-        return pa.array(np.concatenate([squared.argmin(axis=1) for _, squared in chunks]))
-
-    return F.arrow_udf(nearest, "long")("shape")
-
-
-def _cells_in_reach(pivots: Broadcast) -> Column:
-    """The cells other than ``home`` that could have a point within ``radius`` of ``shape``.
-
-    Such a point lies beyond the plane halfway between the two cells' pivots.
-    """
-
-    def in_reach(shapes: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-        cells, sizes = [], [[0]]
-        for rows, squared in _distances_to_pivots(as_matrix(shapes), pivots.value):
-            home, radius = homes.to_numpy()[rows, None], radii.to_numpy()[rows, None]
-            apart = np.sqrt(_squared_distances(pivots.value[home.ravel()], pivots.value))
-            with np.errstate(invalid="ignore"):
-                too_far = squared - np.take_along_axis(squared, home, 1) > 2 * apart * radius
-            visited = ~too_far & (np.arange(len(pivots.value)) != home)
-            cells.append(visited.nonzero()[1])
-            sizes.append(visited.sum(axis=1))
-        return pa.ListArray.from_arrays(np.concatenate(sizes).cumsum(), np.concatenate(cells))
-
-    return F.arrow_udf(in_reach, "array<long>")("shape", "home", "radius")
-
-
-def _distances_to_pivots(
-    points: np.ndarray, pivots: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """Squared distances from points to all pivots, a bounded number of rows at a time."""
-    step = _MATRIX_CELLS // len(pivots)
-    for start in range(0, len(points), step):
-        rows = slice(start, start + step)
-        yield rows, _squared_distances(points[rows], pivots)
+def _first_rows(rows: DataFrame, keys: list[str], order: list[str], count: int) -> DataFrame:
+    """Each key's first ``count`` rows with their ``rank``; Spark trims them before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _nearest_in_leaf(
+    points: np.ndarray, seekers: np.ndarray, targets: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # Measuring from a nearby origin keeps the cancellation in the expansion below small.
-    origin = np.median(right[:: math.isqrt(len(right))], axis=0)
-    left, right = left - origin, right - origin
-    squared = (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
-    return np.maximum(squared, 0)
+    origin, kept = np.median(points[targets], axis=0), min(count, len(targets))
+    left, right = points[seekers] - origin, points[targets] - origin
+    nearest = np.argpartition((right**2).sum(axis=1) - 2 * left @ right.T, kept - 1)[:, :kept]
+    asking, met = np.repeat(seekers, kept), targets[nearest.ravel()]
+    return asking, met, np.linalg.norm(points[asking] - points[met], axis=1)

@@ -10,7 +10,8 @@ from numpy.testing import assert_allclose
 from barscreen.models.alert_success import SuccessModel
 from barscreen.models.anomalies import anomaly_scores
 from barscreen.models.clusters import cluster_shapes
-from barscreen.models.neighbors import nearest_neighbors
+from barscreen.models.neighbors import LEAF_SIZE, leaves, nearest_neighbors
+from barscreen.operators.skew import ROWS_PER_TASK_SETTING
 from barscreen.plans import learning
 from barscreen.plans.learning_sql import J_SHAPES, LABELLED_ALERTS
 from barscreen.schemas import HISTORY
@@ -53,11 +54,18 @@ def test_neighbors_in_a_market(spark, folder):
     assert recall_of(learning.similar_j_shapes(spark, folder), shapes) >= 0.95
 
 
-@pytest.mark.parametrize("reach, least_recall", [(1.0, 1.0), (0.6, 0.97)])
-def test_neighbors_when_a_third_of_symbols_share_a_shape(spark, tiny_tasks, reach, least_recall):
+def test_neighbors_when_a_third_of_symbols_share_a_shape(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 400)
     shapes = wandering_shapes(1000, copies=500)
-    neighbors = nearest_neighbors(shapes_frame(spark, shapes), reach=reach)
-    assert recall_of(neighbors, shapes) >= least_recall
+    assert recall_of(nearest_neighbors(shapes_frame(spark, shapes)), shapes) >= 0.97
+
+
+@pytest.mark.parametrize("count", [8_000, 80_000])
+def test_a_tree_costs_a_shape_no_more_comparisons_in_a_larger_market(count):
+    points = np.array(list(wandering_shapes(count).values()))
+    parts = list(leaves(points, LEAF_SIZE, np.random.default_rng(0)))
+    assert sorted(np.concatenate(parts)) == list(range(count))
+    assert all(LEAF_SIZE // 2 <= len(rows) <= LEAF_SIZE for rows in parts)
 
 
 @pytest.mark.parametrize("count, copies", [(0, 0), (1, 0), (1, 2), (4, 0)])
@@ -168,9 +176,25 @@ def test_planted_faults_are_found_and_named(spark):
     assert_same_rows(
         scores.where("kind IS NOT NULL OR score >= 8").select("code", "date", "kind"),
         [
+            ("blank", day(1), "missing_price"),
             ("calm", day(50), "bad_print"),
             ("calm", day(100), "basis_break"),
             ("calm", day(150), "odd_volume"),
             ("wild", day(20), "impossible"),
         ],
     )
+
+
+@pytest.mark.parametrize("spoiled, kind", [(None, "missing_price"), (0, "impossible")])
+def test_faults_are_found_beside_bars_without_a_usable_close(spark, spoiled, kind):
+    chance, price, rows, holes = random.Random(5), 20.0, [], (49, 51, 99, 150)
+    for number in range(1, 201):
+        price *= 1 + chance.uniform(-0.02, 0.02)
+        shown = price * (10 if number == 50 else 1) * (0.5 if number >= 100 else 1)
+        prices = (spoiled,) * 3 if number in holes else (shown * 1.01, shown * 0.99, shown)
+        rows.append(bar(number, prices, code="a", volume=spoiled if number in holes else 1000))
+    flagged = anomaly_scores(frame(spark, rows, HISTORY)).where("kind IS NOT NULL OR score >= 8")
+    assert_same_rows(
+        flagged.select("date", "kind"),
+        [(day(50), "bad_print"), (day(100), "basis_break"), *[(day(n), kind) for n in holes]],
+    )
