@@ -2,13 +2,16 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barscreen.functions.kernel import smooth, stochastic
+from barscreen.functions.oscillator import j_line
 from barscreen.operators.bars import daily_bars, prune_bars, usable_deliveries
-from barscreen.operators.indicators import kdj_from_rsv, with_rsv
-from barscreen.operators.series import is_last_bar
-from barscreen.schemas import BAR_KEY, KDJ_INPUTS, KDJ_LINES
+from barscreen.operators.series import BY_SYMBOL, pack_series
+from barscreen.schemas import BAR_KEY, KDJ_INPUTS
 from barscreen.session import checkpoint
 from barscreen.settings import DEFAULT_PERIODS, Periods
 
@@ -26,17 +29,15 @@ def recent_kdj(
     because the share was suspended or flat, the symbol is computed from its whole history.
     """
     plan = checkpoint(_lookback_plan(feed, tolerance, periods))
-    recent = _last_lines(daily_bars(prune_bars(feed, plan), KDJ_INPUTS), periods)
     error = _error_bound(F.col("rsv_spread"), F.col("rsv_count") - 1, periods.m)
     is_whole = F.col("start_date") <= F.col("first_date")
     done = is_whole | ((F.col("rsv_count") > 0) & (error <= tolerance))
-    checked = checkpoint(recent.join(plan, "symbol").withColumn("done", done))
-
-    left_over = checked.where(~F.col("done")).withColumn("start_date", F.col("first_date"))
-    their_bars = daily_bars(prune_bars(feed, left_over), KDJ_INPUTS)
-    exact = _last_lines(their_bars, periods).join(left_over, "symbol", "left_semi")
-    columns = [*BAR_KEY, *KDJ_LINES]
-    return checked.where("done").select(columns).union(exact.select(columns))
+    lines = checkpoint(_last_lines(feed, plan, periods))
+    left_over = lines.where(~done).select("symbol", F.col("first_date").alias("start_date"))
+    if not left_over.isEmpty():
+        exact = _last_lines(feed, left_over, periods)
+        lines = lines.where(done).unionByName(exact, allowMissingColumns=True)
+    return lines.select(*BAR_KEY, "k", "d", j_line(F.col("k"), F.col("d")).alias("j"))
 
 
 def _lookback_plan(feed: DataFrame, tolerance: float, periods: Periods) -> DataFrame:
@@ -65,12 +66,30 @@ def _lookback_plan(feed: DataFrame, tolerance: float, periods: Periods) -> DataF
     return summary.withColumn("start_date", F.date_sub("last_date", days))
 
 
-def _last_lines(bars: DataFrame, periods: Periods) -> DataFrame:
-    rsv_count = F.count("rsv").over(Window.partitionBy("symbol"))
-    ranged = with_rsv(bars.withColumn("is_last", is_last_bar()), periods.n).select(
-        *BAR_KEY, "is_last", "rsv", rsv_count.alias("rsv_count")
+def _last_lines(feed: DataFrame, plan: DataFrame, periods: Periods) -> DataFrame:
+    """Add the last ``date``, its K and D, and ``rsv_count``, from the bars since ``start_date``."""
+
+    def last_values(series: pa.Array) -> pa.Array:
+        sizes, bars = series.value_lengths().to_numpy(), series.flatten()
+        ends, starts = np.cumsum(sizes), np.zeros(len(bars), bool)
+        starts[ends - sizes] = True
+        prices = (bars.field(name).to_numpy(zero_copy_only=False) for name in KDJ_INPUTS)
+        rsv = stochastic(*prices, starts, periods.n)
+        k, _ = smooth(rsv, starts, periods.m)
+        d, _ = smooth(k, starts, periods.m)
+        values = (k[ends - 1], d[ends - 1], np.add.reduceat(~np.isnan(rsv), ends - sizes))
+        fields = [pa.array(value, from_pandas=True) for value in values]
+        return pa.StructArray.from_arrays(fields, ["k", "d", "rsv_count"])
+
+    recent = feed.where(F.col("date") >= plan.agg(F.min("start_date")).scalar())
+    bars = daily_bars(prune_bars(recent, plan), KDJ_INPUTS).repartition("symbol")
+    own = F.filter("bars", lambda bar: bar.date >= F.col("start_date"))
+    return (
+        pack_series(bars, BY_SYMBOL, KDJ_INPUTS)
+        .join(plan, "symbol")
+        .withColumn("last", F.arrow_udf(last_values, "k double, d double, rsv_count long")(own))
+        .select(*plan.columns, F.array_max("bars.date").alias("date"), "last.*")
     )
-    return kdj_from_rsv(ranged, periods.m).where("is_last")
 
 
 def _error_bound(rsv_spread: Column, steps: Column, m: int) -> Column:
