@@ -10,9 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barscreen.jobs import maintenance, refresh
-from barscreen.operators.bars import code_history
 from barscreen.operators.ingest import listed_bars
-from barscreen.operators.listings import EmptyListingError, symbol_universe
+from barscreen.operators.listings import ListingError, symbol_universe
 from barscreen.operators.signals import last_two_days
 from barscreen.plans.catalog import QUERIES
 from barscreen.session import build_session, work_folder
@@ -42,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, dict(options.conf))
     try:
         options.run(spark, options)
-    except (EmptyListingError, FileNotFoundError) as error:
+    except (ListingError, FileNotFoundError) as error:
         print(f"barscreen: {error}; nothing was written", file=sys.stderr)
         return 1
     return 0
@@ -66,12 +65,6 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     _summarise(refresh.last_status(spark, options.store))
 
 
-def _extend(spark: SparkSession, options: Namespace) -> None:
-    """A cheap refresh that trusts the stored lines; use it after a backfill or recompute."""
-    refresh.extend_store(_market(spark, options), options.store, options.as_of, options.periods)
-    _summarise(refresh.last_status(spark, options.store))
-
-
 def _update_symbol(spark: SparkSession, options: Namespace) -> None:
     """Bring one code in the store up to date."""
     market = _market(spark, options, options.code)
@@ -84,8 +77,10 @@ def _update_symbol(spark: SparkSession, options: Namespace) -> None:
 def _screen_csv(spark: SparkSession, options: Namespace) -> None:
     """The daily run on a folder of CSV files instead of a store."""
     market = _market(spark, options)
-    _summarise(refresh.refresh_cache(market, options.cache, options.as_of, options.periods))
-    alerts = refresh.report_alerts(load_cache(spark, options.cache), options.report, options.band)
+    alerts = refresh.screen_cache(
+        market, options.cache, options.report, options.as_of, options.periods, options.band
+    )
+    _summarise(refresh.last_status(spark, options.report))
     _preview(alerts.select("line"), options)
 
 
@@ -97,7 +92,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Print one code's newest stored bars."""
-    history = code_history(_existing_store(spark, options).read(), options.code)
+    history = _existing_store(spark, options).lookup(options.code)
     _preview(history.orderBy(history.date.desc()), options)
 
 
@@ -119,6 +114,12 @@ def _import_csv(spark: SparkSession, options: Namespace) -> None:
     history_store(spark, options.store).upsert(history.repartition("code"))
 
 
+def _migrate_csv(spark: SparkSession, options: Namespace) -> None:
+    """Add the CSV folder's bars that the store lacks, and show the lines that were set aside."""
+    cache = _existing_cache(spark, options)
+    _preview(maintenance.migrate_cache(spark, cache, options.store, options.periods), options)
+
+
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
     """Write the store as one CSV file per code."""
     save_cache(_existing_store(spark, options).read(), options.cache)
@@ -175,7 +176,8 @@ def _notify(spark: SparkSession, options: Namespace) -> None:
 
 
 def _follow(job: StreamJob, options: Namespace) -> None:
-    job.start(read_feed(job.spark, options.inbox), options.every).awaitTermination()
+    feed = read_feed(job.spark, options.inbox, options.batch_bytes)
+    job.start(feed, options.every).awaitTermination()
     _preview(job.result(), options)
 
 
@@ -269,6 +271,7 @@ _ARGUMENTS = {
     "--code": dict(required=True, help="security code, with its leading zeros"),
     "--as-of": dict(required=True, type=_exchange_time, help="such as 2025-06-30T16:00"),
     "--every": dict(help="keep running at this interval, such as '1 minute'"),
+    "--batch-bytes": dict(type=_count, help="take a backlog in batches of about this size"),
     "--client": dict(type=_client, help="module:function to ask instead of the feed"),
     "--connections": dict(type=_count, default=ProviderSource.connections, help="calls at a time"),
     "--instalments": dict(type=_count, default=1, help="steps to save in; a failure loses one"),
@@ -283,19 +286,20 @@ _ARGUMENTS = {
 }
 _FETCH = ("--tables", "--as-of", "--client", "--connections", "-n", "-m")
 _BAND = ("--oversold", "--overbought")
-_FOLLOW = ("--inbox", "--folder", "--every")
+_FOLLOW = ("--inbox", "--folder", "--every", "--batch-bytes")
 
 _COMMANDS = {
     "screen": (_screen, "--store", "--report", *_FETCH, *_BAND),
     "screen-csv": (_screen_csv, "--cache", "--report", *_FETCH, *_BAND),
     "refresh": (_refresh, "--store", *_FETCH, "--instalments"),
-    "extend": (_extend, "--store", *_FETCH),
+    "extend": (_refresh, "--store", *_FETCH, "--instalments"),
     "update-symbol": (_update_symbol, "--store", "--code", *_FETCH, "--backfill"),
     "report": (_report, "--store", "--report", *_BAND),
     "show": (_show, "--store", "--code"),
     "import-saved": (_import_saved, "--tables", "--store"),
     "audit-csv": (_audit_csv, "--cache"),
     "import-csv": (_import_csv, "--cache", "--store"),
+    "migrate-csv": (_migrate_csv, "--cache", "--store", "-n", "-m"),
     "export-csv": (_export_csv, "--store", "--cache"),
     "merge-feed": (_merge_feed, "--tables", "--store"),
     "backfill-restated": (_backfill_restated, "--tables", "--store", "--as-of", "-n", "-m"),

@@ -1,13 +1,13 @@
 """Signals for new bars from a saved state, for users who keep no history at all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barscreen.operators.kdj_state import SAVED_STATES, STATE_KEY, extend_kdj, with_periods
 from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.operators.signals import with_signal
-from barscreen.schemas import BAR_KEY, KDJ_INPUTS, KDJ_LINES
+from barscreen.schemas import BAR_KEY, KDJ_INPUTS, SIGNALS
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
-from barscreen.sources.versions import FOLD_AFTER, KeyedTable
+from barscreen.sources.versions import KeyedTable
 
 
 def extend_from_state(
@@ -19,10 +19,25 @@ def extend_from_state(
     """Return KDJ and signals for the ``bars`` after each symbol's saved state, and move it on.
 
     The state table has one row of fixed size per symbol and periods. It starts empty, and symbols
-    without new bars keep their rows.
+    without new bars keep their rows. The result is saved before the state moves, so a caller that
+    dies at any point finds it in :func:`saved_signals` after running again.
     """
-    table = KeyedTable(bars.sparkSession, state_folder, SAVED_STATES, STATE_KEY, FOLD_AFTER)
+    spark = bars.sparkSession
+    table = KeyedTable(spark, f"{state_folder}/states", SAVED_STATES, STATE_KEY)
     series = with_periods(pack_series(bars, BY_SYMBOL, KDJ_INPUTS), periods)
     lines, states = extend_kdj(table.read(), series)
+    signals = with_signal(lines, band).select(*SIGNALS.names)
+    _signal_table(spark, state_folder, periods).upsert(signals)
     table.upsert(states)
-    return with_signal(lines, band).select(*BAR_KEY, *KDJ_LINES, "signal")
+    return signals
+
+
+def saved_signals(
+    spark: SparkSession, state_folder: str, periods: Periods = DEFAULT_PERIODS
+) -> DataFrame:
+    """All that :func:`extend_from_state` has computed in this folder under ``periods``."""
+    return _signal_table(spark, state_folder, periods).read()
+
+
+def _signal_table(spark: SparkSession, state_folder: str, periods: Periods) -> KeyedTable:
+    return KeyedTable(spark, f"{state_folder}/signals/{periods.n}-{periods.m}", SIGNALS, BAR_KEY)

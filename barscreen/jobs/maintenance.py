@@ -11,7 +11,10 @@ from barscreen.operators.store_quality import repair_report, restated_codes
 from barscreen.schemas import HISTORY_KEY
 from barscreen.session import checkpoint
 from barscreen.settings import BACKFILL_START, DEFAULT_PERIODS, Periods
-from barscreen.sources.versions import history_store
+from barscreen.sources.csv_cache import bad_lines, parse_cache, read_cache_files
+from barscreen.sources.versions import history_store, publish
+
+BAD_LINES_SUBFOLDER = "csv_quarantine"
 
 
 def import_history(stored: DataFrame, store_folder: str) -> None:
@@ -42,10 +45,28 @@ def upsert_bars(incoming: DataFrame, store_folder: str) -> DataFrame:
     """
     store = history_store(incoming.sparkSession, store_folder)
     changes = checkpoint(bar_changes(store.read(), incoming))
-    store.upsert(changes)
+    store.upsert(changes.repartition("code"))
     return changes.select(*HISTORY_KEY, "action")
 
 
+def migrate_cache(
+    spark: SparkSession, cache_folder: str, store_folder: str, periods: Periods = DEFAULT_PERIODS
+) -> DataFrame:
+    """Add to the store the bars of a CSV folder that it lacks; return the unreadable lines.
+
+    Stored bars win, and only codes that gain a bar are recomputed. The files are left as they are.
+    The unreadable lines are also published in the store's folder ``csv_quarantine``.
+    """
+    store, files = history_store(spark, store_folder), read_cache_files(spark, cache_folder)
+    set_aside = publish(bad_lines(files), f"{store_folder}/{BAD_LINES_SUBFOLDER}")
+    history = store.read_versions()
+    lacking = checkpoint(parse_cache(files).join(history, list(HISTORY_KEY), "left_anti"))
+    gaining = lacking.select("code").distinct()
+    merged = append_bars(prune_bars(history, gaining, "code"), lacking).join(gaining, "code")
+    store.upsert(recompute(merged, periods).where("changed"))
+    return set_aside
+
+
 def backfill_restated(
     feed: DataFrame,
     universe: DataFrame,

@@ -5,14 +5,15 @@ run again after a failure, because it plans from what is saved.
 """
 
 from collections.abc import Iterator
-from datetime import date, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barscreen.operators.bars import code_history, prune_bars
+from barscreen.operators.bars import prune_bars
 from barscreen.operators.ingest import (
+    RECOMPUTED,
     append_bars,
     codes_to_save,
     fetch_plan,
@@ -20,20 +21,27 @@ from barscreen.operators.ingest import (
     refresh_status,
     with_failures,
 )
-from barscreen.operators.kdj_state import extend_kdj, recover_states, with_periods
+from barscreen.operators.kdj_state import Extension, extend_kdj, with_periods
 from barscreen.operators.listings import require_both_exchanges, resolve_symbol, symbol_universe
-from barscreen.operators.series import BY_CODE, pack_series
+from barscreen.operators.series import pack_series
 from barscreen.operators.signals import last_two_days, screen_history
-from barscreen.schemas import BAR_VALUES
+from barscreen.schemas import BAR_VALUES, KDJ_LINES
 from barscreen.session import checkpoint
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 from barscreen.sources.csv_cache import load_cache, save_cache
+from barscreen.sources.ledger import Ledger
 from barscreen.sources.provider import BarSource
-from barscreen.sources.versions import history_store, publish, publish_lines, read_published
+from barscreen.sources.versions import (
+    Versions,
+    history_store,
+    publish,
+    publish_lines,
+    read_published,
+)
 
 _STATUS_SUBFOLDER = "refresh_status"
-# How far back to look for a full price range, allowing for weekends, holidays and flat days.
-_LOOKBACK_DAYS_PER_BAR = 5
+_JOURNAL_SUBFOLDER = "refresh_journal"
+_OUTCOME = ("new_bars", "status", "error")
 
 
 class Market(NamedTuple):
@@ -57,6 +65,21 @@ def screen_market(
     return report_alerts(history, report_folder, band)
 
 
+def screen_cache(
+    market: Market,
+    cache_folder: str,
+    report_folder: str,
+    as_of: datetime,
+    periods: Periods = DEFAULT_PERIODS,
+    band: Band = DEFAULT_BAND,
+) -> DataFrame:
+    """:func:`screen_market` for a folder of CSV files. The status goes beside the report."""
+    status = refresh_cache(market, cache_folder, as_of, periods)
+    _publish_status(status, market, report_folder)
+    history = load_cache(market.listings.sparkSession, cache_folder)
+    return report_alerts(history, report_folder, band)
+
+
 def report_alerts(history: DataFrame, report_folder: str, band: Band = DEFAULT_BAND) -> DataFrame:
     """Write one line of text per code whose stored J ends on an alert, and return the alerts."""
     alerts = checkpoint(screen_history(history, band))
@@ -73,6 +96,9 @@ def refresh_store(
 ) -> None:
     """Bring every listed code up to date; a missing store is created.
 
+    A code whose saved state is valid for ``periods`` carries on from it, and none of its bars are
+    read. Any other code that gains a bar is recomputed from its first, once.
+
     An empty listing fails the run before anything is written. Each listed code's status is
     written beside the bars at the end; see :func:`last_status`.
     """
@@ -90,53 +116,30 @@ def refresh_in_instalments(
     """:func:`refresh_store`, saving the codes in ``instalments`` and yielding after each.
 
     An instalment is saved whole or not at all, so a run that stops leaves every code wholly old
-    or wholly new. The next run finds nothing to fetch for the codes that were saved.
+    or wholly new. The next run finds nothing to fetch for the codes that were saved, and with the
+    same ``as_of`` it reports them as the stopped run would have.
     """
     if instalments < 1:
         raise ValueError(f"instalments must be at least 1, got {instalments}")
     require_both_exchanges(market.listings)
     store = history_store(market.listings.sparkSession, store_folder)
-    history = store.read_versions()
-    _, new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
+    ledger = Ledger(store)
+    entries = ledger.read()
+    marks = entries.select("code", F.col("last_date").alias("date"))
+    new_bars, status = _fetch(symbol_universe(market.listings), marks, market.source, as_of)
+    journal = _write_journal(status, marks, f"{store_folder}/{_JOURNAL_SUBFOLDER}")
+    lines, states = _extended(store.read_versions(), entries, new_bars, journal, periods)
     for instalment in range(instalments):
         its_turn = F.pmod(F.xxhash64("code"), F.lit(instalments)) == instalment
-        parts = (rows.where(its_turn) for rows in (history, new_bars, status))
-        store.upsert(_refreshed(*parts, periods).where("changed"))
+        store.upsert(lines.where(its_turn))
+        ledger.record(states.where(its_turn))
         yield instalment + 1
-    publish(status, f"{store_folder}/{_STATUS_SUBFOLDER}")
-
+    _publish_status(journal.select("as_of", "code", "account.*"), market, store_folder)
 
-def extend_store(
-    market: Market, store_folder: str, as_of: datetime, periods: Periods = DEFAULT_PERIODS
-) -> None:
-    """:func:`refresh_store` for a store whose K and D are known to be right for ``periods``.
-
-    That is so after a backfill or a recomputation, until bars are imported or merged in. The new
-    bars' lines then follow from each code's last few weeks, and the decades before are neither
-    shuffled nor recomputed. Only a code without any RSV in those weeks is worked through whole.
-    """
-    require_both_exchanges(market.listings)
-    store = history_store(market.listings.sparkSession, store_folder)
-    history = store.read_versions()
-    plan, new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
-    gaining = status.where(F.col("new_bars") > 0).select("code")
-    stored = plan.dropna(subset="mark").join(gaining, "code")
-
-    weeks = stored.withColumn("start_date", F.date_sub("mark", _LOOKBACK_DAYS_PER_BAR * periods.n))
-    recent = store.read(prune=lambda scan: prune_bars(scan, weeks, "code"))
-    states = checkpoint(recover_states(recent, periods, "code"))
 
-    after_state = F.coalesce(F.date_add("last_date", 1), F.lit(date.min.isoformat()).cast("date"))
-    uncovered = stored.join(states, "code", "left").withColumn("start_date", after_state)
-    rows = append_bars(prune_bars(history, uncovered, "code"), new_bars).join(gaining, "code")
-    series = with_periods(pack_series(rows, BY_CODE, [*BAR_VALUES, "is_new"]), periods)
-    store.upsert(extend_kdj(states, series, "code").lines.where("is_new"))
-    publish(status, f"{store_folder}/{_STATUS_SUBFOLDER}")
-
-
-def last_status(spark: SparkSession, store_folder: str) -> DataFrame:
-    """Each listed code's status in the store's last completed refresh."""
-    return read_published(spark, f"{store_folder}/{_STATUS_SUBFOLDER}")
+def last_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listed code's name and status in the last completed run on a store or report folder."""
+    return read_published(spark, f"{folder}/{_STATUS_SUBFOLDER}")
 
 
 def update_symbol(
@@ -152,10 +155,11 @@ def update_symbol(
     With ``backfill`` its stored dates are fetched again too, as is needed after a split.
     """
     store = history_store(market.listings.sparkSession, store_folder)
-    history = code_history(store.read_versions(), code)
+    history = store.read_versions(code)
     known = history.limit(0) if backfill else history
     universe = resolve_symbol(market.listings, code)
-    _, new_bars, status = _fetch(universe, known, market.source, as_of)
+    new_bars, status = _fetch(universe, known, market.source, as_of)
+    status = checkpoint(status)
     store.upsert(_refreshed(history, new_bars, status, periods).where("changed"))
     return status
 
@@ -170,20 +174,57 @@ def refresh_cache(
     require_both_exchanges(market.listings)
     # Pinned, so that a retried task cannot read a file that this run has already replaced.
     history = checkpoint(load_cache(market.listings.sparkSession, cache_folder))
-    _, new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
+    new_bars, status = _fetch(symbol_universe(market.listings), history, market.source, as_of)
+    status = checkpoint(status)
     save_cache(_refreshed(history, new_bars, status, periods), cache_folder)
     return status
 
 
 def _fetch(
     universe: DataFrame, history: DataFrame, source: BarSource, as_of: datetime
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The plan, the bars that ``history`` lacks, fetched once, and the status of each code."""
+) -> tuple[DataFrame, DataFrame]:
+    """The bars that ``history`` lacks, fetched once, and the status of each code."""
     plan = checkpoint(fetch_plan(universe, history, as_of))
     fetched = source.fetch(plan, as_of)
     new_bars = checkpoint(fetched.bars)
-    status = with_failures(refresh_status(plan, new_bars, as_of), fetched.failures)
-    return plan, new_bars, checkpoint(status)
+    return new_bars, with_failures(refresh_status(plan, new_bars, as_of), fetched.failures)
+
+
+def _write_journal(status: DataFrame, marks: DataFrame, folder: str) -> DataFrame:
+    """Save what the run is about to do, with the ``account`` of each code to give at its end.
+
+    That is the code's status, unless an earlier start of the same run has already saved its bars.
+    """
+    spark, account = status.sparkSession, F.struct(F.col("date").alias("mark"), *_OUTCOME)
+    journal = status.join(marks, "code", "left")
+    if Versions(spark, folder).newest():
+        earlier = read_published(spark, folder).select("as_of", "code", "account")
+        journal = journal.join(earlier, ["as_of", "code"], "left")
+        saved = F.isnotnull("account") & ~F.col("account.mark").eqNullSafe(F.col("date"))
+        account = F.when(saved & (F.col("new_bars") == 0), F.col("account")).otherwise(account)
+    return publish(journal.select(*status.columns, account.alias("account")), folder)
+
+
+def _publish_status(status: DataFrame, market: Market, folder: str) -> None:
+    named = status.join(symbol_universe(market.listings), "code")
+    publish(named.select("as_of", "code", "name", *_OUTCOME), f"{folder}/{_STATUS_SUBFOLDER}")
+
+
+def _extended(
+    history: DataFrame, entries: DataFrame, new_bars: DataFrame, status: DataFrame, periods: Periods
+) -> Extension:
+    """The rows to write and the new states of the codes that their status says to save."""
+    due = codes_to_save(status)
+    is_valid = (F.col("n") == periods.n) & (F.col("m") == periods.m)
+    carries_on = F.coalesce(is_valid, F.lit(False)) & (F.col("status") != RECOMPUTED)
+    stored = entries.join(due, "code")
+    rows = append_bars(prune_bars(history, stored.where(~carries_on), "code"), new_bars)
+    rows = rows.join(due, "code").withColumn("stored_lines", F.struct(*KDJ_LINES))
+    series = pack_series(rows, ["code", "status"], [*BAR_VALUES, "is_new", "stored_lines"])
+    states = stored.where(carries_on).drop("status")
+    lines, moved = extend_kdj(states, with_periods(series, periods), "code")
+    differs = F.col("is_new") | (F.struct(*KDJ_LINES) != F.col("stored_lines"))
+    return Extension(lines.where(differs | (F.col("status") == RECOMPUTED)), moved)
 
 
 def _refreshed(
@@ -191,7 +232,8 @@ def _refreshed(
 ) -> DataFrame:
     """The whole series, with fresh lines, of the codes that their status says to save.
 
-    On a normal day that is nearly every code. Choosing them after the append lets the append, the
-    join and the indicator share one shuffle of the history.
+    The others are shed at the scan. The append, the join and the indicator share one shuffle.
     """
-    return recompute(append_bars(history, new_bars).join(codes_to_save(status), "code"), periods)
+    due = codes_to_save(status).select("code")
+    rows = append_bars(prune_bars(history, due, "code"), new_bars)
+    return recompute(rows.join(due, "code"), periods)

@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barscreen.functions.signals import classify, is_hit
+from barscreen.functions.signals import classify, is_alert, is_hit
 from barscreen.functions.values import price_return
 from barscreen.operators.indicators import kdj_grid
 from barscreen.operators.medians import aggregate_with_median
@@ -98,6 +98,38 @@ def round_trips(
     return trips.where(signal == BUY).drop("signal").withColumn("trip_return", trip_return)
 
 
+def portfolio(
+    bars: DataFrame, periods: Periods = DEFAULT_PERIODS, band: Band = DEFAULT_BAND
+) -> DataFrame:
+    """Day by day, the value of holding all :func:`round_trips` in equal parts, and of the market.
+
+    A bar is held just if its symbol's last alert before it is a BUY, so no join with the trips is
+    needed. The running products work on one row per date.
+    """
+    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    price, signal = F.when(F.col("close") > 0, F.col("close")), F.col("signal")
+    grown = bars.withColumn("growth", price / F.last(price, ignorenulls=True).over(earlier))
+    last_alert = F.last(F.when(is_alert(signal), signal), ignorenulls=True).over(earlier)
+    days = (
+        signal_history(grown, periods, band)
+        .withColumn("held_growth", F.when(last_alert == BUY, F.col("growth")))
+        .groupBy("date")
+        .agg(
+            F.count("held_growth").alias("positions"),
+            F.coalesce(F.avg("held_growth"), F.lit(1.0)).alias("day_growth"),
+            F.coalesce(F.avg("growth"), F.lit(1.0)).alias("market_growth"),
+        )
+    )
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        days.withColumn("equity", F.product("day_growth").over(so_far))
+        .withColumn("peak", F.greatest(F.max("equity").over(so_far), F.lit(1.0)))
+        .withColumn("worst_ratio", F.min(F.col("equity") / F.col("peak")).over(so_far))
+        .withColumn("market_equity", F.product("market_growth").over(so_far))
+        .drop("market_growth")
+    )
+
+
 def parameter_sweep(
     bars: DataFrame, grid: Sequence[Periods], bands: Sequence[Band], horizon: int = SCORING_HORIZON
 ) -> DataFrame:

@@ -40,12 +40,15 @@ def daily_bars(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame
     return latest_per_key(usable_deliveries(feed, values), BAR_KEY, ARRIVAL, values)
 
 
-def prune_bars(rows: DataFrame, wanted: DataFrame, key: str = "symbol") -> DataFrame:
+def prune_bars(
+    rows: DataFrame, wanted: DataFrame, key: str = "symbol", how: str = "left_semi"
+) -> DataFrame:
     """Shed at the scan the rows whose ``key`` is not ``wanted``, or before its ``start_date``.
 
     The scan is filtered by a summary of ``wanted`` per hash bucket of keys, which cannot outgrow a
     broadcast: it has at most ``_PRUNING_BUCKETS`` rows. Keys that share a bucket let a few rows too
-    many through, so an exact join must follow. ``start_date`` may be left out.
+    many through, so an exact join must follow. ``start_date`` may be left out. With
+    ``left_anti`` for ``how``, the rows that would be shed are returned instead.
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(_PRUNING_BUCKETS))
     may_be_wanted = bucket == F.col("bucket")
@@ -54,7 +57,7 @@ def prune_bars(rows: DataFrame, wanted: DataFrame, key: str = "symbol") -> DataF
         may_be_wanted &= F.col("date") >= F.col("earliest")
     else:
         summary = wanted.select(bucket.alias("bucket")).distinct()
-    return rows.join(F.broadcast(summary), may_be_wanted, "left_semi")
+    return rows.join(F.broadcast(summary), may_be_wanted, how)
 
 
 def first_among_later_dates(arrival: Column, key: str) -> Column:

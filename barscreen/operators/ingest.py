@@ -89,24 +89,25 @@ def with_failures(status: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def codes_to_save(status: DataFrame) -> DataFrame:
-    """The codes that a refresh with this status recomputes and saves."""
-    return status.where(F.col("status").isin(BACKFILLED, APPENDED, RECOMPUTED)).select("code")
+    """``code, status`` of the codes that a refresh recomputes and saves."""
+    saved = F.col("status").isin(BACKFILLED, APPENDED, RECOMPUTED)
+    return status.where(saved).select("code", "status")
 
 
 def append_bars(history: DataFrame, new_bars: DataFrame) -> DataFrame:
     """A history with further bars, which have ``is_new`` set and no K, D or J yet.
 
-    A new bar on a stored date replaces that row. If the history has a ``version`` column it may
-    repeat a date, and the greatest version counts. The result has one row per code and date and is
+    A new bar on a stored date replaces that row. If the history has a ``written`` column it may
+    repeat a date, and the row written last counts. The result has one row per code and date and is
     partitioned by code, ready for :func:`recompute`.
     """
     both = history.withColumn("is_new", F.lit(False)).unionByName(
         new_bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
-    order = [name for name in ("date", "is_new", "version") if name in both.columns]
+    order = [name for name in ("date", "is_new", "written") if name in both.columns]
     next_date = F.lead("date").over(Window.partitionBy("code").orderBy(*order))
     marked = both.withColumn("replaced", next_date.eqNullSafe(F.col("date")))
-    return marked.where(~F.col("replaced")).drop("replaced", "version")
+    return marked.where(~F.col("replaced")).drop("replaced", "written")
 
 
 def recompute(history: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:

@@ -58,15 +58,25 @@ def recover_states(history: DataFrame, periods: Periods, key: str = "symbol") ->
     return with_periods(latest, periods)
 
 
-def extend_kdj(states: DataFrame, series: DataFrame, key: str = "symbol") -> Extension:
+def extend_kdj(
+    states: DataFrame, series: DataFrame, key: str = "symbol", last_is_open: bool = False
+) -> Extension:
     """Extend KDJ from ``states`` over ``series``: packed ``bars`` per ``key``, ``n`` and ``m``.
 
     The lines are what the whole history would give, and keep the series' other columns. Bars that
-    a state already covers are passed over, and a series without a state starts afresh.
+    a state already covers are passed over, and a series without a state starts afresh. If
+    ``last_is_open``, each state stops short of its series' last bar, which can then be redone.
     """
     unseen = F.filter("bars", lambda bar: F.isnull("last_date") | (bar.date > F.col("last_date")))
     due = series.join(states, [key, "n", "m"], "left").withColumn("bars", unseen)
-    advanced = checkpoint(advance(due, F.col("bars"))).where(F.size("bars") > 0)
+    if last_is_open:
+        closed = F.slice("bars", 1, F.greatest(F.size("bars") - 1, F.lit(0)))
+        settled = advance(due.withColumn("start", F.col("state")), closed)
+        again = settled.withColumns({"settled": F.col("state"), "state": F.col("start")})
+        advanced = advance(again, F.col("bars")).withColumn("state", F.col("settled"))
+    else:
+        closed, advanced = F.col("bars"), advance(due, F.col("bars"))
+    advanced = checkpoint(advanced.drop("start", "settled")).where(F.size("bars") > 0)
     aligned = {
         f"{when}{line}": F.slice(f"{line}_line", start, F.size("bars"))
         for when, start in (("", 2), ("prev_", 1))
@@ -80,7 +90,7 @@ def extend_kdj(states: DataFrame, series: DataFrame, key: str = "symbol") -> Ext
         .withColumn("prev_j", j_line(F.col("prev_k"), F.col("prev_d")))
         .select(*carried, "bars.*", *KDJ_LINES, "prev_j")
     )
-    moved = advanced.withColumn("last_date", F.array_max("bars.date"))
+    moved = advanced.withColumn("last_date", F.greatest("last_date", F.array_max(closed.date)))
     return Extension(lines, moved.select(key, "n", "m", "last_date", "state"))
 
 

@@ -16,22 +16,31 @@ CODE_PATTERN = r"\A[0-9]{6}\z"
 SYMBOL_PATTERN = r"\A(sh|sz)[0-9]{6}\z"
 
 
-class EmptyListingError(ValueError):
+class ListingError(ValueError):
+    """An exchange's listing cannot be used."""
+
+
+class EmptyListingError(ListingError):
     """An exchange's listing came back empty, so a run would silently miss half the market."""
 
 
 def normalize_listing(listing: DataFrame, exchange: str) -> DataFrame:
     """One exchange's listing as ``exchange, ordinal, code, name, industry``.
 
-    ``ordinal`` says which of a repeated code's rows is last, and may be absent, like ``industry``.
+    ``ordinal`` says which of a repeated code's rows is last. Any column may be absent but the
+    code, without which a :class:`ListingError` is raised.
     """
     names = {old: new for new, olds in LISTING_COLUMNS[exchange].items() for old in olds}
-    absent = {"ordinal": F.lit(0).cast("long"), "industry": F.lit(None).cast("string")}
-    return (
-        listing.withColumnsRenamed(names)
-        .withColumns({name: fill for name, fill in absent.items() if name not in listing.columns})
-        .select(F.lit(exchange).alias("exchange"), "ordinal", "code", "name", "industry")
-    )
+    renamed = listing.withColumnsRenamed(names)
+    if "code" not in renamed.columns:
+        known = " or ".join(LISTING_COLUMNS[exchange]["code"])
+        raise ListingError(f"the listing of exchange {exchange!r} has no column {known}")
+    types = {"ordinal": "long", "code": "string", "name": "string", "industry": "string"}
+    columns = [
+        (F.col(name) if name in renamed.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in types.items()
+    ]
+    return renamed.select(F.lit(exchange).alias("exchange"), *columns)
 
 
 def stack_listings(shanghai: DataFrame, shenzhen: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barscreen.jobs.refresh import refresh_cache
+from barscreen.jobs.maintenance import migrate_cache
+from barscreen.jobs.refresh import refresh_cache, screen_cache
 from barscreen.operators.bars import clean_history
-from barscreen.plans.common import AS_OF, checked_market
+from barscreen.plans.common import AS_OF, checked_market, imported_store
 from barscreen.session import work_folder
 from barscreen.sources.csv_cache import audit_cache, load_cache, save_cache
 from barscreen.sources.files import write_files
 from barscreen.sources.tables import Tables
+from barscreen.sources.versions import history_store
 
 
 def csv_cache_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +34,19 @@ def csv_cache_refresh(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     return load_cache(spark, cache_folder)
 
 
+def csv_cache_screen(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The whole daily run on the archived CSV folder: the codes that then end on BUY or SELL."""
+    market, cache_folder = checked_market(spark, folder), _unpacked_cache(spark, folder)
+    return screen_cache(market, cache_folder, work_folder(spark, "report"), as_of)
+
+
+def csv_cache_migrate(spark: SparkSession, folder: str) -> DataFrame:
+    """The store after the bars that it lacks are moved in from the archived CSV folder."""
+    store_folder = imported_store(spark, folder)
+    migrate_cache(spark, _unpacked_cache(spark, folder), store_folder)
+    return history_store(spark, store_folder).read()
+
+
 def csv_cache_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The state of every file in the archived CSV folder."""
     return audit_cache(Tables(spark, folder).cache_files)

@@ -2,7 +2,7 @@
 
 from barscreen.plans.common_sql import HISTORY, VALUES, finite
 from barscreen.plans.market_sql import new_bars
-from barscreen.plans.refresh_sql import refreshed
+from barscreen.plans.refresh_sql import refreshed, report
 
 _NUMBERS = (*VALUES, "k", "d", "j")
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -38,6 +38,12 @@ CSV_CACHE_SAVE = HISTORY
 
 CSV_CACHE_REFRESH = refreshed(CSV_CACHE_LOAD, new_bars(history="SELECT * FROM saved"))
 
+CSV_CACHE_SCREEN = report(CSV_CACHE_REFRESH)
+
+CSV_CACHE_MIGRATE = refreshed(
+    HISTORY, f"SELECT * FROM ({CSV_CACHE_LOAD}) ANTI JOIN saved USING (code, date)"
+)
+
 CSV_CACHE_AUDIT = f"""
 SELECT file_name,
        CASE WHEN NOT ends_with(file_name, '.csv') THEN 'ignored'

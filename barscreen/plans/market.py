@@ -5,12 +5,14 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barscreen.operators import bars, ingest, listings
 from barscreen.plans.common import AS_OF, FEATURED_CODE, TODAY, universe_of
 from barscreen.schemas import HISTORY
-from barscreen.session import checkpoint
+from barscreen.session import checkpoint, work_folder
 from barscreen.settings import MARKET_CLOSE
+from barscreen.sources.provider import RecordedSource
 from barscreen.sources.tables import Tables
 
 AT_AND_AFTER_CLOSE = (datetime.combine(TODAY, MARKET_CLOSE), AS_OF)
@@ -59,6 +61,12 @@ def ingest_bars(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Da
     return ingest.ingest_bars(Tables(spark, folder).feed, plan, as_of)
 
 
+def provider_replay(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The bars landed by running the fetch plan against the quote service's recorded answers."""
+    source = RecordedSource(Tables(spark, folder).provider_answers, work_folder(spark, "landing"))
+    return source.fetch(checkpoint(_plan(spark, folder, as_of))).bars
+
+
 def append_bars(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The saved history with the missing bars added and flagged, before any recomputation."""
     appended = ingest.append_bars(market_history(spark, folder), ingest_bars(spark, folder, as_of))
@@ -70,8 +78,9 @@ def refresh_status(
 ) -> DataFrame:
     """What a refresh at each of ``moments`` would do with every listed code."""
     feed, statuses = Tables(spark, folder).feed, []
+    latest_plan = checkpoint(_plan(spark, folder, max(moments)))
     for as_of in moments:
-        plan = checkpoint(_plan(spark, folder, as_of))
+        plan = latest_plan.withColumn("end_date", F.lit(as_of.date()))
         statuses.append(ingest.refresh_status(plan, ingest.ingest_bars(feed, plan, as_of), as_of))
     return reduce(DataFrame.unionByName, statuses)
 

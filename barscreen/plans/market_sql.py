@@ -1,6 +1,15 @@
 """DuckDB SQL for the queries of :mod:`barscreen.plans.market`."""
 
-from barscreen.plans.common_sql import AS_OF, HISTORY, LAST_LISTED, UNIVERSE, VALUE_LIST, bars
+from barscreen.plans.common_sql import (
+    AS_OF,
+    HISTORY,
+    LAST_LISTED,
+    UNIVERSE,
+    VALUE_LIST,
+    VALUES,
+    bars,
+    finite,
+)
 
 
 def plan(history: str = HISTORY) -> str:
@@ -46,6 +55,18 @@ FROM ({plan()})"""
 
 INGEST_BARS = new_bars()
 
+PROVIDER_REPLAY = f"""
+WITH tried AS (
+    FROM provider_answers WHERE adjust = 'qfq'
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY answer_id) <= 3
+), sent AS (
+    SELECT symbol, generate_subscripts(bars, 1) AS place, unnest(bars, recursive := true) FROM tried
+    WHERE answer_id IN (SELECT min(answer_id) FROM tried WHERE error IS NULL GROUP BY symbol)
+)
+SELECT code, date, {finite(*VALUES)} FROM sent JOIN ({plan()}) USING (symbol)
+WHERE date BETWEEN first_wanted AND ({AS_OF})::DATE
+QUALIFY row_number() OVER (PARTITION BY code, date ORDER BY place DESC) = 1"""
+
 APPEND_BARS = f"""
 SELECT *, false AS is_new FROM ({HISTORY})
 UNION ALL SELECT *, NULL, NULL, NULL, true FROM ({new_bars()})"""

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from barscreen.jobs import maintenance, refresh
-from barscreen.operators.bars import clean_history, code_history
+from barscreen.operators.bars import clean_history
 from barscreen.operators.ingest import KEPT, history_summary, listed_bars
 from barscreen.operators.listings import normalize_listing
 from barscreen.plans.common import (
@@ -62,10 +62,10 @@ def refresh_before_close(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_from_stored_lines(
     spark: SparkSession, folder: str, first_run: datetime = A_MONTH_AGO, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The store after a backfill and a later run that carries on from the stored K and D."""
+    """The store after a backfill and a later run that carries on from its saved K and D."""
     market, store_folder = checked_market(spark, folder), work_folder(spark, "store")
     refresh.refresh_store(market, store_folder, first_run)
-    refresh.extend_store(market, store_folder, as_of)
+    refresh.refresh_store(market, store_folder, as_of)
     return history_store(spark, store_folder).read()
 
 
@@ -88,7 +88,7 @@ def update_symbol(
         normalize_listing(tables.sh_listing, SHANGHAI), FeedSource(tables.feed).for_code(code)
     )
     refresh.update_symbol(market, store_folder, code, as_of)
-    return code_history(history_store(spark, store_folder).read(), code)
+    return history_store(spark, store_folder).lookup(code)
 
 
 def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:

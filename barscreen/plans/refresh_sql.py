@@ -30,7 +30,7 @@ WITH saved AS MATERIALIZED ({history}), added AS MATERIALIZED ({added})
 SELECT * FROM saved WHERE code NOT IN ({due}) UNION ALL {_recomputed(series)}"""
 
 
-def _report(history: str) -> str:
+def report(history: str) -> str:
     return f"""
 WITH latest AS (
     SELECT code, date, j, lag(j) OVER (PARTITION BY code ORDER BY date) AS prev_j FROM ({history})
@@ -59,9 +59,9 @@ SELECT code, count(*) AS bars, min(date) AS first_date, max(date) AS last_date,
        last(k ORDER BY date) AS k, last(d ORDER BY date) AS d, last(j ORDER BY date) AS j
 FROM ({REFRESH_INCREMENTAL}) GROUP BY code"""
 
-MARKET_SCREEN = _report(REFRESH_INCREMENTAL)
+MARKET_SCREEN = report(REFRESH_INCREMENTAL)
 
-ALERT_REPORT = _report(HISTORY)
+ALERT_REPORT = report(HISTORY)
 
 UPDATE_SYMBOL = refreshed(
     f"SELECT * FROM ({HISTORY}) WHERE code = '607999'",

@@ -54,6 +54,11 @@ def signal_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.round_trips(bars_of(spark, folder))
 
 
+def portfolio_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The value and worst fall of following every alert in equal parts, beside the market's."""
+    return backtest.portfolio(bars_of(spark, folder))
+
+
 def parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How often the alerts of each combination of periods and thresholds were right."""
     return backtest.parameter_sweep(bars_of(spark, folder), PERIOD_GRID, BANDS)

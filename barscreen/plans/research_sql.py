@@ -79,6 +79,24 @@ FROM (FROM alerts WHERE signal = 'BUY') b ASOF LEFT JOIN (FROM alerts WHERE sign
   ON b.symbol = s.symbol AND b.date < s.date
 QUALIFY b.date = min(b.date) OVER (PARTITION BY b.symbol, s.date)"""
 
+PORTFOLIO_BACKTEST = f"""
+WITH bars AS MATERIALIZED ({bars()}), trips AS MATERIALIZED ({SIGNAL_ROUND_TRIPS}), grown AS (
+    SELECT b.date, CASE WHEN b.close > 0 THEN b.close / p.close END AS growth,
+           EXISTS (FROM trips t WHERE t.symbol = b.symbol AND b.date > t.entry_date
+                   AND b.date <= coalesce(t.exit_date, b.date)) AS held
+    FROM bars b ASOF LEFT JOIN (FROM bars WHERE close > 0) p
+      ON b.symbol = p.symbol AND b.date > p.date
+), days AS (
+    SELECT date, count(growth) FILTER (held) AS positions,
+           coalesce(avg(growth) FILTER (held), 1) AS day_growth,
+           product(day_growth) OVER (ORDER BY date) AS equity,
+           product(coalesce(avg(growth), 1)) OVER (ORDER BY date) AS market_equity
+    FROM grown GROUP BY date
+)
+SELECT date, positions, day_growth, equity, peak,
+       min(equity / peak) OVER (ORDER BY date) AS worst_ratio, market_equity
+FROM (SELECT *, greatest(1, max(equity) OVER (ORDER BY date)) AS peak FROM days)"""
+
 PARAMETER_SWEEP = f"""
 WITH candidates AS (
     SELECT *, unnest(['BUY', 'SELL']) AS signal FROM (

@@ -1,6 +1,7 @@
-"""Declared schemas of the input tables and of the history. Nothing is ever inferred."""
+"""Declared schemas of the input tables and of the history."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -52,5 +53,13 @@ WATCH_RULES = schema_of(
     created_at=TIME,
 )
 TRADING_DAYS = schema_of(trade_date=DATE)
+PROVIDER_ANSWERS = schema_of(
+    answer_id=LONG,
+    symbol=TEXT,
+    adjust=TEXT,
+    error=TEXT,
+    bars=ArrayType(schema_of(date=DATE, **doubles(*BAR_VALUES))),
+)
 
 HISTORY = schema_of(code=TEXT, date=DATE, **doubles(*BAR_VALUES, *KDJ_LINES))
+SIGNALS = schema_of(symbol=TEXT, date=DATE, **doubles(*KDJ_LINES), signal=TEXT)

@@ -20,7 +20,7 @@ from barscreen.schemas import (
     doubles,
     schema_of,
 )
-from barscreen.sources.files import Folder, read_named_files, write_files
+from barscreen.sources.files import Folder, literal_path, read_files, write_files
 from barscreen.sources.versions import no_rows
 
 # The layout of a file. Fields are taken by position, and K, D and J may be absent.
@@ -65,11 +65,13 @@ def read_cache_files(spark: SparkSession, folder: str) -> DataFrame:
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     files = (
         spark.read.schema("content string")
-        .text(source.uri, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
+        .text(literal_path(source.uri), wholetext=True, pathGlobFilter=f"*{SUFFIX}")
+        .where(~F.col("_metadata.file_name").contains(":"))
         .select(name.alias("file_name"), "content")
     )
-    hidden = [name for name in source.find("[._]*") if name.endswith(SUFFIX)]
-    return files.unionByName(read_named_files(spark, folder, hidden)) if hidden else files
+    if not source.has("{[._]*,*:*}"):
+        return files
+    return files.unionByName(read_files(spark, folder, _needs_own_reader))
 
 
 def parse_cache(files: DataFrame) -> DataFrame:
@@ -78,6 +80,12 @@ def parse_cache(files: DataFrame) -> DataFrame:
     return latest_per_key(good, HISTORY_KEY, ["line_no"], _NUMBERS)
 
 
+def bad_lines(files: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` of each line that loading drops; the header is line 1."""
+    dropped = _lines(files).where(F.isnull("date") & (F.col("line") != ""))
+    return dropped.select("file_name", (F.col("line_no") + 2).alias("line_no"), "line")
+
+
 def audit_cache(files: DataFrame) -> DataFrame:
     """Per file, what loading would make of it: ``ok``, ``empty``, ``damaged`` or ``ignored``."""
     per_date = (
@@ -118,6 +126,11 @@ def code_of(file_name: Column) -> Column:
     return F.regexp_replace(stem, _ESCAPED_PERCENT, "%")
 
 
+def _needs_own_reader(name: str) -> bool:
+    """Spark passes over names that begin with a dot or underscore, and cannot open a colon."""
+    return name.endswith(SUFFIX) and (name.startswith((".", "_")) or ":" in name)
+
+
 def _lines(files: DataFrame) -> DataFrame:
     """Each line after the header, typed by ``LINE_SCHEMA``; a file without any gives one null."""
     lines = F.when(F.col("file_name").endswith(SUFFIX), F.split("content", "\r?\n"))

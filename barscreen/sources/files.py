@@ -1,11 +1,12 @@
 """Folders on whatever file system Spark is set up for, and single files inside tasks."""
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from barscreen.schemas import CACHE_FILES
@@ -15,6 +16,7 @@ class Folder:
     """A folder reached through Hadoop, so that any URI Spark can read works here too."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._glob = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._hadoop_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -30,8 +32,16 @@ class Folder:
 
     def find(self, pattern: str) -> Iterator[str]:
         """The names in the folder that match a glob, greatest first and fetched one at a time."""
-        matches = self._system.globStatus(self._hadoop_path(f"{self.uri}/{pattern}")) or []
-        return (match.getPath().getName() for match in reversed(matches))
+        matches = self._system.globStatus(self._hadoop_path(f"{literal_path(self.uri)}/{pattern}"))
+        return (match.getPath().getName() for match in reversed(matches or []))
+
+    def has(self, pattern: str) -> bool:
+        """Whether any name in the folder matches a glob. Names may hold colons here."""
+        return len(self._system.listStatus(self._hadoop_path(self.uri), self._glob(pattern))) > 0
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._hadoop_path(self.uri)).getLength()
 
     def move_to(self, target: str) -> None:
         """Give the folder a new path, which must not be taken."""
@@ -39,6 +49,11 @@ class Folder:
             raise OSError(f"could not move {self.uri} to {target}")
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers need it, which take brackets, braces and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each ``file_name, content`` row as a UTF-8 file of exactly that name.
 
@@ -66,10 +81,16 @@ def write_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def read_named_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """``file_name, content`` of the given files, for names that Spark's readers pass over."""
+def read_files(spark: SparkSession, folder: str, wanted: Callable[[str], bool]) -> DataFrame:
+    """``file_name, content`` of the ``wanted`` files, for names that Spark cannot read."""
     uri = Folder(spark, folder).uri
 
+    def list_names(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _task_file_system(uri)
+        files = (entry for entry in system.get_file_info(FileSelector(root)) if entry.is_file)
+        names = [entry.base_name for entry in files if wanted(entry.base_name)]
+        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _task_file_system(uri)
         for batch in batches:
@@ -78,8 +99,8 @@ def read_named_files(spark: SparkSession, folder: str, names: list[str]) -> Data
                     content = stream.read().decode(errors="replace")
                 yield pa.record_batch({"file_name": [name], "content": [content]})
 
-    wanted = spark.createDataFrame([(name,) for name in names], "file_name string")
-    return wanted.mapInArrow(read, CACHE_FILES)
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
+    return names.repartition("file_name").mapInArrow(read, CACHE_FILES)
 
 
 def _task_file_system(uri: str) -> tuple[FileSystem, str]:

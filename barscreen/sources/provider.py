@@ -1,4 +1,4 @@
-"""Where new bars come from: a feed table, or a live quote service through the caller's client."""
+"""Where new bars come from: a feed table, or a quote service, live or as it was recorded."""
 
 import time
 from collections.abc import Iterable, Iterator
@@ -8,7 +8,7 @@ from typing import NamedTuple, Protocol
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -95,15 +95,7 @@ class ProviderSource:
         due = plan.where(F.col("start_date") <= F.col("end_date"))
         requests = as_requests(due).select("code", *REQUEST_FIELDS)
         answers = requests.repartition(self.connections, "code").mapInArrow(self._serve, RESPONSES)
-        landed = publish(answers, self.landing_folder)
-        in_range = landed.join(due.select("code", "start_date", "end_date"), "code").where(
-            F.col("date").between(F.col("start_date"), F.col("end_date"))
-        )
-        bars = latest_per_key(in_range, HISTORY_KEY, ["position"], BAR_VALUES)
-        return Fetched(
-            bars.withColumns(finite_columns(BAR_VALUES)),
-            landed.dropna(subset="error").select(*FAILURES.names),
-        )
+        return _in_range(publish(answers, self.landing_folder), due)
 
     def _serve(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(RESPONSES)
@@ -123,6 +115,48 @@ class ProviderSource:
         return pa.RecordBatch.from_pylist([failure], schema)
 
 
+@dataclass(frozen=True)
+class RecordedSource:
+    """A :class:`BarSource` that replays recorded ``answers``, to repeat a run without the service.
+
+    A request gets its symbol's answers in the order in which they were given, until one succeeds
+    or ``attempts`` have failed. One that was never recorded fails too.
+    """
+
+    answers: DataFrame
+    landing_folder: str
+    attempts: int = ProviderSource.attempts
+
+    def fetch(self, plan: DataFrame, as_of: datetime | None = None) -> Fetched:
+        """Land what :meth:`ProviderSource.fetch` would, had the service answered as recorded."""
+        request, failed = ["symbol", "adjust"], F.isnotnull("error")
+        calls = Window.partitionBy(*request)
+        deciding_first = calls.orderBy(failed, F.when(~failed, F.col("attempt")), F.desc("attempt"))
+        final = (
+            self.answers.withColumn("attempt", F.row_number().over(calls.orderBy("answer_id")))
+            .where(F.col("attempt") <= self.attempts)
+            .withColumn("place", F.row_number().over(deciding_first))
+            .where(F.col("place") == 1)
+        )
+        due = plan.where(F.col("start_date") <= F.col("end_date"))
+        error = F.when(F.isnull("attempt"), "no answer was recorded").otherwise(F.col("error"))
+        bars = F.posexplode_outer(F.when(~failed, F.col("bars"))).alias("position", "bar")
+        answers = due.join(final, request, "left").select("code", bars, error.alias("error"))
+        responses = answers.select("code", "position", "bar.*", "error")
+        return _in_range(publish(responses, self.landing_folder), due)
+
+
+def _in_range(landed: DataFrame, due: DataFrame) -> Fetched:
+    in_range = landed.join(due.select("code", "start_date", "end_date"), "code").where(
+        F.col("date").between(F.col("start_date"), F.col("end_date"))
+    )
+    bars = latest_per_key(in_range, HISTORY_KEY, ["position"], BAR_VALUES)
+    return Fetched(
+        bars.withColumns(finite_columns(BAR_VALUES)),
+        landed.dropna(subset="error").select(*FAILURES.names),
+    )
+
+
 def _as_response(code: str, quotes: pd.DataFrame | None, schema: pa.Schema) -> pa.RecordBatch:
     if quotes is None or quotes.empty:
         return pa.RecordBatch.from_pylist([], schema)

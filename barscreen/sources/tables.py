@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from barscreen import schemas
 from barscreen.operators.listings import stack_listings
+from barscreen.sources.files import literal_path
 
 
 @dataclass(frozen=True)
@@ -33,13 +34,13 @@ class Tables:
 
     @property
     def sh_listing(self) -> DataFrame:
-        """Shanghai's list of shares."""
-        return self._read("sh_listing", schemas.SH_LISTING)
+        """Shanghai's list of shares, under English or published column names."""
+        return self.spark.read.parquet(self._path("sh_listing"))
 
     @property
     def sz_listing(self) -> DataFrame:
-        """Shenzhen's list of shares."""
-        return self._read("sz_listing", schemas.SZ_LISTING)
+        """Shenzhen's list of shares, under English or published column names."""
+        return self.spark.read.parquet(self._path("sz_listing"))
 
     @property
     def listings(self) -> DataFrame:
@@ -56,5 +57,13 @@ class Tables:
         """The days on which the exchanges trade."""
         return self._read("trading_days", schemas.TRADING_DAYS)
 
+    @property
+    def provider_answers(self) -> DataFrame:
+        """Recorded answers of the quote service, one row per call."""
+        return self._read("provider_answers", schemas.PROVIDER_ANSWERS)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return literal_path(f"{self.folder}/{table}.parquet")

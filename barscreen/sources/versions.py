@@ -5,21 +5,37 @@ Every write goes to a new ``version=...`` folder and counts from the moment Spar
 changes nothing, and nothing is overwritten or deleted. One job at a time may write an output.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barscreen.operators.bars import prune_bars
 from barscreen.operators.dedupe import latest_per_key
-from barscreen.schemas import HISTORY, HISTORY_KEY
-from barscreen.sources.files import Folder
+from barscreen.schemas import HISTORY, HISTORY_KEY, INT, LONG, schema_of
+from barscreen.sources.files import Folder, literal_path
 
-# A version holds the whole content, or changes to it, or all changes so far folded into one.
-_FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
+# A version holds the whole content, or changes to the versions before it.
+_FULL, _CHANGES = "full", "changes"
+# Versions are filed in eras, so that finding the live ones lists few of those ever written.
+_VERSIONS_PER_ERA = 256
+_SMALL_CHANGES_BYTES = 8 << 20
+_BUCKET_FOLDERS = schema_of(buckets=INT, bucket=INT)
 
-FOLD_AFTER = 32
+MOST_LIVE_VERSIONS = 16
+
+
+class Version(NamedTuple):
+    """A completed write, which stands for all those numbered from ``since`` through its own."""
+
+    path: str
+    number: int
+    since: int
+    kind: str
 
 
 class Versions:
@@ -29,39 +45,51 @@ class Versions:
         self._folder = Folder(spark, folder)
         self.uri = self._folder.uri
 
-    def add(self, writer: DataFrameWriter, kind: str = _FULL) -> str:
-        """Save a new version and return its path."""
-        newest = next(self._newest_first(), None)
-        number = int(newest.rpartition("version=")[2].split("-")[0]) + 1 if newest else 1
-        path = f"{self.uri}/version={number:08d}-{uuid.uuid4().hex[:8]}-{kind if newest else _FULL}"
+    def newest(self) -> int:
+        """The number of the last write, 0 if there is none."""
+        return next((version.number for version in self._before(math.inf)), 0)
+
+    def add(
+        self, writer: DataFrameWriter, kind: str = _FULL, number: int = 0, since: int = 0
+    ) -> str:
+        """Save a new version, by default under the next number, and return its path."""
+        number = number or self.newest() + 1
+        name = f"version={number:08d}-{uuid.uuid4().hex[:8]}-{since or number}-{kind}"
+        path = f"{self.uri}/era={number // _VERSIONS_PER_ERA:06d}/{name}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
-    def live(self) -> list[str]:
-        """The paths that make up the current content: a full version, then changes to it."""
+    def live(self) -> list[Version]:
+        """The versions that make up the current content, oldest first."""
         live = []
-        for path in self._newest_first():
-            live.insert(0, path)
-            if path.endswith(_FOLDED):
-                live.insert(0, next(full for full in self._newest_first(_FULL) if full < path))
-            if not path.endswith(_CHANGES):
+        while not live or live[0].kind != _FULL:
+            version = next(self._before(live[0].since if live else math.inf), None)
+            if version is None:
                 break
+            live.insert(0, version)
         return live
 
     def superseded(self) -> list[str]:
         """The paths that new readers no longer need; removing them is up to the owner."""
-        return sorted(set(self._newest_first()) - set(self.live()))
+        return sorted(version.path for version in set(self._before(math.inf)) - set(self.live()))
 
-    def _newest_first(self, kind: str = "*") -> Iterator[str]:
-        names = self._folder.find(f"version=*-{kind}")
-        return (f"{self.uri}/{name}" for name in names if self._folder.exists(f"{name}/_SUCCESS"))
+    def _before(self, limit: float) -> Iterator[Version]:
+        """The versions numbered below ``limit``, newest first, listing eras as they are reached."""
+        for era in self._folder.find("era=*"):
+            if int(era.removeprefix("era=")) * _VERSIONS_PER_ERA < limit:
+                for name in self._folder.find(f"{era}/version=*"):
+                    number, _, since, kind = name.removeprefix("version=").split("-")
+                    if int(number) < limit and self._folder.exists(f"{era}/{name}/_SUCCESS"):
+                        yield Version(f"{self.uri}/{era}/{name}", int(number), int(since), kind)
 
 
 class KeyedTable:
     """A Parquet table in which the newest version of each key counts.
 
-    A change costs as much as the rows it changes, whatever the size of the table. A table that
-    changes often can fold its changes into one version whenever it has ``fold_after`` of them.
+    A change costs as much as the rows it changes. Beyond ``most_versions`` live versions, the
+    newest ones of like size are merged, so a row is rewritten a logarithmic number of times. A
+    ``bucketed`` table files its rows by a hash of the first key, one folder per shuffle partition;
+    rows should reach it partitioned by that key.
     """
 
     def __init__(
@@ -70,11 +98,12 @@ class KeyedTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        fold_after: int | None = None,
+        most_versions: int = MOST_LIVE_VERSIONS,
+        bucketed: bool = False,
     ) -> None:
-        self.versions = Versions(spark, folder)
-        self._spark, self._schema, self._keys = spark, schema, list(keys)
-        self._fold_after = fold_after
+        self.spark, self.versions = spark, Versions(spark, folder)
+        self._schema, self._keys = schema, list(keys)
+        self._most_versions, self._bucketed = most_versions, bucketed
 
     def read(self, prune: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
         """The current rows, unaffected by later writes. A missing folder is an empty table.
@@ -82,69 +111,104 @@ class KeyedTable:
         ``prune`` drops rows by key before the versions are merged, which spares them the merge's
         shuffle. It is for joins and limits; Spark moves a plain filter there by itself.
         """
-        paths = self.versions.live()
-        base = prune(self._latest(paths[:1]))
-        if len(paths) <= 1:
-            return base
-        changed_keys = prune(self._scan(paths[1:])).select(*self._keys)
-        unchanged = base.join(changed_keys, self._keys, "left_anti")
-        return prune(self._latest(paths[1:])).unionByName(unchanged)
+        return self._merged(self.versions.live(), prune).select(*self._schema.names)
 
-    def read_versions(self) -> DataFrame:
-        """The rows unmerged, as a plain scan; a key's greatest ``version`` counts."""
-        return self._scan(self.versions.live())
+    def lookup(self, key: object) -> DataFrame:
+        """The current rows with this first key. Of a bucketed table, only its bucket is opened."""
+        return self._latest(self.read_versions(key)).select(*self._schema.names)
+
+    def read_versions(self, key: object = None) -> DataFrame:
+        """The rows unmerged, as a plain scan; a key's greatest ``written`` counts."""
+        return self._scan(self.versions.live(), key)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace ``rows``, one per key: all of them, or on failure none."""
-        self.versions.add(self._writer(rows), _CHANGES)
-        if self._fold_after and len(changes := self.versions.live()[1:]) >= self._fold_after:
-            self.versions.add(self._writer(self._latest(changes)), _FOLDED)
+        self._write(rows, _CHANGES)
+        if len(live := self.versions.live()) > self._most_versions:
+            sizes, count = [self._size(version) for version in live], 2
+            while count < len(live) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+                count += 1
+            self._fold(live[-count:])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the table's whole content."""
-        self.versions.add(self._writer(rows))
+        self._write(rows, _FULL)
 
     def compact(self) -> None:
         """Rewrite the table as one version, so that reading is a plain scan again."""
-        self.replace(self.read().repartition(self._keys[0]))
+        if live := self.versions.live():
+            self._fold(live)
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        number = self.versions.newest() + 1
+        stamped = rows.withColumn("written", F.lit(number).cast(LONG))
+        self.versions.add(self._writer(stamped), kind, number)
 
-    def _latest(self, paths: list[str]) -> DataFrame:
-        rows = self._scan(paths)
-        if len(paths) > 1:
-            values = [name for name in self._schema.names if name not in self._keys]
-            rows = latest_per_key(rows, self._keys, ["version"], values)
-        return rows.select(*self._schema.names)
+    def _fold(self, versions: list[Version]) -> None:
+        rows = self._latest(self._scan(versions).repartition(self._keys[0]))
+        self.versions.add(self._writer(rows), versions[0].kind, since=versions[0].since)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self.versions.uri)
-        return reader.parquet(*paths)
+    def _merged(self, live: list[Version], prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        base = prune(self._scan(live[:1]))
+        if len(live) <= 1:
+            return base
+        changes = prune(self._scan(live[1:]))
+        current = changes if len(live) == 2 else self._latest(changes)
+        if "date" in self._keys[1:] and sum(map(self._size, live[1:])) > _SMALL_CHANGES_BYTES:
+            # These changes will not be broadcast, so bars older than all of them skip the join.
+            changed = changes.select(self._keys[0], F.col("date").alias("start_date"))
+            current = current.unionByName(prune_bars(base, changed, self._keys[0], "left_anti"))
+            base = prune_bars(base, changed, self._keys[0])
+        return current.unionByName(base.join(changes.select(*self._keys), self._keys, "left_anti"))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self._keys]
+        return latest_per_key(rows, self._keys, ["written"], values)
+
+    def _scan(self, versions: list[Version], key: object = None) -> DataFrame:
+        stored = StructType([*self._schema, *schema_of(written=LONG)])
+        if not versions:
+            return no_rows(self.spark, stored)
+        reader = self.spark.read.schema(StructType([*stored, *_BUCKET_FOLDERS]))
+        paths = [literal_path(version.path) for version in versions]
+        rows = reader.option("basePath", self.versions.uri).parquet(*paths)
+        if key is not None:
+            rows = rows.where(F.col(self._keys[0]) == key)
+            if self._bucketed:
+                rows = rows.where(F.col("bucket") == F.pmod(F.hash(F.lit(key)), "buckets"))
+        return rows.select(*stored.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows, folders = rows.select(*self._schema.names, "written"), {}
+        if self._bucketed:
+            count = F.lit(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            folders = {"buckets": count, "bucket": F.pmod(F.hash(self._keys[0]), count)}
         # Sorted files let Parquet's statistics skip all but a few pages when one key is wanted.
-        ordered = rows.select(*self._schema.names).sortWithinPartitions(*self._keys)
-        return ordered.write.format("parquet")
+        ordered = rows.withColumns(folders).sortWithinPartitions(*folders, *self._keys)
+        return ordered.write.partitionBy(*folders).format("parquet")
+
+    def _size(self, version: Version) -> int:
+        return Folder(self.spark, version.path).size()
 
 
 def history_store(spark: SparkSession, folder: str) -> KeyedTable:
     """The store of bars with their K, D and J: one row per code and date."""
-    return KeyedTable(spark, folder, HISTORY, HISTORY_KEY)
+    return KeyedTable(spark, folder, HISTORY, HISTORY_KEY, bucketed=True)
 
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Write a result as the newest version of ``folder`` and return it, read back."""
     spark = rows.sparkSession
     path = Versions(spark, folder).add(rows.write.format("parquet"))
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The result that :func:`publish` wrote to ``folder`` last."""
-    paths = Versions(spark, folder).live()
-    if not paths:
+    versions = Versions(spark, folder).live()
+    if not versions:
         raise FileNotFoundError(f"nothing has been published to {folder}")
-    return spark.read.parquet(paths[-1])
+    return spark.read.parquet(literal_path(versions[-1].path))
 
 
 def publish_lines(rows: DataFrame, folder: str) -> str:

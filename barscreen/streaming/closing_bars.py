@@ -1,93 +1,23 @@
-"""KDJ over a stream of closing bars, with each symbol's state in Spark's state store."""
+"""Which closing bars a stream accepts: a series never goes back."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-from barscreen.functions.clock import epoch_micros
-from barscreen.functions.kernel import resume
-from barscreen.functions.oscillator import j_line
-from barscreen.operators.bars import finished_deliveries
-from barscreen.operators.kdj_state import KDJ_STATE
-from barscreen.operators.signals import with_signal
-from barscreen.schemas import BAR_KEY, INT, KDJ_INPUTS, KDJ_LINES, TEXT, doubles, schema_of
-from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
 
-# Dates and times cross into Python as plain numbers, which is faster and involves no time zone.
-_STATE = StructType([*schema_of(last_day=INT), *KDJ_STATE])
-_NO_PAST = (np.iinfo(np.int32).min, [np.nan], [np.nan], np.nan, np.nan, 0)
-_LINES = schema_of(symbol=TEXT, day=INT, **doubles("k", "d", "prev_k", "prev_d"))
+from barscreen.operators.bars import first_among_later_dates
+from barscreen.schemas import ARRIVAL, BAR_KEY, KDJ_INPUTS
 
 
-def streaming_signals(
-    feed: DataFrame, periods: Periods = DEFAULT_PERIODS, band: Band = DEFAULT_BAND
-) -> DataFrame:
-    """K, D, J and the signal of each closing bar, as it is accepted.
+def in_date_order(deliveries: DataFrame) -> DataFrame:
+    """Each bar's first delivery in a batch, unless a later date of its symbol arrived before it.
 
-    A series never goes back: a bar is accepted only if it is dated after all that arrived before
-    it. State has a fixed size and no timeout, since a suspended share resumes where it stopped.
+    Deliveries are aggregated per bar before they are grouped by symbol, so a symbol that is sent
+    again and again weighs no more than any other.
     """
-    rows = finished_deliveries(feed).select(
-        "symbol",
-        F.unix_date("date").alias("day"),
-        epoch_micros(F.col("received_at")).alias("received"),
-        "feed_id",
-        *KDJ_INPUTS,
-    )
-
-    def extend(
-        key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        return _extend_series(*key, list(chunks), state, periods)
-
-    lines = (
-        rows.mapInPandas(_first_deliveries, rows.schema)
-        .groupBy("symbol")
-        .applyInPandasWithState(extend, _LINES, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumn("date", F.date_from_unix_date("day"))
-        .withColumn("j", j_line(F.col("k"), F.col("d")))
-        .withColumn("prev_j", j_line(F.col("prev_k"), F.col("prev_d")))
+    first = F.min(F.struct(*ARRIVAL, *KDJ_INPUTS)).alias("first")
+    return (
+        deliveries.groupBy(*BAR_KEY)
+        .agg(first)
+        .withColumn("cutoff", first_among_later_dates(F.col("first"), "symbol"))
+        .where(F.isnull("cutoff") | (F.col("first") < F.col("cutoff")))
+        .select(*BAR_KEY, "first.*")
     )
-    return with_signal(lines, band).select(*BAR_KEY, *KDJ_LINES, "signal")
-
-
-def _first_deliveries(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop, before the shuffle, all but a bar's first delivery; no other can ever be accepted.
-
-    However often a symbol is sent, a task then passes on one row per day for it.
-    """
-
-    def first_per_bar(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(["received", "feed_id"]).drop_duplicates(["symbol", "day"])
-
-    if reduced := [first_per_bar(chunk) for chunk in chunks]:
-        yield first_per_bar(pd.concat(reduced))
-
-
-def _extend_series(
-    symbol: str, chunks: list[pd.DataFrame], state: GroupState, periods: Periods
-) -> Iterator[pd.DataFrame]:
-    n, m = periods.n, periods.m
-    last_day, highs, lows, k, d, gap = state.get if state.exists else _NO_PAST
-    day, received, feed_id, high, low, close = (
-        np.concatenate([chunk[name].to_numpy() for chunk in chunks])
-        for name in ("day", "received", "feed_id", *KDJ_INPUTS)
-    )
-    order = np.lexsort((feed_id, received))
-    newest = np.maximum.accumulate(np.append(last_day, day[order]))
-    accepted = order[day[order] > newest[:-1]]
-    if not len(accepted):
-        return
-
-    highs, lows = np.append(highs, high[accepted]), np.append(lows, low[accepted])
-    sizes, new_bars = np.array([len(highs)]), np.array([len(accepted)])
-    k, d, gaps = resume(highs, lows, close[accepted], sizes, new_bars, n=n, m=m, k=k, d=d, gap=gap)
-    saved = (newest[-1], highs[-n:], lows[-n:], k[-1], d[-1], gaps[0])
-    state.update(tuple(value.tolist() for value in saved))
-    columns = (symbol, day[accepted], k[1:], d[1:], k[:-1], d[:-1])
-    yield pd.DataFrame(dict(zip(_LINES.names, columns)))

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from barscreen.functions.clock import epoch_micros
 from barscreen.schemas import BAR_FEED
 from barscreen.session import work_folder
-from barscreen.sources.files import Folder
+from barscreen.sources.files import Folder, literal_path
 from barscreen.streaming.job import StreamJob
 
 
-def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
-    """The deliveries in ``inbox`` and its subfolders, as they arrive."""
-    return spark.readStream.schema(BAR_FEED).option("recursiveFileLookup", True).parquet(inbox)
+def read_feed(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
+    """The deliveries in ``inbox`` and its subfolders, as they arrive.
+
+    With ``batch_bytes``, a backlog is taken in batches of about that size, oldest file first.
+    """
+    reader = spark.readStream.schema(BAR_FEED).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(literal_path(inbox))
 
 
 def replay(feed: DataFrame, job: StreamJob, batches: int = 3) -> DataFrame:

@@ -1,5 +1,7 @@
 """A history with KDJ that follows the feed, late bars and corrections included."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from barscreen.operators.bars import prune_bars, usable_deliveries
 from barscreen.operators.dedupe import latest_per_key
-from barscreen.operators.kdj_state import SAVED_STATES, STATE_KEY, extend_kdj, with_periods
+from barscreen.operators.kdj_state import SAVED_STATES, extend_kdj, recover_states, with_periods
 from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.schemas import ARRIVAL, BAR_FEED, BAR_KEY, BAR_VALUES, KDJ_LINES, doubles, schema_of
 from barscreen.session import checkpoint
@@ -15,16 +17,21 @@ from barscreen.settings import DEFAULT_PERIODS, Periods
 from barscreen.streaming.job import StreamJob
 
 _VERSIONED_BARS = StructType([*BAR_FEED, *schema_of(**doubles(*KDJ_LINES))])
+_TIPS = StructType([*SAVED_STATES, *schema_of(newest=_VERSIONED_BARS)])
 _DELIVERED = (*ARRIVAL, *BAR_VALUES)
+# How far back to look for a full price range, allowing for weekends, holidays and flat days.
+_LOOKBACK_DAYS_PER_BAR = 5
 
 
 class LiveHistory(StreamJob):
     """Keeps the table ``history`` equal to the bars and KDJ of all deliveries seen so far.
 
-    Each row remembers which delivery it came from, so deliveries may arrive in any order. A symbol
-    that only gains newer bars carries on from its saved state. A late or corrected bar moves the
-    lines of all bars after it, so its symbol alone is rewound and recomputed from the table.
-    Either way, only rows that differ are written.
+    Each row remembers which delivery it came from, so deliveries may arrive in any order. The
+    table ``tips`` holds each symbol's newest bar and the KDJ state before it, so polls of that bar
+    and later bars read no history. An older bar moves the lines of all bars after it, and its
+    symbol is redone from just before it. Either way, only rows that differ are written.
+
+    ``periods`` must stay the same for the life of the folder.
     """
 
     def __init__(
@@ -33,34 +40,47 @@ class LiveHistory(StreamJob):
         super().__init__(spark, folder)
         self._periods = periods
         self._history = self._table("history", _VERSIONED_BARS, BAR_KEY)
-        self._states = self._table("states", SAVED_STATES, STATE_KEY)
+        self._tips = self._table("tips", _TIPS, BY_SYMBOL)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return usable_deliveries(feed).writeStream.foreachBatch(self.apply)
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Merge one batch of usable deliveries into the table, and then move the states on."""
-        states = self._states.read()
-        earliest = deliveries.groupBy("symbol").agg(F.min("date").alias("earliest"))
-        rewound = checkpoint(
-            earliest.join(states, "symbol")
-            .where(F.col("earliest") <= F.col("last_date"))
-            .select("symbol")
-        )
+        """Merge one batch of usable deliveries into the table, and then move the tips on."""
+        states, stored = self._starting_points(deliveries)
         version = F.struct(*ARRIVAL, *KDJ_LINES)
-        stored = (
-            self._history.read(prune=lambda scan: prune_bars(scan, rewound))
-            .join(rewound, "symbol")
-            .select(*BAR_KEY, *_DELIVERED, version.alias("as_stored"))
-        )
+        stored = stored.select(*BAR_KEY, *_DELIVERED, version.alias("as_stored"))
         both = stored.unionByName(deliveries, allowMissingColumns=True)
         merged = latest_per_key(both, BAR_KEY, ARRIVAL, [*_DELIVERED, "as_stored"])
         series = pack_series(merged, BY_SYMBOL, [*_DELIVERED, "as_stored"])
-        lines, moved = extend_kdj(
-            states.join(rewound, "symbol", "left_anti"), with_periods(series, self._periods)
-        )
+        lines, settled = extend_kdj(states, with_periods(series, self._periods), last_is_open=True)
         self._history.upsert(lines.where(~version.eqNullSafe(F.col("as_stored"))))
-        self._states.upsert(moved)
+        newest = F.max_by(F.struct(*_VERSIONED_BARS.names), "date").alias("newest")
+        self._tips.upsert(settled.join(lines.groupBy("symbol").agg(newest), "symbol"))
 
     def result(self) -> DataFrame:
         return self._history.read().select(*BAR_KEY, *BAR_VALUES, *KDJ_LINES)
+
+    def _starting_points(self, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For the batch's symbols: a state from before all it delivers, and the bars since."""
+        earliest = deliveries.groupBy("symbol").agg(F.min("date").alias("earliest"))
+        tips = checkpoint(earliest.join(self._tips.read(), "symbol"))
+        goes_back = F.coalesce(F.col("earliest") <= F.col("last_date"), F.lit(False))
+        onward, rewound = tips.where(~goes_back), tips.where(goes_back).select("symbol", "earliest")
+        states, stored = onward.select(*SAVED_STATES.names), onward.select("newest.*")
+        if rewound.isEmpty():
+            return states, stored
+
+        lookback = F.date_sub("earliest", _LOOKBACK_DAYS_PER_BAR * self._periods.n)
+        weeks = self._stored_from(rewound.withColumn("start_date", lookback))
+        before = weeks.where(F.col("date") < F.col("earliest"))
+        recovered = checkpoint(recover_states(before, self._periods))
+        # A symbol without any RSV in those weeks is redone from its first bar.
+        resume_on = F.coalesce(F.date_add("last_date", 1), F.lit(date.min.isoformat()).cast("date"))
+        redone = rewound.join(recovered, "symbol", "left").withColumn("start_date", resume_on)
+        since = self._stored_from(redone.select("symbol", "start_date")).select(stored.columns)
+        return states.unionByName(recovered), stored.union(since)
+
+    def _stored_from(self, wanted: DataFrame) -> DataFrame:
+        rows = self._history.read(prune=lambda scan: prune_bars(scan, wanted))
+        return rows.join(wanted, "symbol").where(F.col("date") >= F.col("start_date"))

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from barscreen.schemas import LONG, schema_of
-from barscreen.sources.files import Folder
-from barscreen.sources.versions import FOLD_AFTER, KeyedTable, no_rows
+from barscreen.sources.files import Folder, literal_path
+from barscreen.sources.versions import KeyedTable, no_rows
 
 
 class StreamJob(ABC):
@@ -38,14 +38,20 @@ class StreamJob(ABC):
         return writer.trigger(**trigger).start()
 
     def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, FOLD_AFTER)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
     def _appended(self, name: str, schema: StructType) -> DataFrame:
         """A plain Parquet table of the job's, which is empty until its first write."""
         path = f"{self.folder}/{name}"
         if not Folder(self.spark, path).exists():
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(literal_path(path)).select(*schema.names)
+
+    def _append_once(self, name: str, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Add a batch's rows to such a table, less any that an earlier try has put there."""
+        partition = f"{name}/batch={batch_id}"
+        missing = rows.join(self._appended(partition, rows.schema), list(keys), "left_anti")
+        missing.select(rows.columns).write.parquet(f"{self.folder}/{partition}", "append")
 
 
 class RunningTotals:
@@ -54,7 +60,7 @@ class RunningTotals:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self._key, *self._sums = schema.names
         stamped = StructType([*schema, *schema_of(batch_id=LONG)])
-        self._table = KeyedTable(spark, folder, stamped, [self._key], FOLD_AFTER)
+        self._table = KeyedTable(spark, folder, stamped, [self._key])
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Add one row of ``amounts`` per key. Keys that already have this batch are left alone."""

@@ -1,16 +1,21 @@
 """Signals, and market-wide counts of them, as closing bars arrive."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barscreen.operators.bars import finished_deliveries
 from barscreen.operators.breadth import alert_counts
-from barscreen.schemas import DATE, DOUBLE, KDJ_LINES, LONG, TEXT, doubles, schema_of
+from barscreen.operators.kdj_state import SAVED_STATES, STATE_KEY, extend_kdj, with_periods
+from barscreen.operators.series import BY_SYMBOL, pack_series
+from barscreen.operators.signals import with_signal
+from barscreen.schemas import BAR_KEY, DATE, DOUBLE, KDJ_INPUTS, LONG, SIGNALS, schema_of
 from barscreen.settings import DEFAULT_BAND, DEFAULT_PERIODS, Band, Periods
-from barscreen.streaming.closing_bars import streaming_signals
+from barscreen.streaming.closing_bars import in_date_order
 from barscreen.streaming.job import RunningTotals, StreamJob
 
-SIGNALS = schema_of(symbol=TEXT, date=DATE, **doubles(*KDJ_LINES), signal=TEXT)
 _DAILY_TOTALS = schema_of(date=DATE, symbols=LONG, buys=LONG, sells=LONG, with_j=LONG, sum_j=DOUBLE)
 
 
@@ -28,29 +33,48 @@ class SignalJob(StreamJob):
         self.periods, self.band = periods, band
 
 
-class SignalLog(SignalJob):
-    """Appends each accepted closing bar's KDJ and signal to the table ``signals``, exactly once."""
+class ClosingBarJob(SignalJob):
+    """A job on the KDJ and signal of each closing bar, as it is accepted.
+
+    A bar is accepted only if it is dated after all of its symbol that arrived before it. Each
+    symbol has a state of fixed size in the table ``states``, which never expires, since a
+    suspended share resumes where it stopped. A batch advances all its symbols in bulk.
+    """
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        signals = streaming_signals(feed, self.periods, self.band)
-        return signals.writeStream.format("parquet").option("path", f"{self.folder}/signals")
+        return finished_deliveries(feed).writeStream.foreachBatch(self.apply)
+
+    def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+        """Record the signals of one batch, and only then move the states on."""
+        table = self._table("states", SAVED_STATES, STATE_KEY)
+        series = pack_series(in_date_order(deliveries), BY_SYMBOL, KDJ_INPUTS)
+        lines, states = extend_kdj(table.read(), with_periods(series, self.periods))
+        self.record(with_signal(lines, self.band).select(*SIGNALS.names), batch_id)
+        table.upsert(states)
+
+    @abstractmethod
+    def record(self, signals: DataFrame, batch_id: int) -> None:
+        """Write what follows from a batch's signals, such that doing it again changes nothing."""
+
+
+class SignalLog(ClosingBarJob):
+    """Appends each accepted closing bar's KDJ and signal to the table ``signals``, exactly once."""
+
+    def record(self, signals: DataFrame, batch_id: int) -> None:
+        self._append_once("signals", signals, BAR_KEY, batch_id)
 
     def result(self) -> DataFrame:
         return self._appended("signals", SIGNALS)
 
 
-class LiveBreadth(SignalJob):
+class LiveBreadth(ClosingBarJob):
     """Keeps each day's number of bars and alerts, and its mean J, current.
 
     A bar counts under its own date however late it comes, so no day is ever closed by a
     watermark. The totals live in the table ``daily_counts`` and not in the stream's state.
     """
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return streaming_signals(feed, self.periods, self.band).writeStream.foreachBatch(self.apply)
-
-    def apply(self, signals: DataFrame, batch_id: int) -> None:
-        """Add one batch of signals to the totals."""
+    def record(self, signals: DataFrame, batch_id: int) -> None:
         amounts = signals.groupBy("date").agg(
             F.count("*").alias("symbols"),
             *alert_counts(),

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barscreen.functions.signals import classify, is_alert
-from barscreen.operators.bars import finished_deliveries, first_among_later_dates
+from barscreen.operators.bars import finished_deliveries, prune_bars
 from barscreen.operators.kdj_state import SAVED_STATES, STATE_KEY, extend_kdj
 from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.operators.skew import spread_join
 from barscreen.operators.watchlists import SERIES_WEIGHT, loosest_rules, usable_rules
-from barscreen.schemas import ARRIVAL, BAR_KEY, DATE, DOUBLE, KDJ_INPUTS, LONG, TEXT, schema_of
+from barscreen.schemas import BAR_KEY, DATE, DOUBLE, KDJ_INPUTS, LONG, TEXT, doubles, schema_of
 from barscreen.session import checkpoint
+from barscreen.streaming.closing_bars import in_date_order
 from barscreen.streaming.job import StreamJob
 
 NOTIFICATIONS = schema_of(
     rule_id=LONG, date=DATE, watcher_id=LONG, code=TEXT, signal=TEXT, j=DOUBLE
 )
+_ACCEPTED_BARS = schema_of(symbol=TEXT, date=DATE, **doubles(*KDJ_INPUTS))
+_MARKS = schema_of(symbol=TEXT, mark=DATE)
 
 
 class WatchAlerts(StreamJob):
@@ -25,8 +28,9 @@ class WatchAlerts(StreamJob):
     Rules that share a symbol and periods share one KDJ state. There are several of those per
     symbol, too many for a Python call each, so they are kept in a table and advanced in bulk.
 
-    The rules are fixed when the job object is made. Periods that are new at a restart warm up
-    from the bars that follow.
+    The rules are fixed when the job object is made. All symbols' accepted bars are kept in the
+    table ``bars``, from which a symbol or periods that are new at a restart get their state. Their
+    rules then fire from the next bar on as if they had always been there.
     """
 
     def __init__(
@@ -36,13 +40,18 @@ class WatchAlerts(StreamJob):
         self._rules = checkpoint(usable_rules(rules, universe))
         self._loosest = checkpoint(loosest_rules(self._rules, STATE_KEY))
         self._states = self._table("states", SAVED_STATES, STATE_KEY)
+        self._marks = self._table("marks", _MARKS, BY_SYMBOL)
+        if self._marks.versions.newest():
+            self._catch_up()
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return finished_deliveries(feed).writeStream.foreachBatch(self.apply)
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Send one batch's notifications, and only then move the states on."""
-        bars = pack_series(_in_date_order(deliveries), BY_SYMBOL, ["received_at", *KDJ_INPUTS])
+        """Send one batch's notifications, and only then move the states and marks on."""
+        arrived = in_date_order(deliveries).join(self._marks.read(), "symbol", "left")
+        accepted = checkpoint(arrived.where(F.isnull("mark") | (F.col("date") > F.col("mark"))))
+        bars = pack_series(accepted, BY_SYMBOL, ["received_at", *KDJ_INPUTS])
         series = spread_join(self._loosest, bars, BY_SYMBOL, ["n", "m"], weight=SERIES_WEIGHT)
         lines, states = extend_kdj(self._states.read(), series)
 
@@ -51,26 +60,29 @@ class WatchAlerts(StreamJob):
         # A bar that does not fire the loosest rule fires none, and is not fanned out.
         candidates = lines.where(fires).select(*STATE_KEY, "date", "received_at", "j", "prev_j")
         fired = spread_join(self._rules, candidates, STATE_KEY, ["rule_id"], weight=SERIES_WEIGHT)
-        self._send(fired.where(fires).withColumn("signal", signal), batch_id)
+        notifications = fired.where(fires).withColumn("signal", signal).select(*NOTIFICATIONS.names)
+        self._append_once("outbox", notifications, ["rule_id", "date"], batch_id)
+        self._append_once("bars", accepted.select(*_ACCEPTED_BARS.names), BAR_KEY, batch_id)
         self._states.upsert(states)
+        self._marks.upsert(accepted.groupBy("symbol").agg(F.max("date").alias("mark")))
 
     def result(self) -> DataFrame:
-        return self._appended("outbox", NOTIFICATIONS).select(*NOTIFICATIONS.names)
+        return self._appended("outbox", NOTIFICATIONS)
 
-    def _send(self, notifications: DataFrame, batch_id: int) -> None:
-        partition = f"outbox/batch={batch_id}"
-        sent = self._appended(partition, NOTIFICATIONS)
-        unsent = notifications.join(sent, ["rule_id", "date"], "left_anti")
-        unsent.select(*NOTIFICATIONS.names).write.parquet(f"{self.folder}/{partition}", "append")
-
-
-def _in_date_order(deliveries: DataFrame) -> DataFrame:
-    """Each bar's first delivery, unless a later date of its symbol arrived before it."""
-    first = F.min(F.struct(*ARRIVAL, *KDJ_INPUTS)).alias("first")
-    return (
-        deliveries.groupBy(*BAR_KEY)
-        .agg(first)
-        .withColumn("cutoff", first_among_later_dates(F.col("first"), "symbol"))
-        .where(F.isnull("cutoff") | (F.col("first") < F.col("cutoff")))
-        .select(*BAR_KEY, "first.*")
-    )
+    def _catch_up(self) -> None:
+        """Bring the states that the rules need, but that lag their symbol, up to its mark."""
+        states = self._states.read()
+        behind = checkpoint(
+            self._loosest.join(self._marks.read(), "symbol")
+            .join(states, list(STATE_KEY), "left")
+            .where(F.isnull("last_date") | (F.col("last_date") < F.col("mark")))
+            .select(*STATE_KEY, "mark")
+        )
+        if behind.isEmpty():
+            return
+        kept = prune_bars(self._appended("bars", _ACCEPTED_BARS), behind)
+        bars = pack_series(kept, BY_SYMBOL, KDJ_INPUTS)
+        series = spread_join(behind, bars, BY_SYMBOL, ["n", "m"], weight=SERIES_WEIGHT)
+        # Bars beyond the mark are those of a batch that is still to be replayed.
+        through_mark = F.filter("bars", lambda bar: bar.date <= F.col("mark"))
+        self._states.upsert(extend_kdj(states, series.withColumn("bars", through_mark)).states)

@@ -43,6 +43,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "cache_files": [{"file_name": name, "content": text} for name, text in _files().items()],
         "watch_rules": _rules(chance),
         "trading_days": [{"trade_date": day} for day in _WEEKDAYS if day.day != 2],
+        "provider_answers": _answers(chance, feed),
         **listings,
     }
 
@@ -147,6 +148,7 @@ def _files() -> dict[str, str]:
         "000003.csv": HEADER,
         "000004.csv": "2025-06-20,1,2,0.5,1.5\n",
         **{f"{code}.csv": plain for code in (*_ODD_CODES, "x.csv", "600001 (1)", "a%20b")},
+        "600001 12:30.csv": plain,
         **dict.fromkeys(("607999.CSV", "607999.csv.bak", "607999.csv.gz", "notes.txt"), plain),
     }
 
@@ -166,3 +168,17 @@ def _rules(chance: random.Random) -> list[dict]:
         }
         for number in range(400)
     ]
+
+
+def _answers(chance: random.Random, feed: list[dict]) -> list[dict]:
+    symbols = sorted({row["symbol"] for row in feed}, key=str)
+    return [
+        {
+            "answer_id": number,
+            "symbol": chance.choice(symbols),
+            "adjust": chance.choice(["qfq", "qfq", "qfq", "hfq", "", None]),
+            "error": chance.choice([None, "", "timed out"]),
+            "bars": chance.choice([None, [], *[[None, *chance.choices(feed, k=200)]] * 5]),
+        }
+        for number in range(5 * len(symbols))
+    ]

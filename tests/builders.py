@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from barscreen import schemas
 from barscreen.operators.listings import stack_listings
+from barscreen.settings import Periods
 from tests.compare import TABLES
 
 Prices = tuple[float | None, float | None, float | None]
@@ -20,6 +21,9 @@ BARS = schemas.schema_of(
     symbol=schemas.TEXT, date=schemas.DATE, **schemas.doubles(*schemas.KDJ_INPUTS)
 )
 
+# Under these periods J is just the position of the close in its own bar; see with_j.
+RAW = Periods(1, 1)
+
 # High, low and close of a share that rises, falls and turns up: BUY on its last bar.
 DIP = [
     (11, 9, 10),
@@ -70,6 +74,20 @@ def series(prices: Sequence[Prices], **fields: object) -> list[dict]:
     return [bar(number, each, **fields) for number, each in enumerate(prices, start=1)]
 
 
+def with_j(j: float | None, close: float = 100) -> Prices:
+    """Prices that have this J under the periods ``RAW``; for None, a bar that leaves J as it is."""
+    return (close, close, close) if j is None else (close + 100 - j, close - j, close)
+
+
+def bars_with_j(spark: SparkSession, **symbols: Sequence[float | tuple | None]) -> DataFrame:
+    """For each symbol, bars on days 1, 2, ... from each one's J, or its J and close."""
+    rows = []
+    for symbol, lines in symbols.items():
+        prices = [with_j(*line) if isinstance(line, tuple) else with_j(line) for line in lines]
+        rows += series(prices, symbol=symbol)
+    return frame(spark, rows)
+
+
 def deliveries(rows: Iterable[dict]) -> list[dict]:
     """Bars as messages, which by default arrive at 15:30 on their date."""
     return [

@@ -14,6 +14,7 @@ TABLES = (
     "sz_listing",
     "watch_rules",
     "trading_days",
+    "provider_answers",
 )
 SPARK_TYPES = {
     "VARCHAR": "string",

@@ -6,8 +6,8 @@ import pytest
 from barscreen.jobs.refresh import Market, last_status, screen_market
 from barscreen.operators.ingest import fetch_plan
 from barscreen.operators.listings import symbol_universe
-from barscreen.schemas import HISTORY
-from barscreen.sources.provider import ProviderSource
+from barscreen.schemas import HISTORY, PROVIDER_ANSWERS
+from barscreen.sources.provider import ProviderSource, RecordedSource
 from tests.builders import DIP, at, bar, day, frame, listings_of, series
 from tests.compare import assert_same_rows
 
@@ -78,6 +78,20 @@ def test_the_daily_run_uses_a_live_client_and_records_what_failed(spark, tmp_pat
     alerts = screen_market(market, tmp_path / "store", tmp_path / "report", at(12))
     assert_same_rows(alerts.select("code", "signal"), [("600000", "BUY")])
     assert_same_rows(
-        last_status(spark, tmp_path / "store").drop("as_of"),
+        last_status(spark, tmp_path / "store").drop("as_of", "name"),
         [("600000", 12, "backfilled", None), ("000001", 0, "failed", "KeyError: 'sz000001'")],
     )
+
+
+def test_recorded_answers_are_replayed_up_to_the_first_success(spark, tmp_path, plan):
+    calls = [("shbehind", "hfq", None, 1), ("shbehind", "qfq", "", 2), ("shbehind", "qfq", None, 3)]
+    calls += [("shbehind", "qfq", None, 4), *[("sznew", "qfq", f"try {n}", 5) for n in (1, 2, 3)]]
+    calls += [("sznew", "qfq", None, 6)]
+    rows = [
+        {"answer_id": number, "symbol": symbol, "adjust": adjust, "error": error}
+        | {"bars": [bar(1), bar(2), bar(2, close=close), bar(4)]}
+        for number, (symbol, adjust, error, close) in enumerate(calls)
+    ]
+    bars, failures = RecordedSource(frame(spark, rows, PROVIDER_ANSWERS), tmp_path).fetch(plan)
+    assert_same_rows(bars.select("code", "date", "close"), [("behind", day(2), 3.0)])
+    assert_same_rows(failures, [("new", "try 3")])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from barscreen.operators import kdj_state
 from barscreen.operators.bars import code_history
 from barscreen.operators.ingest import append_bars, recompute
 from barscreen.operators.signals import screen_history
@@ -80,3 +81,13 @@ def test_plans_over_the_store(spark, small_market_folder, explain):
     assert shuffles(explain(recompute(append_bars(store.read_versions(), history)))) == ["code"]
     scans = re.findall(r"FileScan.*", explain(code_history(store.read(), "607999")))
     assert scans and all("EqualTo(code,607999)" in scan for scan in scans)
+
+
+def test_a_refresh_drops_untouched_codes_before_it_shuffles_the_store(plan, explain, monkeypatch):
+    plans = []
+    monkeypatch.setattr(kdj_state, "checkpoint", lambda rows: plans.append(explain(rows)) or rows)
+    plan("refresh_incremental")
+    store_scan = re.search(r"FileScan parquet \[code#\d+,date#\d+,open", plans[0])
+    above_the_scan = plans[0][: store_scan.start()]
+    since_the_shuffle = above_the_scan.rpartition("Exchange hashpartitioning(code")[2]
+    assert re.search(r"BroadcastHashJoin .*xxhash64\(code.* LeftSemi", since_the_shuffle)

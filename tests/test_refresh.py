@@ -2,19 +2,24 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from barscreen.jobs import maintenance, refresh
+from barscreen.jobs.extension import extend_from_state, saved_signals
 from barscreen.jobs.quarantine import quarantine_feed
 from barscreen.operators.ingest import recompute
-from barscreen.operators.listings import EmptyListingError, symbol_universe
+from barscreen.operators.listings import EmptyListingError, ListingError, symbol_universe
 from barscreen.plans.catalog import QUERIES
 from barscreen.schemas import HISTORY
 from barscreen.session import shared_folder
-from barscreen.sources.csv_cache import save_cache
+from barscreen.settings import Periods
+from barscreen.sources.csv_cache import HEADER, save_cache
+from barscreen.sources.ledger import Ledger
 from barscreen.sources.provider import FeedSource
 from barscreen.sources.tables import Tables
-from barscreen.sources.versions import Versions, history_store, read_published
+from barscreen.sources.versions import KeyedTable, Versions, history_store, read_published
 from tests.builders import (
     DIP,
     PEAK,
@@ -54,14 +59,15 @@ def store(spark, tmp_path, saved):
 
 
 def last_write(spark, store) -> dict[str, int]:
-    return dict(spark.read.parquet(store.versions.live()[-1]).groupBy("code").count().collect())
+    written = spark.read.schema(HISTORY).parquet(store.versions.live()[-1].path)
+    return dict(written.groupBy("code").count().collect())
 
 
 def test_the_daily_run_saves_reports_and_can_be_repeated(spark, tmp_path, market, store):
     def run() -> list[str]:
         refresh.screen_market(market, store.versions.uri, tmp_path / "report", at(12))
         (report,) = Versions(spark, tmp_path / "report").live()
-        return sorted(row.value for row in spark.read.text(report).collect())
+        return sorted(row.value for row in spark.read.text(report.path).collect())
 
     lines = run()
     assert lines == [
@@ -73,10 +79,10 @@ def test_the_daily_run_saves_reports_and_can_be_repeated(spark, tmp_path, market
     assert_same_rows(
         refresh.last_status(spark, tmp_path / "store").drop("as_of"),
         [
-            ("behind", 2, "appended", None),
-            ("current", 0, "skipped", None),
-            ("new", 12, "backfilled", None),
-            ("unquoted", 0, "no_data", None),
+            ("behind", "security 0", 2, "appended", None),
+            ("current", "security 1", 0, "skipped", None),
+            ("new", "a_share 0", 12, "backfilled", None),
+            ("unquoted", "a_share 1", 0, "no_data", None),
         ],
     )
     assert run() == lines
@@ -107,16 +113,77 @@ def test_extending_gives_the_store_that_recomputing_would(spark, tmp_path):
     market = refresh.Market(listings, FeedSource(feed_of(spark, rows)))
     store = history_store(spark, tmp_path)
 
-    refresh.extend_store(market, tmp_path, at(96))
-    refresh.extend_store(market, tmp_path, at(108))
+    refresh.refresh_store(market, tmp_path, at(96))
+    refresh.refresh_store(market, tmp_path, at(108))
     assert last_write(spark, store) == dict.fromkeys(quotes.keys() - {"suspended"}, 12)
     checked = recompute(store.read())
     assert dict(checked.groupBy("changed").count().collect()) == {False: len(rows)}
 
 
+def assert_lines_are_right(history, periods: Periods = Periods()) -> None:
+    assert {row.changed for row in recompute(history, periods).collect()} == {False}
+
+
+def test_a_healthy_store_is_extended_without_reading_a_bar(spark, tmp_path, market):
+    store = history_store(spark, tmp_path)
+    refresh.refresh_store(market, tmp_path, at(11))
+    originals = {path: path.read_bytes() for path in tmp_path.glob("era=*/**/*.parquet")}
+    # Files made unreadable on purpose.
+    for path, content in originals.items():
+        path.write_bytes(bytes(len(content)))
+    refresh.refresh_store(market, tmp_path, at(12))
+    for path, content in originals.items():
+        path.write_bytes(content)
+    assert originals and store.read().count() == 36
+    assert_lines_are_right(store.read())
+
+
+def test_stale_lines_merged_bars_and_other_periods_are_never_carried_on_from(spark, market, store):
+    stale = {"k": 99, "d": 1, "j": 50}
+    store.replace(frame(spark, series(DIP[:9], code="behind", **stale), HISTORY))
+    refresh.refresh_store(market, store.versions.uri, at(10))
+    assert_lines_are_right(store.read())
+    correction = frame(spark, [bar(5, (40, 1, 2), code="new")], HISTORY)
+    maintenance.upsert_bars(correction, store.versions.uri)
+    refresh.refresh_store(market, store.versions.uri, at(11))
+    assert_lines_are_right(store.read())
+    refresh.refresh_store(market, store.versions.uri, at(12), Periods(9, 5))
+    assert_lines_are_right(store.read(), Periods(9, 5))
+
+
+def test_a_run_that_dies_between_bars_and_ledger_is_repaired_by_the_next(
+    spark, tmp_path, monkeypatch, market
+):
+    refresh.refresh_store(market, tmp_path, at(10))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Ledger, "record", lambda *_: 1 / 0)
+        refresh.refresh_store(market, tmp_path, at(11))
+    refresh.refresh_store(market, tmp_path, at(12))
+    store = history_store(spark, tmp_path)
+    assert last_write(spark, store) == {"behind": 1, "current": 1, "new": 1}
+    assert_lines_are_right(store.read())
+
+
+def test_signals_are_saved_before_the_state_that_passes_over_them(spark, tmp_path, monkeypatch):
+    def dying(table, rows):
+        upsert(table, rows)
+        if "state" in rows.columns:
+            raise RuntimeError("lost")
+
+    bars, upsert = frame(spark, series(DIP, symbol="a")), KeyedTable.upsert
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="lost"):
+        patch.setattr(KeyedTable, "upsert", dying)
+        extend_from_state(bars, tmp_path)
+    assert extend_from_state(bars, tmp_path).isEmpty()
+    alerts = saved_signals(spark, tmp_path).where("signal <> 'HOLD'")
+    assert_same_rows(alerts.select("date", "signal"), [(day(12), "BUY")])
+
+
 def test_before_the_close_all_listed_codes_are_recomputed(spark, market, store):
     refresh.refresh_store(market, store.versions.uri, at(12, "14:00"))
     assert last_write(spark, store) == {"behind": 11, "current": 12, "new": 11}
+    refresh.refresh_store(market, store.versions.uri, at(12, "15:00"))
+    assert last_write(spark, store) == {"behind": 11, "current": 12, "new": 11}
 
 
 def test_a_stopped_refresh_leaves_whole_codes_and_does_not_redo_them(spark, tmp_path):
@@ -132,6 +199,10 @@ def test_a_stopped_refresh_leaves_whole_codes_and_does_not_redo_them(spark, tmp_
 
     assert before_the_stop and after_the_stop and not before_the_stop.keys() & after_the_stop.keys()
     assert before_the_stop | after_the_stop == dict.fromkeys(codes, 12)
+    assert_same_rows(
+        refresh.last_status(spark, tmp_path).select("code", "new_bars", "status"),
+        [("000001", 0, "no_data"), *[(code, 12, "backfilled") for code in codes]],
+    )
 
 
 def test_updating_one_code_writes_no_other(spark, market, store):
@@ -168,6 +239,54 @@ def test_a_csv_refresh_rewrites_only_the_files_with_new_bars(tmp_path, market, s
     assert modified() == after
 
 
+def test_a_csv_folder_is_screened_from_listings_under_their_published_names(
+    spark, tmp_path, market, saved
+):
+    listings = {"sh": {"证券代码": ["behind"], "证券简称": ["甲"]}, "sz": {"A股代码": ["new"]}}
+    for exchange, columns in listings.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{exchange}_listing.parquet")
+    market = market._replace(listings=Tables(spark, tmp_path).listings)
+    cache, report = tmp_path / "cache[1]", tmp_path / "report"
+    save_cache(saved, cache)
+    (cache / "unlisted 12:30.csv").write_bytes((cache / "unlisted.csv").read_bytes())
+
+    refresh.screen_cache(market, cache, report, at(12))
+    (written,) = Versions(spark, report).live()
+    assert sorted(row.value for row in spark.read.text(written.path).collect()) == [
+        "股票代码：behind，信号类型：BUY，2024-01-12 J值触底回升：4.78",
+        "股票代码：new，信号类型：SELL，2024-01-12 J值见顶回落：95.22",
+        "股票代码：unlisted 12:30，信号类型：SELL，2024-01-03 J值见顶回落：90.00",
+        "股票代码：unlisted，信号类型：SELL，2024-01-03 J值见顶回落：90.00",
+    ]
+    assert_same_rows(
+        refresh.last_status(spark, report).select("code", "name", "status"),
+        [("behind", "甲", "appended"), ("new", None, "backfilled")],
+    )
+
+
+def test_a_listing_without_a_known_code_column_is_refused(spark, tmp_path):
+    folder = write_tables(tmp_path, **listing_rows(["600000"], ["000001"]))
+    pq.write_table(pa.table({"ticker": ["600000"]}), tmp_path / "sh_listing.parquet")
+    with pytest.raises(ListingError, match="security_code or 证券代码"):
+        QUERIES["csv_cache_screen"](spark, folder)
+
+
+def test_migrating_adds_only_missing_bars_and_sets_bad_lines_aside(spark, tmp_path, store):
+    (cache := tmp_path / "cache").mkdir()
+    # The last line is torn on purpose.
+    (cache / "behind.csv").write_text(f"{HEADER}\n2024-01-01,7,7,7,7\n2023-12-29,1,2,1,2\n2024-0")
+    (cache / "current.csv").write_text(f"{HEADER}\n2024-01-01,7,7,7,7\n")
+    before = files_in(cache)
+    set_aside = maintenance.migrate_cache(spark, cache, store.versions.uri)
+    assert_same_rows(set_aside, [("behind.csv", 4, "2024-0")])
+    assert last_write(spark, store) == {"behind": 11} and files_in(cache) == before
+    first_bars = store.lookup("behind").where("date <= '2024-01-01'").select("date", "close")
+    assert_same_rows(first_bars, [(day(-2), 2.0), (day(1), 10.0)])
+    assert_lines_are_right(store.lookup("behind"))
+    maintenance.migrate_cache(spark, cache, store.versions.uri)
+    assert last_write(spark, store) == {}
+
+
 def test_merging_writes_only_what_differs(spark, store):
     rows = [*series(DIP, code="current"), bar(1, code="behind", high=12), bar(11, code="behind")]
     incoming = frame(spark, rows, HISTORY).drop("k", "d", "j")
@@ -207,6 +326,7 @@ def test_a_job_fails_on_an_empty_listing_before_any_write(spark, tmp_path, marke
     "name",
     [
         "csv_cache_refresh",
+        "csv_cache_screen",
         "market_screen",
         "refresh_backfill",
         "refresh_before_close",

@@ -1,16 +1,18 @@
 """The streaming jobs between batches, across restarts and when a batch is replayed."""
 
 import itertools
+import os
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barscreen.operators.listings import symbol_universe
 from barscreen.operators.signals import signal_history
 from barscreen.plans import streams_sql
 from barscreen.plans.common import universe_of
-from barscreen.schemas import BAR_FEED
+from barscreen.schemas import BAR_FEED, WATCH_RULES
 from barscreen.settings import Periods
 from barscreen.sources.tables import Tables
 from barscreen.sources.versions import KeyedTable, Versions
@@ -24,6 +26,7 @@ from tests.builders import (
     DIP,
     FLAT,
     PEAK,
+    RAW,
     arrow_table,
     at,
     bar,
@@ -31,7 +34,9 @@ from tests.builders import (
     deliveries,
     frame,
     listing_rows,
+    listings_of,
     series,
+    with_j,
     write_tables,
 )
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -96,6 +101,64 @@ def test_an_alarm_is_raised_without_waiting_for_the_symbol_to_return(deliver):
     assert_same_rows(deliver(SilentSymbols, messages[3:]), [("a", at(1), at(20))])
 
 
+def test_a_late_symbol_counts_under_its_own_date(deliver):
+    rows = series([with_j(5), with_j(10)], symbol="a") + [bar(3, with_j(None), symbol="flat")]
+    rows += series([with_j(j) for j in (95, 90)], symbol="late", received_at=at(40))
+    rows += [bar(2, with_j(50), symbol="a", received_at=at(41))]
+    deliver(LiveBreadth, deliveries(rows)[:3], periods=RAW)
+    assert_same_rows(
+        deliver(LiveBreadth, deliveries(rows)[3:], periods=RAW),
+        [(day(1), 2, 0, 0, 50.0), (day(2), 2, 1, 1, 50.0), (day(3), 1, 0, 0, None)],
+    )
+
+
+def test_feed_health_at_the_closing_instant_and_at_midnight(deliver):
+    arrivals = [at(1, "15:00"), at(1, "15:00:01"), at(1, "23:59:59"), at(2, "00:00")]
+    rows = [bar(1, symbol="a", received_at=moment) for moment in arrivals]
+    messages = deliveries([*rows, bar(1, symbol=None, received_at=at(2, "00:59"))])
+    assert_same_rows(
+        deliver(FeedHealth, messages + messages[:1]),
+        [(at(1, "15:00"), 3, 2, 0, 1, 0), (at(1, "23:00"), 1, 1, 0, 0, 0)]
+        + [(at(2, "00:00"), 2, 2, 1, 0, 1)],
+    )
+
+
+def test_a_rule_added_at_a_restart_knows_the_bars_before_it(spark, deliver):
+    def watching(*rules: tuple) -> dict:
+        rows = [dict(zip(("rule_id", "code", "created_at"), rule), watcher_id=7) for rule in rules]
+        universe = symbol_universe(listings_of(spark, ["a", "b"], []))
+        return {"rules": frame(spark, rows, WATCH_RULES), "universe": universe}
+
+    late = bar(3, (99, 1, 50), symbol="shb", received_at=at(12, "09:00"))
+    messages = deliveries([*series(DIP[:-1], symbol="shb"), late, bar(12, DIP[-1], symbol="shb")])
+    assert deliver(WatchAlerts, messages[:-2], **watching((1, "a", at(1)))).isEmpty()
+    added = watching((2, "b", at(12, "15:29:59")), (3, "b", at(12, "15:30")))
+    outbox = deliver(WatchAlerts, messages[-2:], **added)
+    assert_same_rows(outbox, [(2, day(12), 7, "b", "BUY", 4.783951)], 1e-6)
+
+
+def test_polls_of_the_newest_bar_read_no_history(spark, monkeypatch, deliver):
+    polls = [bar(12, (9, 7, 1), symbol="a", received_at=at(12, "10:00"))]
+    closing = series([*DIP, (9, 8, 9)], symbol="a")
+    messages = deliveries([*closing[:11], *polls, *closing[11:]])
+    deliver(LiveHistory, messages[:12])
+    monkeypatch.setattr(LiveHistory, "_stored_from", lambda *_: pytest.fail("history was read"))
+    history = deliver(LiveHistory, messages[11:]).select("date", "j")
+    assert_same_rows(history, signal_history(frame(spark, closing)).select("date", "j"), 0)
+
+
+def test_a_backlog_is_taken_in_batches_oldest_file_first(spark, tmp_path):
+    (inbox := tmp_path / "in[1]").mkdir()
+    messages = deliveries(series(DIP, symbol="a"))
+    for age, (name, part) in enumerate({"z": messages[:6], "a": messages[6:]}.items()):
+        pq.write_table(arrow_table(part, BAR_FEED), inbox / f"{name}.parquet")
+        os.utime(inbox / f"{name}.parquet", (age + 1, age + 1))
+    job = SignalLog(spark, tmp_path / "job[1]")
+    query = job.start(read_feed(spark, str(inbox), batch_bytes=1))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1 and job.result().count() == 12
+
+
 @pytest.fixture
 def messages():
     rows = series(DIP + PEAK, symbol="sha") + series(PEAK + DIP, symbol="shb")[::11]
@@ -115,7 +178,7 @@ def test_the_history_rewrites_only_what_a_batch_changes(spark, tmp_path, deliver
     rows = [*series(DIP, symbol="a"), *series(DIP, symbol="b"), correction]
     deliver(LiveHistory, deliveries(rows)[:-2])
     deliver(LiveHistory, deliveries(rows)[-2:] + deliveries(rows)[:1])
-    written = spark.read.parquet(Versions(spark, tmp_path / "job" / "history").live()[-1])
+    written = spark.read.parquet(Versions(spark, tmp_path / "job" / "history").live()[-1].path)
     assert_same_rows(
         written.select("symbol", "date"), [("a", day(11)), ("a", day(12)), ("b", day(12))]
     )

@@ -1,12 +1,14 @@
 """Outputs that are only added to."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from barscreen.schemas import LONG, TEXT, schema_of
-from barscreen.sources.versions import KeyedTable, publish, read_published
-from tests.builders import files_in, frame
+from barscreen.schemas import HISTORY, LONG, TEXT, schema_of
+from barscreen.sources import versions
+from barscreen.sources.versions import KeyedTable, history_store, publish, read_published
+from tests.builders import bar, day, files_in, frame
 from tests.compare import assert_same_rows
 
 PAIRS = schema_of(key=TEXT, value=LONG)
@@ -19,7 +21,7 @@ def pairs(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, tmp_path / "a table", PAIRS, ["key"])
+    return KeyedTable(spark, tmp_path / "a table[2025]{*?}", PAIRS, ["key"])
 
 
 def test_a_missing_folder_is_an_empty_table(table):
@@ -54,25 +56,62 @@ def test_a_failed_write_changes_nothing(table, pairs):
 def test_files_without_the_success_marker_are_not_read(table, pairs):
     table.replace(pairs(a=1))
     unmarked = pairs(a=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{table.versions.uri}/version=00000002-00000000-changes")
+    unmarked.parquet(f"{table.versions.uri}/era=000000/version=00000002-00000000-2-changes")
     assert_same_rows(table.read(), pairs(a=1))
 
 
-def test_folding_and_compacting_keep_the_content_and_delete_nothing(spark, tmp_path, pairs):
-    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], fold_after=3)
-    table.upsert(pairs(a=1, b=1))
-    base, written = table.versions.live(), files_in(tmp_path)
-    for changes in (pairs(b=2), pairs(b=3, c=3), pairs(d=4), pairs(d=5)):
-        table.upsert(changes)
-    assert table.versions.live()[:-2] == base and len(table.versions.superseded()) == 3
-    assert_same_rows(table.read(), pairs(a=1, b=3, c=3, d=5))
+def test_live_versions_stay_few_and_nothing_is_deleted(spark, tmp_path, monkeypatch, pairs):
+    monkeypatch.setattr(versions, "_VERSIONS_PER_ERA", 4)
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], most_versions=3)
+    content = {f"key {number}": number for number in range(3000)}
+    table.upsert(pairs(**content).coalesce(1))
+    (base,), written = table.versions.live(), files_in(tmp_path)
+    for number in range(7):
+        table.upsert(pairs(**(changes := {"key 0": -number, f"new {number}": number})))
+        content |= changes
+        assert table.versions.live()[0] == base and len(table.versions.live()) <= 3
+    assert_same_rows(table.read(), pairs(**content))
 
     table.compact()
-    assert len(table.versions.live()) == 1
-    assert_same_rows(table.read(), pairs(a=1, b=3, c=3, d=5))
+    assert len(table.versions.live()) == 1 and base.path in table.versions.superseded()
+    assert_same_rows(table.read(), pairs(**content))
     assert written.items() <= files_in(tmp_path).items()
 
 
+def test_changes_as_large_as_the_table_are_merged_into_it(spark, tmp_path, pairs):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], most_versions=2)
+    table.replace(pairs(gone=0))
+    table.replace(pairs(a=0))
+    table.upsert(pairs(a=1))
+    table.upsert(pairs(b=2))
+    assert len(table.versions.live()) == 1
+    assert_same_rows(table.read(), pairs(a=1, b=2))
+
+
+def test_one_code_is_looked_up_in_its_own_bucket_of_each_version(spark, tmp_path, configure):
+    store, codes = history_store(spark, tmp_path), [f"6000{number:02d}" for number in range(40)]
+    store.replace(frame(spark, [bar(1, code=code) for code in codes], HISTORY).coalesce(1))
+    configure("spark.sql.shuffle.partitions", 5)
+    store.upsert(frame(spark, [bar(2, code=code) for code in codes], HISTORY).coalesce(1))
+    files = list(tmp_path.rglob("*.parquet"))
+    others = [f for f in files if "600007" not in pq.ParquetFile(f).read()["code"].to_pylist()]
+    # Files made unreadable on purpose.
+    for path in others:
+        path.write_bytes(b"no Parquet")
+    assert (len(files), len(others)) == (13, 11)
+    assert_same_rows(store.lookup("600007").select("date"), [(day(1),), (day(2),)])
+
+
+def test_large_changes_are_merged_with_the_recent_bars_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_SMALL_CHANGES_BYTES", 0)
+    store = history_store(spark, tmp_path)
+    rows = {(code, number): bar(number, code=code) for code in "ab" for number in (1, 2, 3)}
+    changes = {("a", number): bar(number, code="a", close=99) for number in (2, 4)}
+    store.replace(frame(spark, rows.values(), HISTORY))
+    store.upsert(frame(spark, changes.values(), HISTORY))
+    assert_same_rows(store.read(), frame(spark, (rows | changes).values(), HISTORY))
+
+
 def test_the_last_published_result_is_the_one_read(spark, tmp_path, pairs):
     with pytest.raises(FileNotFoundError):
         read_published(spark, tmp_path)
