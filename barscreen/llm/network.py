@@ -14,15 +14,18 @@ _CALIBRATION_SHARE = 5
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, a hidden layer of rectified units and one output."""
+    """Inputs standardised and scaled by ``gains``, a layer of rectified units, and one output."""
 
     centre: np.ndarray
     spread: np.ndarray
+    gains: np.ndarray | float
     weights: Sequence[np.ndarray]
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, seed: int = 0) -> "Network":
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, gains: np.ndarray | float = 1, seed: int = 0
+    ) -> "Network":
         """Train on four fifths of each class, and choose the temperature on the other fifth.
 
         Without both classes, every probability is the smoothed share of label 1.
@@ -32,17 +35,18 @@ class Network:
         first = random.normal(scale=0.3 / np.sqrt(width), size=(width, _HIDDEN_UNITS))
         weights = [first, np.zeros(_HIDDEN_UNITS), np.zeros(_HIDDEN_UNITS), np.log([odds])]
         if len(np.unique(labels)) < 2:
-            return cls(np.zeros(width), np.ones(width), weights)
+            return cls(np.zeros(width), np.ones(width), gains, weights)
 
-        network = cls(features.mean(0, np.float64), features.std(0, np.float64) + 1e-3, weights)
+        centre, spread = features.mean(0, np.float64), features.std(0, np.float64) + 1e-3
+        network = cls(centre, spread, gains, weights)
         by_class = np.argsort(labels, kind="stable")
         held_back = by_class[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]
         training = np.setdiff1d(by_class, held_back)
-        decay = 3e-3 + 8 / len(training)
+        decay = min(3e-3 + 8 / len(training), 0.03)
 
         def gradients() -> list[np.ndarray]:
             rows = random.choice(training, _BATCH_ROWS)
-            return network._gradients(features[rows], labels[rows], min(decay, 0.1))
+            return network._gradients(features[rows], labels[rows], decay)
 
         minimise(weights, gradients, _STEPS, rate=0.01)
         logits = network.logits(features[held_back])
@@ -59,6 +63,7 @@ class Network:
     def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first, first_bias, second, second_bias = self.weights
         inputs = ((features - self.centre) / self.spread).clip(-_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+        inputs *= self.gains
         hidden = np.maximum(inputs @ first + first_bias, 0)
         return inputs, hidden, hidden @ second + second_bias
 

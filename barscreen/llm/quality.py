@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barscreen.llm.arrays import as_lists
 from barscreen.llm.network import Network
 from barscreen.llm.tasks import bounded_sample, by_block, share, utf8
-from barscreen.llm.word_vectors import POOLED_WIDTH, WordVectors
+from barscreen.llm.word_vectors import POOLED_PARTS, POOLED_WIDTH, WordVectors
 
 ACCEPT_FROM = 0.3
 _FOLDS = 5
@@ -66,9 +66,10 @@ def train_quality_model(
         .toArrow()
         .sort_by("id")
     )
-    features = examples["features"].combine_chunks().flatten().to_numpy()
-    network = Network.fit(features.reshape(-1, POOLED_WIDTH), examples["label"].to_numpy(), seed)
-    return QualityModel(vectors, network)
+    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, POOLED_WIDTH)
+    # Each part of a pooled vector gets the same total variance, however few its components.
+    gains = np.repeat(np.sqrt(max(POOLED_PARTS) / np.array(POOLED_PARTS)), POOLED_PARTS)
+    return QualityModel(vectors, Network.fit(features, examples["label"].to_numpy(), gains, seed))
 
 
 def score_quality(

@@ -20,7 +20,8 @@ from barscreen.llm.tasks import text_blocks, utf8
 from barscreen.llm.words import Words, sorted_sets
 
 DIMENSIONS = 64
-POOLED_WIDTH = 2 * DIMENSIONS + 3
+POOLED_PARTS = (DIMENSIONS, DIMENSIONS, 3)
+POOLED_WIDTH = sum(POOLED_PARTS)
 # Words share this many context vectors by hash, so the table has the same size for any corpus.
 _SLOTS = 1 << 16
 _SIGNS = (1, -1, 1, -1)
