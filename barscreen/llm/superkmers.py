@@ -103,8 +103,10 @@ class WindowSearch:
                     columns = {"doc": doc, "variant": variant, "start": start}
                     yield pa.record_batch({**columns, "end": start + length})
 
+        # What a block sends depends on which texts are in it, so a repeated task must cut the same.
         return (
-            stretches.mapInArrow(send, "bucket long, places binary, strings binary")
+            stretches.sortWithinPartitions("doc", "variant", "start")
+            .mapInArrow(send, "bucket long, places binary, strings binary")
             .repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
             .sortWithinPartitions("bucket")
             .mapInArrow(count, SPANS)
