@@ -32,7 +32,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
-    if _is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+    if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
@@ -46,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not _is_single_machine(spark):
+        if folder is None and not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
@@ -63,11 +63,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="barscreen-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
-
-
-def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,15 +1,19 @@
 """Folders on whatever file system Spark is set up for, and single files inside tasks."""
 
+import os
 import posixpath
 import re
+import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from barscreen.schemas import CACHE_FILES
+from barscreen.session import is_single_machine
 
 
 class Folder:
@@ -59,7 +63,7 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     Spark's own writers choose file names themselves, so tasks write these directly. A file gets
     its name only once it is complete, which makes a lost or repeated task harmless. Files that
-    are not among the rows are not touched.
+    are not among the rows are not touched. On a cluster, a local path must be a shared mount.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
@@ -67,6 +71,8 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _task_file_system(uri)
+        if witness and not os.path.exists(witness):
+            raise OSError(f"{uri} is not a folder that all executors share")
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 if "/" in name or name in ("", ".", ".."):
@@ -77,8 +83,9 @@ def write_files(files: DataFrame, folder: str) -> None:
                 system.move(draft, posixpath.join(root, name))
             yield batch.select(["file_name"])
 
-    written = files.select(*CACHE_FILES.names).mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    with _witness_file(files.sparkSession, uri) as witness:
+        written = files.select(*CACHE_FILES.names).mapInArrow(write, "file_name string")
+        written.write.format("noop").mode("append").save()
 
 
 def read_files(spark: SparkSession, folder: str, wanted: Callable[[str], bool]) -> DataFrame:
@@ -103,6 +110,16 @@ def read_files(spark: SparkSession, folder: str, wanted: Callable[[str], bool])
     return names.repartition("file_name").mapInArrow(read, CACHE_FILES)
 
 
+@contextmanager
+def _witness_file(spark: SparkSession, uri: str) -> Iterator[str | None]:
+    """A passing file, by which tasks can tell a shared mount from a folder on their own disk."""
+    if is_single_machine(spark) or not uri.startswith("file:"):
+        yield None
+    else:
+        with tempfile.NamedTemporaryFile(dir=uri.removeprefix("file:"), prefix=".") as witness:
+            yield witness.name
+
+
 def _task_file_system(uri: str) -> tuple[FileSystem, str]:
     """Arrow's view of a Hadoop URI; Python tasks have no access to the JVM's file systems."""
     if uri.startswith("file:"):

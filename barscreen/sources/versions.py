@@ -44,6 +44,8 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = Folder(spark, folder)
         self.uri = self._folder.uri
+        if next(self._folder.find("version=*"), None):
+            raise ValueError(f"{self.uri} has the layout of barscreen 0.1, which is no longer read")
 
     def newest(self) -> int:
         """The number of the last write, 0 if there is none."""

@@ -1,5 +1,7 @@
 """The folder of one CSV file per code."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.errors import PythonException
 
@@ -58,3 +60,15 @@ def test_files_are_written_as_they_are_whatever_their_ending(spark, tmp_path):
     rows = [{"file_name": name, "content": text} for name, text in contents.items()]
     write_files(frame(spark, rows, CACHE_FILES), tmp_path)
     assert files_in(tmp_path) == {tmp_path / name: text.encode() for name, text in contents.items()}
+
+
+def test_on_a_cluster_tasks_write_only_to_a_local_folder_they_share(spark, tmp_path, monkeypatch):
+    history = frame(spark, [bar(1, code="a")], HISTORY)
+    with monkeypatch.context() as patch, pytest.raises(PythonException, match="executors share"):
+        unseen = nullcontext(str(tmp_path / "on another machine"))
+        patch.setattr("barscreen.sources.files._witness_file", lambda *_: unseen)
+        save_cache(history, tmp_path)
+    assert files_in(tmp_path) == {}
+    monkeypatch.setattr("barscreen.sources.files.is_single_machine", lambda _: False)
+    save_cache(history, tmp_path)
+    assert list(files_in(tmp_path)) == [tmp_path / "a.csv"]

@@ -118,3 +118,9 @@ def test_the_last_published_result_is_the_one_read(spark, tmp_path, pairs):
     publish(pairs(a=1), tmp_path)
     publish(pairs(b=2), tmp_path)
     assert_same_rows(read_published(spark, tmp_path), pairs(b=2))
+
+
+def test_a_folder_in_the_old_layout_does_not_pass_for_an_empty_store(spark, tmp_path):
+    (tmp_path / "version=00000001-00000000-full").mkdir()
+    with pytest.raises(ValueError, match="layout"):
+        history_store(spark, tmp_path)
