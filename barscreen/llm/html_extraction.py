@@ -5,7 +5,6 @@ each step to the next block by how near the two are in the tree. Viterbi decodin
 likeliest division of a whole page into article and surroundings.
 """
 
-from collections.abc import Sequence
 from itertools import compress
 
 import numpy as np
@@ -14,15 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barscreen.llm.arrays import bounds_of
-from barscreen.llm.crf import Chain, ChainModel
-from barscreen.llm.html_blocks import CONTENT, REGIONS, ROLE, ROLES, SURROUNDINGS, Page
+from barscreen.llm.crf import ChainModel
+from barscreen.llm.html_blocks import Page
+from barscreen.llm.html_features import EDGES, block_roles, describe, in_plain_article
 from barscreen.llm.html_layouts import labelled_page
 from barscreen.llm.tasks import bounded_sample, by_block, share, utf8
 
-_FIRST, _SAME_CONTAINER, _NESTED_CONTAINER, _ELSEWHERE = _EDGES = range(4)
-_LENGTH_STEPS = (12, 30, 80, 200, 400)
-_SHARE_STEPS = (0.05, 0.2, 0.5, 0.8)
-
 
 def train_extractor(
     pages: DataFrame,
@@ -44,7 +40,7 @@ def train_extractor(
     sample += [Page(labelled_page(seed)) for seed in range(built_in_pages)]
     labelled = [page for page in sample if any(_labels(page))]
     labels = np.array([label for page in labelled for label in _labels(page)])
-    return ChainModel.fit(_describe(labelled), labels, len(_EDGES))
+    return ChainModel.fit(describe(labelled), labels, len(EDGES))
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -> DataFrame:
@@ -60,7 +56,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -
     def extract(block: pa.Array) -> pa.Array:
         parsed = _parse(block)
         bounds = bounds_of([len(page.blocks) for page in parsed])
-        labels = np.split(shared.value.viterbi(_describe(parsed)), bounds[1:-1])
+        labels = np.split(shared.value.viterbi(describe(parsed)), bounds[1:-1])
         kept = (compress(page.blocks, is_main) for page, is_main in zip(parsed, labels))
         return pa.array(["\n".join(one.text for one in blocks) for blocks in kept], pa.string())
 
@@ -75,66 +71,4 @@ def _labels(page: Page) -> list[bool]:
     elements = [block.element for block in page.blocks]
     if any(element.label is not None for element in elements):
         return [bool(element.label) for element in elements]
-    roles = np.array([element.roles for element in elements], np.int64)
-    return ((roles & ROLE["article"] > 0) & (_surroundings(roles) == 0)).tolist()
-
-
-def _surroundings(roles: np.ndarray) -> np.ndarray:
-    """The roles that speak against a block. The header around an article's headline does not."""
-    own_headline = (roles & ROLE["headline"] > 0) & (roles & CONTENT > 0)
-    return roles & SURROUNDINGS & ~(own_headline * ROLE["header"])
-
-
-def _describe(pages: Sequence[Page]) -> Chain:
-    """The features of all blocks of the pages, end to end."""
-    measures = np.array([row for page in pages for row in _measure(page)]).reshape(-1, 11).T
-    edges, roles, region = measures[:3].astype(np.int64)
-    length, link_share, container_share, *flags = measures[3:]
-    against = _surroundings(roles)
-    features = [
-        np.ones(len(edges), bool),
-        roles[:, None] >> np.arange(len(ROLES)) & 1 > 0,
-        region[:, None] >> np.arange(len(REGIONS)) & 1 > 0,
-        (roles & CONTENT > 0) & (against == 0),
-        against & region > 0,
-        against & ~ROLE["form"] > 0,
-        length[:, None] >= _LENGTH_STEPS,
-        link_share[:, None] >= _SHARE_STEPS,
-        container_share[:, None] >= _SHARE_STEPS,
-        *(flag > 0 for flag in flags),
-    ]
-    return Chain(np.column_stack(features), edges)
-
-
-def _measure(page: Page) -> list[tuple]:
-    """Each block's edge, ancestors, text, and place among the page's running text."""
-    prose = [0.0] * len(page.parents)
-    for block in page.blocks:
-        if not block.element.roles & SURROUNDINGS & ~ROLE["form"]:
-            prose[block.element.container] += len(block.text) * (1 - block.link_share)
-    total, fullest = sum(prose) or 1, prose.index(max(prose))
-    in_fullest = [False] * len(prose)
-    for container, parent in enumerate(page.parents):
-        in_fullest[container] = container == fullest or in_fullest[parent]
-    names_content = any(block.element.region & CONTENT for block in page.blocks)
-
-    rows, last = [], None
-    for block in page.blocks:
-        text, element, container = block.text, block.element, block.element.container
-        if last is None:
-            edge = _FIRST
-        elif element.region != last.region:
-            edge = _ELSEWHERE
-        elif container == last.container:
-            edge = _SAME_CONTAINER
-        else:
-            nested = page.parents[container] == last.container
-            nested |= page.parents[last.container] == container
-            edge = _NESTED_CONTAINER if nested else _ELSEWHERE
-        shape = (len(text), block.link_share, prose[container] / total)
-        wording = (text[-1] in ".!?。", page.title.startswith(text))
-        outside_content = names_content and not element.roles & CONTENT
-        place = (container == fullest, in_fullest[container], outside_content)
-        rows.append((edge, element.roles, element.region, *shape, *wording, *place))
-        last = element
-    return rows
+    return in_plain_article(np.array(block_roles(page), np.int64)).tolist()

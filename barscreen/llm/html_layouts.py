@@ -4,6 +4,7 @@ The extractor reads the shape of a text and not its words, so filler teaches it
 """
 
 import random
+from collections.abc import Callable
 
 # For each region of a page: its HTML5 tag, and the classes that sites give it.
 _REGIONS = {
@@ -28,22 +29,27 @@ def labelled_page(seed: int) -> str:
 class _Typesetter:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
-        self.style = self.random.choice(("tags", "tags", "classes", "classes", "bare"))
+        self.style = self.random.choice(("tags", "tags", "classes", "classes", "bare", "bare"))
+        self.kind = self.random.choice(("article", "article", "article", "main"))
+        self.paragraph = self.random.choice(("p", "p", "p", "p", "div"))
 
     def page(self) -> str:
         headline = self.words(3, 12) + self.maybe(0.2, ".")
         masthead = self.maybe(0.6, self.line(("div", "h1", "p"), 1, 8))
         masthead += self.maybe(0.5, self.menu())
         footer = self.maybe(0.5, self.links()) + self.line(("div", "p", "span"), 4, 25)
-        middle = self.article(headline) + self.extras(0.15) + self.maybe(0.5, self.comments())
-        if self.random.random() < 0.5:
+        middle = self.article(headline) + self.unnamed(lambda: self.extras(0.15))
+        middle += self.maybe(0.5, self.unnamed(self.comments))
+        if self.kind == "article" and self.random.random() < 0.5:
             middle = self.region("main", self.maybe(0.3, self.menu()) + middle)
+        elif self.style == "bare" and self.random.random() < 0.3:
+            middle = f"<table><tr><td>{self.links()}<td>{middle}</tr><tr><td>{footer}</table>"
         body = (
             self.maybe(0.7, self.region("header", masthead))
             + self.maybe(0.7, self.menu())
-            + self.extras(0.25)
+            + self.unnamed(lambda: self.extras(0.25))
             + middle
-            + self.extras(0.3)
+            + self.unnamed(lambda: self.extras(0.3))
             + self.maybe(0.9, self.region("footer", footer))
         )
         wrapper = self.random.choice(("div",) * 9 + ("form",))
@@ -54,24 +60,26 @@ class _Typesetter:
         parts = [self.passage() for _ in range(self.random.choice((0, 1, 1, 2, 4, 6, 10, 16)))]
         heading = f'<h1 data-label="main">{headline}</h1>'
         if self.style == "bare":
-            parts.insert(0, self.line(("p",), 40, 120) + self.line(("p",), 30, 120))
+            parts.insert(0, self.line((self.paragraph,), 25, 120))
         else:
             parts.insert(self.random.randint(0, len(parts)), self.extras(0.15))
             parts.append(self.maybe(0.15, self.region("footer", self.line(("p",), 3, 20))))
             parts.append(self.maybe(0.15, self.comments()) + self.maybe(0.1, self.menu()))
             heading = self.random.choice((heading, heading, self.region("header", heading)))
-        text = "".join(parts)
-        text = self.random.choice((text, text, f"<div>{text}</div>"))
-        kind = self.random.choice(("article", "article", "article", "main"))
-        return self.region(kind, self.maybe(0.85, heading) + text, "main")
+        parts.append(self.maybe(0.15, f'<div data-label="other">{self.links()}</div>'))
+        first, second = "".join(parts[: len(parts) // 2]), "".join(parts[len(parts) // 2 :])
+        wrapped = (f"<div>{first}{second}</div>", f"<div>{first}</div><div>{second}</div>")
+        text = self.random.choice((first + second,) * 4 + wrapped)
+        return self.region(self.kind, self.maybe(0.85, heading) + text, "main")
 
     def passage(self) -> str:
         kind = self.random.random()
         if kind < 0.5:
             link = self.maybe(0.25, f"<a href='/'>{self.words(1, 8)}</a> ")
-            return f"<p>{link}{self.words(8, 120)}{self.maybe(0.85, '.')}</p>"
+            sentences = self.words(8, 120) + self.maybe(0.85, ".")
+            return f"<{self.paragraph}>{link}{sentences}</{self.paragraph}>"
         if kind < 0.72:
-            return self.line(("p", "p", "p", "div", "blockquote", "pre"), 1, 30)
+            return self.line((self.paragraph,) * 3 + ("div", "blockquote", "pre", "figure"), 1, 30)
         if kind < 0.82:
             return self.line(("h2", "h3"), 1, 8)
         if kind < 0.88:
@@ -113,6 +121,12 @@ class _Typesetter:
         listed = f"<ul><li>{'<li>'.join(links)}</ul>"
         return self.random.choice((listed, listed, f"<div>{' | '.join(links)}</div>"))
 
+    def unnamed(self, markup: Callable[[], str]) -> str:
+        """Sites that name their article do not always name what is around it."""
+        style, self.style = self.style, self.random.choice((self.style, self.style, "bare"))
+        result, self.style = markup(), style
+        return result
+
     def region(self, kind: str, inside: str, label: str = "other") -> str:
         tag, classes = _REGIONS[kind]
         name = "box" if self.style == "bare" else self.random.choice(classes)

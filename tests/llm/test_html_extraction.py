@@ -30,6 +30,10 @@ LAYOUTS = [
     f"""<title>River rises</title><table><tr><td>{MENU}<td><h1>River rises</h1>{STORY}</table>
     <div><a href="/a">About</a> | <a href="/b">Contact</a></div><div>Made in 2020</div>""",
     f"<form><nav>{MENU}</nav><article><h1>River rises</h1>{STORY}</article><p>Imprint</p></form>",
+    f"""<main><article><h1>River rises</h1>{STORY}<form><p>Get our news.</p></form>{MENU}</article>
+    <section><div><b>A reader</b><p>{CHATTER}</p></div></section></main>""",
+    f"""<div>{MENU}</div><div><h1>River rises</h1>{STORY.replace("p>", "div>")}</div>
+    <div><div><b>A reader</b><p>{CHATTER}</p></div></div><div>Made in 2020</div>""",
 ]
 
 
