@@ -21,11 +21,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barscreen.llm.arrays import (
     as_binary,
+    as_lists,
     binary_parts,
     bounds_of,
     list_parts,
@@ -40,6 +42,7 @@ from barscreen.llm.tasks import settle, text_blocks
 
 MIN_LENGTH = 200
 _PHRASES_TO_THRESHOLD = 8
+_POSITIONS_PER_TASK = 1 << 36
 _HASHED_BYTES = 8
 _MINIMISER_BYTES = 24
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -83,34 +86,50 @@ def _shared_prefixes(texts: DataFrame, parser: "_Parser") -> tuple[DataFrame, in
     """Each text's ``shared`` runs of phrases, and the most phrases that were compared."""
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(parser.phrases, text_blocks(batches, parser.block_size))
-
-    # A text's phrases get consecutive positions, and the checkpoint fixes them for good.
-    parsed = texts.mapInArrow(parse, "doc long, variant long, index long, left long, right long")
-    phrases = settle(parsed.withColumn("position", F.monotonically_increasing_id()))
-    origin = (F.col("position") - F.col("index")).alias("origin")
-    offset = 1
-    ranks = {offset: _rerank(phrases.select(origin, "position", "left", "right"))}
-    while offset * parser.shortest < parser.min_length and not ranks[offset].isEmpty():
-        ranks[2 * offset] = _rerank(_pairs(ranks[offset], offset))
-        offset *= 2
-
-    runs = reduce(DataFrame.union, (r.withColumn("phrases", F.lit(n)) for n, r in ranks.items()))
-    index = (F.col("position") - F.col("origin")).alias("index")
-    later = (F.col("rank") < F.col("position")).alias("later")
-    shared = runs.groupBy("origin").agg(
-        F.collect_list(F.struct(index, "phrases", later)).alias("shared")
+        position = TaskContext.get().partitionId() * _POSITIONS_PER_TASK
+        for block in text_blocks(batches, parser.block_size):
+            bounds, digests = parser.digests(block["text"])
+            origins = position + bounds + np.arange(len(bounds))
+            position = origins[-1]
+            columns = {"origin": origins[:-1], "left": digests[0], "right": digests[1]}
+            yield pa.record_batch({name: block[name] for name in TEXT_KEY} | columns)
+
+    # A text's phrases have the positions from its origin on, which the checkpoint fixes.
+    columns = "doc long, variant long, origin long, left array<long>, right array<long>"
+    parsed, index = settle(texts.mapInArrow(parse, columns)), F.col("pos")
+    pairs = parsed.select("origin", "right", F.posexplode("left").alias("pos", "left")).withColumns(
+        {"position": F.col("origin") + index, "right": F.col("right")[index]}
     )
-    origins = phrases.where(F.col("index") == 0).groupBy(*TEXT_KEY)
-    return origins.agg(F.min("position").alias("origin")).join(shared, "origin"), offset
+    offset, ranked, runs = 1, _rerank(pairs), []
+    while offset * parser.shortest < parser.min_length:
+        ranked = settle(_with_partner(ranked, offset))
+        if ranked.isEmpty():
+            break
+        runs.append(ranked.select("origin", "position", "rank", F.lit(offset).alias("phrases")))
+        offset, ranked = 2 * offset, _rerank(ranked.withColumnRenamed("rank", "left").dropna())
+    runs.append(ranked.select("origin", "position", "rank", F.lit(offset).alias("phrases")))
 
+    origins = parsed.groupBy(*TEXT_KEY).agg(F.min("origin").alias("origin"))
+    return origins.join(_as_masks(reduce(DataFrame.union, runs)), "origin"), offset
 
-def _pairs(ranked: DataFrame, offset: int) -> DataFrame:
-    """Pair each rank with the one ``offset`` on. A unique suffix between makes the pair unique."""
+
+def _with_partner(ranked: DataFrame, offset: int) -> DataFrame:
+    """Add ``right``, the rank ``offset`` on. It is null if a suffix up to there is unique."""
     along_text = Window.partitionBy("origin").orderBy("position")
     unbroken = F.lead("position", offset).over(along_text) == F.col("position") + offset
-    right = F.when(unbroken, F.lead("rank", offset).over(along_text))
-    return ranked.withColumn("right", right).withColumnRenamed("rank", "left").dropna()
+    return ranked.withColumn("right", F.when(unbroken, F.lead("rank", offset).over(along_text)))
+
+
+def _as_masks(runs: DataFrame) -> DataFrame:
+    """Per text, a bit for each phrase at which a shared run starts, and a later copy of one."""
+    index = F.col("position") - F.col("origin")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (index % 64).cast("int"))
+    later = F.when(F.col("rank") < F.col("position"), bit).otherwise(0)
+    masks = runs.groupBy("origin", (index - index % 64).alias("base"), "phrases").agg(
+        F.bit_or(bit).alias("starts"), F.bit_or(later).alias("later")
+    )
+    shared = F.collect_list(F.struct("base", "phrases", "starts", "later"))
+    return masks.groupBy("origin").agg(shared.alias("shared"))
 
 
 def _rerank(pairs: DataFrame) -> DataFrame:
@@ -123,8 +142,7 @@ def _rerank(pairs: DataFrame) -> DataFrame:
         F.min("position").alias("rank"), F.count("*").alias("suffixes")
     )
     tied = settle(classes.where(F.col("suffixes") > 1).drop("suffixes"))
-    ranked = pairs.join(tied.hint("merge"), ["left", "right"])
-    return settle(ranked.select("origin", "position", "rank"))
+    return pairs.join(tied.hint("merge"), ["left", "right"]).select("origin", "position", "rank")
 
 
 @dataclass(frozen=True)
@@ -139,17 +157,13 @@ class _Parser:
         """The least distance between two cuts."""
         return max(2, math.ceil(self.min_length / _PHRASES_TO_THRESHOLD))
 
-    def phrases(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """A row per phrase, whose first pair is the two halves of its 128-bit digest."""
-        bounds, data = binary_parts(block["text"])
+    def digests(self, texts: pa.Array) -> tuple[np.ndarray, list[pa.ListArray]]:
+        """The bounds of the texts' phrases and, as their first pairs, the halves of a digest."""
+        bounds, data = binary_parts(texts)
         cuts = self._cuts(bounds, data)
-        digests = b"".join(map(xxhash.xxh3_128_digest, as_binary(cuts, data).to_pylist()))
-        left, right = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        firsts = np.searchsorted(cuts, bounds)
-        owners = owners_of(firsts)
-        keys = {name: block[name].take(owners) for name in TEXT_KEY}
-        index = np.arange(len(owners)) - firsts[owners]
-        return pa.record_batch({**keys, "index": index, "left": left, "right": right})
+        digests = b"".join(map(xxhash.xxh3_128_digest, np.asarray(as_binary(cuts, data))))
+        firsts, halves = np.searchsorted(cuts, bounds), np.frombuffer(digests, np.int64)
+        return firsts, [as_lists(firsts, halves[side::2]) for side in range(2)]
 
     def verdicts(self, block: pa.RecordBatch, longest: int) -> Iterator[pa.RecordBatch]:
         """The spans that the ranks prove repeated and, with their text, those they leave open.
@@ -158,10 +172,12 @@ class _Parser:
         """
         length, (bounds, data) = self.min_length, binary_parts(block["text"])
         cuts = self._cuts(bounds, data)
-        run_bounds, runs = list_parts(block["shared"])
-        index, phrases, later = (np.asarray(field) for field in runs.flatten())
-        owners = owners_of(run_bounds)
-        first = np.searchsorted(cuts, bounds)[owners] + index
+        mask_bounds, masks = list_parts(block["shared"])
+        base, phrases, starts, later = (np.asarray(field) for field in masks.flatten())
+        mask, bit = np.nonzero(starts[:, None] >> np.arange(64) & 1)
+        owners, phrases = owners_of(mask_bounds)[mask], phrases[mask]
+        later = later[mask] >> bit & 1 > 0
+        first = np.searchsorted(cuts, bounds)[owners] + base[mask] + bit
         starts, ends = cuts[first], cuts[first + phrases]
 
         # Moving each text on by its number keeps the spans of neighbouring texts from merging.
@@ -197,7 +213,8 @@ class _Parser:
         least_around = np.minimum(nearby[: -reach - 1], nearby[reach + 1 :])
         cuts = np.flatnonzero(hashes[reach:-reach] < least_around) + reach
         after = np.searchsorted(bounds, cuts, "right")
-        inside = (cuts - reach > bounds[after - 1]) & (cuts + reach + _HASHED_BYTES <= bounds[after])
+        inside = cuts - reach > bounds[after - 1]
+        inside &= cuts + reach + _HASHED_BYTES <= bounds[after]
         return np.sort(np.concatenate([cuts[inside], np.unique(bounds)]))
 
     def _in_pieces(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -38,6 +38,7 @@ from barscreen.llm.tasks import share, shuffle_partitions, sorted_groups, text_b
 from barscreen.llm.words import Words, sorted_sets
 
 _VERY_COMMON = 4096
+_ELIGIBLE_PER_WINDOW = 11
 _COMPARED_AT_ONCE = 1 << 14
 # The columns of an array of places. The length is in bytes for a string, in symbols for a span.
 _DOC, _VARIANT, _START, _LENGTH = range(4)
@@ -117,17 +118,21 @@ class WindowSearch:
         symbols = self.alphabet.of(texts)
         counts = np.maximum(np.diff(symbols.bounds) - self.minimiser + 1, 0)
         runs = window_hashes(symbols.hashes(), self.minimiser)[ranges(symbols.bounds[:-1], counts)]
-        return sorted_sets(bounds_of(counts), runs.view(np.int64))[1]
+        eligible = self._eligible(runs)
+        bounds = np.searchsorted(eligible, bounds_of(counts))
+        return sorted_sets(bounds, runs[eligible].view(np.int64))[1]
 
     def parcels(self, block: pa.RecordBatch, rarity: Rarity, buckets: int) -> pa.RecordBatch:
         """A compressed parcel of super-k-mers per bucket, and one of the repeats seen already."""
         places = np.column_stack([block[name] for name in ("doc", "variant", "start", "start")])
-        windows = _Windows(self, places, block["text"])
-        hashes = windows.symbols.hashes()
-        runs = rarity.keys(window_hashes(hashes, self.minimiser))
-        keys = window_minima(runs, self.width - self.minimiser + 1)[windows.at]
-        if (crowded := keys >= Rarity.first_key(_VERY_COMMON)).any():
-            keys[crowded] = window_hashes(hashes, self.width)[windows.at[crowded]]
+        symbols = self.alphabet.of(block["text"])
+        hashes = symbols.hashes()
+        windows = _Windows(self, places, symbols, hashes)
+        runs = window_hashes(hashes, self.minimiser)
+        eligible, run_keys = self._eligible(runs), np.full_like(runs, np.iinfo(np.uint64).max)
+        run_keys[eligible] = rarity.keys(runs[eligible])
+        keys = window_minima(run_keys, self.width - self.minimiser + 1)[windows.at]
+        keys = np.where(keys < Rarity.first_key(_VERY_COMMON), keys, windows.hashes)
 
         firsts, counts = windows.runs(windows.earliest, keys)
         homes = (scramble(keys[firsts]) % np.uint64(buckets)).view(np.int64)
@@ -167,16 +172,25 @@ class WindowSearch:
 
     def _gather(self, held: list[tuple[np.ndarray, pa.Array]]) -> "_Windows":
         places, strings = zip(*held)
-        return _Windows(self, np.concatenate(places), pa.concat_arrays(strings))
+        symbols = self.alphabet.of(pa.concat_arrays(strings))
+        return _Windows(self, np.concatenate(places), symbols, scramble(symbols.ids))
+
+    def _eligible(self, runs: np.ndarray) -> np.ndarray:
+        """A wide window has runs to spare, so only a hashed share is counted and may be chosen."""
+        spare = max(1, (self.width - self.minimiser + 1) // _ELIGIBLE_PER_WINDOW)
+        return np.flatnonzero(runs >> np.uint64(32) & np.uint64(255) < math.ceil(256 / spare))
 
 
 class _Windows:
     """The windows of some strings: which are ``repeated``, and one ``earliest`` of each kind."""
 
-    def __init__(self, search: WindowSearch, places: np.ndarray, strings: pa.Array) -> None:
-        self.width, self.places, self.symbols = search.width, places, search.alphabet.of(strings)
+    def __init__(
+        self, search: WindowSearch, places: np.ndarray, symbols: Words | Bytes, hashes: np.ndarray
+    ) -> None:
+        self.width, self.places, self.symbols = search.width, places, symbols
         counts = np.maximum(np.diff(self.symbols.bounds) - self.width + 1, 0)
         self.at = ranges(self.symbols.bounds[:-1], counts)
+        self.hashes = window_hashes(hashes, self.width)[self.at]
         self.owner = owners_of(bounds_of(counts))
         self.shift = places[:, _START] - self.symbols.bounds[:-1]
         self.earliest = np.ones(len(self.at), bool)
@@ -222,12 +236,11 @@ class _Windows:
 
     def _equal_windows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Members and bounds of the classes of equal windows among those that share a hash."""
-        hashes = window_hashes(scramble(self.symbols.ids), self.width)[self.at]
-        order = np.argsort(hashes)
-        sizes = np.diff(run_bounds(hashes[order]))
+        order = np.argsort(self.hashes)
+        sizes = np.diff(run_bounds(self.hashes[order]))
         suspects = order[np.repeat(sizes > 1, sizes)]
         while len(suspects):
-            bounds = run_bounds(hashes[suspects])
+            bounds = run_bounds(self.hashes[suspects])
             heads = np.repeat(suspects[bounds[:-1]], np.diff(bounds))
             equal = self._same_symbols(self.at[suspects], self.at[heads])
             yield suspects[equal], run_bounds(heads[equal])
