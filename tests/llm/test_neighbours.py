@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from barscreen.llm.dimension_scan import Vectors, critical_shares, survivors
 from barscreen.llm.neighbours import build_index, exact_neighbours, nearest_neighbours
