@@ -4,19 +4,19 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barscreen.functions.kernel import smooth, stochastic
 from barscreen.functions.oscillator import j_line
 from barscreen.operators.bars import daily_bars, prune_bars, usable_deliveries
 from barscreen.operators.series import BY_SYMBOL, pack_series
-from barscreen.schemas import BAR_KEY, KDJ_INPUTS
+from barscreen.schemas import KDJ_INPUTS
 from barscreen.session import checkpoint
 from barscreen.settings import DEFAULT_PERIODS, Periods
 
 _DOUBLE_PRECISION = 2.0**-53
-_DAYS_PER_BAR = 1.5
+_BLOCK_DAYS = 32
 
 
 def recent_kdj(
@@ -25,71 +25,73 @@ def recent_kdj(
     """K, D and J on each symbol's last bar, within ``tolerance`` of the exact values.
 
     Smoothing forgets its past geometrically, so a few months of bars usually do, and the older
-    ones are only summarised, never shuffled or sorted. Where those months turn out too thin,
-    because the share was suspended or flat, the symbol is computed from its whole history.
+    ones are only summarised, never shuffled or sorted. A share that was suspended or flat gets as
+    many more as it needs.
     """
+
+    def last_values(series: pa.Array) -> pa.Array:
+        sizes, bars = series.value_lengths().to_numpy(), series.flatten()
+        ends, starts = np.cumsum(sizes), np.zeros(len(bars), bool)
+        starts[ends - sizes] = True
+        prices = (bars.field(name).to_numpy(zero_copy_only=False) for name in KDJ_INPUTS)
+        k, _ = smooth(stochastic(*prices, starts, periods.n), starts, periods.m)
+        d, _ = smooth(k, starts, periods.m)
+        lines = [pa.array(line[ends - 1], from_pandas=True) for line in (k, d)]
+        return pa.StructArray.from_arrays(lines, ["k", "d"])
+
     plan = checkpoint(_lookback_plan(feed, tolerance, periods))
-    error = _error_bound(F.col("rsv_spread"), F.col("rsv_count") - 1, periods.m)
-    is_whole = F.col("start_date") <= F.col("first_date")
-    done = is_whole | ((F.col("rsv_count") > 0) & (error <= tolerance))
-    lines = checkpoint(_last_lines(feed, plan, periods))
-    left_over = lines.where(~done).select("symbol", F.col("first_date").alias("start_date"))
-    if not left_over.isEmpty():
-        exact = _last_lines(feed, left_over, periods)
-        lines = lines.where(done).unionByName(exact, allowMissingColumns=True)
-    return lines.select(*BAR_KEY, "k", "d", j_line(F.col("k"), F.col("d")).alias("j"))
+    bars = daily_bars(prune_bars(feed, plan), KDJ_INPUTS).repartition("symbol")
+    own = F.filter("bars", lambda bar: bar.date >= F.col("start_date"))
+    return (
+        pack_series(bars, BY_SYMBOL, KDJ_INPUTS)
+        .join(plan, "symbol")
+        .withColumn("last", F.arrow_udf(last_values, "k double, d double")(own))
+        .select("symbol", F.array_max("bars.date").alias("date"), "last.*")
+        .withColumn("j", j_line(F.col("k"), F.col("d")))
+    )
 
 
 def _lookback_plan(feed: DataFrame, tolerance: float, periods: Periods) -> DataFrame:
-    """Per symbol, a cap on how far any two of its RSV lie apart, and a guess at where to start.
+    """Each symbol's latest ``start_date`` after which enough bars are sure to have an RSV.
 
-    RSV stays within 0..100 while each close lies in its own bar's range, and otherwise leaves it
-    by no more than the close overshoots that range. Where that says nothing, as for an inverted
-    bar, it still holds that two different prices differ by at least a double's precision.
+    A bar has one if every version of it has a range and a close, and none of the bars in its
+    window lacks a price. How many are enough depends on how far any two RSV can lie apart. RSV
+    stays within 0..100 while each close lies in its own bar's range, and otherwise leaves it by no
+    more than the close overshoots that range. Where that says nothing, as for an inverted bar, it
+    still holds that two different prices differ by at least a double's precision.
     """
+    since = Window.partitionBy("symbol").orderBy(F.desc("block"))
+    ever = since.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_precision = F.max("largest").over(ever) / F.min("smallest").over(ever) / _DOUBLE_PRECISION
+    spread = F.least(100 + 200 * F.max("overshoot").over(ever), 400 * by_precision)
+    sure = F.sum("sound").over(since) - (periods.n - 1) * (F.sum("lacking").over(since) + 1)
+    enough = (sure > 0) & (_error_bound(spread, sure - 1, periods.m) <= tolerance)
+    start = F.coalesce(F.max(F.when(F.col("enough"), F.col("block"))), F.min("block"))
+    blocks = _block_summaries(feed).withColumn("enough", enough)
+    return blocks.groupBy("symbol").agg(start.alias("start_date"))
+
+
+def _block_summaries(feed: DataFrame) -> DataFrame:
+    """Per symbol and block of days: its extreme prices, and counts of days taken from bit masks."""
     high, low, close = map(F.col, KDJ_INPUTS)
     excess = F.greatest(close - high, low - close, F.lit(0.0))
     overshoot = F.when(excess == 0, 0).when(high > low, excess / (high - low)).otherwise(math.inf)
     sizes = [F.nullif(F.abs(price), F.lit(0.0)) for price in KDJ_INPUTS]
-    by_precision = 400 * F.max(F.greatest(*sizes)) / F.min(F.least(*sizes)) / _DOUBLE_PRECISION
-    summary = (
+    day = F.pmod(F.unix_date("date"), F.lit(_BLOCK_DAYS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day)
+    doubtful = F.bit_or(F.when((high > low) & close.isNotNull(), 0).otherwise(bit))
+    lacking = F.bit_or(F.when(high.isNull() | low.isNull(), bit).otherwise(0))
+    return (
         usable_deliveries(feed, KDJ_INPUTS)
-        .groupBy("symbol")
+        .groupBy("symbol", F.date_sub("date", day).alias("block"))
         .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.least(100 + 200 * F.max(overshoot), by_precision).alias("rsv_spread"),
+            (F.bit_count(F.bit_or(bit)) - F.bit_count(doubtful)).alias("sound"),
+            F.bit_count(lacking).alias("lacking"),
+            F.max(overshoot).alias("overshoot"),
+            F.max(F.greatest(*sizes)).alias("largest"),
+            F.min(F.least(*sizes)).alias("smallest"),
         )
     )
-    bars = 2 * periods.n + periods.m * F.log1p(100 * F.col("rsv_spread") / tolerance)
-    days = F.least(bars * _DAYS_PER_BAR, F.date_diff("last_date", "first_date")).cast("int")
-    return summary.withColumn("start_date", F.date_sub("last_date", days))
-
-
-def _last_lines(feed: DataFrame, plan: DataFrame, periods: Periods) -> DataFrame:
-    """Add the last ``date``, its K and D, and ``rsv_count``, from the bars since ``start_date``."""
-
-    def last_values(series: pa.Array) -> pa.Array:
-        sizes, bars = series.value_lengths().to_numpy(), series.flatten()
-        ends, starts = np.cumsum(sizes), np.zeros(len(bars), bool)
-        starts[ends - sizes] = True
-        prices = (bars.field(name).to_numpy(zero_copy_only=False) for name in KDJ_INPUTS)
-        rsv = stochastic(*prices, starts, periods.n)
-        k, _ = smooth(rsv, starts, periods.m)
-        d, _ = smooth(k, starts, periods.m)
-        values = (k[ends - 1], d[ends - 1], np.add.reduceat(~np.isnan(rsv), ends - sizes))
-        fields = [pa.array(value, from_pandas=True) for value in values]
-        return pa.StructArray.from_arrays(fields, ["k", "d", "rsv_count"])
-
-    recent = feed.where(F.col("date") >= plan.agg(F.min("start_date")).scalar())
-    bars = daily_bars(prune_bars(recent, plan), KDJ_INPUTS).repartition("symbol")
-    own = F.filter("bars", lambda bar: bar.date >= F.col("start_date"))
-    return (
-        pack_series(bars, BY_SYMBOL, KDJ_INPUTS)
-        .join(plan, "symbol")
-        .withColumn("last", F.arrow_udf(last_values, "k double, d double, rsv_count long")(own))
-        .select(*plan.columns, F.array_max("bars.date").alias("date"), "last.*")
-    )
 
 
 def _error_bound(rsv_spread: Column, steps: Column, m: int) -> Column:

@@ -27,7 +27,9 @@ def test_recent_bars_give_the_current_kdj(spark, folder, tolerance):
 def test_an_old_wild_print_or_a_long_flat_stretch_is_not_forgotten_too_soon(spark, tmp_path):
     wild = [(10 + 1e-14, 10, 1e9)] * 12 + DIP * 8
     flat = DIP + [(8, 8, 8)] * 400
-    feed = deliveries(series(wild, symbol="wild") + series(flat, symbol="flat"))
+    holed = DIP * 5 + [*DIP[:8], (None, 7, 8)] * 40 + DIP
+    quotes = {"wild": wild, "flat": flat, "holed": holed}
+    feed = deliveries(row for name, bars in quotes.items() for row in series(bars, symbol=name))
     folder = write_tables(tmp_path, bar_feed=feed)
     estimate = indicators.latest_kdj_approx(spark, folder)
     assert_same_rows(estimate, sql_rows(folder, LATEST_KDJ), 1e-3)
