@@ -142,7 +142,10 @@ def _contenders(
 
     scattered = F.xxhash64("doc")
     load = F.greatest(F.count("*") / tile_side, F.sum("size") / _SHINGLES_PER_SIDE)
-    hubs = [F.min(F.when(F.pmod(scattered, _HUBS) == turn, F.col("doc"))) for turn in range(_HUBS)]
+    # Hubs are the members with the most shingles in common with the rest, such as an original.
+    centrality = F.shiftleft("ties", 32) + F.shiftrightunsigned(scattered, 32)
+    turns = (F.pmod(scattered, _HUBS) == turn for turn in range(_HUBS))
+    hubs = [F.max_by("doc", F.when(its_turn, centrality)) for its_turn in turns]
     layouts = members.groupBy(*_CIRCLE).agg(
         F.count("*").alias("sets"), F.ceil(load).alias("blocks"), F.array(*hubs).alias("hubs")
     )
@@ -151,15 +154,15 @@ def _contenders(
     placed = (
         members.join(settle(layouts.where("sets > 1")), _CIRCLE)
         .withColumns({"row": block, "column": block, "hub": is_hub})
-        .drop("sets", "hubs")
+        .drop("sets", "hubs", "ties")
     )
 
     def screen(rows: list[dict]) -> Iterator[dict]:
         """A circle of one tile is thinned by signatures before any text is fetched."""
         if rows[0]["blocks"] == 1:
             sizes = np.array([row["size"] for row in rows])
-            tile = Tile(similarity, rows[0]["band"], sizes, [row["bitmap"] for row in rows])
-            rows = [rows[index] for index in tile.contenders()]
+            tile = Tile(similarity, sizes, [row["bitmap"] for row in rows])
+            rows = [rows[index] for index in tile.contenders(rows[0]["band"])]
         return ({**row, "block": row["row"]} for row in rows)
 
     screened = _per_tile(placed, screen, _PLACEMENT).distinct()
@@ -196,22 +199,29 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _circles(profiles: DataFrame) -> DataFrame:
-    """``band, leader, doc``, such that any two linked documents are together at least once."""
-    own_band = F.struct("band", "prefix")
+    """``band, leader, doc``, such that any two linked documents are together at least once.
+
+    ``ties`` counts the shingles that put a document into any circle.
+    """
+    own_band = F.struct("band", F.lit(True).alias("at_home"), "prefix")
     next_band = F.struct(
         (F.col("band") + 1).alias("band"),
+        F.lit(False).alias("at_home"),
         F.slice("prefix", 1, F.col("for_larger").cast("int")).alias("prefix"),
     )
     postings = profiles.select("doc", F.inline(F.array(own_band, next_band))).select(
-        "doc", "band", F.explode("prefix").alias("shingle")
+        "doc", "band", "at_home", F.explode("prefix").alias("shingle")
     )
+    could_link = (F.min("doc") < F.max("doc")) & F.bool_or("at_home")
     shared = (
         postings.groupBy("shingle", "band")
-        .agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
-        .where("leader < last")
-        .drop("last")
+        .agg(F.min("doc").alias("leader"), could_link.alias("could_link"))
+        .where("could_link")
+        .drop("could_link")
     )
-    return postings.join(settle(shared), ["shingle", "band"]).select(*_CIRCLE, "doc").distinct()
+    followers = postings.join(settle(shared), ["shingle", "band"]).groupBy(*_CIRCLE, "doc")
+    ties = F.sum("count").over(Window.partitionBy("doc")).alias("ties")
+    return followers.count().select(*_CIRCLE, "doc", ties)
 
 
 def _diagonal_tiles(members: DataFrame) -> DataFrame:
@@ -265,7 +275,7 @@ def _connect(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 def _text_tile(rows: list[dict], similarity: Similarity) -> TextTile:
     on_diagonal = rows[0]["row"] == rows[0]["column"]
     sides = np.arange(len(rows)) if on_diagonal else np.array([row["block"] for row in rows])
-    return TextTile(similarity, rows[0]["band"], [row["text"] for row in rows], sides)
+    return TextTile(similarity, [row["text"] for row in rows], sides)
 
 
 def _per_tile(
@@ -276,7 +286,7 @@ def _per_tile(
 
     def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (one for rows in sorted_groups(batches, _TILE) for one in function(list(rows)))
-        while some := list(islice(results, 1024)):
+        while some := list(islice(results, 128)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)

@@ -65,34 +65,27 @@ def signatures(bounds: np.ndarray, shingles: np.ndarray) -> pa.BinaryArray:
 class Tile:
     """Sets of one size band and of the band below it, with their signatures."""
 
-    def __init__(
-        self, similarity: Similarity, band: int, sizes: np.ndarray, bitmaps: Sequence[bytes]
-    ) -> None:
+    def __init__(self, similarity: Similarity, sizes: np.ndarray, bitmaps: Sequence[bytes]) -> None:
         self.similarity, self.sizes = similarity, sizes
-        self.in_band = similarity.band(sizes) == band
         words = min(map(len, bitmaps)) // 8
         layers = np.frombuffer(b"".join(bitmaps), np.uint64).reshape(-1, words)
         firsts = bounds_of([len(bitmap) // (8 * words) for bitmap in bitmaps])[:-1]
         self.bitmaps = np.bitwise_xor.reduceat(layers, firsts)
 
     def plausible(self, one: int, others: np.ndarray) -> np.ndarray:
-        """The ``others`` whose overlap with ``one``, bounded by bit counts, could make a link.
-
-        Two sets from the band below are left to the tiles of their own band.
-        """
-        if not self.in_band[one]:
-            others = others[self.in_band[others]]
+        """The ``others`` whose overlap with ``one``, bounded by bit counts, could make a link."""
         size, sizes = self.sizes[one], self.sizes[others]
         differing = np.bitwise_count(self.bitmaps[one] ^ self.bitmaps[others]).sum(1, np.int64)
         most = np.minimum((size + sizes - differing) // 2, np.minimum(size, sizes))
         return others[self.similarity.is_reached(most, size + sizes)]
 
-    def contenders(self) -> np.ndarray:
-        """The sets that have a plausible partner."""
-        count = len(self.sizes)
+    def contenders(self, band: int) -> np.ndarray:
+        """The sets with a plausible partner. Two from below ``band`` are left to their own band."""
+        count, in_band = len(self.sizes), self.similarity.band(self.sizes) == band
         found = np.zeros(count, bool)
         for one in range(count - 1):
-            partners = self.plausible(one, np.arange(one + 1, count))
+            others = np.arange(one + 1, count)
+            partners = self.plausible(one, others if in_band[one] else others[in_band[others]])
             found[partners] = True
             found[one] |= len(partners) > 0
         return np.flatnonzero(found)
@@ -104,12 +97,10 @@ class TextTile(Tile):
     Sets are compared only if their ``sides`` differ.
     """
 
-    def __init__(
-        self, similarity: Similarity, band: int, texts: Sequence[bytes], sides: np.ndarray
-    ) -> None:
+    def __init__(self, similarity: Similarity, texts: Sequence[bytes], sides: np.ndarray) -> None:
         bounds, shingles = shingle_sets(pa.array(texts, pa.binary()), similarity.width)
         bitmaps = signatures(bounds, shingles).to_pylist()
-        super().__init__(similarity, band, np.diff(bounds), bitmaps)
+        super().__init__(similarity, np.diff(bounds), bitmaps)
         self.sets, self.sides = np.split(shingles, bounds[1:-1]), sides
 
     def links(self, groups: np.ndarray) -> Iterator[tuple[int, int, int]]:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from barscreen.llm import jaccard_join
 from barscreen.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from barscreen.llm.jaccard_tiles import Similarity, TextTile
 from tests.llm.brute_force import components_of, jaccard_links, shingles_of
@@ -59,11 +60,22 @@ def test_pairs_and_membership_hold_every_link(spark, texts):
         assert shingles_of(texts.get(original[doc_id]), 3) == shingles_of(text, 3)
 
 
+def test_a_crowd_that_links_only_through_its_original_needs_no_grid_of_tiles(spark, monkeypatch):
+    def counted(members):
+        in_grid.append(members.count())
+        return grid(members)
+
+    base, grid, in_grid = prose("base", 180), jaccard_join._grid, []
+    monkeypatch.setattr(jaccard_join, "_grid", counted)
+    texts = dict(enumerate([*(edited(base, number, 4) for number in range(600)), base]))
+    rows = jaccard_components(documents(spark, texts), tile_side=20).collect()
+    assert {row.component_id for row in rows} == {0} and in_grid == [0]
+
+
 def test_signatures_keep_every_link_and_reject_most_other_pairs():
     base = prose("base", 200)
     texts = [edited(base, number, random.Random(number).randrange(12)) for number in range(80)]
-    similarity = Similarity()
-    tile = TextTile(similarity, similarity.band(196), [t.encode() for t in texts], np.arange(80))
+    tile = TextTile(Similarity(), [text.encode() for text in texts], np.arange(80))
     plausible = {(a, b) for a in range(80) for b in tile.plausible(a, np.arange(a + 1, 80))}
     links = jaccard_links(dict(enumerate(texts)))
     assert links.keys() <= plausible and len(plausible) < 1.5 * len(links)
