@@ -37,8 +37,8 @@ class Network:
         if len(np.unique(labels)) < 2:
             return cls(np.zeros(width), np.ones(width), gains, weights)
 
-        centre, spread = features.mean(0, np.float64), features.std(0, np.float64) + 1e-3
-        network = cls(centre, spread, gains, weights)
+        spread = np.array([column.std(dtype=np.float64) for column in features.T]) + 1e-3
+        network = cls(features.mean(0, np.float64), spread, gains, weights)
         by_class = np.argsort(labels, kind="stable")
         held_back = by_class[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]
         training = np.setdiff1d(by_class, held_back)

@@ -49,11 +49,13 @@ class WordVectors:
 
         columns = ", ".join(f"{name} long" for name in ["slot", *names])
         partial = docs.select(utf8(text).alias("text")).mapInArrow(sum_contexts, columns)
-        slots, *sums = partial.groupBy("slot").agg(*map(F.sum, names)).toArrow().columns
-        contexts = np.column_stack(sums).astype(np.float64)
-        lengths = np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
+        contexts = partial.groupBy("slot").agg(F.array(*map(F.sum, names)).alias("context"))
+        length = F.sqrt(F.aggregate("context", F.lit(0.0), lambda total, part: total + part**2))
+        unit = F.transform("context", lambda part: F.rint(part / F.col("step")).cast("byte"))
+        steps = contexts.withColumn("step", F.greatest(length, F.lit(1.0)) / 127)
+        slots, units = steps.select("slot", unit).toArrow().columns
         table = np.zeros((_SLOTS, DIMENSIONS), np.int8)
-        table[slots.to_numpy()] = np.rint(127 * contexts / lengths)
+        table[slots.to_numpy()] = np.reshape(units.combine_chunks().flatten(), (-1, DIMENSIONS))
         return cls(table)
 
     def pool(self, texts: pa.Array) -> np.ndarray:
