@@ -55,6 +55,18 @@ def ingest_bars(feed: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def planned_arrivals(feed: DataFrame, plan: DataFrame) -> DataFrame:
+    """``code, date, received_at``: when each bar that ``plan`` asks for was first delivered."""
+    return (
+        prune_bars(feed, plan)
+        .groupBy("symbol", "date")
+        .agg(F.min("received_at").alias("received_at"))
+        .join(plan, "symbol")
+        .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+        .select(*HISTORY_KEY, "received_at")
+    )
+
+
 def listed_bars(feed: DataFrame, universe: DataFrame) -> DataFrame:
     """The current bars of all listed symbols, of any date, under their codes."""
     bars = daily_bars(feed).join(universe.select("code", "symbol"), "symbol")

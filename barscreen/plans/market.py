@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barscreen.functions.clock import local_time
 from barscreen.operators import bars, ingest, listings
 from barscreen.plans.common import AS_OF, FEATURED_CODE, TODAY, universe_of
 from barscreen.schemas import HISTORY
@@ -77,11 +78,11 @@ def refresh_status(
     spark: SparkSession, folder: str, moments: Sequence[datetime] = AT_AND_AFTER_CLOSE
 ) -> DataFrame:
     """What a refresh at each of ``moments`` would do with every listed code."""
-    feed, statuses = Tables(spark, folder).feed, []
-    latest_plan = checkpoint(_plan(spark, folder, max(moments)))
+    plan = checkpoint(_plan(spark, folder, max(moments)))
+    arrivals, statuses = checkpoint(ingest.planned_arrivals(Tables(spark, folder).feed, plan)), []
     for as_of in moments:
-        plan = latest_plan.withColumn("end_date", F.lit(as_of.date()))
-        statuses.append(ingest.refresh_status(plan, ingest.ingest_bars(feed, plan, as_of), as_of))
+        known = (F.col("received_at") <= local_time(as_of)) & (F.col("date") <= as_of.date())
+        statuses.append(ingest.refresh_status(plan, arrivals.where(known), as_of))
     return reduce(DataFrame.unionByName, statuses)
 
 
