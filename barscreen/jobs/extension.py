@@ -23,7 +23,7 @@ def extend_from_state(
     dies at any point finds it in :func:`saved_signals` after running again.
     """
     spark = bars.sparkSession
-    table = KeyedTable(spark, f"{state_folder}/states", SAVED_STATES, STATE_KEY)
+    table = KeyedTable(spark, state_folder, SAVED_STATES, STATE_KEY)
     series = with_periods(pack_series(bars, BY_SYMBOL, KDJ_INPUTS), periods)
     lines, states = extend_kdj(table.read(), series)
     signals = with_signal(lines, band).select(*SIGNALS.names)
