@@ -36,7 +36,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How byte-level tokenizers cut a text into pieces; L, N and S are letters, numbers and spaces.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 18
 _LONGEST_REMEMBERED_PIECE = 32
 
 

@@ -1,6 +1,8 @@
 """Handing work to Python tasks in blocks of bounded size, and keeping what they produce."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -56,6 +58,7 @@ def text_blocks(
     for batch in batches:
         for rows in block_slices(batch["text"], size):
             yield batch[rows]
+    _return_free_memory()
 
 
 def by_block(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
@@ -66,6 +69,7 @@ def by_block(function: Callable[..., pa.Array], returns: str, *columns: Column)
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for rows in block_slices(arrays[0]):
                 yield function(*(array[rows] for array in arrays))
+        _return_free_memory()
 
     return F.arrow_udf(apply, returns)(*columns)
 
@@ -87,7 +91,8 @@ def sorted_groups(
         for start in range(0, len(batch), 256)
         for row in batch.slice(start, 256).to_pylist()
     )
-    return (group for _, group in groupby(rows, itemgetter(*keys)))
+    yield from (group for _, group in groupby(rows, itemgetter(*keys)))
+    _return_free_memory()
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -120,6 +125,13 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would otherwise keep each task's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 class _WithCode:
     def __init__(self, model: object) -> None:
         self.model = model
