@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
 tables. All but the last return rows of ``docs`` with the same columns, whatever those are called.
-An empty table stays empty throughout.
+An empty table stays empty throughout. The stages that run Python lower the session's Arrow batch
+size, which bounds the buffers that executors hold outside their heap.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,8 @@ from barscreen.llm.substring_dedup import remove_repeated_passages
 from barscreen.session import work_folder
 
 # Below the operator's default, since the workers also hold the other stages' models.
-_BLOCK_SIZE = 4 << 20
+_BLOCK_SIZE = 3 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,6 +30,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     The classifier learns from the folder's ``labels``, less the held-out fifth. Without any
     labels it rejects nothing.
     """
+    _use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     scored = score_quality(_beside(docs, "text"), train_quality_model(docs, labels))
     return scored.where(F.col("predicted") == 1).select("document.*")
@@ -38,6 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words resemble nothing, and stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,6 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and short texts pass unchanged.
     """
+    _use_small_batches(spark)
     others = F.struct("*").withField("text", F.lit("")).alias("document")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others), block_size=_BLOCK_SIZE)
     updated = F.col("document").withField("text", F.col("text"))
@@ -63,6 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids, and whether they decode to its text again. A null text has none."""
+    _use_small_batches(spark)
     return bpe.encode_and_decode(docs, bpe.vocabulary_path()).select(
         "doc_id",
         "lang",
@@ -92,6 +98,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A little under a block, so that a batch is seldom cut in two."""
+    spark.conf.set(_ARROW_BATCH_BYTES, _BLOCK_SIZE * 15 // 16)
+
+
 def _beside(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole ``document``, where its results overwrite nothing."""
     return docs.select(*inputs, F.struct("*").alias("document"))
