@@ -1,4 +1,4 @@
-"""Scan one shard of vectors for a block of queries, reading as few dimensions as will do.
+"""Scan shards of vectors for a block of queries, reading as few dimensions as will do.
 
 After a random rotation, the share of a squared distance that falls in the first ``j`` of ``d``
 dimensions follows Beta(j/2, (d-j)/2), whatever the two vectors are. A partial distance that is
@@ -6,6 +6,7 @@ too large therefore rejects the hypothesis that a candidate beats the query's cu
 (after Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search", 2023).
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ BLOCK_DIMENSIONS = 16
 # Room for single precision in squared distances between unit vectors.
 _ROUNDING = 1e-4
 _NUMBERS_AT_ONCE = 1 << 20
+_QUERIES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,13 @@ class Vectors:
         blocks = np.frombuffer(row["blocks"], np.float32).reshape(-1, len(ids), BLOCK_DIMENSIONS)
         return cls(ids, np.frombuffer(row["values"]).reshape(len(ids), -1), blocks)
 
-    def pack(self, rows: np.ndarray | slice = slice(None)) -> dict[str, bytes]:
-        """Some of the vectors as binary columns."""
-        parts = {"ids": self.ids[rows], "values": self.values[rows], "blocks": self.blocks[:, rows]}
-        return {name: part.tobytes() for name, part in parts.items()}
+    def pack(self) -> dict[str, bytes]:
+        """The vectors as binary columns."""
+        return {name: part.tobytes() for name, part in vars(self).items()}
+
+    def take(self, rows: np.ndarray) -> "Vectors":
+        """The vectors in these rows."""
+        return Vectors(self.ids[rows], self.values[rows], self.blocks.take(rows, axis=1))
 
 
 def directions(values: np.ndarray) -> np.ndarray:
@@ -60,6 +65,22 @@ def critical_shares(dimensions: int, significance: float) -> np.ndarray:
     return np.array([*shares, 1.0], np.float32)
 
 
+def scan_shards(
+    queries: Vectors,
+    floors: np.ndarray,
+    probed: Iterable[tuple[Vectors, np.ndarray]],
+    k: int,
+    shares: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`scan` over several shards, each given with the rows of the queries that probe it."""
+    found = [(queries.ids[:0], queries.ids[:0], floors[:0])]
+    for shard, asking in probed:
+        for start in range(0, len(asking), _QUERIES_AT_ONCE):
+            rows = asking[start : start + _QUERIES_AT_ONCE]
+            found.append(scan(queries.take(rows), floors[rows], shard, k, shares))
+    return best_of(k, *map(np.concatenate, zip(*found)))
+
+
 def scan(
     queries: Vectors, floors: np.ndarray, shard: Vectors, k: int, shares: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product: inverted lists and an adaptive dimension scan.
 
-Every vector goes to the list of its nearest centroid, and each list is stored as shards of bounded
-size, so that a crowded list is many tasks' work. Queries travel in blocks to the shards of the
-lists they probe, where :mod:`barscreen.llm.dimension_scan` abandons most candidates early.
+Every vector goes to the list of its nearest centroid. The lists are laid end to end, similar ones
+side by side, and that line is cut into *racks* of equal size, each one task's work. A crowded list
+thus spans many racks, while small lists share one. A query travels once to each rack with a list
+that it probes, where :mod:`barscreen.llm.dimension_scan` abandons most candidates early.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barscreen.llm.arrays import list_parts, owners_of, ranges
+from barscreen.llm.arrays import bounds_of, list_parts, owners_of, ranges
 from barscreen.llm.dimension_scan import (
     BLOCK_DIMENSIONS,
     Vectors,
@@ -22,13 +23,16 @@ from barscreen.llm.dimension_scan import (
     critical_shares,
     directions,
     inner_products,
-    scan,
+    scan_shards,
 )
 from barscreen.llm.tasks import bounded_sample, settle, share, shuffle_partitions, sorted_groups
 
-_PACKED = "list long, shard long, ids binary, values binary, blocks binary"
+_SHARD_KEY = ["rack", "list", "shard"]
+_SHARDS = "rack long, list long, shard long, ids binary, values binary, blocks binary"
+_VISITS = "rack long, ids binary, values binary, floors binary, probing binary"
 _SCORED = "query_id long, vec_id long, score double"
-_QUERIES_PER_BLOCK = 256
+# A component is kept in double precision, and rotated in single.
+_BYTES_PER_COMPONENT = 12
 _ROWS_AT_ONCE = 2048
 _FIRST_PROBES = 4
 _KMEANS_PASSES = 10
@@ -41,12 +45,19 @@ class Layout:
     rotation: np.ndarray
     centroids: np.ndarray
     sizes: np.ndarray
-    shard_size: int
+    rack_size: int
 
-    @property
-    def shards(self) -> np.ndarray:
-        """The number of shards of each list."""
-        return -(-self.sizes // self.shard_size)
+    def racks_of(self, lists: np.ndarray) -> np.ndarray:
+        """The racks over which the lists extend, each once."""
+        bounds, filled = bounds_of(self.sizes), lists[self.sizes[lists] > 0]
+        first, last = bounds[filled] // self.rack_size, (bounds[filled + 1] - 1) // self.rack_size
+        return np.unique(ranges(first, last - first + 1))
+
+    def lists_in(self, rack: int) -> slice:
+        """The lists that lie in a rack, wholly or in part."""
+        bounds, start = bounds_of(self.sizes), rack * self.rack_size
+        first, last = np.searchsorted(bounds[:-1], [start, start + self.rack_size - 1], "right") - 1
+        return slice(first, last + 1)
 
     def read(self, rows: pa.RecordBatch | pa.Table) -> Vectors:
         """The ``id`` and ``vector`` columns, rotated and in blocks."""
@@ -73,9 +84,12 @@ def build_index(
     sample_size: int = 32_768,
     shard_size: int = 2_048,
     seed: int = 0,
+    rack_bytes: int = 32 << 20,
 ) -> VectorIndex:
     """Index every usable row; only the centroids are fitted on at most ``sample_size`` of them.
 
+    A task holds about ``rack_bytes`` of the index at most, and scans ``shard_size`` rows at once.
+
     Rows take no part whose id is null or whose vector is null, zero, or has a null or non-finite
     component. Shorter vectors count as padded with zeros. Of rows that share an id, the one with
     the least vector counts. An empty table gives an empty index. Other columns are ignored.
@@ -86,7 +100,9 @@ def build_index(
     sample = _matrix(bounded_sample(rows, "id", sample_size).toArrow()["vector"], dimensions)
     centroids = _centroids(directions(sample), max(1, min(math.isqrt(count), len(sample) // 8)))
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))[0]
-    layout = Layout(rotation, centroids, np.zeros(len(centroids), np.int64), shard_size)
+    tasks = max(1, min(shuffle_partitions(rows.sparkSession), len(centroids)))
+    rack_size = min(count // tasks, rack_bytes // (_BYTES_PER_COMPONENT * dimensions)) + 1
+    layout = Layout(rotation, centroids, np.zeros(len(centroids), np.int64), rack_size)
     shared = share(rows.sparkSession, layout)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,17 +111,18 @@ def build_index(
             yield batch.append_column("list", pa.array(_nearest(values, shared.value.centroids)))
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
-        place = {"list": key[0].as_py(), "shard": key[1].as_py()}
+        place = {name: part.as_py() for name, part in zip(_SHARD_KEY, key)}
         return pa.Table.from_pylist([place | shared.value.read(shard.sort_by("id")).pack()])
 
     listed = settle(rows.mapInArrow(assign, "id long, vector array<double>, list long"))
     counts = listed.groupBy("list").count().toArrow()
     sizes = np.zeros(len(centroids), np.int64)
     sizes[counts["list"].to_numpy()] = counts["count"].to_numpy()
-    layout = replace(layout, sizes=sizes)
-    shards_of_list = F.lit(layout.shards)[F.col("list").cast("int")]
-    placed = listed.withColumn("shard", F.pmod(F.xxhash64("id"), shards_of_list))
-    return VectorIndex(layout, settle(placed.groupBy("list", "shard").applyInArrow(pack, _PACKED)))
+    start, size = (F.lit(table)[F.col("list").cast("int")] for table in (bounds_of(sizes), sizes))
+    position = start + F.pmod(F.xxhash64("id"), size)
+    cuts = {"rack": F.floor(position / rack_size), "shard": F.floor(position / shard_size)}
+    shards = listed.withColumns(cuts).groupBy(*_SHARD_KEY).applyInArrow(pack, _SHARDS)
+    return VectorIndex(replace(layout, sizes=sizes), settle(shards))
 
 
 def nearest_neighbours(
@@ -180,13 +197,24 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 
 def _centroids(sample: np.ndarray, count: int) -> np.ndarray:
-    """Spherical k-means on a sample that is in random order."""
-    centroids = np.unique(sample[:count], axis=0)
+    """Spherical k-means on a sample that is in random order, from its first distinct vectors."""
+    firsts = np.unique(sample, axis=0, return_index=True)[1]
+    centroids = sample[np.sort(firsts)[:count]]
     for _ in range(_KMEANS_PASSES if len(sample) else 0):
         sums = np.zeros_like(centroids)
         np.add.at(sums, _nearest(sample, centroids), sample)
         centroids = np.where(sums.any(axis=1, keepdims=True), directions(sums), centroids)
-    return centroids
+    return _side_by_side(centroids)
+
+
+def _side_by_side(centroids: np.ndarray) -> np.ndarray:
+    """Order centroids by halving them between two far ones, so a query's lists share few racks."""
+    if len(centroids) <= 2:
+        return centroids
+    pole = centroids[(centroids @ centroids[0]).argmin()]
+    opposite = centroids[(centroids @ pole).argmin()]
+    ordered = centroids[np.argsort(centroids @ (pole - opposite), kind="stable")]
+    return np.concatenate([_side_by_side(half) for half in np.array_split(ordered, 2)])
 
 
 def _nearest(values: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -214,7 +242,7 @@ def _brute_force(index: VectorIndex, queries: Vectors, k: int) -> DataFrame:
     def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = shared.value
         leaders, best = np.full((len(asked.ids), k), -np.inf), []
-        for (row,) in sorted_groups(batches, ["list", "shard"]):
+        for (row,) in sorted_groups(batches, _SHARD_KEY):
             shard = Vectors.unpack(row)
             others = asked.ids[:, None] != shard.ids
             scores = np.where(others, asked.values @ shard.values.T, -np.inf)
@@ -238,42 +266,57 @@ def _probe(
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                yield from _query_blocks(shared.value, batch.slice(start, _ROWS_AT_ONCE), k, probes)
+                yield from _visits(shared.value, batch.slice(start, _ROWS_AT_ONCE), k, probes)
 
-    def scan_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in sorted_groups(batches, ["list", "shard"]):
-            first = next(rows)
-            if first["floors"] is None:
-                shard = Vectors.unpack(first)
-                for row in rows:
-                    floors = np.frombuffer(row["floors"])
-                    yield _scored_rows(*scan(Vectors.unpack(row), floors, shard, k, shares))
+    def scan_racks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sorted_groups(batches, ["rack"]):
+            yield from _scan_rack(shared.value, rows, k, shares)
 
+    tasks = shuffle_partitions(queries.sparkSession)
     return (
-        queries.mapInArrow(route, f"{_PACKED}, floors binary")
+        queries.mapInArrow(route, _VISITS)
         .unionByName(index.shards, allowMissingColumns=True)
-        .repartition(shuffle_partitions(queries.sparkSession), "list", "shard")
-        .sortWithinPartitions("list", "shard", F.col("floors").isNotNull())
-        .mapInArrow(scan_shards, _SCORED)
+        .repartitionById(tasks, (F.col("rack") % tasks).cast("int"))
+        .sortWithinPartitions("rack", F.col("floors").isNotNull())
+        .mapInArrow(scan_racks, _SCORED)
     )
 
 
-def _query_blocks(
+def _visits(
     layout: Layout, batch: pa.RecordBatch, k: int, probes: int | None
 ) -> Iterator[pa.RecordBatch]:
-    queries, floors, shards = layout.read(batch), batch["floor"].to_numpy(), layout.shards
+    """A row per rack: the queries that come to it, and a bit for each list that they probe."""
+    queries, floors = layout.read(batch), batch["floor"].to_numpy()
     order = layout.probing_order(queries)
     turns = np.argsort(order, axis=1)
     # The first lists hold k candidates beside the query itself, if the index does.
     enough = (layout.sizes[order].cumsum(axis=1) <= k).sum(axis=1, keepdims=True) + 1
     first = turns < np.maximum(enough, _FIRST_PROBES)
     probing = first if probes is None else ~first & (turns < probes)
-    for number in np.flatnonzero(probing.any(axis=0) & (shards > 0)).tolist():
-        asking = np.flatnonzero(probing[:, number])
-        for rows in np.split(asking, range(_QUERIES_PER_BLOCK, len(asking), _QUERIES_PER_BLOCK)):
-            block = queries.pack(rows) | {"floors": floors[rows].tobytes()}
-            for shard in range(shards[number]):
-                yield pa.RecordBatch.from_pylist([{"list": number, "shard": shard} | block])
+    for rack in layout.racks_of(np.flatnonzero(probing.any(axis=0))).tolist():
+        here = probing[:, layout.lists_in(rack)]
+        asking = here.any(axis=1)
+        parts = {"ids": queries.ids, "values": queries.values, "floors": floors}
+        parts["probing"] = np.packbits(here, axis=1)
+        visit = {name: part[asking].tobytes() for name, part in parts.items()}
+        yield pa.RecordBatch.from_pylist([{"rack": rack} | visit])
+
+
+def _scan_rack(
+    layout: Layout, rows: Iterable[dict], k: int, shares: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Hold a rack's shards, which come first, and answer one visit after another."""
+    shards = []
+    for row in rows:
+        if row["floors"] is None:
+            shards.append((row["list"], Vectors.unpack(row)))
+            continue
+        ids, first_list = np.frombuffer(row["ids"], np.int64), layout.lists_in(row["rack"]).start
+        values = np.frombuffer(row["values"]).reshape(len(ids), -1)
+        probing = np.unpackbits(np.frombuffer(row["probing"], np.uint8).reshape(len(ids), -1), 1)
+        probed = [(shard, np.flatnonzero(probing[:, own - first_list])) for own, shard in shards]
+        queries, floors = Vectors.rotate(ids, values, layout.rotation), np.frombuffer(row["floors"])
+        yield _scored_rows(*scan_shards(queries, floors, probed, k, shares))
 
 
 def _scored_rows(*columns: np.ndarray) -> pa.RecordBatch:

@@ -34,6 +34,21 @@ def test_recall_with_unequal_lengths_and_a_third_of_rows_on_one_vector(spark):
     assert np.mean([row.vec_id in truth[row.query_id] for row in found]) >= 0.93
 
 
+def test_racks_are_even_and_hold_the_lists_that_queries_expect_there(spark):
+    points = np.random.default_rng(2).normal(size=(3000, 16))
+    points[::3] = points[0]
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    index = build_index(vectors, rack_bytes=40_000)
+    layout, shards = index.layout, index.shards.collect()
+    for shard in shards:
+        lists = layout.lists_in(shard.rack)
+        assert lists.start <= shard.list < lists.stop
+        assert shard.rack in layout.racks_of(np.array([shard.list]))
+    loads = np.bincount([shard.rack for shard in shards], [len(shard.ids) / 8 for shard in shards])
+    assert loads.sum() == 3000 and loads.max() < 1.3 * layout.rack_size < 300
+    assert len(loads) < len(layout.sizes) / 2
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable, start=10), (None, [1.0, 1.0])]
