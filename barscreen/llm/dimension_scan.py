@@ -49,6 +49,17 @@ class Vectors:
         """The vectors in these rows."""
         return Vectors(self.ids[rows], self.values[rows], self.blocks.take(rows, axis=1))
 
+    def contenders(self, k: int) -> "Vectors":
+        """Without the copies that cannot be among any query's ``k`` nearest.
+
+        Equal vectors tie, ties go to the smaller id, and one of them may be the query itself. So
+        only the first ``k + 1`` of each can ever be found, however many there are.
+        """
+        whole = np.ascontiguousarray(self.values).view(f"S{self.values[0].nbytes}").ravel()
+        order = np.lexsort((self.ids, whole))
+        bounds = run_bounds(whole[order])
+        return self.take(np.sort(order[ranges(bounds[:-1], np.minimum(np.diff(bounds), k + 1))]))
+
 
 def directions(values: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1."""

@@ -243,7 +243,7 @@ def _brute_force(index: VectorIndex, queries: Vectors, k: int) -> DataFrame:
         asked = shared.value
         leaders, best = np.full((len(asked.ids), k), -np.inf), []
         for (row,) in sorted_groups(batches, _SHARD_KEY):
-            shard = Vectors.unpack(row)
+            shard = Vectors.unpack(row).contenders(k)
             others = asked.ids[:, None] != shard.ids
             scores = np.where(others, asked.values @ shard.values.T, -np.inf)
             leaders = np.partition(np.hstack([leaders, scores]), -k, axis=1)[:, -k:]
@@ -309,7 +309,7 @@ def _scan_rack(
     shards = []
     for row in rows:
         if row["floors"] is None:
-            shards.append((row["list"], Vectors.unpack(row)))
+            shards.append((row["list"], Vectors.unpack(row).contenders(k)))
             continue
         ids, first_list = np.frombuffer(row["ids"], np.int64), layout.lists_in(row["rack"]).start
         values = np.frombuffer(row["values"]).reshape(len(ids), -1)

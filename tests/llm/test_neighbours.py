@@ -59,6 +59,12 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert sorted(map(tuple, found)) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -3.0)]
 
 
+def test_of_many_copies_only_those_that_can_be_found_are_scanned():
+    values = np.eye(16)[[0, 1, 0, 0, 2, 0, 0, 1]]
+    shard = Vectors.rotate(np.array([9, 8, 7, 6, 5, 4, 3, 2]), values, np.eye(16))
+    assert shard.contenders(2).ids.tolist() == [8, 6, 5, 4, 3, 2]
+
+
 def test_partial_distances_abandon_most_candidates_and_few_true_neighbours():
     random = np.random.default_rng(1)
     rotation = np.linalg.qr(random.normal(size=(64, 64)))[0]
