@@ -94,18 +94,20 @@ def extend_kdj(
     return Extension(lines, moved.select(key, "n", "m", "last_date", "state"))
 
 
-def advance(series: DataFrame, bars: Column) -> DataFrame:
+def advance(series: DataFrame, bars: Column, last: int | None = None) -> DataFrame:
     """Move each row's ``state`` over an array of bars, using the row's ``n`` and ``m``.
 
     A null or absent state is a series without a past. Adds the arrays ``k_line`` and ``d_line``,
-    whose element ``i`` is the value after ``i`` of the bars; see :func:`j_after`.
+    whose element ``i`` is the value after ``i`` of the bars; see :func:`j_after`. Given ``last``,
+    they hold only that many of the final values.
     """
     state = F.col("state") if "state" in series.columns else F.lit(None).cast(KDJ_STATE)
     no_past = F.array(F.lit(None).cast(DOUBLE))
     highs = F.concat(F.coalesce(state.highs, no_past), bars.high)
     lows = F.concat(F.coalesce(state.lows, no_past), bars.low)
+    gap, wanted = F.coalesce(state.gap, F.lit(0)), F.least(F.size(bars) + 1, F.lit(last))
     resumed = F.arrow_udf(_resume_series, _RESUMED)(
-        highs, lows, bars.close, "n", "m", state.k, state.d, F.coalesce(state.gap, F.lit(0))
+        highs, lows, bars.close, "n", "m", state.k, state.d, gap, wanted
     )
     kept = F.least(F.size(highs), F.col("n"))
     moved = F.struct(
@@ -136,6 +138,7 @@ def _resume_series(
     k: pa.Array,
     d: pa.Array,
     gap: pa.Array,
+    wanted: pa.Array,
 ) -> pa.Array:
     def numbers(array: pa.Array) -> np.ndarray:
         return array.to_numpy(zero_copy_only=False)
@@ -151,6 +154,8 @@ def _resume_series(
         d=numbers(d),
         gap=numbers(gap),
     )
-    offsets = pa.array(np.append(0, np.cumsum(new_bars + 1)), pa.int32())
+    firsts = np.repeat(np.cumsum(new_bars + 1) - numbers(wanted), new_bars + 1)
+    lines = [line[np.arange(len(line)) >= firsts] for line in lines]
+    offsets = pa.array(np.append(0, np.cumsum(numbers(wanted))), pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, pa.array(line, from_pandas=True)) for line in lines]
     return pa.StructArray.from_arrays([*lists, pa.array(gaps)], names=_RESUMED.names)

@@ -56,13 +56,13 @@ def watchlist_signals(rules: DataFrame, universe: DataFrame, bars: DataFrame) ->
     that is not listed.
     """
     rules = with_settings(rules)
-    length = F.size("bars")
-    latest = _trackers(rules.where("valid"), universe, bars).select(
+    newest = F.size("k_line") - 1
+    latest = _trackers(rules.where("valid"), universe, bars, last=2).select(
         *_TRACKER,
         F.struct(
             F.array_max("bars.date").alias("date"),
-            j_after(length).alias("j"),
-            j_after(length - 1).alias("prev_j"),
+            j_after(newest).alias("j"),
+            j_after(newest - 1).alias("prev_j"),
         ).alias("latest"),
     )
     bar = F.when(F.col("valid"), F.col("latest"))
@@ -129,11 +129,17 @@ def rule_activity(rules: DataFrame, universe: DataFrame, bars: DataFrame) -> Dat
     )
 
 
-def _trackers(rules: DataFrame, universe: DataFrame, bars: DataFrame) -> DataFrame:
-    """The whole KDJ of each listed code under each pair of periods that ``rules`` ask for."""
+def _trackers(
+    rules: DataFrame, universe: DataFrame, bars: DataFrame, last: int | None = None
+) -> DataFrame:
+    """The KDJ of each listed code under each pair of periods that ``rules`` ask for.
+
+    The series are joined where they were packed. Were they broadcast, all smoothing would fall to
+    the few tasks that hold the periods.
+    """
     symbols = universe.select("code", "symbol")
     wanted = checkpoint(loosest_rules(rules, _TRACKER).join(symbols, "code"))
-    series = pack_series(prune_bars(bars, wanted), BY_SYMBOL, KDJ_INPUTS)
+    series = pack_series(prune_bars(bars, wanted), BY_SYMBOL, KDJ_INPUTS).hint("merge")
     paired = spread_join(wanted, series, BY_SYMBOL, ["n", "m"], "left", SERIES_WEIGHT)
     return advance(paired.withColumn("bars", F.coalesce("bars", F.array())), F.col("bars"))
 

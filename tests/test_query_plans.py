@@ -70,6 +70,11 @@ def test_each_task_shortlists_before_the_shuffle_by_date(plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan("top_candidates"))
 
 
+def test_watched_series_are_smoothed_where_they_were_packed(plan):
+    below_python = plan("watchlist_signals").partition("ArrowEvalPython")[2]
+    assert re.search(r"\w+Join \[\w+", below_python).group() == "SortMergeJoin [symbol"
+
+
 def test_plans_over_the_store(spark, small_market_folder, explain):
     store = history_store(spark, imported_store(spark, small_market_folder))
     history = store.read()
