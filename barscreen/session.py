@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark describes a plan anew after each of its stages, whether or not anyone looks.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Bars are tiny for the work they cause, so on small inputs the default would leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

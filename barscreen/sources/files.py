@@ -20,8 +20,9 @@ class Folder:
     """A folder reached through Hadoop, so that any URI Spark can read works here too."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._glob = spark._jvm.org.apache.hadoop.fs.GlobFilter
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        # Each dot of an attribute chain would search the JVM's whole class path.
+        self._glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._system.makeQualified(given).toString()
