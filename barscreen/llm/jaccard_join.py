@@ -115,18 +115,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` that are first in their component; rows with a null id all stay.
 
-    Of rows that share an id, the one with the least text stays.
+    Of rows that share an id, the one with the least text stays. Only such rows are ever grouped,
+    and each task passes on just one per id.
     """
-    loser, turn = free_name(docs, "loser"), free_name(docs, "turn")
-    components = jaccard_components(docs, similarity, doc_id, text)
-    losers = components.where("component_id < doc_id").select(F.col("doc_id").alias(loser))
-    by_text = Window.partitionBy(doc_id).orderBy(F.asc_nulls_last(text))
-    return (
-        docs.join(losers, F.col(doc_id) == F.col(loser), "left_anti")
-        .withColumn(turn, F.row_number().over(by_text))
-        .where((F.col(turn) == 1) | F.col(doc_id).isNull())
-        .drop(turn)
+    listed, turn = free_name(docs, "listed"), free_name(docs, "turn")
+    contested = settle(
+        jaccard_components(docs, similarity, doc_id, text)
+        .dropna(subset="doc_id")
+        .groupBy("doc_id", "component_id")
+        .count()
+        .where("component_id < doc_id OR count > 1")
     )
+    ids, is_listed = F.col("doc_id").alias(listed), F.col(doc_id) == F.col(listed)
+    kept = docs.join(contested.select(ids), is_listed, "left_anti")
+    repeated = contested.where("component_id = doc_id").select(ids)
+    if repeated.isEmpty():
+        return kept
+    by_text = Window.partitionBy(doc_id).orderBy(F.asc_nulls_last(text))
+    rows = docs.join(repeated, is_listed, "semi").withColumn(turn, F.row_number().over(by_text))
+    return kept.union(rows.where(F.col(turn) == 1).drop(turn))
 
 
 def _contenders(

@@ -84,7 +84,8 @@ def test_signatures_keep_every_link_and_reject_most_other_pairs():
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 60), prose(2, 60)
     rows = [(5, text), (5, text), (7, edited(text, 0, 1)), (7, other), (8, other), (None, text)]
-    rows += [(1, None), (2, None), (3, ""), (9, prose(3, 60))]
+    rows += [(1, None), (2, None), (3, ""), (9, prose(3, 60)), (None, text), (9, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows))).collect()
     assert_clashing_columns_kept(kept)
-    assert Counter(row.doc_id for row in kept) == Counter([1, 2, 3, 5, 9, None])
+    assert Counter(row.doc_id for row in kept) == Counter([1, 2, 3, 5, 9, None, None])
+    assert [row.text for row in kept if row.doc_id == 9] == [prose(3, 60)]
