@@ -3,7 +3,7 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
 tables. All but the last return rows of ``docs`` with the same columns, whatever those are called.
 An empty table stays empty throughout. The stages that run Python lower the session's Arrow batch
-size, which bounds the buffers that executors hold outside their heap.
+size, which bounds the buffers that executors hold outside their heap; :func:`run` restores it.
 """
 
 from collections.abc import Callable
@@ -91,10 +91,14 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
     docs, folder = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    batch_bytes = spark.conf.get(_ARROW_BATCH_BYTES)
+    try:
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+            docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    finally:
+        spark.conf.set(_ARROW_BATCH_BYTES, batch_bytes)
     return docs
 
 

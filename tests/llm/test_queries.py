@@ -52,7 +52,9 @@ def test_empty_tables_give_no_rows_and_all_columns(spark, tmp_path, small_market
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
 
     def outcome(query) -> tuple[str, list]:
-        result = query(spark.newSession(), str(tmp_path))
+        session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+        result = query(session, str(tmp_path))
+        assert session.conf.get(setting) == spark.conf.get(setting)
         return ", ".join(map(" ".join, result.dtypes)), result.collect()
 
     with ThreadPoolExecutor(4) as pool:
