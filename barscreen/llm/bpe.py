@@ -242,10 +242,11 @@ def _piece_patterns() -> tuple[re.Pattern, re.Pattern]:
     from the library that defines the file format.
     """
     points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
-    characters = points.astype("<u4").tobytes().decode("utf-32-le")
+    # The library needs a hundred bytes or more per character, so it is given few at a time.
+    runs = [run.astype("<u4").tobytes().decode("utf-32-le") for run in np.array_split(points, 64)]
     basic, full = {}, {}
     for name, expression in _CLASSES.items():
-        kept = Replace(Regex(f"[^{expression}]+"), "").normalize_str(characters)
+        kept = "".join(map(Replace(Regex(f"[^{expression}]+"), "").normalize_str, runs))
         members = np.frombuffer(kept.encode("utf-32-le"), "<u4")
         basic[name], full[name] = _as_class(members[members <= 0xFFFF]), _as_class(members)
     return re.compile(_PIECES.format(**basic)), re.compile(_PIECES.format(**full))
