@@ -1,13 +1,15 @@
 """An exact Jaccard self-join on word shingles, in size-banded tiles with bitmap signatures.
 
 1. Documents with the same shingle set are joined to the first of them, which goes on for all.
-2. Linked sets are near in size and share one of their rarest shingles. The sets of a size band
+2. Sets with too many rare shingles of their own to have any link are set aside, so that what they
+   share by chance causes no work (:mod:`barscreen.llm.jaccard_probes`).
+3. Linked sets are near in size and share one of their rarest shingles. The sets of a size band
    that share such a shingle follow the least of them, and a leader's followers form a *circle*.
-3. A circle is one tile or, if it is large, a grid of tiles of bounded size. There, bit counts of
+4. A circle is one tile or, if it is large, a grid of tiles of bounded size. There, bit counts of
    hashed bitmaps bound each overlap from above, and only the pairs that could still link have
    their sorted arrays intersected (:mod:`barscreen.llm.jaccard_tiles`).
 
-Shingles are compared as 64-bit hashes. Nothing is sampled or capped.
+Shingles, and in step 2 whole sets, are compared as 64-bit hashes. Nothing is sampled or capped.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barscreen.llm.arrays import as_lists, bounds_of, ranges, scramble
+from barscreen.llm.arrays import as_lists, bounds_of
+from barscreen.llm.jaccard_probes import lonely_shingles, rarest_shingles, set_hashes
 from barscreen.llm.jaccard_tiles import Similarity, TextTile, Tile, signatures
 from barscreen.llm.rarity import Rarity
 from barscreen.llm.tasks import (
@@ -40,7 +43,10 @@ from barscreen.operators.components import connected_components
 TILE_SIDE = 256
 _SHINGLES_PER_SIDE = 500_000
 _HUBS = 4
-_PROFILE = "size long, band long, digest binary, bitmap binary, prefix array<long>, for_larger long"
+_PROFILE = (
+    "size long, band long, digest binary, bitmap binary, prefix array<long>, for_larger long, "
+    "owner long, most_lonely long"
+)
 _PLACEMENT = "band long, leader long, doc long, blocks long, block long, hub boolean"
 _CIRCLE = ["band", "leader"]
 _TILE = [*_CIRCLE, "row", "column"]
@@ -141,7 +147,8 @@ def _contenders(
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's ``size`` and ``original``, and the circles' members that need their ``text``."""
     profiles = settle(_profiles(texts, similarity))
-    firsts = profiles.dropna().groupBy("digest").agg(F.min("doc").alias("original"))
+    digests = profiles.select("doc", "digest").dropna()
+    firsts = digests.groupBy("digest").agg(F.min("doc").alias("original"))
     sets = profiles.select("doc", "size", "bitmap", "digest").join(settle(firsts), "digest", "left")
     sets = settle(sets.drop("digest"))
     originals = sets.where(F.col("doc") == F.col("original")).drop("original").distinct()
@@ -177,7 +184,7 @@ def _contenders(
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set in brief: size, band, digest, signature and rarest shingles."""
+    """Each row's size, band and digest and, if it could link, its signature and rarest shingles."""
     measured = Rarity.measure(
         texts, lambda block: shingle_sets(block, similarity.width)[1], 4 * BLOCK_SIZE
     )
@@ -185,12 +192,11 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def profile(block: pa.Array) -> pa.Array:
         bounds, shingles = shingle_sets(block, similarity.width)
-        sizes, keys, digests = np.diff(bounds), rarity.value.keys(shingles), []
+        sizes, digests = np.diff(bounds), []
         for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            keys[start:stop].sort()
             digests.append(xxhash.xxh3_128_digest(shingles[start:stop]) if stop > start else None)
         lengths = similarity.prefix(sizes)
-        rarest = scramble(keys[ranges(bounds[:-1], lengths)]).view(np.int64)
+        rarest = rarest_shingles(bounds, shingles, rarity.value, lengths)
         fields = {
             "size": sizes,
             "band": similarity.band(sizes),
@@ -198,11 +204,20 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "bitmap": signatures(bounds, shingles),
             "prefix": as_lists(bounds_of(lengths), rarest),
             "for_larger": similarity.prefix_for_larger(sizes),
+            "owner": set_hashes(bounds, shingles),
+            "most_lonely": similarity.most_lonely(sizes),
         }
         return pa.record_batch(fields).to_struct_array()
 
-    profiled = texts.withColumn("profile", by_block(profile, _PROFILE, F.col("text")))
-    return profiled.select("doc", "profile.*")
+    lonely = settle(lonely_shingles(texts, similarity, rarity))
+    could_link = F.coalesce("lonely", F.lit(0)) <= F.col("most_lonely")
+    return (
+        texts.withColumn("profile", by_block(profile, _PROFILE, F.col("text")))
+        .select("doc", "profile.*")
+        .join(lonely, "owner", "left")
+        .withColumns({name: F.when(could_link, F.col(name)) for name in ("bitmap", "prefix")})
+        .drop("owner", "lonely", "most_lonely")
+    )
 
 
 def _circles(profiles: DataFrame) -> DataFrame:

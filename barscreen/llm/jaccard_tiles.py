@@ -11,6 +11,7 @@ from barscreen.llm.arrays import as_binary, bounds_of
 from barscreen.llm.words import SHINGLE_WORDS, shingle_sets
 
 _BITS_PER_SHINGLE = 4
+_PROBE_PART = 8
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,15 @@ class Similarity:
         """The same for partners that are no smaller, which need more overlap."""
         return np.minimum(sizes * (100 - self.percent) // (100 + self.percent) + 1, sizes)
 
+    def probe(self, sizes: np.ndarray) -> np.ndarray:
+        """The prefix and a further eighth of the set, which hold that many more shared elements."""
+        return np.minimum(self.prefix(sizes) + sizes // _PROBE_PART, sizes)
+
+    def most_lonely(self, sizes: np.ndarray) -> np.ndarray:
+        """How many elements of a set's probe can be missing from the probe of a partner."""
+        least_overlap = (sizes * self.percent + 99) // 100
+        return self.probe(sizes) - least_overlap // _PROBE_PART - 1
+
     @cached_property
     def _band_starts(self) -> np.ndarray:
         starts = [1]

@@ -9,6 +9,7 @@ import pytest
 from barscreen.llm import jaccard_join
 from barscreen.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from barscreen.llm.jaccard_tiles import Similarity, TextTile
+from barscreen.llm.rarity import Rarity
 from tests.llm.brute_force import components_of, jaccard_links, shingles_of
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -72,6 +73,50 @@ def test_a_crowd_that_links_only_through_its_original_needs_no_grid_of_tiles(spa
     assert {row.component_id for row in rows} == {0} and in_grid == [0]
 
 
+def acquaintances(count: int) -> dict[int, str]:
+    """Unlike texts, every two of which have one short phrase in common."""
+    return {
+        one: " ".join(
+            f"{prose(sorted((one, other)), 7)} {prose(('own', one, other), 50)}"
+            for other in range(count)
+        )
+        for one in range(count)
+    }
+
+
+@pytest.fixture
+def unnoticed_repeats(monkeypatch):
+    """As in a large corpus, where the few texts that share a phrase lie in different blocks."""
+    monkeypatch.setattr(Rarity, "measure", lambda *_: Rarity(np.zeros(1 << 23, np.uint8)))
+
+
+def test_texts_that_share_phrases_by_chance_are_not_paired(spark, monkeypatch, unnoticed_repeats):
+    def watched(profiles):
+        paired.update(row.doc for row in profiles.select("doc").collect())
+        return circles(profiles)
+
+    texts, circles, paired = acquaintances(30), jaccard_join._circles, set()
+    monkeypatch.setattr(jaccard_join, "_circles", watched)
+    docs = documents(spark, texts | {100: edited(texts[0], 0, 20), 101: texts[1]})
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == list(texts)
+    assert paired == {0, 100}
+
+
+@pytest.mark.parametrize("percent", [1, 30, 75, 95, 100])
+def test_probes_of_linked_sets_overlap_enough_even_if_all_they_share_comes_last(percent):
+    similarity = Similarity(percent)
+    size, other, shared = np.indices((120, 120, 120)).reshape(3, -1) + 1
+    linked = (shared <= np.minimum(size, other)) & similarity.is_reached(shared, size + other)
+    in_both = shared - np.maximum(size - similarity.probe(size), other - similarity.probe(other))
+    assert (similarity.probe(size) - in_both <= similarity.most_lonely(size))[linked].all()
+
+
+@pytest.mark.parametrize("texts", [{}, {1: None, 2: " "}, {1: "alone"}])
+def test_a_corpus_without_shared_shingles_has_no_links(spark, texts):
+    rows = jaccard_components(documents(spark, texts)).collect()
+    assert sorted((row.doc_id, row.component_id) for row in rows) == [(i, i) for i in texts]
+
+
 def test_signatures_keep_every_link_and_reject_most_other_pairs():
     base = prose("base", 200)
     texts = [edited(base, number, random.Random(number).randrange(12)) for number in range(80)]
