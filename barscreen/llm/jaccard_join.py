@@ -43,6 +43,10 @@ from barscreen.operators.components import connected_components
 TILE_SIDE = 256
 _SHINGLES_PER_SIDE = 500_000
 _HUBS = 4
+# Signatures are so much smaller than texts that one task can screen this many blocks together.
+_SCREENED_BLOCKS = 16
+# A wave of screening copies at most about this many times the signatures of the whole corpus.
+_COPIES_PER_WAVE = 4
 _PROFILE = (
     "size long, band long, digest binary, bitmap binary, prefix array<long>, for_larger long, "
     "owner long, most_lonely long"
@@ -152,7 +156,8 @@ def _contenders(
     sets = profiles.select("doc", "size", "bitmap", "digest").join(settle(firsts), "digest", "left")
     sets = settle(sets.drop("digest"))
     originals = sets.where(F.col("doc") == F.col("original")).drop("original").distinct()
-    members = settle(_circles(profiles.dropna()).join(originals, "doc"))
+    sizes = originals.select("doc", "size").distinct()
+    members = settle(_circles(profiles.dropna()).join(sizes, "doc"))
 
     scattered = F.xxhash64("doc")
     load = F.greatest(F.count("*") / tile_side, F.sum("size") / _SHINGLES_PER_SIDE)
@@ -167,20 +172,30 @@ def _contenders(
     is_hub = F.coalesce(F.array_contains("hubs", F.col("doc")), F.lit(False))
     placed = (
         members.join(settle(layouts.where("sets > 1")), _CIRCLE)
-        .withColumns({"row": block, "column": block, "hub": is_hub})
+        .withColumns({"block": block, "hub": is_hub})
         .drop("sets", "hubs", "ties")
     )
 
+    copied, whole = (rows.agg(F.sum("size")).first()[0] or 1 for rows in (members, sets))
+    waves = copied // (_COPIES_PER_WAVE * whole) + 1
+    is_small = F.col("blocks") <= _SCREENED_BLOCKS
+    screened = placed.where(~is_small).drop("size")
+    for wave in range(waves):
+        due = placed.where(is_small & (F.pmod(F.xxhash64(*_CIRCLE), waves) == wave))
+        signed = due.join(originals, ["doc", "size"])
+        screened = screened.unionByName(settle(_screen(signed, similarity)))
+    return sets.drop("bitmap"), screened.distinct().join(texts, "doc")
+
+
+def _screen(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Thin whole circles by their signatures, before any text is fetched."""
+
     def screen(rows: list[dict]) -> Iterator[dict]:
-        """A circle of one tile is thinned by signatures before any text is fetched."""
-        if rows[0]["blocks"] == 1:
-            sizes = np.array([row["size"] for row in rows])
-            tile = Tile(similarity, sizes, [row["bitmap"] for row in rows])
-            rows = [rows[index] for index in tile.contenders(rows[0]["band"])]
-        return ({**row, "block": row["row"]} for row in rows)
-
-    screened = _per_tile(placed, screen, _PLACEMENT).distinct()
-    return sets.drop("bitmap"), screened.join(texts, "doc")
+        sizes = np.array([row["size"] for row in rows])
+        tile = Tile(similarity, sizes, [row["bitmap"] for row in rows])
+        return (rows[index] for index in tile.contenders(rows[0]["band"]))
+
+    return _per_tile(members.withColumns({"row": F.lit(0), "column": F.lit(0)}), screen, _PLACEMENT)
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -102,6 +102,20 @@ def test_texts_that_share_phrases_by_chance_are_not_paired(spark, monkeypatch, u
     assert paired == {0, 100}
 
 
+def test_signatures_are_copied_to_circles_in_bounded_waves(spark, monkeypatch, unnoticed_repeats):
+    def counted(tiles, *arguments):
+        if "bitmap" in tiles.columns:
+            copies.append(tiles.count())
+        return per_tile(tiles, *arguments)
+
+    texts, per_tile, copies = acquaintances(60), jaccard_join._per_tile, []
+    monkeypatch.setattr(jaccard_join, "_per_tile", counted)
+    texts |= {100 + i: edited(text, i, 5) for i, text in texts.items()}
+    rows = jaccard_components(documents(spark, texts)).collect()
+    assert sorted((row.doc_id, row.component_id) for row in rows) == [(i, i % 100) for i in texts]
+    assert max(copies) < 8 * len(texts) < sum(copies) / 2
+
+
 @pytest.mark.parametrize("percent", [1, 30, 75, 95, 100])
 def test_probes_of_linked_sets_overlap_enough_even_if_all_they_share_comes_last(percent):
     similarity = Similarity(percent)
