@@ -4,6 +4,7 @@ The state is a struct of the last ``n`` highs and lows, K, D and the current run
 Series travel as one row each, with their bars in an array, so ``n`` and ``m`` can be columns.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ KDJ_STATE = schema_of(highs=_NUMBERS, lows=_NUMBERS, k=DOUBLE, d=DOUBLE, gap=LON
 SAVED_STATES = schema_of(symbol=TEXT, n=INT, m=INT, last_date=DATE, state=KDJ_STATE)
 STATE_KEY = ("symbol", "n", "m")
 _RESUMED = schema_of(k=_NUMBERS, d=_NUMBERS, gap=LONG)
+_BLOCK_BARS = 100_000
 
 
 class Extension(NamedTuple):
@@ -129,7 +131,19 @@ def j_after(bars: Column) -> Column:
     return j_line(F.get("k_line", bars), F.get("d_line", bars))
 
 
-def _resume_series(
+def _resume_series(*columns: pa.Array) -> pa.Array:
+    """:func:`_resume_block` on about ``_BLOCK_BARS`` bars of whole series at a time.
+
+    A batch has thousands of series, and the kernel's working arrays are many times their size.
+    """
+    sizes = columns[0].value_lengths().to_numpy()
+    blocks = (np.cumsum(sizes) - sizes) // _BLOCK_BARS
+    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(sizes)]
+    parts = ([column[start:stop] for column in columns] for start, stop in pairwise(cuts))
+    return pa.concat_arrays([_resume_block(*part) for part in parts])
+
+
+def _resume_block(
     highs: pa.Array,
     lows: pa.Array,
     closes: pa.Array,

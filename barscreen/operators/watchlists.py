@@ -141,7 +141,7 @@ def _trackers(
     wanted = checkpoint(loosest_rules(rules, _TRACKER).join(symbols, "code"))
     series = pack_series(prune_bars(bars, wanted), BY_SYMBOL, KDJ_INPUTS).hint("merge")
     paired = spread_join(wanted, series, BY_SYMBOL, ["n", "m"], "left", SERIES_WEIGHT)
-    return advance(paired.withColumn("bars", F.coalesce("bars", F.array())), F.col("bars"))
+    return advance(paired.withColumn("bars", F.coalesce("bars", F.array())), F.col("bars"), last)
 
 
 def _verdict(bar: Column) -> Column:
