@@ -4,8 +4,15 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from barscreen.operators import kdj_state
+from barscreen.plans.catalog import QUERIES
+from tests.builders import at, deliveries, listing_rows, series, with_j, write_tables
+
+SMOOTHING_QUERIES = [
+    "watcher_digest",
+]
 
 
 def batch_of(count: int, bars: int) -> list[pa.Array]:
@@ -32,3 +39,23 @@ def test_a_large_batch_of_series_is_smoothed_in_little_memory():
         tracemalloc.stop()
     assert peak < 40e6
     assert resumed.equals(kdj_state._resume_block(*batch))
+
+
+@pytest.mark.parametrize("name", SMOOTHING_QUERIES)
+def test_a_query_smooths_one_block_at_a_time(spark, tmp_path, configure, monkeypatch, name):
+    def guarded(high, *arguments, **state):
+        if len(high) > 1600:
+            raise ValueError(f"{len(high)} bars at once")
+        return resume(high, *arguments, **state)
+
+    resume, codes = kdj_state.resume, [str(600000 + number) for number in range(30)]
+    monkeypatch.setattr(kdj_state, "resume", guarded)
+    monkeypatch.setattr(kdj_state, "_BLOCK_BARS", 1000, raising=False)
+    configure("spark.sql.shuffle.partitions", 1)
+    prices = [with_j(j) for j in (50, 90, 5, 10) * 135]
+    bars = [bar for code in codes for bar in series(prices, symbol=f"sh{code}")]
+    rule = {"watcher_id": 1, "n": 1, "m": 1, "created_at": at(1)}
+    rules = [{"rule_id": int(code), "code": code, **rule} for code in codes]
+    listings = listing_rows(codes, ["000001"])
+    folder = write_tables(tmp_path, bar_feed=deliveries(bars), watch_rules=rules, **listings)
+    assert QUERIES[name](spark, folder).collect()
