@@ -12,6 +12,7 @@ from tests.builders import at, deliveries, listing_rows, series, with_j, write_t
 
 SMOOTHING_QUERIES = [
     "watcher_digest",
+    "refresh_from_stored_lines",
 ]
 
 
