@@ -14,6 +14,7 @@ SMOOTHING_QUERIES = [
     "watcher_digest",
     "refresh_from_stored_lines",
     "refresh_before_close",
+    "watch_rule_activity",
 ]
 
 
