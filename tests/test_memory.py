@@ -15,6 +15,7 @@ SMOOTHING_QUERIES = [
     "refresh_from_stored_lines",
     "refresh_before_close",
     "watch_rule_activity",
+    "refresh_backfill",
 ]
 
 
