@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barscreen.functions.clock import is_unfinished, local_time
 from barscreen.functions.values import finite_columns
 from barscreen.operators.dedupe import latest_per_key
-from barscreen.operators.skew import spread_join
+from barscreen.operators.skew import spread_join, tasks_for
 from barscreen.schemas import ARRIVAL, BAR_KEY, BAR_VALUES, HISTORY_KEY, KDJ_INPUTS, KDJ_LINES
 
 _PRUNING_BUCKETS = 1 << 20
@@ -102,7 +102,8 @@ def bars_as_known(
     """The daily bars as they stood at each of ``moments``, told apart by ``as_of``.
 
     A delivery is filed under the first moment that could see it. It is copied to the later
-    moments only after the last shuffle, so more moments cost no more network.
+    moments only after the last shuffle, so more moments cost no more network. Spark would size
+    that shuffle's tasks without the copies, so the feed is counted here to set their number.
     """
     times = [local_time(moment) for moment in sorted(set(moments))]
     first_seen = F.coalesce(
@@ -112,7 +113,9 @@ def bars_as_known(
         ]
     )
     seen = usable_deliveries(feed, values).withColumn("since", first_seen).dropna(subset="since")
-    versions = latest_per_key(seen, [*BAR_KEY, "since"], ARRIVAL, values).repartition("symbol")
+    tasks = tasks_for(feed.sparkSession, feed.count() * len(times))
+    latest = latest_per_key(seen, [*BAR_KEY, "since"], ARRIVAL, values)
+    versions = latest.repartition(tasks, "symbol")
     successive = Window.partitionBy(*BAR_KEY).orderBy("since")
     replaced = F.lead("since", 1, len(times) + 1).over(successive)
     valid_at = F.slice(F.array(*times), "since", F.col("replaced") - F.col("since"))

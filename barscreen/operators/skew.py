@@ -9,6 +9,7 @@ ROWS_PER_TASK_SETTING = "spark.barscreen.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_TASK = 100
+_LARGE_KEYS_PER_TASK = 5
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -16,6 +17,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core and to give each a bounded share of ``rows``."""
+    share = _LARGE_KEYS_PER_TASK * rows_per_task(spark)
+    return max(spark.sparkContext.defaultParallelism, rows // share + 1)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame | None:
     """The keys that are too large for one task and the ``shards`` each needs; None if none is.
 

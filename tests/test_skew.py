@@ -7,11 +7,12 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from barscreen.operators.bars import bars_as_known
 from barscreen.operators.components import connected_components
 from barscreen.operators.medians import aggregate_with_median
 from barscreen.operators.skew import ROWS_PER_TASK_SETTING, hot_keys, spread_join
 from barscreen.plans import quality, quality_sql
-from tests.builders import at, bar, deliveries, write_tables
+from tests.builders import at, bar, deliveries, feed_of, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -39,6 +40,14 @@ def test_a_spread_join_equals_a_plain_one_but_is_balanced(spark, configure, lops
     assert max(task_sizes) < 2000
 
 
+def test_bars_copied_to_many_moments_are_spread_over_more_tasks(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 100)
+    rows = [bar(number, symbol=f"s{symbol}") for symbol in range(1000) for number in (1, 2)]
+    bars = bars_as_known(feed_of(spark, rows), [at(number) for number in range(2, 12)])
+    task_sizes = [row["count"] for row in bars.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 20_000 and max(task_sizes) < 1000
+
+
 def test_medians_of_large_groups_are_exact(spark, tiny_tasks):
     chance = random.Random(1)
     groups = {
