@@ -16,6 +16,7 @@ SMOOTHING_QUERIES = [
     "refresh_before_close",
     "watch_rule_activity",
     "refresh_backfill",
+    "stream_history_upsert",
 ]
 
 
