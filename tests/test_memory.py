@@ -17,6 +17,7 @@ SMOOTHING_QUERIES = [
     "watch_rule_activity",
     "refresh_backfill",
     "stream_history_upsert",
+    "kdj_from_saved_state",
 ]
 
 
