@@ -155,7 +155,7 @@ def _contenders(
     firsts = digests.groupBy("digest").agg(F.min("doc").alias("original"))
     sets = profiles.select("doc", "size", "bitmap", "digest").join(settle(firsts), "digest", "left")
     sets = settle(sets.drop("digest"))
-    originals = sets.where(F.col("doc") == F.col("original")).drop("original").distinct()
+    originals = sets.where(F.col("doc") == F.col("original")).drop("original").dropna().distinct()
     sizes = originals.select("doc", "size").distinct()
     members = settle(_circles(profiles.dropna()).join(sizes, "doc"))
 
