@@ -4,6 +4,7 @@ The state is a struct of the last ``n`` highs and lows, K, D and the current run
 Series travel as one row each, with their bars in an array, so ``n`` and ``m`` can be columns.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ KDJ_STATE = schema_of(highs=_NUMBERS, lows=_NUMBERS, k=DOUBLE, d=DOUBLE, gap=LON
 SAVED_STATES = schema_of(symbol=TEXT, n=INT, m=INT, last_date=DATE, state=KDJ_STATE)
 STATE_KEY = ("symbol", "n", "m")
 _RESUMED = schema_of(k=_NUMBERS, d=_NUMBERS, gap=LONG)
+_PIECE_BARS = 16
 _BLOCK_BARS = 100_000
 
 
@@ -108,9 +110,7 @@ def advance(series: DataFrame, bars: Column, last: int | None = None) -> DataFra
     highs = F.concat(F.coalesce(state.highs, no_past), bars.high)
     lows = F.concat(F.coalesce(state.lows, no_past), bars.low)
     gap, wanted = F.coalesce(state.gap, F.lit(0)), F.least(F.size(bars) + 1, F.lit(last))
-    resumed = F.arrow_udf(_resume_series, _RESUMED)(
-        highs, lows, bars.close, "n", "m", state.k, state.d, gap, wanted
-    )
+    settings = F.struct("n", "m", state.k.alias("k"), state.d.alias("d"), gap, wanted)
     kept = F.least(F.size(highs), F.col("n"))
     moved = F.struct(
         F.slice(highs, -kept, kept).alias("highs"),
@@ -120,7 +120,7 @@ def advance(series: DataFrame, bars: Column, last: int | None = None) -> DataFra
         F.col("resumed.gap").alias("gap"),
     )
     return (
-        series.withColumn("resumed", resumed)
+        _with_resumed(series, highs, lows, bars.close, settings)
         .withColumns({"state": moved, "k_line": F.col("resumed.k"), "d_line": F.col("resumed.d")})
         .drop("resumed")
     )
@@ -131,10 +131,55 @@ def j_after(bars: Column) -> Column:
     return j_line(F.get("k_line", bars), F.get("d_line", bars))
 
 
+def _with_resumed(
+    series: DataFrame, highs: Column, lows: Column, closes: Column, settings: Column
+) -> DataFrame:
+    """Add ``resumed``: :func:`_resume_series` of the prices and the fields of ``settings``.
+
+    Spark fills an Arrow batch with thousands of rows, however long their arrays. The prices go to
+    Python in short pieces, so that a batch holds few bars. A series' other columns wait beside its
+    last piece, which gets the result, and nothing has to be shuffled or joined back.
+    """
+    prices = {"highs": highs, "lows": lows, "closes": closes}
+
+    def piece(first: Column) -> Column:
+        is_last = first + _PIECE_BARS > F.size("highs")
+        return F.struct(
+            *[F.slice(name, first, _PIECE_BARS).alias(name) for name in prices],
+            *[F.when(is_last, F.col(name)).alias(name) for name in ("settings", "series")],
+        )
+
+    firsts = F.sequence(F.lit(1), F.size("highs"), F.lit(_PIECE_BARS))
+    # A result depends on the rows before it, so Spark must not move a filter ahead of the call.
+    resume_pieces = F.arrow_udf(_resume_pieces, _RESUMED).asNondeterministic()
+    return (
+        series.withColumns({**prices, "settings": settings, "series": F.struct(*series.columns)})
+        .select(F.inline(F.transform(firsts, piece)))
+        .withColumn("resumed", resume_pieces(F.struct(*prices, "settings")))
+        .where(F.isnotnull("series"))
+        .select("series.*", "resumed")
+    )
+
+
+def _resume_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each series' result on its last piece, and null on the others. Series may span batches."""
+    unfinished = []
+    for batch in batches:
+        pieces = pa.concat_arrays([*unfinished, batch])
+        *prices, settings = pieces.flatten()
+        is_last = settings.is_valid().to_numpy(zero_copy_only=False)
+        cuts = np.append(0, np.flatnonzero(is_last) + 1)
+        unfinished = [pieces[cuts[-1] :]]
+        whole = [pa.ListArray.from_arrays(part.offsets.take(cuts), part.values) for part in prices]
+        resumed = _resume_series(*whole, *settings.drop_null().flatten())
+        places = pa.array(np.cumsum(is_last) - 1, mask=~is_last)
+        yield resumed.take(places[len(pieces) - len(batch) :])
+
+
 def _resume_series(*columns: pa.Array) -> pa.Array:
     """:func:`_resume_block` on about ``_BLOCK_BARS`` bars of whole series at a time.
 
-    A batch has thousands of series, and the kernel's working arrays are many times their size.
+    The kernel's working arrays are many times the size of the series that it is given.
     """
     sizes = columns[0].value_lengths().to_numpy()
     blocks = (np.cumsum(sizes) - sizes) // _BLOCK_BARS

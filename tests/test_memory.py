@@ -5,10 +5,15 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barscreen.operators import kdj_state
+from barscreen.operators.indicators import kdj
+from barscreen.operators.series import BY_SYMBOL, pack_series
 from barscreen.plans.catalog import QUERIES
-from tests.builders import at, deliveries, listing_rows, series, with_j, write_tables
+from barscreen.schemas import KDJ_INPUTS
+from barscreen.settings import Periods
+from tests.builders import GAPPY, at, deliveries, frame, listing_rows, series, with_j, write_tables
 
 SMOOTHING_QUERIES = [
     "watcher_digest",
@@ -19,6 +24,10 @@ SMOOTHING_QUERIES = [
     "stream_history_upsert",
     "kdj_from_saved_state",
 ]
+PACKING_QUERIES = [
+    "watchlist_signals",
+    "watcher_digest",
+]
 
 
 def batch_of(count: int, bars: int) -> list[pa.Array]:
@@ -65,3 +74,38 @@ def test_a_query_smooths_one_block_at_a_time(spark, tmp_path, configure, monkeyp
     listings = listing_rows(codes, ["000001"])
     folder = write_tables(tmp_path, bar_feed=deliveries(bars), watch_rules=rules, **listings)
     assert QUERIES[name](spark, folder).collect()
+
+
+@pytest.mark.parametrize("name", PACKING_QUERIES)
+def test_a_worker_is_sent_few_bars_at_a_time(spark, tmp_path, configure, monkeypatch, name):
+    def guarded(*columns: pa.Array) -> pa.Array:
+        if (sent := len(columns[0].values)) > 1000:
+            raise ValueError(f"{sent} bars in a batch of 30 rows")
+        return resume_series(*columns)
+
+    resume_series, codes = kdj_state._resume_series, [str(600000 + number) for number in range(10)]
+    monkeypatch.setattr(kdj_state, "_resume_series", guarded)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
+    configure("spark.sql.shuffle.partitions", 1)
+    prices = [with_j(j) for j in (50, 90, 5, 10) * 100]
+    bars = [bar for code in codes for bar in series(prices, symbol=f"sh{code}")]
+    rule = {"watcher_id": 1, "n": 1, "m": 1, "created_at": at(1)}
+    rules = [{"rule_id": int(code), "code": code, **rule} for code in codes]
+    listings = listing_rows(codes, ["000001"])
+    folder = write_tables(tmp_path, bar_feed=deliveries(bars), watch_rules=rules, **listings)
+    assert QUERIES[name](spark, folder).collect()
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_series_that_span_batches_keep_their_lines(spark, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    configure("spark.sql.shuffle.partitions", 1)
+    sizes, prices, periods = (1, 14, 15, 16, 17, 31, 32, 104), GAPPY * 13, Periods(3, 3)
+    bars = frame(spark, [bar for size in sizes for bar in series(prices[:size], symbol=str(size))])
+    expected = {str(size): [(None, None)] for size in sizes}
+    for row in kdj(bars, periods).orderBy("date").collect():
+        expected[row.symbol].append((row.k, row.d))
+    packed = kdj_state.with_periods(pack_series(bars, BY_SYMBOL, KDJ_INPUTS), periods)
+    advanced = kdj_state.advance(packed, F.col("bars")).collect()
+    assert len(advanced) == len(sizes)
+    assert {row.symbol: list(zip(row.k_line, row.d_line)) for row in advanced} == expected
