@@ -30,6 +30,7 @@ PACKING_QUERIES = [
     "refresh_from_stored_lines",
     "refresh_before_close",
     "watch_rule_activity",
+    "refresh_backfill",
 ]
 
 
