@@ -104,12 +104,14 @@ def resume(
     k: np.ndarray | float,
     d: np.ndarray | float,
     gap: np.ndarray | int,
+    open_bars: np.ndarray | int = 0,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Carry K and D on from where each series stopped.
 
     A series has ``sizes`` highs and lows: at least one from before, then its ``new_bars``.
     ``close`` holds the new bars only. ``k``, ``d`` and ``gap`` describe the last bar before.
-    Returns K and D from that bar onwards, ``new_bars + 1`` per series, and the final gaps.
+    Returns K and D from that bar onwards, ``new_bars + 1`` per series, and the final gaps,
+    which leave out a series' last ``open_bars``.
     """
     ends = np.cumsum(sizes)
     resumed = ends - new_bars - 1
@@ -127,4 +129,4 @@ def resume(
     seeded = k_line.copy()
     seeded[resumed] = d
     d_line, _ = smooth(seeded, starts, periods)
-    return k_line[since_resumed >= 0], d_line[since_resumed >= 0], gaps[ends - 1]
+    return k_line[since_resumed >= 0], d_line[since_resumed >= 0], gaps[ends - 1 - open_bars]

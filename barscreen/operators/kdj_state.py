@@ -73,14 +73,9 @@ def extend_kdj(
     """
     unseen = F.filter("bars", lambda bar: F.isnull("last_date") | (bar.date > F.col("last_date")))
     due = series.join(states, [key, "n", "m"], "left").withColumn("bars", unseen)
-    if last_is_open:
-        closed = F.slice("bars", 1, F.greatest(F.size("bars") - 1, F.lit(0)))
-        settled = advance(due.withColumn("start", F.col("state")), closed)
-        again = settled.withColumns({"settled": F.col("state"), "state": F.col("start")})
-        advanced = advance(again, F.col("bars")).withColumn("state", F.col("settled"))
-    else:
-        closed, advanced = F.col("bars"), advance(due, F.col("bars"))
-    advanced = checkpoint(advanced.drop("start", "settled")).where(F.size("bars") > 0)
+    advanced = advance(due, F.col("bars"), last_is_open=last_is_open)
+    advanced = checkpoint(advanced).where(F.size("bars") > 0)
+    closed = F.slice("bars", 1, F.size("bars") - _open_bars(F.col("bars"), last_is_open))
     aligned = {
         f"{when}{line}": F.slice(f"{line}_line", start, F.size("bars"))
         for when, start in (("", 2), ("prev_", 1))
@@ -98,25 +93,29 @@ def extend_kdj(
     return Extension(lines, moved.select(key, "n", "m", "last_date", "state"))
 
 
-def advance(series: DataFrame, bars: Column, last: int | None = None) -> DataFrame:
+def advance(
+    series: DataFrame, bars: Column, last: int | None = None, last_is_open: bool = False
+) -> DataFrame:
     """Move each row's ``state`` over an array of bars, using the row's ``n`` and ``m``.
 
     A null or absent state is a series without a past. Adds the arrays ``k_line`` and ``d_line``,
     whose element ``i`` is the value after ``i`` of the bars; see :func:`j_after`. Given ``last``,
-    they hold only that many of the final values.
+    they hold only that many of the final values. If ``last_is_open``, the lines cover the last bar
+    but the state stops short of it, for which ``last`` must be at least 2.
     """
     state = F.col("state") if "state" in series.columns else F.lit(None).cast(KDJ_STATE)
     no_past = F.array(F.lit(None).cast(DOUBLE))
     highs = F.concat(F.coalesce(state.highs, no_past), bars.high)
     lows = F.concat(F.coalesce(state.lows, no_past), bars.low)
     gap, wanted = F.coalesce(state.gap, F.lit(0)), F.least(F.size(bars) + 1, F.lit(last))
-    settings = F.struct("n", "m", state.k.alias("k"), state.d.alias("d"), gap, wanted)
-    kept = F.least(F.size(highs), F.col("n"))
+    open_bars = _open_bars(bars, last_is_open)
+    settings = F.struct("n", "m", state.k.alias("k"), state.d.alias("d"), gap, wanted, open_bars)
+    kept = F.least(F.size(highs) - open_bars, F.col("n"))
     moved = F.struct(
-        F.slice(highs, -kept, kept).alias("highs"),
-        F.slice(lows, -kept, kept).alias("lows"),
-        F.element_at("resumed.k", -1).alias("k"),
-        F.element_at("resumed.d", -1).alias("d"),
+        F.slice(highs, -kept - open_bars, kept).alias("highs"),
+        F.slice(lows, -kept - open_bars, kept).alias("lows"),
+        F.element_at("resumed.k", -1 - open_bars).alias("k"),
+        F.element_at("resumed.d", -1 - open_bars).alias("d"),
         F.col("resumed.gap").alias("gap"),
     )
     return (
@@ -131,6 +130,10 @@ def j_after(bars: Column) -> Column:
     return j_line(F.get("k_line", bars), F.get("d_line", bars))
 
 
+def _open_bars(bars: Column, last_is_open: bool) -> Column:
+    return F.least(F.size(bars), F.lit(int(last_is_open)))
+
+
 def _with_resumed(
     series: DataFrame, highs: Column, lows: Column, closes: Column, settings: Column
 ) -> DataFrame:
@@ -198,6 +201,7 @@ def _resume_block(
     d: pa.Array,
     gap: pa.Array,
     wanted: pa.Array,
+    open_bars: pa.Array | None = None,
 ) -> pa.Array:
     def numbers(array: pa.Array) -> np.ndarray:
         return array.to_numpy(zero_copy_only=False)
@@ -212,6 +216,7 @@ def _resume_block(
         k=numbers(k),
         d=numbers(d),
         gap=numbers(gap),
+        open_bars=0 if open_bars is None else numbers(open_bars),
     )
     firsts = np.repeat(np.cumsum(new_bars + 1) - numbers(wanted), new_bars + 1)
     lines = [line[np.arange(len(line)) >= firsts] for line in lines]

@@ -31,6 +31,7 @@ PACKING_QUERIES = [
     "refresh_before_close",
     "watch_rule_activity",
     "refresh_backfill",
+    "stream_history_upsert",
 ]
 
 
@@ -113,3 +114,23 @@ def test_series_that_span_batches_keep_their_lines(spark, configure, batch_rows)
     advanced = kdj_state.advance(packed, F.col("bars")).collect()
     assert len(advanced) == len(sizes)
     assert {row.symbol: list(zip(row.k_line, row.d_line)) for row in advanced} == expected
+
+
+def test_an_open_series_gets_its_lines_and_state_from_one_pass(spark, monkeypatch):
+    def counted(high, low, close, *arguments, **state):
+        smoothed.add(len(close))
+        return resume(high, low, close, *arguments, **state)
+
+    def extended(left_out: int, last_is_open: bool = False) -> kdj_state.Extension:
+        bars = [bar for size in sizes for bar in series(GAPPY[: size - left_out], symbol=str(size))]
+        packed = pack_series(frame(spark, bars), BY_SYMBOL, KDJ_INPUTS)
+        packed = kdj_state.with_periods(packed, Periods(3, 3))
+        return kdj_state.extend_kdj(no_states, packed, last_is_open=last_is_open)
+
+    sizes, no_states = range(2, len(GAPPY) + 1), frame(spark, [], kdj_state.SAVED_STATES)
+    resume, smoothed = kdj_state.resume, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(kdj_state, "resume", counted)
+    lines, states = extended(0, last_is_open=True)
+    assert smoothed.value == sum(sizes)
+    assert sorted(lines.collect()) == sorted(extended(0).lines.collect())
+    assert sorted(states.collect()) == sorted(extended(1).states.collect())
