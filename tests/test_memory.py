@@ -32,6 +32,7 @@ PACKING_QUERIES = [
     "watch_rule_activity",
     "refresh_backfill",
     "stream_history_upsert",
+    "kdj_from_saved_state",
 ]
 
 
@@ -92,7 +93,7 @@ def test_a_worker_is_sent_few_bars_at_a_time(spark, tmp_path, configure, monkeyp
     monkeypatch.setattr(kdj_state, "_resume_series", guarded)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
     configure("spark.sql.shuffle.partitions", 1)
-    prices = [with_j(j) for j in (50, 90, 5, 10) * 100]
+    prices = [with_j(j) for j in (50, 90, 5, 10) * 130]
     bars = [bar for code in codes for bar in series(prices, symbol=f"sh{code}")]
     rule = {"watcher_id": 1, "n": 1, "m": 1, "created_at": at(1)}
     rules = [{"rule_id": int(code), "code": code, **rule} for code in codes]
