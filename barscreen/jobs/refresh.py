csv_cache_screen: parse only each file's last two days

Symptom: After the refresh, the screen parsed and shuffled every bar of the folder again, although it judges only two bars of each code.
Evidence: On 0.08 GB (7,766 files) the second load shuffled 1,754,354 rows (135 MB) and took 49 of the query's 105 CPU seconds.
Fix: load_cache takes last_days and drops a file's older lines before their numbers are parsed. Dates are now read apart from the other fields to allow that. Unordered, repeated and torn lines are settled as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1736 -> 941 s, shuffle 4.63 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 275 -> 275 MB; at 6 GB of input CPU 6783 -> 3629 s, shuffle 33.14 -> 22.61 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 389 -> 389 MB; with hot keys, at 1 GB of input CPU 1370 -> 902 s, shuffle 4.06 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 275 -> 275 MB.

@@ -76,7 +76,7 @@ def screen_cache(
     """:func:`screen_market` for a folder of CSV files. The status goes beside the report."""
     status = refresh_cache(market, cache_folder, as_of, periods)
     _publish_status(status, market, report_folder)
-    history = load_cache(market.listings.sparkSession, cache_folder)
+    history = load_cache(market.listings.sparkSession, cache_folder, last_days=2)
     return report_alerts(history, report_folder, band)
 
 

@@ -30,6 +30,7 @@ _NUMBERS = (*BAR_VALUES, *KDJ_LINES)
 LINE_SCHEMA = schema_of(date=DATE, **doubles(*_NUMBERS))
 
 _DATE_FIELD = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
+_FIRST_DATE = "0001-01-01"
 # Spark's cast would also take such things as "1d", "0x1p3" and "inf" for numbers.
 _FIELD_THAT_IS_NO_NUMBER = r",[-+.0-9eE ]*+[^,]+"
 
@@ -40,9 +41,9 @@ _AMBIGUOUS_PERCENT = "%(?=25|2F|3A|00)"
 _ESCAPED_PERCENT = "%25(?=25|2F|3A|00)"
 
 
-def load_cache(spark: SparkSession, folder: str) -> DataFrame:
-    """The history in a CSV folder. A missing folder is an empty history."""
-    return parse_cache(read_cache_files(spark, folder))
+def load_cache(spark: SparkSession, folder: str, last_days: int | None = None) -> DataFrame:
+    """The history in a CSV folder, as :func:`parse_cache` gives it. A missing folder is empty."""
+    return parse_cache(read_cache_files(spark, folder), last_days)
 
 
 def save_cache(history: DataFrame, folder: str) -> None:
@@ -74,22 +75,31 @@ def read_cache_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.unionByName(read_files(spark, folder, _needs_own_reader))
 
 
-def parse_cache(files: DataFrame) -> DataFrame:
-    """The history in ``file_name, content`` rows; a file's last good line wins a repeated date."""
-    good = _lines(files.withColumn("code", code_of(F.col("file_name")))).dropna(subset="date")
-    return latest_per_key(good, HISTORY_KEY, ["line_no"], _NUMBERS)
+def parse_cache(files: DataFrame, last_days: int | None = None) -> DataFrame:
+    """The history in ``file_name, content`` rows; a file's last good line wins a repeated date.
+
+    Given ``last_days``, a file gives only that many of its newest dates, wherever they stand in
+    it. Its other lines are dropped before their numbers are parsed or anything is shuffled.
+    """
+    bodies = _bodies(files).withColumn("code", code_of(F.col("file_name")))
+    wanted = F.isnotnull("date")
+    if last_days is not None:
+        dates = F.sort_array(F.array_distinct(F.transform("lines", _date_of)), asc=False)
+        since = F.coalesce(F.get(dates, last_days - 1), F.lit(_FIRST_DATE).cast(DATE))
+        bodies, wanted = bodies.withColumn("since", since), F.col("date") >= F.col("since")
+    return latest_per_key(_lines(bodies).where(wanted), HISTORY_KEY, ["line_no"], _NUMBERS)
 
 
 def bad_lines(files: DataFrame) -> DataFrame:
     """``file_name, line_no, line`` of each line that loading drops; the header is line 1."""
-    dropped = _lines(files).where(F.isnull("date") & (F.col("line") != ""))
+    dropped = _lines(_bodies(files)).where(F.isnull("date") & (F.col("line") != ""))
     return dropped.select("file_name", (F.col("line_no") + 2).alias("line_no"), "line")
 
 
 def audit_cache(files: DataFrame) -> DataFrame:
     """Per file, what loading would make of it: ``ok``, ``empty``, ``damaged`` or ``ignored``."""
     per_date = (
-        _lines(files.repartition("file_name"))
+        _lines(_bodies(files.repartition("file_name")))
         .groupBy("file_name", "date")
         .agg(F.count_if(F.col("line") != "").alias("lines"), F.count("j").alias("with_j"))
     )
@@ -131,17 +141,31 @@ def _needs_own_reader(name: str) -> bool:
     return name.endswith(SUFFIX) and (name.startswith((".", "_")) or ":" in name)
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """Each line after the header, typed by ``LINE_SCHEMA``; a file without any gives one null."""
+def _bodies(files: DataFrame) -> DataFrame:
+    """The files with the array of their ``lines`` after the header, in place of ``content``."""
     lines = F.when(F.col("file_name").endswith(SUFFIX), F.split("content", "\r?\n"))
-    texts = {name: F.get("fields", position) for position, name in enumerate(LINE_SCHEMA.names)}
-    texts["date"] = F.when(F.trim(texts["date"]).rlike(_DATE_FIELD), texts["date"])
-    typed = {field.name: texts[field.name].try_cast(field.dataType) for field in LINE_SCHEMA}
-    body = F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("line_no", "line")
+    whole = files.withColumn("lines", lines).drop("content")
+    return whole.withColumn("lines", F.slice("lines", 2, F.size("lines")))
+
+
+def _lines(bodies: DataFrame) -> DataFrame:
+    """Each line of :func:`_bodies`, typed by ``LINE_SCHEMA``; a file without any gives one null."""
+    numbers = {
+        field.name: F.get("fields", position).try_cast(field.dataType)
+        for position, field in enumerate(LINE_SCHEMA)
+        if field.name in _NUMBERS
+    }
     return (
-        files.withColumn("lines", lines)
-        .select(*[name for name in files.columns if name != "content"], body)
+        bodies.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .drop("lines")
+        .withColumn("date", _date_of(F.col("line")))
         .withColumn("fields", F.split(F.regexp_replace("line", _FIELD_THAT_IS_NO_NUMBER, ","), ","))
-        .withColumns(typed)
+        .withColumns(numbers)
         .withColumns(finite_columns(_NUMBERS))
     )
+
+
+def _date_of(line: Column) -> Column:
+    """A line's date, or null. It needs no other field, so a filter on it parses no number."""
+    field = F.substring_index(line, ",", 1)
+    return F.when(F.trim(field).rlike(_DATE_FIELD), field).try_cast(DATE)

@@ -5,13 +5,37 @@ from contextlib import nullcontext
 import pytest
 from pyspark.errors import PythonException
 
+from barscreen.operators.signals import screen_history
 from barscreen.schemas import CACHE_FILES, HISTORY
-from barscreen.sources.csv_cache import load_cache, save_cache
+from barscreen.sources.csv_cache import HEADER, load_cache, save_cache
 from barscreen.sources.files import write_files
-from tests.builders import bar, files_in, frame
+from tests.builders import bar, day, files_in, frame
 from tests.compare import assert_same_rows
 
 
+@pytest.fixture
+def untidy_cache(tmp_path):
+    def line(number: int, j: object, price: int = 1) -> str:
+        return f"{day(number)},{price},1,1,1,1,1,1,1,1,{j}"
+
+    # Made-up files, damaged on purpose. The last two names stand for the same code.
+    files = {
+        "unordered": [HEADER, line(3, 15), line(2, 10), line(1, 99)],
+        "repeated": [HEADER, line(1, 0), line(2, 95), line(3, 0), line(3, 90), line(3, 90)],
+        "torn": [HEADER, line(1, 5), "", f" {line(2, 6)}", "2024-02-30,1", ",1", "2025-0"],
+        "no j": [HEADER, line(1, 5), line(2, 6), line(3, "nan")],
+        "no header": [line(9, 50), line(1, 5), line(2, 6)],
+        "single": [HEADER, line(1, 5), "torn"],
+        "header": [HEADER],
+        "empty": [],
+        "a:b": [HEADER, line(1, 50), line(3, 12, price=2)],
+        "a%3Ab": [HEADER, line(2, 11), line(3, 70)],
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_bytes("\r\n".join(lines).encode())
+    return tmp_path
+
+
 def test_a_file_has_a_header_and_its_rows_in_date_order(spark, tmp_path):
     rows = [bar(2, code="000001", k=1.5, d=2.5, j=-0.5), bar(1, code="000001")]
     save_cache(frame(spark, rows, HISTORY), tmp_path / "new folder")
@@ -41,6 +65,23 @@ def test_saving_replaces_a_codes_file_and_keeps_the_others(spark, tmp_path):
     assert_same_rows(load_cache(spark, tmp_path), expected)
 
 
+def test_a_screen_of_each_files_last_two_days_is_that_of_all_its_lines(spark, untidy_cache):
+    recent = load_cache(spark, untidy_cache, last_days=2)
+    assert_same_rows(recent.where("code = 'unordered'").select("date"), [(day(2),), (day(3),)])
+    for history in (recent, load_cache(spark, untidy_cache)):
+        assert_same_rows(
+            screen_history(history).drop("line"),
+            [
+                ("unordered", day(3), "BUY", 15.0, 10.0),
+                ("repeated", day(3), "SELL", 90.0, 95.0),
+                ("torn", day(2), "BUY", 6.0, 5.0),
+                ("no header", day(2), "BUY", 6.0, 5.0),
+                ("a:b", day(3), "BUY", 12.0, 11.0),
+            ],
+        )
+    assert load_cache(spark, untidy_cache / "missing", last_days=2).isEmpty()
+
+
 @pytest.mark.parametrize("folder", ["missing", "."])
 def test_a_missing_or_empty_folder_is_an_empty_history(spark, tmp_path, folder):
     history = load_cache(spark, tmp_path / folder)

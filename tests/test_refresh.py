@@ -264,6 +264,14 @@ def test_a_csv_folder_is_screened_from_listings_under_their_published_names(
     )
 
 
+def test_a_csv_screen_loads_two_bars_of_each_code(tmp_path, monkeypatch, market, saved):
+    save_cache(saved, tmp_path / "cache")
+    monkeypatch.setattr(refresh, "report_alerts", lambda history, *_: history)
+    screened = refresh.screen_cache(market, tmp_path / "cache", tmp_path / "report", at(12))
+    bars = dict(screened.groupBy("code").count().collect())
+    assert bars == dict.fromkeys(["behind", "current", "new", "unlisted"], 2)
+
+
 def test_a_listing_without_a_known_code_column_is_refused(spark, tmp_path):
     folder = write_tables(tmp_path, **listing_rows(["600000"], ["000001"]))
     pq.write_table(pa.table({"ticker": ["600000"]}), tmp_path / "sh_listing.parquet")
