csv_cache_refresh: read small CSV files in fewer, streaming tasks

Symptom: Both loads of the folder started a task for every few files, and each task set up its own sort, aggregate and shuffle files.
Evidence: On 0.08 GB the two scans ran as 628 and 1,942 tasks and took 61 of the query's 102 CPU seconds. Their sorts removed 332 repeated lines of 2.1 million.
Fix: A task now takes as many files as would fill one input split if each held a full history, and repeated dates are settled once, after the shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1617 -> 1211 s, shuffle 4.53 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 275 -> 275 MB; at 6 GB of input CPU 7349 -> 5134 s, shuffle 31.58 -> 30.68 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 389 -> 389 MB; with hot keys, at 1 GB of input CPU 1400 -> 929 s, shuffle 3.98 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 275 -> 275 MB.

@@ -28,6 +28,8 @@ SUFFIX = ".csv"
 HEADER = "date,open,high,low,close,volume,amount,turnover,K,D,J"
 _NUMBERS = (*BAR_VALUES, *KDJ_LINES)
 LINE_SCHEMA = schema_of(date=DATE, **doubles(*_NUMBERS))
+# About the size of a file with a line for every trading day since the exchanges opened.
+_FULL_FILE_BYTES = 1 << 20
 
 _DATE_FIELD = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 _FIRST_DATE = "0001-01-01"
@@ -43,7 +45,8 @@ _ESCAPED_PERCENT = "%25(?=25|2F|3A|00)"
 
 def load_cache(spark: SparkSession, folder: str, last_days: int | None = None) -> DataFrame:
     """The history in a CSV folder, as :func:`parse_cache` gives it. A missing folder is empty."""
-    return parse_cache(read_cache_files(spark, folder), last_days)
+    files = read_cache_files(spark, folder).coalesce(_reading_tasks(spark, folder))
+    return parse_cache(files, last_days)
 
 
 def save_cache(history: DataFrame, folder: str) -> None:
@@ -87,7 +90,9 @@ def parse_cache(files: DataFrame, last_days: int | None = None) -> DataFrame:
         dates = F.sort_array(F.array_distinct(F.transform("lines", _date_of)), asc=False)
         since = F.coalesce(F.get(dates, last_days - 1), F.lit(_FIRST_DATE).cast(DATE))
         bodies, wanted = bodies.withColumn("since", since), F.col("date") >= F.col("since")
-    return latest_per_key(_lines(bodies).where(wanted), HISTORY_KEY, ["line_no"], _NUMBERS)
+    # Files seldom repeat a date, so the reading tasks pass their lines on without sorting them.
+    good = _lines(bodies).where(wanted).repartition(*HISTORY_KEY)
+    return latest_per_key(good, HISTORY_KEY, ["line_no"], _NUMBERS)
 
 
 def bad_lines(files: DataFrame) -> DataFrame:
@@ -136,6 +141,16 @@ def code_of(file_name: Column) -> Column:
     return F.regexp_replace(stem, _ESCAPED_PERCENT, "%")
 
 
+def _reading_tasks(spark: SparkSession, folder: str) -> int:
+    """Enough tasks to use every core and to give each at most one input split of full files.
+
+    Spark counts 4 MB for opening each file, which makes tasks that cost more to start than to run.
+    """
+    files_per_task = max(spark._jconf.filesMaxPartitionBytes() // _FULL_FILE_BYTES, 1)
+    files = Folder(spark, folder).count(f"*{SUFFIX}")
+    return max(spark.sparkContext.defaultParallelism, files // files_per_task + 1)
+
+
 def _needs_own_reader(name: str) -> bool:
     """Spark passes over names that begin with a dot or underscore, and cannot open a colon."""
     return name.endswith(SUFFIX) and (name.startswith((".", "_")) or ":" in name)

@@ -44,6 +44,12 @@ class Folder:
         """Whether any name in the folder matches a glob. Names may hold colons here."""
         return len(self._system.listStatus(self._hadoop_path(self.uri), self._glob(pattern))) > 0
 
+    def count(self, pattern: str) -> int:
+        """How many names in the folder match a glob; 0 if the folder is missing."""
+        if not self.exists():
+            return 0
+        return len(self._system.listStatus(self._hadoop_path(self.uri), self._glob(pattern)))
+
     def size(self) -> int:
         """The bytes of all files in the folder."""
         return self._system.getContentSummary(self._hadoop_path(self.uri)).getLength()

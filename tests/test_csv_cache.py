@@ -11,6 +11,7 @@ from barscreen.sources.csv_cache import HEADER, load_cache, save_cache
 from barscreen.sources.files import write_files
 from tests.builders import bar, day, files_in, frame
 from tests.compare import assert_same_rows
+from tests.stages import stages_run
 
 
 @pytest.fixture
@@ -82,6 +83,33 @@ def test_a_screen_of_each_files_last_two_days_is_that_of_all_its_lines(spark, un
     assert load_cache(spark, untidy_cache / "missing", last_days=2).isEmpty()
 
 
+def test_the_last_good_line_of_a_date_counts_in_untidy_files(spark, untidy_cache):
+    expected = {
+        "unordered": {1: 99, 2: 10, 3: 15},
+        "repeated": {1: 0, 2: 95, 3: 90},
+        "torn": {1: 5, 2: 6},
+        "no j": {1: 5, 2: 6, 3: None},
+        "no header": {1: 5, 2: 6},
+        "single": {1: 5},
+        "a:b": {1: 50, 2: 11, 3: 12},
+    }
+    assert_same_rows(
+        load_cache(spark, untidy_cache).select("code", "date", "j"),
+        [(code, day(number), j) for code, bars in expected.items() for number, j in bars.items()],
+    )
+
+
+def test_small_files_share_their_reading_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "8m")
+    files = 16 * spark.sparkContext.defaultParallelism
+    for code in range(files):
+        (tmp_path / f"{code}.csv").write_text(f"{HEADER}\n{day(1)},1,1,1,1\n")
+    history = load_cache(spark, tmp_path)
+    with stages_run(spark) as tasks:
+        assert len(history.collect()) == files
+    assert files / 8 <= max(tasks) <= files / 4
+
+
 @pytest.mark.parametrize("folder", ["missing", "."])
 def test_a_missing_or_empty_folder_is_an_empty_history(spark, tmp_path, folder):
     history = load_cache(spark, tmp_path / folder)

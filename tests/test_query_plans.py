@@ -75,6 +75,12 @@ def test_watched_series_are_smoothed_where_they_were_packed(plan):
     assert re.search(r"\w+Join \[\w+", below_python).group() == "SortMergeJoin [symbol"
 
 
+def test_csv_lines_are_split_once_and_shuffled_unsorted(plan):
+    text = plan("csv_cache_load")
+    assert shuffles(text) == ["code, date"] and text.count("regexp_replace(line") == 1
+    assert "Sort" not in text.partition("Exchange")[2]
+
+
 def test_plans_over_the_store(spark, small_market_folder, explain):
     store = history_store(spark, imported_store(spark, small_market_folder))
     history = store.read()
