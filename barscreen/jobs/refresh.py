@@ -118,6 +118,9 @@ def refresh_in_instalments(
     An instalment is saved whole or not at all, so a run that stops leaves every code wholly old
     or wholly new. The next run finds nothing to fetch for the codes that were saved, and with the
     same ``as_of`` it reports them as the stopped run would have.
+
+    Lines are computed an instalment at a time, so a stop wastes at most one instalment's. In
+    return, each instalment with codes to recompute scans the store for them.
     """
     if instalments < 1:
         raise ValueError(f"instalments must be at least 1, got {instalments}")
@@ -128,11 +131,12 @@ def refresh_in_instalments(
     marks = entries.select("code", F.col("last_date").alias("date"))
     new_bars, status = _fetch(symbol_universe(market.listings), marks, market.source, as_of)
     journal = _write_journal(status, marks, f"{store_folder}/{_JOURNAL_SUBFOLDER}")
-    lines, states = _extended(store.read_versions(), entries, new_bars, journal, periods)
+    inputs = (store.read_versions(), entries, new_bars, journal)
     for instalment in range(instalments):
         its_turn = F.pmod(F.xxhash64("code"), F.lit(instalments)) == instalment
-        store.upsert(lines.where(its_turn))
-        ledger.record(states.where(its_turn))
+        lines, states = _extended(*[rows.where(its_turn) for rows in inputs], periods)
+        store.upsert(lines)
+        ledger.record(states)
         yield instalment + 1
     _publish_status(journal.select("as_of", "code", "account.*"), market, store_folder)
 

@@ -26,6 +26,7 @@ from tests.builders import (
     at,
     bar,
     day,
+    deliveries,
     feed_of,
     files_in,
     frame,
@@ -205,6 +206,40 @@ def test_a_stopped_refresh_leaves_whole_codes_and_does_not_redo_them(spark, tmp_
     )
 
 
+def test_a_stop_and_a_restart_compute_each_code_once(spark, tmp_path, monkeypatch):
+    def noting(states, packed, key):
+        computed.extend(row.code for row in packed.select("code").collect())
+        return extend_kdj(states, packed, key)
+
+    codes, computed, extend_kdj = [f"60000{digit}" for digit in range(10)], [], refresh.extend_kdj
+    sent = [row for code in codes for row in series(DIP, symbol=f"sh{code}")]
+    feed = deliveries([*sent, bar(1, symbol=None), bar(1, symbol="sh600000")])
+    feed[-1]["date"] = None
+    stored = [row for code in [*codes[:5], None] for row in series(DIP[:10], code=code, j=50)] * 2
+    folder = write_tables(
+        tmp_path,
+        bar_feed=feed * 2,
+        stored_bars=[row | {"row_id": number} for number, row in enumerate(stored)],
+        **listing_rows([*codes, *codes, None], ["000001"]),
+    )
+    monkeypatch.setattr(refresh, "extend_kdj", noting)
+    summary = QUERIES["refresh_resume"](spark, folder).select("code", "bars", "last_date", "j")
+    expected = [(None, 10, day(10), 50.0), *[(code, 12, day(12), 4.78) for code in codes]]
+    assert_same_rows(summary, expected, 0.005)
+    assert sorted(computed) == codes
+
+
+def test_an_unbroken_run_in_instalments_saves_what_a_single_one_does(
+    spark, tmp_path, market, store, saved
+):
+    at_once = history_store(spark, tmp_path / "at once")
+    at_once.replace(saved)
+    refresh.refresh_store(market, at_once.versions.uri, at(12))
+    refresh.refresh_store(market, store.versions.uri, at(12), instalments=3)
+    assert_same_rows(store.read(), at_once.read(), 0)
+    assert_same_rows(Ledger(store).read(), Ledger(at_once).read(), 0)
+
+
 def test_updating_one_code_writes_no_other(spark, market, store):
     refresh.update_symbol(market, store.versions.uri, "unlisted", at(12))
     assert last_write(spark, store) == {"unlisted": 12}
