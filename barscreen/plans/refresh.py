@@ -16,7 +16,7 @@ from barscreen.plans.common import (
     imported_store,
     universe_of,
 )
-from barscreen.schemas import HISTORY_KEY
+from barscreen.schemas import HISTORY_KEY, KDJ_LINES
 from barscreen.session import work_folder
 from barscreen.settings import SHANGHAI
 from barscreen.sources.provider import FeedSource
@@ -76,7 +76,7 @@ def refresh_resume(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     next(first_run)
     first_run.close()
     refresh.refresh_store(market, store_folder, as_of)
-    return history_summary(history_store(spark, store_folder).read())
+    return history_summary(history_store(spark, store_folder).read(values=KDJ_LINES))
 
 
 def update_symbol(

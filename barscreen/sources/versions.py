@@ -107,13 +107,20 @@ class KeyedTable:
         self._schema, self._keys = schema, list(keys)
         self._most_versions, self._bucketed = most_versions, bucketed
 
-    def read(self, prune: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
+    def read(
+        self,
+        prune: Callable[[DataFrame], DataFrame] = lambda scan: scan,
+        values: Sequence[str] | None = None,
+    ) -> DataFrame:
         """The current rows, unaffected by later writes. A missing folder is an empty table.
 
         ``prune`` drops rows by key before the versions are merged, which spares them the merge's
-        shuffle. It is for joins and limits; Spark moves a plain filter there by itself.
+        shuffle. It is for joins and limits; Spark moves a plain filter there by itself. It cannot
+        do so with unused columns, so name the ``values`` if you need only some beside the keys.
         """
-        return self._merged(self.versions.live(), prune).select(*self._schema.names)
+        live = self.versions.live()
+        names = self._schema.names if values is None else [*self._keys, *values]
+        return self._merged(live, lambda scan: prune(scan).select(*names, "written")).select(*names)
 
     def lookup(self, key: object) -> DataFrame:
         """The current rows with this first key. Of a bucketed table, only its bucket is opened."""
@@ -151,6 +158,9 @@ class KeyedTable:
         self.versions.add(self._writer(rows), versions[0].kind, since=versions[0].since)
 
     def _merged(self, live: list[Version], prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self._bucketed and len(live) > 2:
+            if sum(map(self._size, live[1:])) >= self._size(live[0]):
+                return self._merged_in_one_pass(prune(self._scan(live)), live[0])
         base = prune(self._scan(live[:1]))
         if len(live) <= 1:
             return base
@@ -163,9 +173,23 @@ class KeyedTable:
             base = prune_bars(base, changed, self._keys[0])
         return current.unionByName(base.join(changes.select(*self._keys), self._keys, "left_anti"))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self._keys]
-        return latest_per_key(rows, self._keys, ["written"], values)
+    def _merged_in_one_pass(self, rows: DataFrame, base: Version) -> DataFrame:
+        """For several changes that outweigh the base, where most rows need a shuffle anyway.
+
+        The base at most doubles that shuffle, so it gets twice the partitions. The result stays
+        partitioned by the first key.
+        """
+        # As in a join, a null key matches nothing, so no change replaces such a row of the base.
+        has_null = F.array_contains(F.array(*map(F.isnull, self._keys)), True)
+        unmatched = has_null & (F.col("written") <= base.number)
+        partitions = 2 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        marked = rows.repartition(partitions, self._keys[0]).withColumn("unmatched", unmatched)
+        return self._latest(marked, "unmatched")
+
+    def _latest(self, rows: DataFrame, *further_keys: str) -> DataFrame:
+        keys = [*self._keys, *further_keys]
+        values = [name for name in rows.columns if name not in keys]
+        return latest_per_key(rows, keys, ["written"], values)
 
     def _scan(self, versions: list[Version], key: object = None) -> DataFrame:
         stored = StructType([*self._schema, *schema_of(written=LONG)])

@@ -6,10 +6,11 @@ import pytest
 
 from barscreen.operators import kdj_state
 from barscreen.operators.bars import code_history
-from barscreen.operators.ingest import append_bars, recompute
+from barscreen.operators.ingest import append_bars, history_summary, recompute
 from barscreen.operators.signals import screen_history
 from barscreen.plans.catalog import QUERIES
 from barscreen.plans.common import imported_store
+from barscreen.schemas import KDJ_LINES
 from barscreen.sources.versions import history_store
 
 
@@ -94,6 +95,19 @@ def test_plans_over_the_store(spark, small_market_folder, explain):
     assert scans and all("EqualTo(code,607999)" in scan for scan in scans)
 
 
+def test_a_rewritten_store_is_summarised_in_one_scan_of_its_lines(
+    spark, small_market_folder, explain
+):
+    store = history_store(spark, imported_store(spark, small_market_folder))
+    history = store.read()
+    store.upsert(history)
+    store.upsert(history)
+    text = explain(history_summary(store.read(values=KDJ_LINES)))
+    (columns,) = re.findall(r"ReadSchema: struct<(.*)>", text)
+    assert re.findall(r"(\w+):", columns) == ["code", "date", *KDJ_LINES, "written"]
+    assert shuffles(text) == ["code"]
+
+
 def test_a_refresh_drops_untouched_codes_before_it_shuffles_the_store(plan, explain, monkeypatch):
     plans = []
     monkeypatch.setattr(kdj_state, "checkpoint", lambda rows: plans.append(explain(rows)) or rows)

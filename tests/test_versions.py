@@ -112,6 +112,20 @@ def test_large_changes_are_merged_with_the_recent_bars_only(spark, tmp_path, mon
     assert_same_rows(store.read(), frame(spark, (rows | changes).values(), HISTORY))
 
 
+@pytest.mark.parametrize("untouched_bars", [1, 5000], ids=["small base", "large base"])
+def test_changes_merge_alike_whether_or_not_they_outweigh_the_base(spark, tmp_path, untouched_bars):
+    untouched = [bar(number, code="z", j=number) for number in range(untouched_bars)]
+    keyless = {j: [bar(1, code=None, j=j), bar(1, code="a", date=None, j=j)] for j in (1, 2, 3)}
+    second, third = bar(2, code="a", j=2), bar(1, code="a", j=None)
+    store = history_store(spark, tmp_path)
+    store.replace(frame(spark, [*untouched, *keyless[1], bar(1, code="a", j=9)], HISTORY))
+    for rows in ([*keyless[2], bar(1, code="a", j=8), second], [], [*keyless[3], third]):
+        store.upsert(frame(spark, rows, HISTORY))
+    expected = frame(spark, [*untouched, *keyless[1], *keyless[3], second, third], HISTORY)
+    assert_same_rows(store.read(), expected)
+    assert_same_rows(store.read(values=["j"]), expected.select("code", "date", "j"))
+
+
 def test_the_last_published_result_is_the_one_read(spark, tmp_path, pairs):
     with pytest.raises(FileNotFoundError):
         read_published(spark, tmp_path)
