csv_cache_screen: stop at the first row when testing for an empty listing

Symptom: The guard against an empty listing, which runs twice, opened every partition of each listing and then ran a shuffle to learn that there is a row.
Evidence: On 0.08 GB it read both listings whole each time: 16,104 rows in 8 stages and 22 tasks.
Fix: It takes one row of each exchange, so Spark stops at the first partition that has any.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1736 -> 941 s, shuffle 4.63 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 275 -> 275 MB; at 6 GB of input CPU 6783 -> 3629 s, shuffle 33.14 -> 22.61 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 389 -> 389 MB; with hot keys, at 1 GB of input CPU 1370 -> 902 s, shuffle 4.06 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 275 -> 275 MB.

@@ -51,7 +51,8 @@ def stack_listings(shanghai: DataFrame, shenzhen: DataFrame) -> DataFrame:
 def require_both_exchanges(listings: DataFrame) -> None:
     """Raise :class:`EmptyListingError` unless each exchange lists something."""
     for exchange in LISTING_COLUMNS:
-        if listings.where(F.col("exchange") == exchange).isEmpty():
+        # Unlike isEmpty, which opens every partition, take stops at the first that has a row.
+        if not listings.select("exchange").where(F.col("exchange") == exchange).take(1):
             raise EmptyListingError(f"the listing of exchange {exchange!r} is empty")
 
 

@@ -23,6 +23,7 @@ from barscreen.operators.listings import (
 from barscreen.schemas import HISTORY
 from tests.builders import at, bar, day, feed_of, frame, listings_of
 from tests.compare import assert_same_rows
+from tests.stages import stages_run
 
 
 def test_a_code_in_both_listings_has_the_shenzhen_name_and_the_shanghai_prefix(spark):
@@ -50,6 +51,14 @@ def test_an_empty_listing_is_an_error(spark, shanghai, shenzhen):
         require_both_exchanges(listings_of(spark, shanghai, shenzhen))
 
 
+def test_one_row_of_each_exchange_shows_that_it_lists_something_even_without_a_code(spark):
+    rows = spark.range(8, numPartitions=8).selectExpr("null security_code", "null a_share_code")
+    listings = stack_listings(rows, rows)
+    with stages_run(spark) as tasks:
+        require_both_exchanges(listings)
+    assert tasks == [1, 1]
+
+
 @pytest.mark.parametrize("code, symbol", [("600000", "sh600000"), ("600001", "sz600001")])
 def test_a_code_is_quoted_in_shenzhen_unless_shanghai_lists_it(spark, code, symbol):
     assert_same_rows(resolve_symbol(listings_of(spark, ["600000"] * 2, []), code), [(code, symbol)])
