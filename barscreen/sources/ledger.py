@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barscreen.operators.kdj_state import KDJ_STATE
 from barscreen.schemas import DATE, INT, LONG, TEXT, schema_of
+from barscreen.session import checkpoint
 from barscreen.sources.versions import KeyedTable
 
 LEDGER = schema_of(code=TEXT, n=INT, m=INT, last_date=DATE, state=KDJ_STATE, store_version=LONG)
@@ -24,7 +25,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """The entries, after taking in any bars that were written without one."""
-        entries = self._table().read()
+        entries = self._entries()
         seen = 0
         if self._table().versions.newest():
             seen = entries.agg(F.max("store_version")).first()[0] or 0
@@ -37,7 +38,7 @@ class Ledger:
                 .withColumn("last_date", F.greatest("date", "last_date"))
                 .withColumns(forgotten)
             )
-            entries = self._table().read()
+            entries = self._entries()
         return entries.drop("store_version")
 
     def record(self, states: DataFrame) -> None:
@@ -45,6 +46,11 @@ class Ledger:
         version = F.lit(self._store.versions.newest()).cast(LONG)
         self._table().upsert(states.withColumn("store_version", version))
 
+    def _entries(self) -> DataFrame:
+        """The table's rows. A run uses them several times, so versions are merged only once."""
+        table = self._table()
+        return checkpoint(table.read()) if len(table.versions.live()) > 1 else table.read()
+
     def _table(self) -> KeyedTable:
         live = self._store.versions.live()
         folder = f"{self._store.versions.uri}/ledger/{live[0].since if live else 1}"

@@ -165,6 +165,18 @@ def test_a_run_that_dies_between_bars_and_ledger_is_repaired_by_the_next(
     assert_lines_are_right(store.read())
 
 
+def test_the_ledgers_versions_are_merged_once_however_often_it_is_used(spark, store):
+    ledger = Ledger(store)
+    ledger.read()
+    store.upsert(frame(spark, [bar(11, code="behind"), bar(1, code=None)], HISTORY))
+    entries = ledger.read()
+    assert_same_rows(
+        entries.select("code", "last_date"),
+        [("behind", day(11)), ("current", day(12)), ("unlisted", day(3)), (None, day(1))],
+    )
+    assert entries.inputFiles() == []
+
+
 def test_signals_are_saved_before_the_state_that_passes_over_them(spark, tmp_path, monkeypatch):
     def dying(table, rows):
         upsert(table, rows)
